@@ -52,9 +52,9 @@ def _offers(edges: DataFrame, level: int, block_edges: int) -> DataFrame:
 
     key = edges.schema["src"].dataType.simpleString()
     ranks = [scramble(level, end).alias(f"{end}_rank") for end in ("src", "dst")]
-    return edges.select("src", "dst", *ranks).mapInArrow(
-        link, f"node {key}, offer {key}, rank bigint"
-    )
+    # Fuller blocks link up more, so partitions that a filter has thinned out are merged first.
+    blocks = edges.select("src", "dst").hint("rebalance").select("src", "dst", *ranks)
+    return blocks.mapInArrow(link, f"node {key}, offer {key}, rank bigint")
 
 
 def _representatives(edges: DataFrame, scratch: Scratch, level: int, block_edges: int):
@@ -102,11 +102,11 @@ def _is_largest(sized: DataFrame):
     return F.col("n_nodes") == sized.select(F.max("n_nodes")).scalar()
 
 
-def giant_component(edges: DataFrame) -> DataFrame:
-    """The edges of the component with most nodes, or of all that tie for it."""
+def giant_component(edges: DataFrame) -> Graph:
+    """The component with most nodes, or all that tie for it."""
     components = connected_components(edges)
-    members = at_end(components.where(_is_largest(components)), "src")
-    return edges.join(members, "src", "left_semi")
+    nodes = components.where(_is_largest(components)).select("node")
+    return Graph(nodes, edges.join(at_end(nodes, "src"), "src", "left_semi"))
 
 
 def component_sizes(graph: Graph) -> DataFrame:

@@ -20,12 +20,12 @@ from tiescape.operators.graph import (
     DEFAULT_MIN_WEIGHT,
     Graph,
     both_ends,
-    count_pairs,
     degree_profile,
     degrees,
     edges_among,
     edges_of,
     is_loop,
+    stored_counts,
     with_ends,
 )
 from tiescape.operators.ordering import number_rows
@@ -56,13 +56,12 @@ def min_degree(n_nodes: int, n_edges: int, factor: float = 1) -> int:
     return math.ceil(Fraction(str(factor)) * n_edges / n_nodes) if n_nodes else 0
 
 
-def prune(pairs: DataFrame, min_weight: int = DEFAULT_MIN_WEIGHT, factor: float = 1) -> Denoised:
-    """Drop weak ties and then thinly connected nodes.
+def prune(counts: DataFrame, min_weight: int = DEFAULT_MIN_WEIGHT, factor: float = 1) -> Denoised:
+    """From stored pair counts, drop weak ties and then thinly connected nodes.
 
     Nodes are still keyed by name and carry the ``degree`` that they had before pruning. Edges per
     node is half the mean degree, so ``factor`` 2 prunes at the mean, and 0 prunes nothing.
     """
-    counts = materialize(count_pairs(pairs))
     nodes, seen = measure(
         degree_profile(counts, min_weight), ends=F.sum("raw_degree"), strong_ends=F.sum("degree")
     )
@@ -78,26 +77,29 @@ def prune(pairs: DataFrame, min_weight: int = DEFAULT_MIN_WEIGHT, factor: float
 
 def keep_giant(pruned: Denoised) -> Denoised:
     """Keep the largest components; nodes carry their degree among them."""
-    edges, kept_edges = measure(giant_component(pruned.graph.edges))
-    nodes, kept_nodes = measure(degrees(edges))
-    giant = Stage("giant", kept_nodes["rows"], kept_edges["rows"])
+    nodes, edges = giant_component(pruned.graph.edges)
+    nodes, kept = measure(degrees(pruned.graph.edges).join(nodes, "node"), ends=F.sum("degree"))
+    giant = Stage("giant", kept["rows"], (kept["ends"] or 0) // 2)
     return Denoised(Graph(nodes, edges), [*pruned.stages, giant])
 
 
 def index_nodes(graph: Graph) -> Graph:
-    """Rekey a graph by the numbers from 0 in name order; the old key becomes ``name``."""
+    """Rekey a graph by the numbers from 0 in name order; the old key becomes ``name``.
+
+    Edges with an end that isn't among the nodes are dropped.
+    """
     named = graph.nodes.withColumnRenamed("node", "name")
     nodes = materialize(number_rows(named, ["name"], "node"))
-    numbers = nodes.select(F.col("name").alias("node"), F.col("node").alias("number"))
-    edges = with_ends(graph.edges, numbers, "number").select(
-        F.col("src_number").alias("src"), F.col("dst_number").alias("dst"), "weight"
-    )
-    return Graph(nodes, edges)
+    numbers = nodes.selectExpr("name AS node", "node AS number")
+    edges = with_ends(graph.edges, numbers, "number")
+    return Graph(nodes, edges.selectExpr("src_number AS src", "dst_number AS dst", "weight"))
 
 
-def denoise(pairs: DataFrame, min_weight: int = DEFAULT_MIN_WEIGHT, factor: float = 1) -> Denoised:
-    """Run all stages. Nodes are (name, node, degree). Raises ``EmptyGraphError``."""
-    pruned = prune(pairs, min_weight, factor)
+def denoise_counts(
+    counts: DataFrame, min_weight: int = DEFAULT_MIN_WEIGHT, factor: float = 1
+) -> Denoised:
+    """As ``denoise``, for pairs that are already counted and stored."""
+    pruned = prune(counts, min_weight, factor)
     weighted, strong, last = pruned.stages
     if not last.n_edges:
         raise EmptyGraphError(
@@ -108,10 +110,15 @@ def denoise(pairs: DataFrame, min_weight: int = DEFAULT_MIN_WEIGHT, factor: floa
     giant = keep_giant(pruned)
     for stage in giant.stages:
         log.info("After stage '%s': %d nodes and %d edges", *stage)
-    nodes, edges = index_nodes(giant.graph)
+    nodes, edges = index_nodes(Graph(giant.graph.nodes, pruned.graph.edges))
     return Denoised(Graph(nodes.select("name", "node", "degree"), edges), giant.stages)
 
 
+def denoise(pairs: DataFrame, min_weight: int = DEFAULT_MIN_WEIGHT, factor: float = 1) -> Denoised:
+    """Run all stages. Nodes are (name, node, degree). Raises ``EmptyGraphError``."""
+    return denoise_counts(stored_counts(pairs), min_weight, factor)
+
+
 def stage_table(spark: SparkSession, stages: Sequence[Stage]) -> DataFrame:
     """The stage sizes as a table, with ``edges_per_node``."""
     table = spark.createDataFrame(pa.Table.from_pylist([stage._asdict() for stage in stages]))
@@ -125,7 +132,7 @@ def threshold_sweep(
 
     All combinations share one degree table and one join; no row is copied per combination.
     """
-    counts = materialize(count_pairs(pairs))
+    counts = stored_counts(pairs)
     ends = counts.select(both_ends(), F.when(~is_loop(), F.col("weight")).alias("weight"))
     degree_at = {weight: f"degree_{weight}" for weight in min_weights}
     nodes, totals = measure(
@@ -170,13 +177,12 @@ def cores_by_period(
     Each name is prefixed with its period, which makes all networks one graph whose parts never
     touch. A single pass then serves them all, and no period is confined to a task.
     """
-    tagged = pairs.select(
-        *[F.concat(F.col(period).cast("string"), F.lit(" "), end).alias(end) for end in ("src", "dst")]
-    )
+    prefix = F.concat(F.col(period).cast("string"), F.lit(" "))
+    tagged = pairs.withColumns({end: F.concat(prefix, end) for end in ("src", "dst")})
     own_period = F.substring_index("node", " ", 1).cast("date")
     own_name = F.substr("node", F.instr("node", " ") + 1)
 
-    counts = materialize(count_pairs(tagged))
+    counts = stored_counts(tagged)
     nodes = materialize(degree_profile(counts, min_weight).withColumn(period, own_period))
     thresholds = nodes.groupBy(period).agg((F.avg("degree") / 2).alias("edges_per_node"))
     survivors = nodes.join(materialize(thresholds), period).where("degree >= edges_per_node")

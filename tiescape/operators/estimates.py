@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tiescape.operators.graph import (
     arcs_of,
-    count_pairs,
     degree_profile,
     edges_of,
     is_loop,
     ordered_ends,
+    stored_counts,
 )
 from tiescape.operators.ordering import running_totals
 from tiescape.operators.pairs import split_lines
-from tiescape.runtime import materialize
 
 # HyperLogLog sizes as powers of two; their standard errors are about 0.8% and 1.6%.
 GROWTH_SKETCH_BITS = 14
@@ -59,7 +58,7 @@ def estimated_degrees(pairs: DataFrame) -> DataFrame:
 
 def weight_and_degree_quantiles(pairs: DataFrame, percents: Sequence[int]) -> DataFrame:
     """(measure, pct, n_values, approx_value) for edge weights and for degrees before denoising."""
-    counts = materialize(count_pairs(pairs))
+    counts = stored_counts(pairs)
     weights = edges_of(counts).selectExpr("'weight' AS measure", "weight AS value")
     partners = degree_profile(counts).selectExpr("'degree' AS measure", "raw_degree AS value")
     quantiles = F.percentile_approx("value", [pct / 100 for pct in percents], QUANTILE_ACCURACY)

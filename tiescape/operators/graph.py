@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.operators.ordering import number_rows
-from tiescape.operators.pairs import has_both_ends
+from tiescape.operators.pairs import has_both_ends, malformed_lines, split_lines
+from tiescape.runtime import materialize
 
 DEFAULT_MIN_WEIGHT = 10
 
@@ -41,6 +42,21 @@ def count_pairs(pairs: DataFrame, *by: Column | str) -> DataFrame:
     return grouped.agg(F.count("*").alias("weight"))
 
 
+def stored_counts(pairs: DataFrame) -> DataFrame:
+    """``count_pairs``, stored, so that the raw input is read once however often they are used."""
+    return materialize(count_pairs(pairs))
+
+
+def tally_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored pair counts of (file_name, line) rows, and the lines that hold no pair with the
+    number of times (``n_lines``) that each occurs in its file. Both come from one pass."""
+    origin = [F.when(~has_both_ends(), F.col(name)).alias(name) for name in ("file_name", "line")]
+    tally = materialize(split_lines(lines).groupBy(*ordered_ends(), *origin).count())
+    counts = tally.where(has_both_ends()).selectExpr("src", "dst", "count AS weight")
+    skipped = tally.where(~has_both_ends()).selectExpr("file_name", "line", "count AS n_lines")
+    return counts, malformed_lines(skipped)
+
+
 def edges_of(counts: DataFrame, min_weight: int = 1) -> DataFrame:
     """The counted pairs that are edges: two different names, seen often enough."""
     return counts.where(~is_loop() & (F.col("weight") >= min_weight))
@@ -78,8 +94,7 @@ def arcs_of(edges: DataFrame) -> DataFrame:
 
 def at_end(nodes: DataFrame, end: str, *columns: str) -> DataFrame:
     """Node attributes named for one end of an edge, such as (src, src_name)."""
-    renamed = [F.col(name).alias(f"{end}_{name}") for name in columns]
-    return nodes.select(F.col("node").alias(end), *renamed)
+    return nodes.select("node", *columns).toDF(end, *[f"{end}_{name}" for name in columns])
 
 
 def with_ends(edges: DataFrame, nodes: DataFrame, *columns: str, how: str = "inner") -> DataFrame:

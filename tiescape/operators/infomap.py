@@ -1,15 +1,13 @@
 """Communities that minimise the two-level map equation, found with joins and aggregations.
 
 The search moves *units* (single nodes or groups of them) between *modules*. In a sweep all units
-weigh their neighbouring modules at once and the best moves are made together. Two rules keep such
-moves from undoing each other: between two modules, units move only in the direction that gains
-more; and a sweep that lengthens the code is taken back and tried again with fewer units.
+weigh their neighbouring modules at once and the best moves are made together, as in Hamann,
+Strasser, Wagner and Zeitz (2018). A sweep that lengthens the code is taken back and tried again
+with fewer units, so the codelength only ever falls.
 
-Phases of a few sweeps take turns with three kinds of unit until none gains much: whole modules,
-which merges them; single nodes; and small groups within modules, which lets a module shed a part.
-
-Edges are only joined and summed, never gathered per node or module, so hubs and giant communities
-need no special care. Synchronous moves follow Hamann, Strasser, Wagner and Zeitz (2018).
+A phase is a few sweeps with one kind of unit. Moving nodes and merging modules in turn is enough
+where communities are clear. Where they are blurred, the search goes on with two costlier phases:
+merging many modules at once, and moving small parts of modules.
 """
 
 import itertools
@@ -17,21 +15,32 @@ import logging
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import scramble, uniform
 from tiescape.functions.entropy import module_cost, plogp
 from tiescape.operators.components import connected_components
 from tiescape.operators.graph import Graph, degrees, with_ends
+from tiescape.operators.moves import (
+    MoveRule,
+    codelength_change,
+    links_of,
+    make_moves,
+    modularity_change,
+)
 from tiescape.runtime import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-# Gains below this share of the codelength end a phase, and three such phases end the search.
+# Gains below these shares of the codelength are not worth another sweep.
 TOLERANCE = 0.002
-SWEEPS_PER_PHASE = 3
-SWEEPS_PER_TOUCH_UP = 2
+BLURRED_TOLERANCE = 0.0005
+# Communities count as blurred while more than this share of the edges runs between modules.
+BLURRED_CUT = 0.15
+SWEEPS_OF_NODES = 2
+SWEEPS_OF_GROUPS = 3
+SWEEPS_OF_GATHERING = 6
 
 
 class _Partition(NamedTuple):
@@ -39,93 +48,30 @@ class _Partition(NamedTuple):
     modules: DataFrame  # module, volume, cut
     total_cut: int
     bits: float
+    settled: bool = False  # Whether the last phase ran out of worthwhile moves, not of sweeps.
 
+    def in_roles(self, module: str, unit: str, fence: str = "0L") -> "_Partition":
+        """Say which of the members' columns serve as module, unit and fence in the next phase."""
+        roles = f"{module} AS module", f"{unit} AS unit", f"{fence} AS fence"
+        return self._replace(members=self.members.selectExpr("node", *roles))
 
-def _prefixed(modules: DataFrame, key: str) -> DataFrame:
-    return modules.toDF(key, f"{key}_volume", f"{key}_cut")
-
-
-def _change_on_joining(weight: Column, cut: Column, volume: Column, total_cut: Column) -> Column:
-    """Change in cost when a lone unit joins a module that it has ``weight`` edges to."""
-    unit_cut, unit_volume = F.col("unit_cut"), F.col("unit_volume")
-    joined = module_cost(cut + unit_cut - 2 * weight, volume + unit_volume)
-    apart = module_cost(cut, volume) + module_cost(unit_cut, unit_volume)
-    return joined - apart + (plogp(total_cut - 2 * weight) - plogp(total_cut))
-
-
-class _MoveRule:
-    """Chooses the moves of a sweep. Its expressions are long, so they are built only once."""
-
-    def __init__(self):
-        weight, total_cut, at_home = F.col("weight"), F.col("total_cut"), F.col("at_home")
-        is_home = F.col("target") == F.col("home")
-        target = F.struct("target", "weight", "target_cut", "target_volume")
-        joining = _change_on_joining(weight, F.col("target_cut"), F.col("target_volume"), total_cut)
-        self._choices = [
-            F.sum(F.when(is_home, weight).otherwise(0)).alias("at_home"),
-            *[F.min_by(name, "appeal").alias(name) for name in ("target", "weight", "target_cut", "target_volume")],
-        ]
-        self._appeal = F.when(~is_home & F.col("allowed"), joining + F.col("jitter"))
-        self._cut_when_alone = total_cut + 2 * at_home
-        # Leaving is the reverse of joining what remains of the unit's module.
-        rest_cut = F.col("home_cut") - F.col("unit_cut") + 2 * at_home
-        rest_volume = F.col("home_volume") - F.col("unit_volume")
-        self._outcome = [
-            "unit",
-            "home",
-            F.when(joining < 0, F.col("target")).alias("target"),
-            (
-                _change_on_joining(at_home, rest_cut, rest_volume, total_cut)
-                - F.least(joining, F.lit(0.0))
-            ).alias("gain"),
-        ]
-
-    def best_moves(
-        self, links: DataFrame, units: DataFrame, partition: _Partition, seed: str
-    ) -> DataFrame:
-        """(unit, home, target, gain) for each unit that is better off elsewhere, or alone."""
-        options = (
-            links.join(_prefixed(partition.modules, "target"), "target")
-            .join(_prefixed(units, "unit"), "unit")
-            .withColumns(
-                {
-                    "total_cut": F.lit(partition.total_cut).cast("long"),
-                    "jitter": uniform(seed, F.col("home").bitwiseXOR(F.col("target"))) * 1e-7,
-                }
-            )
-            .withColumn("appeal", self._appeal)
-        )
-        chosen = options.groupBy("unit", "home", "unit_volume", "unit_cut", "total_cut").agg(
-            *self._choices
-        )
-        outcomes = (
-            chosen.join(_prefixed(partition.modules, "home"), "home")
-            .withColumn("total_cut", self._cut_when_alone)
-            .select(*self._outcome)
-        )
-        target = F.coalesce("target", scramble(seed, "unit"))
-        return outcomes.where("gain > 1e-6").withColumn("target", target)
-
-
-def _one_way(moves: DataFrame) -> DataFrame:
-    """Between any two modules, keep the moves of the direction that gains more."""
-    ends = {"low": F.least("home", "target"), "high": F.greatest("home", "target")}
-    paired = moves.withColumns(ends)
-    balance = paired.groupBy(*ends).agg(F.expr("sum(if(home = low, gain, -gain)) > 0 AS upward"))
-    return paired.join(balance, list(ends)).where("upward = (home = low)")
+    def gain_over(self, earlier: "_Partition") -> float:
+        return 1 - self.bits / earlier.bits
 
 
 class _Search:
     def __init__(self, edges: DataFrame, scratch: Scratch, seed: int):
         self._scratch = scratch
         self._seeds = (f"{seed}/{sweep}" for sweep in itertools.count())
-        self._rule = _MoveRule()
-        self.edges, size = scratch.measure(edges.select("src", "dst"))
-        self.n_arcs = 2 * size["rows"]
+        self._rule = MoveRule(codelength_change)
+        self._tolerance = TOLERANCE
+        cost = F.sum(module_cost(F.col("cut"), F.col("volume"))) + plogp(F.sum("cut"))
+        self._totals = {"cut": F.sum("cut"), "cost": cost}
+        self.edges = scratch.save(edges.select("src", "dst"))
         self._nodes, totals = scratch.measure(
-            degrees(self.edges), terms=F.sum(plogp(F.col("degree")))
+            degrees(self.edges), arcs=F.sum("degree"), terms=F.sum(plogp(F.col("degree")))
         )
-        self._node_terms = totals["terms"]
+        self.n_arcs, self._node_terms = totals["arcs"], totals["terms"]
 
     def bits_of_one_module(self) -> float:
         return math.log2(self.n_arcs) - self._node_terms / self.n_arcs
@@ -136,89 +82,104 @@ class _Search:
         return _Partition(members, modules, self.n_arcs, self.bits_of_one_module() + 2)
 
     def assess(self, members: DataFrame) -> _Partition:
+        members = self._scratch.save(members)
         ends = with_ends(self.edges, members, "module").selectExpr(
             "explode(array(src_module, dst_module)) AS module", "src_module != dst_module AS leaves"
         )
-        modules, totals = self._scratch.measure(
-            ends.groupBy("module").agg(
-                F.count("*").alias("volume"), F.count_if("leaves").alias("cut")
-            ),
-            cut=F.sum("cut"),
-            cost=F.sum(module_cost(F.col("cut"), F.col("volume"))) + plogp(F.sum("cut")),
-        )
+        sizes = F.expr("count(*) AS volume"), F.expr("count_if(leaves) AS cut")
+        modules, totals = self._scratch.measure(ends.groupBy("module").agg(*sizes), **self._totals)
         bits = (totals["cost"] - self._node_terms) / self.n_arcs
         log.debug("%d modules, %.4f bits", totals["rows"], bits)
         return _Partition(members, modules, totals["cut"], bits)
 
-    def _links(self, members: DataFrame, seed: str, share: float) -> DataFrame:
-        """The edges from each unit to each module, for a random ``share`` of the units."""
-        labelled = with_ends(self.edges, members, "unit", "module", "fence")
-        arcs = labelled.where("src_unit != dst_unit").selectExpr(
-            "stack(2, src_unit, src_module, dst_module, dst_unit, dst_module, src_module)"
-            " AS (unit, home, target)",
-            "src_fence = dst_fence AS allowed",
-        )
+    def _offer(self, rule: MoveRule, partition: _Partition, units: DataFrame, share: float = 1.0):
+        """The best moves of a random ``share`` of the units, and their summed gain per arc."""
+        seed, links = next(self._seeds), links_of(self.edges, partition.members)
         if share < 1:
-            arcs = arcs.where(uniform(seed, "unit") < share)
-        return arcs.groupBy(*arcs.columns).agg(F.count("*").alias("weight"))
+            links = links.where(uniform(seed, "unit") < share)
+        moves = rule.best_moves(links, units, partition.modules, partition.total_cut, seed)
+        moves, offered = self._scratch.measure(moves, gain=F.sum("gain"))
+        return moves, (offered["gain"] or 0) / self.n_arcs
 
     def _phase(self, partition: _Partition, units: DataFrame, sweeps: int) -> _Partition:
         """Move the members' ``unit`` groups, whose sizes ``units`` has, within their ``fence``."""
         share = 1.0
-        for seed in itertools.islice(self._seeds, sweeps):
-            links = self._links(partition.members, seed, share)
-            moves, offered = self._scratch.measure(
-                self._rule.best_moves(links, units, partition, seed), gain=F.sum("gain")
-            )
-            if not offered["rows"]:
-                break
-            moved = partition.members.join(_one_way(moves), "unit", "left").selectExpr(
-                "node", "unit", "fence", "coalesce(target, module) AS module"
-            )
-            trial = self.assess(self._scratch.save(moved))
-            promised, gained = offered["gain"] / self.n_arcs, partition.bits - trial.bits
-            if gained > 0:
-                partition = trial
-            if gained < promised / 8:
-                share /= 2
-            if promised < TOLERANCE * partition.bits:
-                break
+        while sweeps:
+            moves, promised = self._offer(self._rule, partition, units, share)
+            if promised >= self._tolerance / 4 * partition.bits:
+                trial = self.assess(make_moves(partition.members, moves))
+                gained = partition.bits - trial.bits
+                if gained > 0:
+                    partition, sweeps = trial, sweeps - 1
+                if gained < promised / 8:  # The moves got in each other's way.
+                    share /= 2
+            if promised < self._tolerance * partition.bits:
+                return partition._replace(settled=True)
         return partition
 
-    def _with_roles(self, partition: _Partition, *columns: str) -> _Partition:
-        return partition._replace(members=partition.members.selectExpr("node", *columns))
-
-    def move_nodes(self, partition: _Partition, sweeps: int = SWEEPS_PER_TOUCH_UP) -> _Partition:
-        start = self._with_roles(partition, "module", "node AS unit", "0L AS fence")
-        return self._phase(start, self.singletons().modules, sweeps)
+    def move_nodes(self, partition: _Partition) -> _Partition:
+        start = partition.in_roles("module", "node")
+        return self._phase(start, self.singletons().modules, SWEEPS_OF_NODES)
 
     def move_modules(self, partition: _Partition) -> _Partition:
-        start = self._with_roles(partition, "module", "module AS unit", "0L AS fence")
-        return self._phase(start, partition.modules, SWEEPS_PER_PHASE)
+        start = partition.in_roles("module", "module")
+        return self._phase(start, partition.modules, SWEEPS_OF_GROUPS)
 
     def move_parts(self, partition: _Partition) -> _Partition:
         """Grow small parts inside each module, then let them move from there."""
         alone = self.singletons()._replace(members=partition.members)
-        fenced = self._with_roles(alone, "node AS module", "node AS unit", "module AS fence")
-        parts = self._phase(fenced, alone.modules, SWEEPS_PER_TOUCH_UP)
-        start = self._with_roles(
-            partition._replace(members=parts.members), "fence AS module", "module AS unit", "0L AS fence"
+        fenced = alone.in_roles("node", "node", fence="module")
+        parts = self._phase(fenced, alone.modules, SWEEPS_OF_NODES)
+        start = partition._replace(members=parts.members).in_roles("fence", "module")
+        return self._phase(start, parts.modules, SWEEPS_OF_GROUPS)
+
+    def gather_modules(self, partition: _Partition) -> _Partition:
+        """A large, sparse community may be worth having although no two of its fragments gain by
+        merging. Modularity proposes such groups, and those that shorten the code are adopted."""
+        rule = MoveRule(modularity_change(self.n_arcs))
+        groups = partition.in_roles("module", "module")
+        for _ in range(SWEEPS_OF_GATHERING):
+            moves, promised = self._offer(rule, groups, partition.modules)
+            if promised < self._tolerance:
+                break
+            groups = self.assess(make_moves(groups.members, moves))
+
+        price_of_cut = math.log2(math.e * (partition.total_cut + groups.total_cut) / 2)
+        cost = module_cost(F.col("cut"), F.col("volume")) + price_of_cut * F.col("cut")
+        apart = (
+            groups.members.select("unit", "module")
+            .distinct()
+            .join(partition.modules.withColumnRenamed("module", "unit"), "unit")
+            .groupBy("module")
+            .agg(F.sum(cost).alias("apart"))
         )
-        return self._phase(start, parts.modules, SWEEPS_PER_PHASE)
+        better = groups.modules.join(apart, "module").where(cost < F.col("apart"))
+        renamed = better.select("module", scramble(next(self._seeds), "module").alias("adopted"))
+        members = groups.members.join(self._scratch.save(renamed), "module", "left")
+        trial = self.assess(members.selectExpr("node", "coalesce(adopted, unit) AS module"))
+        return trial if trial.bits < partition.bits else partition
 
     def improve(self, partition: _Partition) -> _Partition:
-        phases = self.move_modules, self.move_nodes, self.move_parts
-        history = [math.inf] * (len(phases) - 1)
-        for phase in itertools.cycle(phases):
-            history.append(partition.bits)
-            partition = phase(partition)
-            log.debug("%s done", phase.__name__)
-            if history[-len(phases)] - partition.bits < TOLERANCE * partition.bits:
+        for count, phase in enumerate(itertools.cycle([self.move_modules, self.move_nodes]), 1):
+            before, partition = partition, phase(partition)
+            if before.settled and partition.settled and partition.gain_over(before) < TOLERANCE:
                 return partition
+            if count >= 4 and partition.total_cut > BLURRED_CUT * self.n_arcs:
+                return self._sharpen(partition)
+
+    def _sharpen(self, partition: _Partition) -> _Partition:
+        """Parts are drawn at random, so this ends only after two idle turns in a row."""
+        self._tolerance = BLURRED_TOLERANCE
+        partition, idle_turns = self.move_nodes(self.gather_modules(partition)), 0
+        while idle_turns < 2:
+            before = partition
+            partition = self.move_nodes(self.move_modules(self.move_parts(partition)))
+            idle_turns = idle_turns + 1 if partition.gain_over(before) < TOLERANCE / 2 else 0
+        return partition
 
 
 def _best_modules(search: _Search, incumbent: DataFrame | None) -> DataFrame:
-    best = search.improve(search.move_nodes(search.singletons(), SWEEPS_PER_PHASE))
+    best = search.improve(search.move_nodes(search.singletons()))
     if incumbent is not None and (old := search.assess(incumbent)).bits < best.bits:
         best = search.improve(old)
     if search.bits_of_one_module() < best.bits:
@@ -229,7 +190,8 @@ def _best_modules(search: _Search, incumbent: DataFrame | None) -> DataFrame:
 def _named_by_smallest(members: DataFrame, group: str, name: str, scratch: Scratch) -> DataFrame:
     """(node, ``name``), where ``name`` is the smallest node of the same non-null ``group``."""
     smallest = scratch.save(members.groupBy(group).agg(F.min("node").alias(name)))
-    return members.join(smallest, group, "left").select("node", F.coalesce(name, "node").alias(name))
+    named = members.join(smallest, group, "left")
+    return named.select("node", F.coalesce(name, "node").alias(name))
 
 
 def infomap(graph: Graph, seed: int = 0) -> DataFrame:
@@ -246,7 +208,7 @@ def infomap(graph: Graph, seed: int = 0) -> DataFrame:
         incumbent = None
         if "community" in graph.nodes.columns:
             linked = graph.nodes.join(search.singletons().members, "node", "left_semi")
-            incumbent = scratch.save(_named_by_smallest(linked, "community", "module", scratch))
+            incumbent = _named_by_smallest(linked, "community", "module", scratch)
         found = _named_by_smallest(_best_modules(search, incumbent), "module", "community", scratch)
         community = F.coalesce("community", "node")
         return materialize(nodes.join(found, "node", "left").withColumn("community", community))

@@ -12,8 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiescape.functions.barrier import computed_once
 from tiescape.functions.vectors import norm
 
+ROUNDING = 1e-12
+
 
 def _euclidean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(a - b).sum(axis=-1))
@@ -42,7 +45,7 @@ def _as_is(value):
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
     """Scale each vector to length 1; all-zero vectors have no direction and are left out."""
-    measured = vectors.withColumn("_length", F.explode(F.array(norm("vector")))).where("_length > 0")
+    measured = vectors.withColumn("_length", computed_once(norm("vector"))).where("_length > 0")
     scaled = F.transform("vector", lambda value: value / F.col("_length"))
     return measured.withColumn("vector", scaled).drop("_length")
 
@@ -68,19 +71,35 @@ class Metric(NamedTuple):
     def is_euclidean(self) -> bool:
         return self.between is _euclidean
 
-    def bounds(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds on the distance from each left row to each right row.
-
-        Euclidean distances come from a matrix product, which is fast but loses a few digits.
-        """
-        if not self.is_euclidean:
-            exact = np.array([self.between(row, right) for row in left])
-            return exact * (1 - 1e-12), exact * (1 + 1e-12)
-        origin = right.mean(axis=0)
-        left, right = left - origin, right - origin
-        lengths = np.add.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1))
-        squared, error = lengths - (2 * left) @ right.T, 1e-12 * lengths
-        return np.sqrt(np.maximum(squared - error, 0)), np.sqrt(squared + error)
+
+class Ruler:
+    """Bounds on the squared distances from any vectors to some fixed ``targets``.
+
+    Euclidean ones come from a matrix product. That is fast but loses digits in proportion to the
+    vectors' lengths, so these are scaled a little down or up.
+    """
+
+    def __init__(self, metric: Metric, targets: np.ndarray):
+        self._metric, self._targets = metric, targets
+        if metric.is_euclidean:
+            self._origin = np.median(targets[:15], axis=0)
+            shifted = targets - self._origin
+            lengths = np.square(shifted).sum(axis=1)
+            self._terms = np.vstack([-2 * shifted.T, np.ones(len(shifted)), lengths])
+
+    def at_least(self, vectors: np.ndarray) -> np.ndarray:
+        return self._squared(vectors, 1 - ROUNDING)
+
+    def at_most(self, vectors: np.ndarray) -> np.ndarray:
+        return self._squared(vectors, 1 + ROUNDING)
+
+    def _squared(self, vectors: np.ndarray, scale: float) -> np.ndarray:
+        if not self._metric.is_euclidean:
+            return scale * np.square([self._metric.between(row, self._targets) for row in vectors])
+        shifted = vectors - self._origin
+        lengths = np.square(shifted).sum(axis=1)
+        own_terms = np.column_stack([shifted, scale * lengths, np.full_like(lengths, scale)])
+        return own_terms @ self._terms
 
 
 METRICS = {

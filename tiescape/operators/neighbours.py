@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket, scramble
 from tiescape.operators.batches import to_matrix
-from tiescape.operators.metrics import Metric, metric_named
+from tiescape.operators.metrics import ROUNDING, Metric, Ruler, metric_named
 from tiescape.operators.ordering import top_per_group
 from tiescape.runtime import block_count, empty_table, materialize, measure
 
@@ -36,11 +36,17 @@ def _slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def _kth_bound(upper: np.ndarray, k: int) -> np.ndarray:
-    """A distance within which each row has ``k`` others, given that one column may be itself."""
-    if upper.shape[1] <= k:
-        return np.full(len(upper), np.inf)
-    return np.partition(upper, k, axis=1)[:, k]
+def _kth_bound(ruler: Ruler, vectors: np.ndarray, k: int) -> np.ndarray:
+    """A squared distance within which each vector has ``k`` others, though one may be itself."""
+    squared = ruler.at_most(vectors)
+    if squared.shape[1] <= k:
+        return np.full(len(vectors), np.inf)
+    return np.partition(squared, k, axis=1)[:, k]
+
+
+def _first_per_row(row: np.ndarray, distance: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` smallest distances of each ``row`` are; rows must be in rising order."""
+    return np.lexsort((tie, distance, row))[np.arange(len(row)) - np.searchsorted(row, row) < k]
 
 
 def _pick_pivots(points: DataFrame, rows: int, k: int) -> np.ndarray:
@@ -52,37 +58,43 @@ def _pick_pivots(points: DataFrame, rows: int, k: int) -> np.ndarray:
 
 def _place(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, metric: Metric):
     """Add each vector's nearest pivot (``cell``) and its distance to it (``offset``)."""
+    ruler = Ruler(metric, pivots)
     for batch in batches:
         vectors = to_matrix(batch["vector"])
         cell, offset = np.empty(len(vectors), np.int32), np.empty(len(vectors))
         for part in _slices(len(vectors), len(pivots)):
-            lower, upper = metric.bounds(vectors[part], pivots)
-            row, column = np.nonzero(lower <= upper.min(axis=1, keepdims=True))
-            upper[row, column] = metric.between(vectors[part][row], pivots[column])
-            cell[part], offset[part] = upper.argmin(axis=1), upper.min(axis=1)
+            some = vectors[part]
+            row, column = np.nonzero(ruler.at_least(some) <= _kth_bound(ruler, some, 0)[:, None])
+            exact = metric.between(some[row], pivots[column])
+            best = _first_per_row(row, exact, column, 1)
+            cell[part], offset[part] = column[best], exact[best]
         yield batch.append_column("cell", pa.array(cell)).append_column("offset", pa.array(offset))
 
 
 def _route(block: pa.Table, pivots, radii, metric: Metric, k: int, reach: float) -> pa.Table:
-    """Add, for vectors of one cell, their search ``bound`` and the ``cells`` within it."""
+    """Add, for vectors of one cell, their squared search ``bound`` and the ``cells`` within it."""
     vectors, home = to_matrix(block["vector"]), block["cell"][0].as_py()
+    to_mates, to_pivots = Ruler(metric, vectors), Ruler(metric, pivots)
+    offsets = block["offset"].to_numpy()[:, None] * (1 + ROUNDING)
     spacing = np.maximum(metric.between(pivots[home], pivots), np.finfo(float).tiny)
     bounds, counts, cells = [], [], []
     for part in _slices(len(vectors), len(vectors) + len(pivots)):
-        bound = _kth_bound(metric.bounds(vectors[part], vectors)[1], k)
-        lower, upper = metric.bounds(vectors[part], pivots)
-        own = upper[:, [home]]
+        bound = _kth_bound(to_mates, vectors[part], k)
+        away = np.sqrt(np.maximum(to_pivots.at_least(vectors[part]), 0))
         # A cell lies beyond the border between the two pivots, and inside its own radius.
-        to_border = np.maximum(lower - own, 0) / 2
+        to_border = np.maximum(away - offsets[part], 0) / 2
         if metric.is_euclidean:
-            to_border = to_border * (lower + own) / spacing
-        near = np.maximum(to_border, lower - radii) <= reach * bound[:, None]
+            to_border = to_border * (away + offsets[part]) / spacing
+        near = np.maximum(to_border, away - radii) <= reach * np.sqrt(bound)[:, None]
         bounds.append(bound)
         counts.append(near.sum(axis=1))
         cells.append(np.nonzero(near)[1].astype(np.int32))
-    offsets = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
-    routed = block.append_column("bound", pa.array(np.concatenate(bounds)))
-    return routed.append_column("cells", pa.ListArray.from_arrays(offsets, np.concatenate(cells)))
+    starts = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
+    return (
+        block.select(["node", "vector", "cell"])
+        .append_column("bound", pa.array(np.concatenate(bounds)))
+        .append_column("cells", pa.ListArray.from_arrays(starts, np.concatenate(cells)))
+    )
 
 
 def _search(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> pa.Table:
@@ -90,16 +102,19 @@ def _search(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> pa.T
     asker_ids, member_ids = askers["node"].to_numpy(), members["node"].to_numpy()
     found = [(asker_ids[:0], member_ids[:0], np.empty(0))]
     if len(askers) and len(members):
-        left, right = to_matrix(askers["vector"]), to_matrix(members["vector"])
-        bounds = askers["bound"].to_numpy()
-        for part in _slices(len(left), len(right)):
-            lower, upper = metric.bounds(left[part], right)
-            close = lower <= np.minimum(bounds[part], _kth_bound(upper, k))[:, None]
-            row, column = np.nonzero(close & (asker_ids[part, None] != member_ids))
-            exact = metric.between(left[part][row], right[column])
-            order = np.lexsort((member_ids[column], exact, row))
-            best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-            found.append((asker_ids[part][row[best]], member_ids[column[best]], exact[best]))
+        vectors, targets = to_matrix(askers["vector"]), to_matrix(members["vector"])
+        ruler, bounds = Ruler(metric, targets), askers["bound"].to_numpy().copy()
+        for part in _slices(len(vectors), len(targets)):
+            ids, some, bound = asker_ids[part], vectors[part], bounds[part]
+            squared = ruler.at_least(some)
+            if (loose := np.count_nonzero(squared <= bound[:, None], axis=1) > 2 * k).any():
+                bound[loose] = _kth_bound(ruler, some[loose], k)
+            row, column = np.divmod(np.flatnonzero(squared <= bound[:, None]), len(targets))
+            other = ids[row] != member_ids[column]
+            row, column = row[other], column[other]
+            exact = metric.between(some.take(row, axis=0), targets.take(column, axis=0))
+            best = _first_per_row(row, exact, member_ids[column], k)
+            found.append((ids[row[best]], member_ids[column[best]], exact[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), names=["node", "nbr", "dist"])
 
 
@@ -115,26 +130,30 @@ def _routed(points: DataFrame, rows: int, metric: Metric, k: int, reach: float,
     radii = np.full(len(pivots), -np.inf)
     radii[summary["cell"].to_numpy()] = summary["radius"].to_numpy()
     sharded = placed.join(F.broadcast(spark.createDataFrame(summary)), "cell").select(
-        "node", "vector", "cell", bucket(F.col("shards"), "node").alias("shard")
+        "node", "vector", "cell", "offset", bucket(F.col("shards"), "node").alias("shard")
     )
     blocks = sharded.repartition(block_count(spark, rows, block_rows), "cell", "shard")
     return blocks.groupBy("cell", "shard").applyInArrow(
         lambda block: _route(block, pivots, radii, metric, k, reach),
-        f"{points.schema.toDDL()}, cell int, shard int, bound double, cells array<int>",
+        f"{points.schema.toDDL()}, cell int, bound double, cells array<int>",
     )
 
 
-def _split(side: DataFrame, block_rows: int, name: str) -> DataFrame:
-    """Into how many pieces each cell's rows must be cut: at most MAX_CELLS rows."""
-    return F.broadcast(side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name)))
+def _grid(askers: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
+    """Into how many lanes each cell's askers are cut, and into how many shards its members."""
+    roles = askers.selectExpr("cell", "true AS asks").union(members.selectExpr("cell", "false"))
+    grid = roles.groupBy("cell").agg(
+        F.ceil(F.count_if("asks") / block_rows).alias("lane"),
+        F.ceil(F.count_if(~F.col("asks")) / block_rows).alias("shard"),
+    )
+    return F.broadcast(grid)  # At most MAX_CELLS rows.
 
 
-def _in_grid(side: DataFrame, pieces: list[DataFrame], cut: str, copied: str) -> DataFrame:
-    """Cut a side along its own axis of a cell's grid, and copy it along the other."""
-    for counts in pieces:
-        side = side.join(counts, "cell")
+def _in_grid(side: DataFrame, grid: DataFrame, cut: str, copied: str) -> DataFrame:
+    """Cut a side along its own axis of each cell's grid, and copy it along the other."""
     every = F.explode(F.sequence(F.lit(0), (F.col(copied) - 1).cast("int")))
-    return side.withColumn(cut, bucket(F.col(cut), "node")).withColumn(copied, every)
+    placed = side.join(grid, "cell").withColumn(cut, bucket(F.col(cut), "node"))
+    return placed.withColumn(copied, every)
 
 
 def nearest_neighbours(
@@ -166,10 +185,10 @@ def nearest_neighbours(
     members = top_per_group(routed, ["vector"], ["node"], k + 1, "copy").select(
         *[F.col(name).alias(name) for name in ("node", "vector", "cell")]
     )
-    pieces = [_split(askers, block_rows, "lane"), _split(members, block_rows, "shard")]
+    grid = _grid(askers, members, block_rows)
     tasks, key = block_count(spark, sent["visits"], block_rows), ["cell", "lane", "shard"]
-    askers = _in_grid(askers, pieces, "lane", "shard").repartition(tasks, *key).groupBy(*key)
-    members = _in_grid(members, pieces, "shard", "lane").repartition(tasks, *key).groupBy(*key)
+    askers = _in_grid(askers, grid, "lane", "shard").repartition(tasks, *key).groupBy(*key)
+    members = _in_grid(members, grid, "shard", "lane").repartition(tasks, *key).groupBy(*key)
     found = askers.cogroup(members).applyInArrow(
         lambda left, right: _search(left, right, chosen, k), "node bigint, nbr bigint, dist double"
     )

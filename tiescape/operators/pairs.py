@@ -3,19 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiescape.functions.barrier import computed_once
 from tiescape.functions.text import tokens, words
 
 
-def _computed_once(value: Column) -> Column:
-    """A one-row generator; Spark would copy a plain expression into each filter that uses it."""
-    return F.explode(F.array(value))
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``n_tokens`` and the pair on each ``line``; both ends are null if it holds none."""
     names = F.col("names")
     return (
-        lines.withColumn("names", _computed_once(tokens("line")))
+        lines.withColumn("names", computed_once(tokens("line")))
         .withColumns(
             {
                 "src": F.when(F.size(names) >= 2, F.get(names, 0)),
@@ -65,7 +61,7 @@ def incomplete_interactions(interactions: DataFrame, need_time: bool = False) ->
 
 def word_pairs(documents: DataFrame) -> DataFrame:
     """Every two consecutive words of each ``text``."""
-    listed = documents.select(_computed_once(words("text")).alias("words"))
+    listed = documents.select(computed_once(words("text")).alias("words"))
     count = F.size("words") - 1
     shifted = F.slice("words", 1, count).alias("src"), F.slice("words", 2, count).alias("dst")
     return listed.where(count > 0).select(F.inline_outer(F.arrays_zip(*shifted)))

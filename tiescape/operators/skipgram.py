@@ -20,12 +20,15 @@ from tiescape.operators.walks import random_walks
 from tiescape.runtime import Scratch, block_count, materialize
 
 DIMENSIONS = 20
-TOKENS_PER_BLOCK = 1_000_000
+TOKENS_PER_BLOCK = 2_000_000
 NEGATIVES_PER_PAIR = 5
 NOISE_PER_WALK = 16
 NOISE_EXPONENT = 0.75
 START_RANGE = 0.1
 START_RATE = 2.0
+# These two bound a step while vectors are still tiny, and once a belief is near 0 or 1.
+DAMPING = 0.25
+MIN_CURVATURE = 0.02
 WALKS_PER_STEP = 128
 MIN_STEPS = 8
 _TRAINED = "node bigint, count bigint, vector array<float>, context array<float>"
@@ -48,12 +51,12 @@ def _descend(table, rows, error, curvature, partners, rate: float) -> None:
 
     A hub that occurs a thousand times in one step thus moves no further than a rare node.
     """
-    stiffness = np.einsum("wpd,wpd->wp", partners, partners)[..., None] + 0.25
-    terms = np.concatenate([error @ partners, curvature @ stiffness], axis=2)
-    order = np.argsort(rows, axis=None)
-    touched, firsts = np.unique(rows.ravel()[order], return_index=True)
-    sums = np.add.reduceat(terms.reshape(rows.size, -1)[order], firsts)
-    table[touched] += rate * sums[:, :-1] / sums[:, -1:]
+    lengths = np.einsum("wpd,wpd->wp", partners, partners)[..., None]
+    places = np.unique(rows, return_inverse=True)[1]
+    stiffness = np.bincount(places.ravel(), (curvature @ (lengths + DAMPING)).ravel())
+    step = (error @ partners) * (rate / stiffness).astype(np.float32)[places][..., None]
+    entries = rows[..., None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.reshape(-1), entries.ravel(), step.ravel())
 
 
 def _fit(walks, noise, vectors, contexts, window: int, rate: float) -> None:
@@ -63,10 +66,10 @@ def _fit(walks, noise, vectors, contexts, window: int, rate: float) -> None:
     steps = max(min(MIN_STEPS, len(walks)), len(walks) // WALKS_PER_STEP)
     for others in np.array_split(np.hstack([walks, noise]), steps):
         centres = others[:, : walks.shape[1]]
-        left, right = vectors[centres], contexts[others]
+        left, right = vectors.take(centres, axis=0), contexts.take(others, axis=0)
         belief = 0.5 + 0.5 * np.tanh(0.5 * (left @ right.swapaxes(1, 2)))
         error = (is_context - belief) * weights
-        curvature = (belief * (1 - belief) + 0.02) * weights
+        curvature = (belief * (1 - belief) + MIN_CURVATURE) * weights
         _descend(vectors, centres, error, curvature, right, rate)
         _descend(contexts, others, error.swapaxes(1, 2), curvature.swapaxes(1, 2), left, rate)
 
@@ -91,8 +94,8 @@ def _averaged(trained: DataFrame, dimensions: int, *names: str) -> DataFrame:
     """Each node's vectors, averaged over the blocks by how often each block saw the node."""
 
     def mean(name: str):
-        values = (f"float(sum(double({name}[{i}]) * count) / sum(count))" for i in range(dimensions))
-        return F.expr(f"array({', '.join(values)})").alias(name)
+        means = (f"sum(double({name}[{i}]) * count) / sum(count)" for i in range(dimensions))
+        return F.expr(f"array({', '.join(means)})").cast("array<float>").alias(name)
 
     return trained.groupBy("node").agg(*map(mean, names))
 

@@ -115,7 +115,7 @@ def next_step_probabilities(edges: DataFrame, states: DataFrame, p: float, q: fl
         .join(arcs.selectExpr("src AS cur_node", "dst AS next_node", "weight"), "cur_node")
         .join(adjacent, ["prev_node", "next_node"], "left")
     )
-    divisor = F.when(F.col("next_node") == F.col("prev_node"), p).when(F.col("near"), 1).otherwise(q)
+    divisor = F.when(F.expr("next_node = prev_node"), p).when(F.col("near"), 1).otherwise(q)
     scored = materialize(options.withColumn("score", F.col("weight") / divisor))
     totals = materialize(scored.groupBy(*state).agg(F.sum("score").alias("total")))
     return scored.join(totals, state).selectExpr(*state, "next_node", "score / total AS prob")

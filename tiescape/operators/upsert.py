@@ -43,7 +43,9 @@ def upsert_pairs(
         )
     )
     ids = nodes.selectExpr("name AS node", "node AS id")
-    added = with_ends(counts, ids, "id").selectExpr("src_id AS src", "dst_id AS dst", "weight AS new")
+    added = with_ends(counts, ids, "id").selectExpr(
+        "src_id AS src", "dst_id AS dst", "weight AS new"
+    )
     stacked = graph.edges.withColumnRenamed("weight", "old").unionByName(
         added, allowMissingColumns=True
     )

@@ -10,7 +10,7 @@ from tiescape.operators.infomap import infomap
 from tiescape.operators.labels import default_labels
 from tiescape.operators.map_equation import compare_codelengths
 from tiescape.plans.labelling import refresh_label_file
-from tiescape.plans.train import cluster_pairs, pairs_from_interactions, save_clustered, save_cut
+from tiescape.plans.train import cluster_counts, count_interactions, save_clustered, save_cut
 from tiescape.queries.inputs import line_pairs, results, saved_graph
 from tiescape.queries.shared_sql import RANKED_COMMUNITIES, SAVED_EDGES
 from tiescape.runtime import materialize
@@ -38,8 +38,8 @@ def interactions_to_node_table(
 ) -> DataFrame:
     """From the feed to the coloured node table of its sixteen largest communities."""
     saved = results(spark, output)
-    pairs = pairs_from_interactions(read_table(spark, folder, "interactions"), saved)
-    save_cut(cluster_pairs(pairs, saved), saved)
+    counts = count_interactions(read_table(spark, folder, "interactions"), saved)
+    save_cut(cluster_counts(counts, saved), saved)
     return saved.node_table.read().select("name", "node", "community", "degree", "colour")
 
 

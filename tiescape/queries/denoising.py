@@ -15,7 +15,7 @@ from tiescape.operators.denoise import (
 )
 from tiescape.operators.graph import Graph, with_degrees, with_ends
 from tiescape.operators.pairs import activity_pairs, word_pairs
-from tiescape.queries.inputs import interaction_pairs, line_pairs, results
+from tiescape.queries.inputs import interaction_pairs, line_counts, line_pairs, results
 from tiescape.queries.shared_sql import (
     COMPONENTS,
     CORE,
@@ -59,7 +59,7 @@ SELECT name, node, degree FROM core"""
 
 def prune_low_degree(spark: SparkSession, folder: str) -> DataFrame:
     """The names that survive pruning, with their degree before and after it."""
-    (nodes, edges), (_, strong, _) = prune(line_pairs(spark, folder))
+    (nodes, edges), (_, strong, _) = prune(line_counts(spark, folder))
     return with_degrees(Graph(nodes.withColumnRenamed("degree", "degree_before"), edges)).select(
         F.col("node").alias("name"),
         "degree_before",
@@ -76,7 +76,7 @@ GROUP BY ALL"""
 
 def denoise_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many nodes and edges are left after each stage of denoising."""
-    return stage_table(spark, keep_giant(prune(line_pairs(spark, folder))).stages)
+    return stage_table(spark, keep_giant(prune(line_counts(spark, folder))).stages)
 
 
 STAGE_COUNTS_SQL = f"""WITH RECURSIVE {LINE_PAIRS}, {CORE}
@@ -91,7 +91,7 @@ SELECT *, n_edges / nullif(n_nodes, 0) AS edges_per_node FROM (VALUES
 
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each name of the edge list with the smallest name that strong ties connect it to."""
-    unpruned = prune(line_pairs(spark, folder), factor=0).graph
+    unpruned = prune(line_counts(spark, folder), factor=0).graph
     return label_components(unpruned).withColumnRenamed("node", "name")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiescape.functions.vectors import is_usable
-from tiescape.operators.graph import Graph, simplify
+from tiescape.operators.graph import Graph, simplify, stored_counts
 from tiescape.operators.pairs import distinct_interactions, parse_pairs
 from tiescape.operators.skipgram import DIMENSIONS
 from tiescape.runtime import output_folder
@@ -17,6 +17,10 @@ def line_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return parse_pairs(read_table(spark, folder, "edge_lines"))
 
 
+def line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_counts(line_pairs(spark, folder))
+
+
 def interaction_pairs(spark: SparkSession, folder: str, *carried: str) -> DataFrame:
     return distinct_interactions(read_table(spark, folder, "interactions"), *carried)
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tiescape.operators import labels
 from tiescape.operators.audits import map_disagreements
 from tiescape.operators.communities import key_members
-from tiescape.operators.points import raster
+from tiescape.operators.picture import paint
+from tiescape.operators.points import raster, style_points
 from tiescape.operators.skipgram import DIMENSIONS
 from tiescape.queries.shared_sql import CURRENT_LABELS, RANKED_COMMUNITIES, usable
 from tiescape.sources.tables import read_table
@@ -100,3 +101,9 @@ placed AS (
 SELECT cell_x, cell_y, count(*) AS n_points, first(colour ORDER BY votes DESC, colour) AS colour,
        sum(size) AS total_size
 FROM placed GROUP BY 1, 2"""
+
+
+def map_picture(spark: SparkSession, folder: str) -> DataFrame:
+    """The map as a scatter plot of 1,600 by 1,200 pixels, given as runs of equal colour."""
+    layout, nodes, lines = _tables(spark, folder, "map_layout", "map_nodes", "community_labels")
+    return paint(style_points(layout, nodes, labels.current_labels(lines)))

@@ -21,6 +21,8 @@ from tiescape.sources.folders import locate
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -93,9 +95,19 @@ def measure(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     return Scratch(frame.sparkSession).measure(frame, **totals)
 
 
+def as_lookup(table: DataFrame, rows: int) -> DataFrame:
+    """Make a table of a few numbers per row the side that a join looks rows up in.
+
+    It is broadcast while its counted ``rows`` are few, and merge-joined beyond that. This is for
+    joins whose other side comes from a generator: Spark underestimates that and would broadcast it.
+    """
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table.hint("merge")
+
+
 def block_count(spark: SparkSession, load: float, block_load: int) -> int:
-    """Blocks enough to give every core one, and to keep each under ``block_load``."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(load / block_load))
+    """Blocks enough to keep each under ``block_load``, and equally many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(load / block_load / cores))
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every expression slows the jobs that build many plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs cycle through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     # Split a hub's join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.skewJoin.enabled": "true",

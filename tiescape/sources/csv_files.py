@@ -13,6 +13,7 @@ MAX_LABEL_LINES = 100_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',  # The default, NUL, would vanish from quoted text.
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

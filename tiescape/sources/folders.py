@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str):
@@ -56,4 +57,5 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
 def fingerprint(spark: SparkSession, path: str) -> int:
     """A number that changes when a file at ``path`` is added, removed or rewritten."""
     files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    traits = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return files.select(F.bit_xor(traits)).first()[0]

@@ -52,7 +52,9 @@ def follow_strong_ties(
     return StreamJob([writer], ties.table.read)
 
 
-def follow_degrees(lines: DataFrame, folder: str, min_weight: int = DEFAULT_MIN_WEIGHT) -> StreamJob:
+def follow_degrees(
+    lines: DataFrame, folder: str, min_weight: int = DEFAULT_MIN_WEIGHT
+) -> StreamJob:
     """Keep (name, degree, survives) current for a stream of edge-list lines.
 
     Whether a name would survive pruning depends on the whole graph, so it is decided on reading.
