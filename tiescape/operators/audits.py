@@ -24,23 +24,26 @@ def file_report(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", *ordered_ends())
         .agg(F.count("*").alias("n"), F.min("line_id").alias("line_id"))
     )
-    pairs = seen.where(has_both_ends())
 
     def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
-    def first_seen(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-        first = rows.groupBy(*key).agg(F.min_by("file_name", "line_id").alias("file_name"))
-        return first.groupBy("file_name").agg(F.count("*").alias(name))
+    def earliest(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(
+            F.min("line_id").alias("line_id"), F.min_by("file_name", "line_id").alias("file_name")
+        )
 
-    files = seen.groupBy("file_name").agg(
+    report = seen.groupBy("file_name").agg(
         F.sum("n").alias("n_lines"),
         lines_where(~has_both_ends()).alias("n_skipped"),
         lines_where(is_loop()).alias("n_self_pairs"),
     )
-    names = first_seen(pairs.select(both_ends(), "file_name", "line_id"), ["node"], "n_new_names")
-    edges = first_seen(pairs.where(~is_loop()), ["src", "dst"], "n_new_pairs")
-    return files.join(names, "file_name", "left").join(edges, "file_name", "left").fillna(0)
+    pairs = materialize(earliest(seen.where(has_both_ends()), "src", "dst"))
+    names = earliest(pairs.select(both_ends(), "file_name", "line_id"), "node")
+    for count, firsts in {"n_new_names": names, "n_new_pairs": pairs.where(~is_loop())}.items():
+        brought = firsts.groupBy("file_name").agg(F.count("*").alias(count))
+        report = report.join(brought, "file_name", "left")
+    return report.fillna(0)
 
 
 def _with_problems(rows: DataFrame, names: tuple[str, ...], *tests: Column) -> DataFrame:

@@ -100,7 +100,7 @@ def coverage_curve(graph: Graph) -> DataFrame:
 
     An edge is counted once, at the later-ranked of its two communities, and then accumulated.
     """
-    ranked = materialize(number_rows(community_sizes(graph.nodes), _largest_first(), "n_kept", 1))
+    ranked = number_rows(community_sizes(graph.nodes), _largest_first(), "n_kept", first=1)
     places = materialize(graph.nodes.join(ranked, "community").select("node", "n_kept"))
     completed = (
         with_ends(graph.edges, places, "n_kept")

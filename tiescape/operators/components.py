@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tiescape.functions.draws import scramble
 from tiescape.operators.batches import bounded_tables
 from tiescape.operators.graph import Graph, at_end, is_loop, ordered_ends
-from tiescape.runtime import Scratch, materialize
+from tiescape.runtime import materialize, measure
 
 EDGES_PER_BLOCK = 2_000_000
 
@@ -57,26 +57,24 @@ def _offers(edges: DataFrame, level: int, block_edges: int) -> DataFrame:
     return blocks.mapInArrow(link, f"node {key}, offer {key}, rank bigint")
 
 
-def _representatives(edges: DataFrame, scratch: Scratch, level: int, block_edges: int):
+def _representatives(edges: DataFrame, block_edges: int, level: int = 0) -> DataFrame:
     """(node, group), where a group is named by an arbitrary node of the component."""
-    offers, offered = scratch.measure(_offers(edges, level, block_edges))
-    groups, chosen = scratch.measure(
-        offers.groupBy("node").agg(F.min_by("offer", "rank").alias("group"))
-    )
+    offers, offered = measure(_offers(edges, level, block_edges))
+    groups, chosen = measure(offers.groupBy("node").agg(F.min_by("offer", "rank").alias("group")))
     if offered["rows"] == chosen["rows"]:
         return groups  # No node lay in two blocks, so no component did.
     bridges = (
         offers.join(groups, "node")
-        .select(F.col("group").alias("src"), F.col("offer").alias("node"))
+        .selectExpr("group AS src", "offer AS node")
         .distinct()
-        .join(groups.withColumnRenamed("group", "dst"), "node")
+        .join(groups.toDF("node", "dst"), "node")
     )
-    bridges, left = scratch.measure(bridges.where(~is_loop()).select(*ordered_ends()).distinct())
+    bridges, left = measure(bridges.where(~is_loop()).select(*ordered_ends()).distinct())
     if not left["rows"]:
         return groups
-    merged = at_end(_representatives(bridges, scratch, level + 1, block_edges), "group", "group")
-    final = F.coalesce("group_group", "group").alias("group")
-    return scratch.save(groups.join(merged, "group", "left").select("node", final))
+    merged = _representatives(bridges, block_edges, level + 1).toDF("group", "merged")
+    joined = groups.join(merged, "group", "left")
+    return materialize(joined.selectExpr("node", "coalesce(merged, group) AS group"))
 
 
 def connected_components(edges: DataFrame, block_edges: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -84,12 +82,11 @@ def connected_components(edges: DataFrame, block_edges: int = EDGES_PER_BLOCK) -
 
     ``block_edges`` bounds the edges that a task holds in memory at a time.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        groups = _representatives(edges, scratch, 0, block_edges)
-        summary = groups.groupBy("group").agg(
-            F.min("node").alias("component"), F.count("*").alias("n_nodes")
-        )
-        return materialize(groups.join(scratch.save(summary), "group").drop("group"))
+    groups = _representatives(edges, block_edges)
+    summary = groups.groupBy("group").agg(
+        F.min("node").alias("component"), F.count("*").alias("n_nodes")
+    )
+    return groups.join(materialize(summary), "group").drop("group")
 
 
 def label_components(graph: Graph) -> DataFrame:
@@ -98,14 +95,12 @@ def label_components(graph: Graph) -> DataFrame:
     return labelled.select("node", F.coalesce("component", "node").alias("component"))
 
 
-def _is_largest(sized: DataFrame):
-    return F.col("n_nodes") == sized.select(F.max("n_nodes")).scalar()
-
-
 def giant_component(edges: DataFrame) -> Graph:
     """The component with most nodes, or all that tie for it."""
-    components = connected_components(edges)
-    nodes = components.where(_is_largest(components)).select("node")
+    groups = _representatives(edges, EDGES_PER_BLOCK)
+    sizes, totals = measure(groups.groupBy("group").count(), largest=F.max("count"))
+    largest = sizes.where(F.col("count") == totals["largest"])
+    nodes = groups.join(largest, "group", "left_semi").select("node")
     return Graph(nodes, edges.join(at_end(nodes, "src"), "src", "left_semi"))
 
 
@@ -114,9 +109,8 @@ def component_sizes(graph: Graph) -> DataFrame:
     edges = materialize(graph.edges)
     owned = edges.groupBy(F.col("src").alias("node")).count()
     members = label_components(Graph(graph.nodes, edges)).join(owned, "node", "left")
-    sizes = materialize(
-        members.groupBy("component").agg(
-            F.count("*").alias("n_nodes"), F.coalesce(F.sum("count"), F.lit(0)).alias("n_edges")
-        )
+    sizes = members.groupBy("component").agg(
+        F.count("*").alias("n_nodes"), F.coalesce(F.sum("count"), F.lit(0)).alias("n_edges")
     )
-    return sizes.withColumn("is_giant", _is_largest(sizes))
+    sizes, totals = measure(sizes, largest=F.max("n_nodes"))
+    return sizes.withColumn("is_giant", F.col("n_nodes") == totals["largest"])

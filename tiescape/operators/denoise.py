@@ -89,7 +89,7 @@ def index_nodes(graph: Graph) -> Graph:
     Edges with an end that isn't among the nodes are dropped.
     """
     named = graph.nodes.withColumnRenamed("node", "name")
-    nodes = materialize(number_rows(named, ["name"], "node"))
+    nodes = number_rows(named, ["name"], "node")
     numbers = nodes.selectExpr("name AS node", "node AS number")
     edges = with_ends(graph.edges, numbers, "number")
     return Graph(nodes, edges.selectExpr("src_number AS src", "dst_number AS dst", "weight"))

@@ -9,7 +9,7 @@ from tiescape.functions.vectors import bounding_box, distance, mean_vector
 from tiescape.operators.affinities import joint_probabilities, tsne_neighbour_count
 from tiescape.operators.graph import with_ends
 from tiescape.operators.neighbours import nearest_neighbours
-from tiescape.runtime import materialize, measure, union_of_runs
+from tiescape.runtime import as_lookup, materialize, measure, union_of_runs
 
 # Closeness barely bends across a cell of this width.
 FINEST_CELL = 0.25
@@ -73,7 +73,7 @@ def _total_closeness(layout: DataFrame, box: dict) -> DataFrame:
     their parents do, or else in the finest grid. A cell so meets at most 36 others. A pair of
     cells contributes a second-order expansion around its mean squared distance.
     """
-    cells = materialize(_cell_moments(layout, box).drop("width"))
+    cells, size = measure(_cell_moments(layout, box).drop("width"))
     partners = (
         cells.selectExpr("level", "i AS own_i", "j AS own_j", "cell AS own")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(35))))
@@ -81,7 +81,7 @@ def _total_closeness(layout: DataFrame, box: dict) -> DataFrame:
         .withColumn("j", F.expr("own_j - own_j % 2 + (place % 6 - 2)"))
         .where("level = 0 OR abs(i - own_i) > 1 OR abs(j - own_j) > 1")
     )
-    pairs = partners.join(cells, ["level", "i", "j"]).selectExpr(
+    pairs = partners.join(as_lookup(cells, size["rows"]), ["level", "i", "j"]).selectExpr(
         "own.n * cell.n AS n",
         "if(i = own_i AND j = own_j, own.n, 0) AS with_itself",
         *[f"own.{name} - cell.{name} AS {name}" for name in ("x", "y")],

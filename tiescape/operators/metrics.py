@@ -82,7 +82,7 @@ class Ruler:
     def __init__(self, metric: Metric, targets: np.ndarray):
         self._metric, self._targets = metric, targets
         if metric.is_euclidean:
-            self._origin = np.median(targets[:15], axis=0)
+            self._origin = np.median(targets[:: len(targets) // 16 + 1], axis=0)
             shifted = targets - self._origin
             lengths = np.square(shifted).sum(axis=1)
             self._terms = np.vstack([-2 * shifted.T, np.ones(len(shifted)), lengths])

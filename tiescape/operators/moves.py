@@ -93,9 +93,11 @@ class MoveRule:
 def make_moves(members: DataFrame, moves: DataFrame) -> DataFrame:
     """The members after the moves. Moves in opposite directions between two modules would undo
     each other, so only the direction that gains more is followed."""
-    paired = moves.selectExpr("*", "least(home, target) AS low", "greatest(home, target) AS high")
-    upward = F.expr("sum(if(home = low, gain, -gain)) > 0 AS upward")
-    balance = paired.groupBy("low", "high").agg(upward)
-    one_way = paired.join(balance, ["low", "high"]).where("upward = (home = low)")
-    moved = members.join(one_way, "unit", "left")
+    ends = F.expr("least(home, target) AS low"), F.expr("greatest(home, target) AS high")
+    directions = (
+        moves.groupBy(*ends)
+        .agg(F.expr("sum(if(home < target, gain, -gain)) > 0 AS upward"))
+        .selectExpr("if(upward, low, high) AS home", "if(upward, high, low) AS target")
+    )
+    moved = members.join(moves.join(directions, ["home", "target"], "left_semi"), "unit", "left")
     return moved.selectExpr("node", "unit", "fence", "coalesce(target, module) AS module")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.draws import bucket, scramble
+from tiescape.functions.draws import bucket, uniform
 from tiescape.operators.batches import to_matrix
 from tiescape.operators.metrics import ROUNDING, Metric, Ruler, metric_named
 from tiescape.operators.ordering import top_per_group
@@ -52,7 +52,8 @@ def _first_per_row(row: np.ndarray, distance: np.ndarray, tie: np.ndarray, k: in
 def _pick_pivots(points: DataFrame, rows: int, k: int) -> np.ndarray:
     cell_rows = max(MIN_CELL_ROWS, 8 * k, math.isqrt(rows))
     count = min(max(MIN_CELLS, rows // cell_rows), MAX_CELLS)
-    sample = points.orderBy(scramble("pivot", "node")).limit(count).select("vector").collect()
+    draw = uniform("pivot", "node")
+    sample = points.where(draw < 8 * count / rows).orderBy(draw).limit(count).collect()
     return np.unique(np.array([row.vector for row in sample], np.float64), axis=0)
 
 
@@ -74,7 +75,9 @@ def _place(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, metric: Metric
 def _route(block: pa.Table, pivots, radii, metric: Metric, k: int, reach: float) -> pa.Table:
     """Add, for vectors of one cell, their squared search ``bound`` and the ``cells`` within it."""
     vectors, home = to_matrix(block["vector"]), block["cell"][0].as_py()
-    to_mates, to_pivots = Ruler(metric, vectors), Ruler(metric, pivots)
+    distinct, copies = np.unique(vectors, axis=0, return_counts=True)
+    to_mates = Ruler(metric, distinct.repeat(np.minimum(copies, k + 1), axis=0))
+    to_pivots = Ruler(metric, pivots)
     offsets = block["offset"].to_numpy()[:, None] * (1 + ROUNDING)
     spacing = np.maximum(metric.between(pivots[home], pivots), np.finfo(float).tiny)
     bounds, counts, cells = [], [], []

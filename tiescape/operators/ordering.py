@@ -1,7 +1,7 @@
 """Numbering and running totals in a global order, without moving the rows into one task.
 
 Rows are cut into sorted ranges. Only one summary row per range is ordered globally, so that table
-is bounded by ``spark.sql.shuffle.partitions`` and safe to broadcast.
+is bounded by ``spark.sql.shuffle.partitions`` and safe to fetch or broadcast.
 """
 
 import operator
@@ -16,12 +16,8 @@ from tiescape.runtime import materialize
 def _in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Range borders come from a sample, so they are stored before two consumers read them."""
     ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(marks))
-
-
-def _earlier_ranges():
-    return Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.monotonically_increasing_id() % 2**33  # Its low bits count a partition's rows.
+    return materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_place": place}))
 
 
 def number_rows(
@@ -29,11 +25,12 @@ def number_rows(
 ) -> DataFrame:
     """Add consecutive numbers from ``first`` in ``order``, which must leave no ties."""
     ranged = _in_ranges(frame, order)
-    ranges = ranged.groupBy("_range").agg(F.count("*").alias("n"), F.min("_place").alias("start"))
-    before = F.coalesce(F.sum("n").over(_earlier_ranges()), F.lit(0))
-    shifts = ranges.select("_range", (before - F.col("start")).alias("_shift"))
-    number = F.col("_place") + F.col("_shift") + first
-    return ranged.join(F.broadcast(shifts), "_range").select(*frame.columns, number.alias(name))
+    shifts = []
+    for index, count in sorted(ranged.groupBy("_range").count().collect()):
+        shifts += [f"{first}L"] * (index + 1 - len(shifts))
+        first += count
+    number = F.expr(f"array({', '.join(shifts) or '0L'})[_range] + _place")
+    return ranged.select(*frame.columns, number.alias(name))
 
 
 def running_totals(
@@ -48,8 +45,9 @@ def running_totals(
     add = dict.fromkeys(numbers, operator.add) | dict.fromkeys(sketches, F.hll_union)
     ranged = _in_ranges(frame, order)
     ranges = ranged.groupBy("_range").agg(*[of(name).alias(name) for name, of in total.items()])
-    before = F.struct(*[of(name).over(_earlier_ranges()).alias(name) for name, of in total.items()])
-    before = F.when(F.count("*").over(_earlier_ranges()) > 0, before)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*[of(name).over(earlier).alias(name) for name, of in total.items()])
+    before = F.when(F.count("*").over(earlier) > 0, before)
     so_far = Window.partitionBy("_range").orderBy("_place")
     local = ranged.withColumns({name: of(name).over(so_far) for name, of in total.items()})
     joined = local.join(F.broadcast(ranges.select("_range", before.alias("_before"))), "_range")

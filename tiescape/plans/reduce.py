@@ -10,6 +10,7 @@ from tiescape.operators.tsne import tsne_layout
 from tiescape.operators.umap import umap_layout
 from tiescape.plans.labelling import refresh_label_file
 from tiescape.plans.options import ReduceOptions
+from tiescape.runtime import temporary_tables
 from tiescape.sources.map_folder import MapFolder
 from tiescape.sources.reports import quarantine
 
@@ -23,16 +24,20 @@ def screen_vectors(vectors: DataFrame, folder: MapFolder) -> tuple[DataFrame, Da
     return checked.where("status = 'ok'").drop("status"), unusable
 
 
+def project(vectors: DataFrame, options: ReduceOptions = ReduceOptions()) -> DataFrame:
+    """(node, x, y) by the chosen method."""
+    if options.method == "tsne":
+        return tsne_layout(vectors, options.perplexity, options.iterations, options.seed)
+    return umap_layout(
+        vectors, options.n_neighbours, options.min_dist, options.metric, options.seed
+    )
+
+
 def reduce(folder: MapFolder, options: ReduceOptions = ReduceOptions()) -> DataFrame:
     """Save the layout, the label file and points with default labels; return the points."""
     vectors, _ = screen_vectors(folder.vectors.read(), folder)
-    if options.method == "tsne":
-        layout = tsne_layout(vectors, options.perplexity, options.iterations, options.seed)
-    else:
-        layout = umap_layout(
-            vectors, options.n_neighbours, options.min_dist, options.metric, options.seed
-        )
-    layout = folder.layout.write(layout)
+    with temporary_tables(folder.spark):
+        layout = folder.layout.write(project(vectors, options))
     refresh_label_file(folder)
     labels = default_labels(folder.kept.read())
     return folder.points.write(style_points(layout, folder.node_table.read(), labels))

@@ -9,8 +9,10 @@ import logging
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -85,14 +87,32 @@ class Scratch:
         return saved, observation.get
 
 
+_enclosing: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, all that ``materialize`` and ``measure`` stored in it."""
+    with Scratch(spark) as scratch:
+        token = _enclosing.set(scratch)
+        try:
+            yield
+        finally:
+            _enclosing.reset(token)
+
+
+def _scratch_for(frame: DataFrame) -> Scratch:
+    return _enclosing.get() or Scratch(frame.sparkSession)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and keep it for as long as the application runs."""
-    return Scratch(frame.sparkSession).save(frame)
+    """Compute ``frame`` once and store it, until ``temporary_tables`` or the application ends."""
+    return _scratch_for(frame).save(frame)
 
 
 def measure(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """As ``materialize``; the same pass also yields the ``totals`` and the number of ``rows``."""
-    return Scratch(frame.sparkSession).measure(frame, **totals)
+    return _scratch_for(frame).measure(frame, **totals)
 
 
 def as_lookup(table: DataFrame, rows: int) -> DataFrame:
@@ -111,9 +131,9 @@ def block_count(spark: SparkSession, load: float, block_load: int) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a part of a scan that has too few splits for costly per-row work."""
+    """Give every core a part of a table that has too few files for costly per-row work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
 
 
 def union_of_runs(spark: SparkSession, run: Callable[..., DataFrame], settings: Sequence):

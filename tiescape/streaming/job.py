@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tiescape.runtime import Scratch
+from tiescape.runtime import materialize, temporary_tables
 
 
 class StreamJob(NamedTuple):
@@ -55,8 +55,8 @@ def for_stored_batches(
     """
 
     def store_then_handle(rows: DataFrame, batch_id: int) -> None:
-        with Scratch(stream.sparkSession) as scratch:
-            handle(scratch.save(rows), batch_id)
+        with temporary_tables(stream.sparkSession):
+            handle(materialize(rows), batch_id)
 
     return for_changed_rows(stream, folder, store_then_handle)
 
