@@ -170,3 +170,13 @@ def test_wrong_options_are_refused_before_any_work(tmp_path, capsys, arguments,
     with pytest.raises(SystemExit):
         cli.main([*arguments.split(), str(tmp_path)])
     assert complaint in capsys.readouterr().err
+
+
+def test_an_analysis_runs_by_name(spark, awkward_tables, tmp_path):
+    cli.main(["analyse", "community_key_members", awkward_tables, "--save", f"{tmp_path}/members"])
+    assert spark.read.parquet(f"{tmp_path}/members").count() == 58
+
+
+def test_a_stream_catches_up_from_the_command_line(spark, edge_list, tmp_path, capsys):
+    cli.main(["follow", "edge-weights", edge_list, str(tmp_path), "--files-per-batch", "1"])
+    assert "|    10|" in capsys.readouterr().out

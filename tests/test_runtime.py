@@ -36,6 +36,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert shared.exists() and not file.exists()
 
 
+def test_temporary_tables_take_only_their_own_with_them(spark):
+    earlier = runtime.materialize(spark.range(3))
+    with runtime.temporary_tables(spark):
+        file = Path(urlparse(runtime.materialize(earlier).inputFiles()[0]).path)
+    assert not file.exists()
+    assert runtime.materialize(earlier).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Streams end in the same state as batch jobs, however they are split, stopped and resumed."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -74,6 +75,17 @@ def test_edge_weights_and_quarantine(spark, awkward_tables, lines, folder, inter
     assert spark.read.parquet(f"{folder}/quarantine").count() == 7
 
 
+def test_a_running_stream_takes_snapshots_as_it_goes(awkward_tables, lines, folder, monkeypatch):
+    monkeypatch.setattr(weights, "BatchTable", partial(BatchTable, batches_per_snapshot=1))
+    job = weights.follow_edge_weights(lines, folder)
+    for query in job.start(every="100 milliseconds"):
+        query.processAllAvailable()
+        query.stop()
+    assert max(Path(folder, "edges").iterdir()).name.endswith("2-snapshot")
+    expected = [(a, b, n) for (a, b), n in line_counts(awkward_tables).items() if a != b]
+    assert sorted(job.result().collect()) == sorted(expected)
+
+
 def test_degrees(awkward_tables, lines, folder, interrupted):
     degrees = Counter()
     for (a, b), count in line_counts(awkward_tables).items():

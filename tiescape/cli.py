@@ -4,51 +4,64 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from typing import NamedTuple
+
+from pyspark.sql import SparkSession
 
 from tiescape.operators.denoise import EmptyGraphError
-from tiescape.operators.graph import simplify
 from tiescape.plans.draw import draw
 from tiescape.plans.options import DrawOptions, ReduceOptions, StyleOptions, TrainOptions
 from tiescape.plans.reduce import reduce
 from tiescape.plans.restyle import restyle
-from tiescape.plans.train import train, train_from_graph
+from tiescape.plans.train import retrain, train
 from tiescape.plans.whole_map import build_map
+from tiescape.queries.catalogue import analyses
 from tiescape.session import build_session
-from tiescape.sources.graph_store import read_graph
+from tiescape.sources.edge_lists import stream_edge_lines
 from tiescape.sources.map_folder import MapFolder
+from tiescape.sources.tables import stream_interactions
+from tiescape.streaming import ties, weights
+
+# What can be followed: how its input is read, and the job that keeps it current.
+_STREAMS = {
+    "edge-weights": (stream_edge_lines, weights.follow_edge_weights),
+    "degrees": (stream_edge_lines, ties.follow_degrees),
+    "daily-weights": (stream_interactions, weights.follow_daily_weights),
+    "strong-ties": (stream_interactions, ties.follow_strong_ties),
+    "components": (stream_interactions, ties.follow_components),
+}
 
 
-class _Command(NamedTuple):
-    purpose: str
-    job: Callable
-    options: list[type]
-    reads_edge_list: bool = False
-    draws: bool = False
-
-
-def _retrain(folder: MapFolder, options: TrainOptions) -> None:
-    train_from_graph(simplify(*read_graph(folder.spark, folder.graph_path)), folder, options)
-
-
-_COMMANDS = {
-    "train": _Command(
-        "denoise, cluster and learn embeddings", train, [TrainOptions], reads_edge_list=True
-    ),
-    "retrain": _Command("cut and embed the saved graph again", _retrain, [TrainOptions]),
-    "reduce": _Command("lay out the saved embeddings", reduce, [ReduceOptions], draws=True),
-    "restyle": _Command("apply edited labels and a new look", restyle, [StyleOptions], draws=True),
-    "map": _Command(
-        "train, reduce and restyle, skipping what is already finished",
-        build_map,
-        [TrainOptions, ReduceOptions, StyleOptions],
-        reads_edge_list=True,
-        draws=True,
-    ),
-}
+def _run_map_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    folder = MapFolder(spark, arguments.folder)
+    inputs = [arguments.file] if "file" in arguments else []
+    drawing = arguments.options.pop(DrawOptions, None)
+    arguments.job(*inputs, folder, *arguments.options.values())
+    if drawing:
+        draw(folder, drawing)
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    read, follow = _STREAMS[arguments.what]
+    job = follow(read(spark, arguments.inbox, arguments.files_per_batch), arguments.folder)
+    if arguments.every:
+        job.start(arguments.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up().show()
+
+
+def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    result = analyses()[arguments.name](spark, arguments.tables)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show()
 
 
-def _add_options(parser: argparse.ArgumentParser, kinds: Sequence[type]) -> None:
+def _add_map_job(commands, name: str, purpose: str, job: Callable, *kinds: type):
+    parser = commands.add_parser(name, help=purpose, description=purpose)
+    parser.set_defaults(run=_run_map_job, job=job, kinds=kinds)
+    parser.add_argument("folder", help="the folder that holds all files of the map")
     for option in {option.name: option for kind in kinds for option in fields(kind)}.values():
         flag, meaning = f"--{option.name.replace('_', '-')}", option.metadata["meaning"]
         if option.type is bool:
@@ -56,40 +69,58 @@ def _add_options(parser: argparse.ArgumentParser, kinds: Sequence[type]) -> None
         else:
             meaning += " (default: %(default)s)"
             parser.add_argument(flag, type=option.type, default=option.default, help=meaning)
+    return parser
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tiescape", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, command in _COMMANDS.items():
-        own = commands.add_parser(name, help=command.purpose, description=command.purpose)
-        own.add_argument("folder", help="the folder that holds all files of the map")
-        if command.reads_edge_list:
-            own.add_argument("--file", required=True, help="edge-list text file, folder or glob")
-        _add_options(own, command.options + [DrawOptions] * command.draws)
-    return parser
+def _add_map_jobs(commands) -> None:
+    first = _add_map_job(commands, "train", "denoise, cluster and embed", train, TrainOptions)
+    _add_map_job(commands, "retrain", "cut and embed the saved graph again", retrain, TrainOptions)
+    _add_map_job(commands, "reduce", "lay out the embeddings", reduce, ReduceOptions, DrawOptions)
+    _add_map_job(commands, "restyle", "apply labels and a look", restyle, StyleOptions, DrawOptions)
+    kinds = TrainOptions, ReduceOptions, StyleOptions, DrawOptions
+    whole = _add_map_job(commands, "map", "train, reduce and restyle as needed", build_map, *kinds)
+    for parser in (first, whole):
+        parser.add_argument("--file", required=True, help="edge-list text file, folder or glob")
 
 
-def _chosen(kind: type, arguments: argparse.Namespace):
-    return kind(**{option.name: getattr(arguments, option.name) for option in fields(kind)})
+def _add_follow(commands) -> None:
+    parser = commands.add_parser("follow", help="keep a table current while files arrive")
+    parser.set_defaults(run=_follow)
+    parser.add_argument("what", choices=_STREAMS)
+    parser.add_argument("inbox", help="arriving edge lists or Parquet files of interactions")
+    parser.add_argument("folder", help="where the table and the stream's state are kept")
+    parser.add_argument("--files-per-batch", type=int, default=1000)
+    parser.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+
+def _add_analyses(commands) -> None:
+    parser = commands.add_parser("analyse", help="run a ready-made analysis")
+    parser.set_defaults(run=_analyse)
+    names = parser.add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, analysis in analyses().items():
+        own = names.add_parser(name, help=analysis.__doc__, description=analysis.__doc__)
+        own.add_argument("tables", help="the folder of Parquet tables")
+        own.add_argument("--save", help="write the result to this new folder instead of showing it")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+    parser = argparse.ArgumentParser(prog="tiescape", description=__doc__)
+    parser.set_defaults(kinds=())
+    commands = parser.add_subparsers(required=True)
+    for add in (_add_map_jobs, _add_follow, _add_analyses):
+        add(commands)
     arguments = parser.parse_args(argv)
-    command = _COMMANDS[arguments.command]
     try:
-        options = [_chosen(kind, arguments) for kind in command.options]
+        arguments.options = {
+            kind: kind(**{option.name: getattr(arguments, option.name) for option in fields(kind)})
+            for kind in arguments.kinds
+        }
     except ValueError as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tiescape").setLevel(logging.INFO)
-    folder = MapFolder(build_session(), arguments.folder)
-    inputs = [arguments.file] if command.reads_edge_list else []
     try:
-        command.job(*inputs, folder, *options)
+        arguments.run(build_session(), arguments)
     except EmptyGraphError as error:
         parser.exit(1, f"{error}\n")
-    if command.draws:
-        draw(folder, _chosen(DrawOptions, arguments))

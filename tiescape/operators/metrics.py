@@ -63,13 +63,12 @@ def _one_minus_cosine(chord: Column) -> Column:
 
 
 class Metric(NamedTuple):
+    """A distance ``between`` rows, how to ``prepare`` the rows and how to ``report`` it."""
+
     between: Callable[[np.ndarray, np.ndarray], np.ndarray]
     prepare: Callable[[DataFrame], DataFrame] = _as_is
     report: Callable[[Column], Column] = _as_is
-
-    @property
-    def is_euclidean(self) -> bool:
-        return self.between is _euclidean
+    is_euclidean: bool = False
 
 
 class Ruler:
@@ -103,13 +102,13 @@ class Ruler:
 
 
 METRICS = {
-    "euclidean": Metric(_euclidean),
+    "euclidean": Metric(_euclidean, is_euclidean=True),
     "manhattan": Metric(_manhattan),
     "chebyshev": Metric(_chebyshev),
     "canberra": Metric(_canberra),
     "hamming": Metric(_hamming),
-    "cosine": Metric(_euclidean, _unit_length, _one_minus_cosine),
-    "correlation": Metric(_euclidean, _standardised, _one_minus_cosine),
+    "cosine": Metric(_euclidean, _unit_length, _one_minus_cosine, is_euclidean=True),
+    "correlation": Metric(_euclidean, _standardised, _one_minus_cosine, is_euclidean=True),
 }
 ALIASES = {
     "l2": "euclidean",

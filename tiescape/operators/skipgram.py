@@ -114,6 +114,7 @@ def train_skipgram(
     spark = walks.sparkSession
     with Scratch(spark) as scratch:
         corpus, size = scratch.measure(walks.select("walk"), tokens=F.sum(F.size("walk")))
+        corpus = corpus.where(F.size("walk") > 0)
         blocks = block_count(spark, size["tokens"] or 0, block_tokens)
         # Walks from one node share many nodes, so keeping them together shrinks the model join.
         corpus = corpus.withColumns(
