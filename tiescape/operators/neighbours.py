@@ -23,7 +23,8 @@ from tiescape.operators.ordering import top_per_group
 from tiescape.runtime import block_count, empty_table, materialize, measure
 
 MIN_CELLS = 8
-MAX_CELLS = 16_384
+MAX_CELLS = 200_000
+MAX_PIVOT_VALUES = 4_000_000
 MIN_CELL_ROWS = 256
 ROWS_PER_BLOCK = 20_000
 DISTANCES_AT_ONCE = 100_000
@@ -49,12 +50,13 @@ def _first_per_row(row: np.ndarray, distance: np.ndarray, tie: np.ndarray, k: in
     return np.lexsort((tie, distance, row))[np.arange(len(row)) - np.searchsorted(row, row) < k]
 
 
-def _pick_pivots(points: DataFrame, rows: int, k: int) -> np.ndarray:
+def _pick_pivots(points: DataFrame, rows: int, dimensions: int, k: int) -> np.ndarray:
+    """About the square root of ``rows``, which balances finding a cell against searching it."""
     cell_rows = max(MIN_CELL_ROWS, 8 * k, math.isqrt(rows))
-    count = min(max(MIN_CELLS, rows // cell_rows), MAX_CELLS)
+    count = max(MIN_CELLS, min(rows // cell_rows, MAX_CELLS, MAX_PIVOT_VALUES // dimensions))
     draw = uniform("pivot", "node")
-    sample = points.where(draw < 8 * count / rows).orderBy(draw).limit(count).collect()
-    return np.unique(np.array([row.vector for row in sample], np.float64), axis=0)
+    sample = points.where(draw < (2 * count + 64) / rows).orderBy(draw).limit(count)
+    return np.unique(to_matrix(sample.toArrow()["vector"]), axis=0)
 
 
 def _place(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, metric: Metric):
@@ -121,22 +123,22 @@ def _search(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> pa.T
     return pa.table(list(map(np.concatenate, zip(*found))), names=["node", "nbr", "dist"])
 
 
-def _routed(points: DataFrame, rows: int, metric: Metric, k: int, reach: float, block_rows: int):
+def _routed(
+    points: DataFrame, pivots: np.ndarray, metric: Metric, k: int, reach: float, block_rows: int
+) -> DataFrame:
+    """The points with their own ``cell``, their search ``bound`` and the ``cells`` to visit."""
     spark = points.sparkSession
-    pivots = _pick_pivots(points, rows, k)
     schema = f"{points.schema.toDDL()}, cell int, offset double"
     placed = materialize(points.mapInArrow(partial(_place, pivots=pivots, metric=metric), schema))
-    cells = placed.groupBy("cell").agg(
-        F.max("offset").alias("radius"), F.ceil(F.count("*") / block_rows).alias("shards")
-    )
+    cells = placed.groupBy("cell").agg(F.max("offset").alias("radius"), F.count("*").alias("rows"))
     summary = cells.toArrow()  # At most MAX_CELLS rows.
     radii = np.full(len(pivots), -np.inf)
     radii[summary["cell"].to_numpy()] = summary["radius"].to_numpy()
     sharded = placed.join(F.broadcast(spark.createDataFrame(summary)), "cell").select(
-        "node", "vector", "cell", "offset", bucket(F.col("shards"), "node").alias("shard")
+        *placed.columns, bucket(F.ceil(F.col("rows") / block_rows), "node").alias("shard")
     )
-    blocks = sharded.repartition(block_count(spark, rows, block_rows), "cell", "shard")
-    return blocks.groupBy("cell", "shard").applyInArrow(
+    tasks = block_count(spark, summary["rows"].to_numpy().sum(), block_rows)
+    return sharded.repartition(tasks, "cell", "shard").groupBy("cell", "shard").applyInArrow(
         lambda block: _route(block, pivots, radii, metric, k, reach),
         f"{points.schema.toDDL()}, cell int, bound double, cells array<int>",
     )
@@ -175,12 +177,15 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError(f"At least one neighbour is needed, got {k}.")
     spark = vectors.sparkSession
-    points, size = measure(chosen.prepare(vectors.select("node", "vector")))
+    points, size = measure(
+        chosen.prepare(vectors.select("node", "vector")), dimensions=F.max(F.size("vector"))
+    )
     if not size["rows"]:
         return empty_table(spark, "node bigint, nbr_rank int, nbr bigint, dist double")
+    pivots = _pick_pivots(points, size["rows"], size["dimensions"], k)
     reach = 1.0 if exact else APPROXIMATE_REACH
     routed, sent = measure(
-        _routed(points, size["rows"], chosen, k, reach, block_rows), visits=F.sum(F.size("cells"))
+        _routed(points, pivots, chosen, k, reach, block_rows), visits=F.sum(F.size("cells"))
     )
 
     askers = routed.select("node", "vector", "bound", F.explode("cells").alias("cell"))

@@ -69,7 +69,8 @@ scores AS (
     FROM modules GROUP BY clustering
 )
 SELECT clustering, count(DISTINCT module) AS n_communities, any_value(bits) AS bits
-FROM assigned LEFT JOIN scores USING (clustering) GROUP BY ALL"""
+FROM unnest(['stored', 'one_community', 'singletons']) kinds(clustering)
+LEFT JOIN assigned USING (clustering) LEFT JOIN scores USING (clustering) GROUP BY ALL"""
 
 
 def community_profile(spark: SparkSession, folder: str) -> DataFrame:

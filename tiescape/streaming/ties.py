@@ -33,7 +33,9 @@ class _StrongTies:
 
     def announce(self, strong: DataFrame, batch_id: int) -> DataFrame:
         """Append and return those of the ``strong`` ties that no earlier batch has listed."""
-        unlisted = strong.join(self.table.read(before=batch_id), ["src", "dst"], "left_anti")
+        # Narrowing the list to this batch's ties first lets Spark scan it without a shuffle.
+        listed = self.table.read(before=batch_id).join(strong, ["src", "dst"], "left_semi")
+        unlisted = strong.join(listed, ["src", "dst"], "left_anti")
         new = materialize(unlisted.withColumnRenamed("weight", "weight_seen"))
         self.table.write(new, batch_id)
         return new
