@@ -17,6 +17,7 @@ from tests.brute_force import (
 from tiescape.operators import tiles, tsne, umap
 from tiescape.operators.affinities import joint_probabilities
 from tiescape.operators.layout_quality import tsne_cost
+from tiescape.operators.mesh import curve_order
 from tiescape.operators.neighbours import nearest_neighbours
 from tiescape.operators.pca import pca_layout
 from tiescape.queries import layouts
@@ -84,7 +85,7 @@ def test_a_handful_of_equal_vectors_get_finite_positions(spark, method, count):
 
 def test_mesh_cells_are_ordered_along_an_unbroken_path():
     column, row = np.indices((16, 16)).reshape(2, -1)
-    order = tiles._curve_order(column, row, 16)
+    order = curve_order(column, row, 16)
     assert (np.abs(np.diff(column[order])) + np.abs(np.diff(row[order])) == 1).all()
 
 

@@ -1,4 +1,4 @@
-"""Checks and arithmetic on vectors and positions."""
+"""Checks and arithmetic on vectors."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +9,6 @@ def is_finite(value: Column | str) -> Column:
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
 
 
-def has_position() -> Column:
-    return is_finite("x") & is_finite("y")
-
-
 def vector_status(vector: Column | str, dimensions: int) -> Column:
     """'ok', or the first thing that is wrong with the vector."""
     return (
@@ -40,8 +36,3 @@ def distance(left: Column | str, right: Column | str) -> Column:
 def mean_vector(vector: str, dimensions: int) -> Column:
     """Aggregate: the element-wise mean, combined before the shuffle like any average."""
     return F.array(*[F.avg(F.col(vector)[i]) for i in range(dimensions)])
-
-
-def bounding_box() -> dict[str, Column]:
-    """Aggregates: min_x, min_y, max_x and max_y."""
-    return {f"{end}_{axis}": F.expr(f"{end}({axis})") for end in ("min", "max") for axis in "xy"}

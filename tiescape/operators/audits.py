@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.vectors import has_position, is_usable
+from tiescape.functions.plane import has_position
+from tiescape.functions.vectors import is_usable
 from tiescape.operators.communities import community_sizes
 from tiescape.operators.graph import DEFAULT_MIN_WEIGHT, both_ends, is_loop, ordered_ends, with_ends
 from tiescape.operators.pairs import has_both_ends, split_lines

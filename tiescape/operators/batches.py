@@ -6,6 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+ENTRIES_AT_ONCE = 100_000
+MIN_ROWS_AT_ONCE = 16
 
 
 def bounded_tables(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
@@ -38,17 +42,33 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def row_slices(rows: int, columns: int) -> Iterator[slice]:
+    """Cut the rows of a matrix that is yet to be computed into slices that fit the CPU cache."""
+    step = max(MIN_ROWS_AT_ONCE, ENTRIES_AT_ONCE // columns)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def smallest_per_row(row: np.ndarray, value: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` smallest values of each ``row`` are; rows must be in rising order."""
+    return np.lexsort((tie, value, row))[np.arange(len(row)) - np.searchsorted(row, row) < k]
+
+
+def detached(frame: DataFrame) -> DataFrame:
+    """The same columns under new identities; the two sides of a cogroup must not share any."""
+    return frame.toDF(*frame.columns)
+
+
 def in_blocks(
     left: DataFrame,
     right: DataFrame,
     blocks: int,
     work: Callable[[int, pa.Table, pa.Table], pa.Table],
-    schema,
+    schema: StructType | str,
 ) -> DataFrame:
     """Apply ``work`` to the rows of both tables with each ``block`` number, one block per task."""
 
     def apply(key, left_rows, right_rows):
         return work(key[0].as_py(), left_rows, right_rows)
 
-    sides = [side.repartitionById(blocks, "block").groupBy("block") for side in (left, right)]
-    return sides[0].cogroup(sides[1]).applyInArrow(apply, schema)
+    left, right = (side.repartitionById(blocks, "block") for side in (left, detached(right)))
+    return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(apply, schema)

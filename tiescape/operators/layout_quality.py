@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.vectors import bounding_box, distance, mean_vector
+from tiescape.functions.plane import bounding_box
+from tiescape.functions.vectors import distance, mean_vector
 from tiescape.operators.affinities import joint_probabilities, tsne_neighbour_count
 from tiescape.operators.graph import with_ends
 from tiescape.operators.neighbours import nearest_neighbours

@@ -89,8 +89,11 @@ class Ruler:
     def at_least(self, vectors: np.ndarray) -> np.ndarray:
         return self._squared(vectors, 1 - ROUNDING)
 
-    def at_most(self, vectors: np.ndarray) -> np.ndarray:
-        return self._squared(vectors, 1 + ROUNDING)
+    def kth(self, vectors: np.ndarray, k: int) -> np.ndarray:
+        """A bound within which each vector has ``k`` targets, besides one that may be itself."""
+        if len(self._targets) <= k:
+            return np.full(len(vectors), np.inf)
+        return np.partition(self._squared(vectors, 1 + ROUNDING), k, axis=1)[:, k]
 
     def _squared(self, vectors: np.ndarray, scale: float) -> np.ndarray:
         if not self._metric.is_euclidean:

@@ -1,107 +1,27 @@
 """Nearest neighbours of every vector, without comparing all pairs.
 
-A bounded sample of *pivots* cuts the space into cells (Lu, Shen, Chen and Ooi, 2012). Each vector
-first learns how far its k-th neighbour can be at most from its own cell. It is then sent only to
-the cells that lie within that reach, and the cells' answers are merged. Crowded cells are split on
-both sides, and of many equal vectors only those that can win a tie are searched, so no task grows
-with the data and the result stays exact.
+Each vector is sent only to the cells of space that can hold one of its neighbours, and the cells'
+answers are merged. Crowded cells are split on both sides, and of many equal vectors only those that
+can win a tie are searched, so no task grows with the data and the result stays exact.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.draws import bucket, uniform
-from tiescape.operators.batches import to_matrix
-from tiescape.operators.metrics import ROUNDING, Metric, Ruler, metric_named
+from tiescape.functions.draws import bucket
+from tiescape.operators.batches import detached, row_slices, smallest_per_row, to_matrix
+from tiescape.operators.cells import pick_pivots, route
+from tiescape.operators.metrics import Metric, Ruler, metric_named
 from tiescape.operators.ordering import top_per_group
-from tiescape.runtime import block_count, empty_table, materialize, measure
+from tiescape.runtime import block_count, empty_table, measure
 
-MIN_CELLS = 8
-MAX_CELLS = 200_000
-MAX_PIVOT_VALUES = 4_000_000
-MIN_CELL_ROWS = 256
 ROWS_PER_BLOCK = 20_000
-DISTANCES_AT_ONCE = 100_000
 # Nearly all of a ball lies within this share of its radius from any plane through its centre.
 APPROXIMATE_REACH = 0.5
 
 
-def _slices(rows: int, columns: int) -> Iterator[slice]:
-    step = max(1, DISTANCES_AT_ONCE // columns)
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
-def _kth_bound(ruler: Ruler, vectors: np.ndarray, k: int) -> np.ndarray:
-    """A squared distance within which each vector has ``k`` others, though one may be itself."""
-    squared = ruler.at_most(vectors)
-    if squared.shape[1] <= k:
-        return np.full(len(vectors), np.inf)
-    return np.partition(squared, k, axis=1)[:, k]
-
-
-def _first_per_row(row: np.ndarray, distance: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
-    """Where the ``k`` smallest distances of each ``row`` are; rows must be in rising order."""
-    return np.lexsort((tie, distance, row))[np.arange(len(row)) - np.searchsorted(row, row) < k]
-
-
-def _pick_pivots(points: DataFrame, rows: int, dimensions: int, k: int) -> np.ndarray:
-    """About the square root of ``rows``, which balances finding a cell against searching it."""
-    cell_rows = max(MIN_CELL_ROWS, 8 * k, math.isqrt(rows))
-    count = max(MIN_CELLS, min(rows // cell_rows, MAX_CELLS, MAX_PIVOT_VALUES // dimensions))
-    draw = uniform("pivot", "node")
-    sample = points.where(draw < (2 * count + 64) / rows).orderBy(draw).limit(count)
-    return np.unique(to_matrix(sample.toArrow()["vector"]), axis=0)
-
-
-def _place(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, metric: Metric):
-    """Add each vector's nearest pivot (``cell``) and its distance to it (``offset``)."""
-    ruler = Ruler(metric, pivots)
-    for batch in batches:
-        vectors = to_matrix(batch["vector"])
-        cell, offset = np.empty(len(vectors), np.int32), np.empty(len(vectors))
-        for part in _slices(len(vectors), len(pivots)):
-            some = vectors[part]
-            row, column = np.nonzero(ruler.at_least(some) <= _kth_bound(ruler, some, 0)[:, None])
-            exact = metric.between(some[row], pivots[column])
-            best = _first_per_row(row, exact, column, 1)
-            cell[part], offset[part] = column[best], exact[best]
-        yield batch.append_column("cell", pa.array(cell)).append_column("offset", pa.array(offset))
-
-
-def _route(block: pa.Table, pivots, radii, metric: Metric, k: int, reach: float) -> pa.Table:
-    """Add, for vectors of one cell, their squared search ``bound`` and the ``cells`` within it."""
-    vectors, home = to_matrix(block["vector"]), block["cell"][0].as_py()
-    distinct, copies = np.unique(vectors, axis=0, return_counts=True)
-    to_mates = Ruler(metric, distinct.repeat(np.minimum(copies, k + 1), axis=0))
-    to_pivots = Ruler(metric, pivots)
-    offsets = block["offset"].to_numpy()[:, None] * (1 + ROUNDING)
-    spacing = np.maximum(metric.between(pivots[home], pivots), np.finfo(float).tiny)
-    bounds, counts, cells = [], [], []
-    for part in _slices(len(vectors), len(vectors) + len(pivots)):
-        bound = _kth_bound(to_mates, vectors[part], k)
-        away = np.sqrt(np.maximum(to_pivots.at_least(vectors[part]), 0))
-        # A cell lies beyond the border between the two pivots, and inside its own radius.
-        to_border = np.maximum(away - offsets[part], 0) / 2
-        if metric.is_euclidean:
-            to_border = to_border * (away + offsets[part]) / spacing
-        near = np.maximum(to_border, away - radii) <= reach * np.sqrt(bound)[:, None]
-        bounds.append(bound)
-        counts.append(near.sum(axis=1))
-        cells.append(np.nonzero(near)[1].astype(np.int32))
-    starts = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
-    return (
-        block.select(["node", "vector", "cell"])
-        .append_column("bound", pa.array(np.concatenate(bounds)))
-        .append_column("cells", pa.ListArray.from_arrays(starts, np.concatenate(cells)))
-    )
-
-
 def _search(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> pa.Table:
     """Each asker's ``k`` nearest among the members that lie within its bound."""
     asker_ids, member_ids = askers["node"].to_numpy(), members["node"].to_numpy()
@@ -109,41 +29,20 @@ def _search(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> pa.T
     if len(askers) and len(members):
         vectors, targets = to_matrix(askers["vector"]), to_matrix(members["vector"])
         ruler, bounds = Ruler(metric, targets), askers["bound"].to_numpy().copy()
-        for part in _slices(len(vectors), len(targets)):
+        for part in row_slices(len(vectors), len(targets)):
             ids, some, bound = asker_ids[part], vectors[part], bounds[part]
             squared = ruler.at_least(some)
             if (loose := np.count_nonzero(squared <= bound[:, None], axis=1) > 2 * k).any():
-                bound[loose] = _kth_bound(ruler, some[loose], k)
+                bound[loose] = ruler.kth(some[loose], k)
             row, column = np.divmod(np.flatnonzero(squared <= bound[:, None]), len(targets))
             other = ids[row] != member_ids[column]
             row, column = row[other], column[other]
             exact = metric.between(some.take(row, axis=0), targets.take(column, axis=0))
-            best = _first_per_row(row, exact, member_ids[column], k)
+            best = smallest_per_row(row, exact, member_ids[column], k)
             found.append((ids[row[best]], member_ids[column[best]], exact[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), names=["node", "nbr", "dist"])
 
 
-def _routed(
-    points: DataFrame, pivots: np.ndarray, metric: Metric, k: int, reach: float, block_rows: int
-) -> DataFrame:
-    """The points with their own ``cell``, their search ``bound`` and the ``cells`` to visit."""
-    spark = points.sparkSession
-    schema = f"{points.schema.toDDL()}, cell int, offset double"
-    placed = materialize(points.mapInArrow(partial(_place, pivots=pivots, metric=metric), schema))
-    cells = placed.groupBy("cell").agg(F.max("offset").alias("radius"), F.count("*").alias("rows"))
-    summary = cells.toArrow()  # At most MAX_CELLS rows.
-    radii = np.full(len(pivots), -np.inf)
-    radii[summary["cell"].to_numpy()] = summary["radius"].to_numpy()
-    sharded = placed.join(F.broadcast(spark.createDataFrame(summary)), "cell").select(
-        *placed.columns, bucket(F.ceil(F.col("rows") / block_rows), "node").alias("shard")
-    )
-    tasks = block_count(spark, summary["rows"].to_numpy().sum(), block_rows)
-    return sharded.repartition(tasks, "cell", "shard").groupBy("cell", "shard").applyInArrow(
-        lambda block: _route(block, pivots, radii, metric, k, reach),
-        f"{points.schema.toDDL()}, cell int, bound double, cells array<int>",
-    )
-
-
 def _grid(askers: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
     """Into how many lanes each cell's askers are cut, and into how many shards its members."""
     roles = askers.selectExpr("cell", "true AS asks").union(members.selectExpr("cell", "false"))
@@ -151,7 +50,7 @@ def _grid(askers: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
         F.ceil(F.count_if("asks") / block_rows).alias("lane"),
         F.ceil(F.count_if(~F.col("asks")) / block_rows).alias("shard"),
     )
-    return F.broadcast(grid)  # At most MAX_CELLS rows.
+    return F.broadcast(grid)  # One row per pivot, and those are bounded.
 
 
 def _in_grid(side: DataFrame, grid: DataFrame, cut: str, copied: str) -> DataFrame:
@@ -182,17 +81,16 @@ def nearest_neighbours(
     )
     if not size["rows"]:
         return empty_table(spark, "node bigint, nbr_rank int, nbr bigint, dist double")
-    pivots = _pick_pivots(points, size["rows"], size["dimensions"], k)
+    pivots = pick_pivots(points, size["rows"], size["dimensions"], k)
     reach = 1.0 if exact else APPROXIMATE_REACH
     routed, sent = measure(
-        _routed(points, pivots, chosen, k, reach, block_rows), visits=F.sum(F.size("cells"))
+        route(points, pivots, chosen, k, reach, block_rows), visits=F.sum(F.size("cells"))
     )
 
     askers = routed.select("node", "vector", "bound", F.explode("cells").alias("cell"))
     # Of equal vectors, only the k + 1 smallest nodes can be anyone's neighbour.
-    members = top_per_group(routed, ["vector"], ["node"], k + 1, "copy").select(
-        *[F.col(name).alias(name) for name in ("node", "vector", "cell")]
-    )
+    members = top_per_group(routed, ["vector"], ["node"], k + 1, "copy")
+    members = detached(members.select("node", "vector", "cell"))
     grid = _grid(askers, members, block_rows)
     tasks, key = block_count(spark, sent["visits"], block_rows), ["cell", "lane", "shard"]
     askers = _in_grid(askers, grid, "lane", "shard").repartition(tasks, *key).groupBy(*key)

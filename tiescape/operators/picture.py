@@ -1,10 +1,10 @@
 """Drawing the map on the cluster, so that a picture can be made of any number of points."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tiescape.functions.plane import bounding_box, grid_index
 from tiescape.functions.style import SILVER
-from tiescape.functions.vectors import bounding_box
 
 WIDTH, HEIGHT = 1600, 1200
 MARGIN = 60
@@ -18,24 +18,20 @@ def backdrop(dark: bool) -> int:
     return 0 if dark else 255
 
 
-def _markers(points: DataFrame, box) -> DataFrame:
+def _markers(points: DataFrame, box: Row) -> DataFrame:
     """Points merged by pixel and radius: their number ``n`` and the sums of their channels."""
-
-    def pixel(axis: str, count: int) -> Column:
-        low, high = box[f"min_{axis}"], box[f"max_{axis}"]
-        share = (F.col(axis) - low) / (high - low) if low != high else F.lit(0.5)
-        return MARGIN + F.floor(share * (count - 2 * MARGIN))
-
+    disc = {
+        "centre_x": MARGIN + grid_index("x", box, WIDTH - 2 * MARGIN + 1),
+        "centre_y": HEIGHT - MARGIN - grid_index("y", box, HEIGHT - 2 * MARGIN + 1),
+        "radius": F.round(F.sqrt("size") * PIXELS_PER_POINT / 2).cast("int"),
+    }
     colour = F.coalesce("colour", F.lit(SILVER))
     channels = [
         F.sum(F.conv(colour.substr(2 + 2 * place, 2), 16, 10).cast("int")).alias(name)
         for place, name in enumerate(CHANNELS)
     ]
-    return points.where("size > 0").groupBy(
-        pixel("x", WIDTH).alias("centre_x"),
-        (HEIGHT - pixel("y", HEIGHT)).alias("centre_y"),
-        F.round(F.sqrt("size") * PIXELS_PER_POINT / 2).cast("long").alias("radius"),
-    ).agg(F.count("*").alias("n"), *channels)
+    visible = points.where("size > 0").withColumns(disc)
+    return visible.groupBy(*disc).agg(F.count("*").alias("n"), *channels)
 
 
 def paint(points: DataFrame, dark: bool = False) -> DataFrame:
@@ -46,8 +42,7 @@ def paint(points: DataFrame, dark: bool = False) -> DataFrame:
     combined opacity. A marker only notes where it begins and ends on each pixel row, and a running
     sum along the row, of at most 1,601 entries, finds what covers each run.
     """
-    ends = [end.alias(name) for name, end in bounding_box().items()]
-    box = points.agg(F.max("alpha").alias("alpha"), *ends).first()
+    box = points.agg(F.max("alpha").alias("alpha"), *bounding_box().values()).first()
     half_width = F.floor(F.sqrt(F.col("radius") ** 2 - F.col("rise") ** 2))
     border = F.col("centre_x") + F.when(F.col("sign") > 0, -half_width).otherwise(half_width + 1)
     changes = (

@@ -1,10 +1,10 @@
 """The map as tables: styled points, and a grid of cells for maps too large to draw one by one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiescape.functions.plane import bounding_box, grid_index, has_position
 from tiescape.functions.style import DEFAULT_ALPHA, DEFAULT_SIZE, marker_size
-from tiescape.functions.vectors import bounding_box, has_position
 
 
 def style_points(
@@ -30,16 +30,11 @@ def style_points(
 def raster(layout: DataFrame, nodes: DataFrame, width: int = 160, height: int = 120) -> DataFrame:
     """Per occupied grid cell: its points, their commonest colour and their total marker size."""
     layout = layout.where(has_position())
-    box = layout.agg(*[end.alias(name) for name, end in bounding_box().items()]).first()
-
-    def cell(axis: str, count: int) -> Column:
-        low, high = box[f"min_{axis}"], box[f"max_{axis}"]
-        share = (F.col(axis) - low) / (high - low) if low != high else F.lit(0)
-        return F.least(F.floor(share * count), F.lit(count - 1)).cast("int").alias(f"cell_{axis}")
-
+    box = layout.agg(*bounding_box().values()).first()
+    cell = {"cell_x": grid_index("x", box, width), "cell_y": grid_index("y", box, height)}
     by_colour = (
         layout.join(nodes, "node", "left")
-        .select(cell("x", width), cell("y", height), "colour", "degree")
+        .withColumns(cell)
         .groupBy("cell_x", "cell_y", "colour")
         .agg(F.count("*").alias("n"), F.sum(marker_size("degree")).alias("size"))
     )

@@ -21,6 +21,7 @@ from tiescape.runtime import Scratch, block_count, materialize
 
 DIMENSIONS = 20
 TOKENS_PER_BLOCK = 2_000_000
+MIN_TOKENS_PER_BLOCK = 20_000
 NEGATIVES_PER_PAIR = 5
 NOISE_PER_WALK = 16
 NOISE_EXPONENT = 0.75
@@ -115,7 +116,8 @@ def train_skipgram(
     with Scratch(spark) as scratch:
         corpus, size = scratch.measure(walks.select("walk"), tokens=F.sum(F.size("walk")))
         corpus = corpus.where(F.size("walk") > 0)
-        blocks = block_count(spark, size["tokens"] or 0, block_tokens)
+        tokens = size["tokens"] or 0
+        blocks = block_count(spark, tokens, block_tokens, tokens // MIN_TOKENS_PER_BLOCK)
         # Walks from one node share many nodes, so keeping them together shrinks the model join.
         corpus = corpus.withColumns(
             {"block": bucket(blocks, F.get("walk", 0)), "turn": F.xxhash64("walk")}

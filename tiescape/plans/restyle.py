@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tiescape.functions.vectors import has_position
+from tiescape.functions.plane import has_position
 from tiescape.operators.labels import current_labels, legend
 from tiescape.operators.points import style_points
 from tiescape.plans.options import StyleOptions

@@ -124,9 +124,12 @@ def as_lookup(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
-def block_count(spark: SparkSession, load: float, block_load: int) -> int:
-    """Blocks enough to keep each under ``block_load``, and equally many for every core."""
-    cores = spark.sparkContext.defaultParallelism
+def block_count(spark: SparkSession, load: float, block_load: int, useful: float = math.inf) -> int:
+    """Blocks enough to keep each under ``block_load``, and equally many for every core.
+
+    Small work, which has only ``useful`` blocks' worth in it, is spread over fewer cores.
+    """
+    cores = max(2, min(spark.sparkContext.defaultParallelism, useful))
     return cores * max(1, math.ceil(load / block_load / cores))
 
 
