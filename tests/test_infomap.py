@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from tests import sequential_infomap
 from tests.brute_force import graph_of, line_counts, read_rows, saved_weights
 from tiescape.operators.graph import Graph
-from tiescape.operators.infomap import infomap
+from tiescape.operators.infomap import _Search, infomap
 from tiescape.operators.map_equation import codelength
 from tiescape.queries.communities import infomap_communities, recluster_saved_graph
+from tiescape.runtime import Scratch
 from tiescape.sources.graph_store import read_graph
 
 TWO_TRIANGLES = {(0, 1): 1, (0, 2): 1, (1, 2): 1, (2, 3): 900, (3, 4): 1, (3, 5): 1, (4, 5): 1}
@@ -48,6 +49,23 @@ def test_a_graph_without_structure_is_one_community(spark):
     assert {row.community for row in infomap(graph_of(spark, two_sided)).collect()} == {0}
 
 
+def test_many_fragments_are_merged_at_once(spark):
+    cliques = [range(start, start + 6) for start in (0, 6, 12)]
+    edges = [(5, 6), (11, 12), *(pair for c in cliques for pair in itertools.combinations(c, 2))]
+    with Scratch(spark) as scratch:
+        search = _Search(graph_of(spark, dict.fromkeys(edges, 1)).edges, scratch, seed=0)
+        gathered = search.gather_modules(search.singletons())
+    best = sequential_infomap.codelength(edges, {node: node // 6 for node in range(18)})
+    assert gathered.bits == pytest.approx(best)
+
+
+def test_earlier_communities_stay_when_the_search_finds_nothing_better(spark, monkeypatch):
+    monkeypatch.setattr(_Search, "_phase", lambda _, start, *__: start._replace(settled=True))
+    nodes, edges = graph_of(spark, TWO_TRIANGLES, isolated=[-1])
+    found = infomap(Graph(nodes.withColumn("community", F.expr("70 + node div 3")), edges))
+    assert dict(found.collect()) == {-1: -1, 0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3}
+
+
 def test_a_lattice_full_of_ties_is_clustered_as_well_as_sequentially(spark):
     edges = [(node, node + 1) for node in range(256) if node % 16 < 15]
     edges += [(node, node + 16) for node in range(240)]

@@ -110,7 +110,7 @@ def test_edited_labels_reach_points_legend_and_picture(spark, own_map):
 
 def test_a_new_layout_keeps_edited_labels(spark, own_map):
     label_file, folder = own_map / "community_labels.txt", MapFolder(spark, str(own_map))
-    label_file.write_text('community;community_label\n17;"Sea; ""lions"""\n99;gone\n')
+    label_file.write_text('community;community_label\n17;"Sea; ""lions"""\n99;gone\n0;label3\n')
     before = sorted(folder.layout.read().collect())
     cli.main(["reduce", str(own_map), "--method", "tsne", "--iterations", "250"])
     after = sorted(folder.layout.read().collect())
@@ -138,6 +138,13 @@ def test_only_jobs_whose_input_or_options_changed_run_again(spark, edge_list, ow
     assert jobs_run[1:] == ["train", "reduce", "restyle"]
 
 
+@pytest.mark.parametrize("lost", ["layout", "layout/part-*"])
+def test_a_job_whose_result_went_missing_runs_again(spark, edge_list, own_map, jobs_run, lost):
+    next(own_map.glob(lost)).rename(own_map / "mislaid")
+    whole_map.build_map(edge_list, MapFolder(spark, str(own_map)), KEEP_FOUR)
+    assert jobs_run == ["reduce", "restyle"]
+
+
 def test_a_job_that_stopped_halfway_runs_again(spark, edge_list, own_map, jobs_run, monkeypatch):
     def lose_power(*_):
         raise OSError("made-up failure")

@@ -23,6 +23,10 @@ def rank_label(size_rank: Column | str) -> Column:
     return F.format_string("label%d", size_rank)
 
 
+def is_rank_label(label: Column | str) -> Column:
+    return F.regexp_like(label, F.lit(r"^label\d+$"))
+
+
 def marker_size(degree: Column | str, size: float = DEFAULT_SIZE) -> Column:
     """Marker area. It grows with the logarithm of the degree, so hubs don't cover the map."""
     return F.when(F.isnotnull(degree), size * F.log(F.greatest(degree, F.lit(1))))

@@ -38,6 +38,6 @@ def reduce(folder: MapFolder, options: ReduceOptions = ReduceOptions()) -> DataF
     vectors, _ = screen_vectors(folder.vectors.read(), folder)
     with temporary_tables(folder.spark):
         layout = folder.layout.write(project(vectors, options))
-    refresh_label_file(folder)
+    refresh_label_file(folder, renumber=True)
     labels = default_labels(folder.kept.read())
     return folder.points.write(style_points(layout, folder.node_table.read(), labels))

@@ -7,7 +7,10 @@ So whenever a run stops, the next one redoes exactly the jobs whose files can't
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +19,39 @@ from tiescape.plans.reduce import reduce
 from tiescape.plans.restyle import restyle
 from tiescape.plans.train import train
 from tiescape.sources.folders import exists, fingerprint, read_small_file, write_small_file
-from tiescape.sources.map_folder import MapFolder
+from tiescape.sources.map_folder import MapFolder, SavedTable
 
 log = logging.getLogger(__name__)
 
 
+class _Job(NamedTuple):
+    name: str
+    run: Callable
+    options: TrainOptions | ReduceOptions | StyleOptions
+    source: str
+    results: list[SavedTable]
+
+
+def _run_unfinished(folder: MapFolder, jobs: list[_Job]) -> None:
+    spark, path = folder.spark, f"{folder.path}/progress.json"
+    finished = json.loads(read_small_file(spark, path)) if exists(spark, path) else []
+    for place, job in enumerate(jobs):
+        results = [table.path for table in job.results]
+        record = {
+            "job": job.name,
+            "options": asdict(job.options),
+            "source": fingerprint(spark, job.source),
+        }
+        if finished[place:] and finished[place] == record | {"saved": fingerprint(spark, *results)}:
+            log.info("Skipping the finished %s job", job.name)
+            continue
+        del finished[place:]
+        write_small_file(spark, path, json.dumps(finished).encode())
+        job.run(folder, job.options)
+        finished.append(record | {"saved": fingerprint(spark, *results)})
+        write_small_file(spark, path, json.dumps(finished).encode())
+
+
 def build_map(
     edge_list: str,
     folder: MapFolder,
@@ -30,24 +61,14 @@ def build_map(
 ) -> DataFrame:
     """From edge-list files to labelled points, which are returned with each node's ``degree``.
 
-    A finished job is skipped unless its options or input files have changed since, or a job
-    before it had to run.
+    A finished job is skipped unless its options, input files or saved results have changed since,
+    or a job before it had to run.
     """
-    spark, path = folder.spark, f"{folder.path}/progress.json"
-    finished = json.loads(read_small_file(spark, path)) if exists(spark, path) else []
+    trained = [folder.kept, folder.node_table, folder.vectors]
     jobs = [
-        ("train", training, edge_list, lambda: train(edge_list, folder, training)),
-        ("reduce", reduction, folder.vectors.path, lambda: reduce(folder, reduction)),
-        ("restyle", style, folder.label_path, lambda: restyle(folder, style)),
+        _Job("train", partial(train, edge_list), training, edge_list, trained),
+        _Job("reduce", reduce, reduction, folder.vectors.path, [folder.layout]),
+        _Job("restyle", restyle, style, folder.label_path, [folder.points, folder.legend]),
     ]
-    for place, (name, options, source, run) in enumerate(jobs):
-        record = {"job": name, "options": asdict(options), "input": fingerprint(spark, source)}
-        if finished[place : place + 1] == [record]:
-            log.info("Skipping the finished %s job", name)
-            continue
-        del finished[place:]
-        write_small_file(spark, path, json.dumps(finished).encode())
-        run()
-        finished.append(record)
-        write_small_file(spark, path, json.dumps(finished).encode())
+    _run_unfinished(folder, jobs)
     return folder.points.read().join(folder.node_table.read().select("node", "degree"), "node")

@@ -103,7 +103,7 @@ def top_communities(spark: SparkSession, folder: str, output: str | None = None)
     saved = results(spark, output)
     nodes = read_table(spark, folder, "graph_nodes")
     kept = saved.kept.write(communities.largest_communities(nodes, keep=20))
-    refresh_label_file(saved)
+    refresh_label_file(saved, renumber=True)
     return default_labels(kept.withColumn("colour", rank_colour("size_rank")))
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +55,13 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     )
 
 
-def fingerprint(spark: SparkSession, path: str) -> int:
-    """A number that changes when a file at ``path`` is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").load(path)
+def fingerprint(spark: SparkSession, *paths: str) -> int | None:
+    """A number that changes when a file under ``paths`` is added, removed or rewritten."""
+    try:
+        files = spark.read.format("binaryFile").load(list(paths))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     traits = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
     return files.select(F.bit_xor(traits)).first()[0]

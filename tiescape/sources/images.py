@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from tiescape.operators.picture import CHANNELS, HEIGHT, WIDTH, backdrop
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-LEGEND_LINE = 24
+LINE_HEIGHT = 24
+LEGEND_LINES = HEIGHT // LINE_HEIGHT - 1
 
 
 def to_pixels(runs: DataFrame, dark: bool) -> np.ndarray:
@@ -50,7 +51,7 @@ def to_svg(png: bytes, legend: Sequence[tuple[str, str]], dark: bool) -> bytes:
         f'<image href="data:image/png;base64,{base64.b64encode(png).decode()}"/>',
     ]
     for line, (label, colour) in enumerate(legend, 1):
-        y = line * LEGEND_LINE
+        y = line * LINE_HEIGHT
         parts.append(f'<rect x="12" y="{y - 13}" width="28" height="14" fill={quoteattr(colour)}/>')
         parts.append(f'<text x="48" y="{y}">{escape(label)}</text>')
     return "\n".join([*parts, "</svg>\n"]).encode()

@@ -1,8 +1,10 @@
 """The folder through which the training, reduction and restyling jobs hand over their results."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tiescape.sources.csv_files import read_csv, write_csv
 from tiescape.sources.tables import SCHEMAS
@@ -16,27 +18,35 @@ KEPT = "community bigint, n_nodes bigint, size_rank int"
 
 
 @dataclass(frozen=True)
-class ParquetTable:
-    """A saved table with a fixed schema."""
+class SavedTable(ABC):
+    """A table with a fixed place and schema."""
 
     spark: SparkSession
     path: str
     schema: str
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
     def write(self, table: DataFrame) -> DataFrame:
         """Save ``table`` in place of an earlier result, and return it as read back."""
-        self._write(table.select(*[field.split()[0] for field in self.schema.split(",")]))
+        self._write(table.to(StructType.fromDDL(self.schema)))
         return self.read()
 
+    @abstractmethod
+    def read(self) -> DataFrame: ...
+
+    @abstractmethod
+    def _write(self, table: DataFrame) -> None: ...
+
+
+class ParquetTable(SavedTable):
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def _write(self, table: DataFrame) -> None:
         table.write.parquet(self.path, mode="overwrite")
 
 
-class CsvTable(ParquetTable):
-    """A saved table that people and other tools are meant to open."""
+class CsvTable(SavedTable):
+    """For tables that people and other tools are meant to open."""
 
     def read(self) -> DataFrame:
         return read_csv(self.spark, self.path, self.schema)
