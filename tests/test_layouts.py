@@ -68,13 +68,19 @@ def test_umap_follows_the_cosine_distance(spark, sample_tables):
 
 
 @pytest.mark.parametrize("method", METHODS)
-def test_copies_make_hubs_that_are_split_over_tiles(spark, monkeypatch, method):
+def test_copies_share_a_place_and_a_hub_is_split_over_tiles(spark, monkeypatch, method):
     module, lay_out = METHODS[method]
     monkeypatch.setattr(module, "relax", partial(tiles.relax, tile_load=1600))
-    matrix = np.vstack([clumps(800, 20), np.ones((400, 20), np.float32)])
+    # In many dimensions, the centre of a cloud is the nearest neighbour of nearly all its points.
+    centre = np.ones((400, 64))
+    cloud = centre + np.random.default_rng(0).normal(0, 0.1, centre.shape)
+    matrix = np.vstack([clumps(400, 64), cloud, centre])
     positions = positions_of(lay_out(vectors_frame(spark, matrix)).collect())
     assert len(positions) == 1200 and np.isfinite(positions).all()
-    assert_beats_principal_components(matrix[:800], positions[:800])
+    assert (positions[800:] == positions[800]).all()
+    to_centre = np.linalg.norm(positions - positions[800], axis=1)
+    assert np.median(to_centre[400:800]) < np.median(to_centre[:400]) / 2
+    assert_beats_principal_components(matrix[:400], positions[:400])
 
 
 @pytest.mark.parametrize(("method", "count"), [("umap", 0), ("tsne", 1), ("umap", 2), ("tsne", 3)])

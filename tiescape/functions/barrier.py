@@ -5,5 +5,5 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """A one-row generator; Spark would copy a plain expression into each filter that uses it."""
+    """``value`` as a one-row generator, which Spark can't copy into the expressions that use it."""
     return F.explode(F.array(value))

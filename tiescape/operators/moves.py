@@ -10,7 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.draws import scramble, uniform
+from tiescape.functions.barrier import computed_once
+from tiescape.functions.draws import uniform
 from tiescape.functions.entropy import module_cost, plogp
 from tiescape.operators.graph import with_ends
 
@@ -38,11 +39,13 @@ def links_of(edges: DataFrame, members: DataFrame) -> DataFrame:
         " AS (unit, home, target)",
         "src_fence = dst_fence AS allowed",
     )
-    return arcs.groupBy(*arcs.columns).count().withColumnRenamed("count", "weight")
+    return arcs.groupBy(*arcs.columns).agg(F.expr("double(count(*)) AS weight"))
 
 
 def _named_for(sizes: DataFrame, role: str) -> DataFrame:
-    return sizes.toDF(role, f"{role}_volume", f"{role}_cut")
+    """Sizes as doubles, which spares the long cost expressions an overflow check at every step."""
+    named = sizes.selectExpr("module", "double(volume)", "double(cut)")
+    return named.toDF(role, f"{role}_volume", f"{role}_cut")
 
 
 class MoveRule:
@@ -55,39 +58,45 @@ class MoveRule:
         # Both ends of a tie break it alike, which helps equal units to pair up.
         jitter = 1e-7 * uniform("tie", "seed", F.col("home").bitwiseXOR(F.col("target")))
         self._appeal = F.when(~is_home & F.col("allowed"), joining + jitter)
+        of_unit = "unit_volume", "unit_cut"
+        of_target = "target", "weight", "target_cut", "target_volume"
+        home_weight = F.sum(F.when(is_home, weight).otherwise(0))
         self._choice = [
-            F.min_by(name, "appeal").alias(name)
-            for name in ("target", "weight", "target_cut", "target_volume")
+            *[F.first(name).alias(name) for name in of_unit],
+            *[F.min_by(name, "appeal").alias(name) for name in of_target],
+            home_weight.alias("at_home"),
+            # From here on the unit counts as having left, which cuts its edges at home.
+            (F.first("total_cut") + 2 * home_weight).alias("total_cut"),
         ]
-        self._choice.append(F.sum(F.when(is_home, weight).otherwise(0)).alias("at_home"))
-        self._cut_once_alone = F.col("total_cut") + 2 * at_home
-        # Leaving is the reverse of joining what remains of the unit's module.
+        # Staying is then the same as joining what remains of its module.
         rest_cut = F.col("home_cut") - F.col("unit_cut") + 2 * at_home
         staying = change(at_home, rest_cut, F.col("home_volume") - F.col("unit_volume"))
-        self._outcome = [
-            F.when(joining < 0, F.col("target")).alias("target"),
-            (staying - F.least(joining, F.lit(0.0))).alias("gain"),
-        ]
+        self._changes = computed_once(F.struct(staying.alias("staying"), joining.alias("joining")))
 
     def best_moves(
         self, links: DataFrame, units: DataFrame, modules: DataFrame, total_cut: int, seed: str
     ) -> DataFrame:
         """(unit, home, target, gain) for each unit that is better off elsewhere, or alone."""
         options = (
-            links.selectExpr("*", f"{total_cut}L AS total_cut", f"'{seed}' AS seed")
-            .join(_named_for(modules, "target"), "target")
+            links.join(_named_for(modules, "target"), "target")
             .join(_named_for(units, "unit"), "unit")
+            # As a plain literal this would be compiled in, and every sweep would compile anew.
+            .select("*", computed_once(F.lit(float(total_cut))).alias("total_cut"))
+            .withColumn("seed", F.lit(seed))
             .withColumn("appeal", self._appeal)
         )
         outcomes = (
-            options.groupBy("unit", "home", "unit_volume", "unit_cut", "total_cut")
+            options.groupBy("unit", "home")
             .agg(*self._choice)
             .join(_named_for(modules, "home"), "home")
-            .withColumn("total_cut", self._cut_once_alone)
-            .select("unit", "home", *self._outcome)
+            .select("unit", "home", "target", self._changes.alias("change"))
         )
-        new_module = scramble(seed, "unit")
-        return outcomes.where("gain > 1e-6").withColumn("target", F.coalesce("target", new_module))
+        return outcomes.selectExpr(
+            "unit",
+            "home",
+            f"if(change.joining < 0, target, xxhash64('{seed}', unit)) AS target",
+            "change.staying - least(change.joining, 0) AS gain",
+        ).where("gain > 1e-6")
 
 
 def make_moves(members: DataFrame, moves: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.draws import uniform
 from tiescape.operators.batches import to_matrix
 
 
@@ -37,10 +36,10 @@ def _leading_axes(covariance: np.ndarray) -> np.ndarray:
     return np.pad(axes, ((0, 0), (0, 2 - axes.shape[1])))
 
 
-def pca_layout(vectors: DataFrame, deviation: float | None = None) -> DataFrame:
+def pca_layout(vectors: DataFrame, scaled: bool = False) -> DataFrame:
     """(node, x, y) for finite, equally long vectors. Only their covariance leaves the cluster.
 
-    With ``deviation``, the layout is scaled so that x has this standard deviation.
+    If ``scaled``, both axes are divided by the standard deviation of x.
     """
     first = vectors.select("vector").first()
     if first is None:
@@ -48,8 +47,8 @@ def pca_layout(vectors: DataFrame, deviation: float | None = None) -> DataFrame:
     mean, covariance = _mean_and_covariance(vectors, np.array(first.vector, np.float64))
     axes = _leading_axes(covariance)
     variance = axes[:, 0] @ covariance @ axes[:, 0]
-    if deviation is not None and variance > 0:
-        axes *= deviation / np.sqrt(variance)
+    if scaled and variance > 0:
+        axes /= np.sqrt(variance)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,9 +56,3 @@ def pca_layout(vectors: DataFrame, deviation: float | None = None) -> DataFrame:
             yield pa.record_batch({"node": batch["node"], "x": x, "y": y})
 
     return vectors.select("node", "vector").mapInArrow(project, "node bigint, x double, y double")
-
-
-def starting_layout(vectors: DataFrame, deviation: float, seed: int) -> DataFrame:
-    """The scaled principal components, with just enough noise to let equal points part."""
-    noise = {axis: (uniform(f"{seed}/{axis}", "node") - 0.5) * deviation / 1000 for axis in "xy"}
-    return pca_layout(vectors, deviation).withColumns({a: F.col(a) + noise[a] for a in "xy"})

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.draws import bucket, uniform
+from tiescape.functions.draws import bucket, scramble
 from tiescape.operators.batches import flat_lists, in_blocks, to_lists, to_matrix
 from tiescape.operators.graph import Graph
 from tiescape.operators.walks import random_walks
@@ -91,6 +91,14 @@ def _train_block(block: int, walks: pa.Table, model: pa.Table, window, rate, see
     return trained.append_column("context", to_lists(contexts))
 
 
+def _with_random_start(vocabulary: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    """Small random vectors that follow from the node, and so are the same in every block."""
+    scale = F.lit(START_RANGE / 2**64)
+    values = F.array(*[scramble(f"{seed}/{i}", "node") * scale for i in range(dimensions)])
+    started = vocabulary.withColumn("vector", values.cast("array<float>"))
+    return started.withColumn("context", F.col("vector"))
+
+
 def _averaged(trained: DataFrame, dimensions: int, *names: str) -> DataFrame:
     """Each node's vectors, averaged over the blocks by how often each block saw the node."""
 
@@ -125,11 +133,7 @@ def train_skipgram(
         vocabulary = scratch.save(
             corpus.select("block", F.explode("walk").alias("node")).groupBy("block", "node").count()
         )
-        start = F.transform(
-            F.sequence(F.lit(1), F.lit(dimensions)),
-            lambda i: ((uniform(seed, "node", i) - 0.5) * START_RANGE).cast("float"),
-        )
-        needed = vocabulary.withColumn("vector", start).withColumn("context", F.col("vector"))
+        needed = _with_random_start(vocabulary, dimensions, seed)
         for epoch in range(epochs):
             rate = START_RATE * (1 - epoch / epochs)
             train = partial(_train_block, window=window, rate=rate, seed=(seed, epoch))
