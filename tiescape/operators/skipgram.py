@@ -22,9 +22,10 @@ from tiescape.runtime import Scratch, block_count, materialize
 DIMENSIONS = 20
 TOKENS_PER_BLOCK = 2_000_000
 MIN_TOKENS_PER_BLOCK = 20_000
-NEGATIVES_PER_PAIR = 5
-NOISE_PER_WALK = 16
+# Noise nodes are drawn by their frequency to this power, and shared by all pairs of a walk.
 NOISE_EXPONENT = 0.75
+NOISE_PER_WALK = 16
+NEGATIVES_PER_PAIR = 5
 START_RANGE = 0.1
 START_RATE = 2.0
 # These two bound a step while vectors are still tiny, and once a belief is near 0 or 1.

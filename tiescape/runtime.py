@@ -70,12 +70,9 @@ class Scratch:
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)
 
-    def new_path(self) -> str:
-        return f"{self._folder}/{uuid.uuid4().hex}"
-
     def save(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once and return it as a stored table."""
-        path = self.new_path()
+        path = f"{self._folder}/{uuid.uuid4().hex}"
         frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
@@ -139,7 +136,7 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
 
 
-def union_of_runs(spark: SparkSession, run: Callable[..., DataFrame], settings: Sequence):
+def union_of_runs(spark: SparkSession, run: Callable, settings: Sequence) -> DataFrame:
     """Run an iterative job once per setting, side by side, and stack the results."""
     with ThreadPoolExecutor(len(settings)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(run), each) for each in settings]
