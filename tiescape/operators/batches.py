@@ -1,6 +1,7 @@
 """Moving a task's share of the rows between Arrow and NumPy."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,40 @@ def bounded_tables(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa
         yield pa.Table.from_batches(held)
 
 
+def key_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Regroup a partition that is sorted by ``keys``, which hold no nulls, into a batch per key."""
+    held, current = [], None
+    for batch in filter(len, batches):
+        columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+        for start, end in pairwise([*run_starts(*columns).tolist(), len(batch)]):
+            key = [column[start] for column in columns]
+            if held and key != current:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            current = key
+    if held:
+        yield pa.concat_batches(held)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins."""
+    changes = np.ones(len(columns[0]), bool)
+    changes[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(changes)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where lists of these lengths begin when laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, in a row."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All values of a list column in a row, and the length of each list, 0 for a null."""
     return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy()

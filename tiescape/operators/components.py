@@ -22,7 +22,7 @@ from tiescape.runtime import materialize, measure
 EDGES_PER_BLOCK = 2_000_000
 
 
-def _lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``count - 1``, the lowest one that the given edges lead to."""
     root = np.arange(count)
     while len(left):
@@ -41,7 +41,7 @@ def _link_block(edges: pa.Table) -> pa.RecordBatch:
     rank = np.empty(len(ends.dictionary), np.int64)
     rank[codes] = np.concatenate([edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()])
     by_rank = np.argsort(rank)
-    root = _lowest_reachable(len(rank), *np.split(np.argsort(by_rank)[codes], 2))
+    root = lowest_reachable(len(rank), *np.split(np.argsort(by_rank)[codes], 2))
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch({"node": nodes, "offer": nodes.take(root), "rank": rank[by_rank][root]})
 

@@ -12,13 +12,14 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tiescape.session import HOT_KEY_SETTINGS, ensure_settings
 from tiescape.sources.folders import locate
 
 log = logging.getLogger(__name__)
@@ -53,10 +54,12 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 class Scratch:
     """Intermediate tables in a new folder of their own.
 
-    The folder goes at the end of a ``with`` block, or else when the application ends.
+    The folder goes at the end of a ``with`` block, or else when the application ends. Every job of
+    several steps starts here, so this is also where a plain session learns to split hot keys.
     """
 
     def __init__(self, spark: SparkSession):
+        ensure_settings(spark, HOT_KEY_SETTINGS)
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
         self._system, self._location = locate(spark, self._folder)
@@ -139,7 +142,8 @@ def spread(frame: DataFrame) -> DataFrame:
 def union_of_runs(spark: SparkSession, run: Callable, settings: Sequence) -> DataFrame:
     """Run an iterative job once per setting, side by side, and stack the results."""
     with ThreadPoolExecutor(len(settings)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(run), each) for each in settings]
+        target = inheritable_thread_target(spark)(run)
+        runs = [pool.submit(copy_context().run, target, each) for each in settings]
         return reduce(DataFrame.unionByName, [each.result() for each in runs])
 
 

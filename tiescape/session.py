@@ -1,27 +1,57 @@
 """A Spark session with the settings that suit graphs with hubs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording a call site for every expression slows the jobs that build many plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative jobs cycle through more generated classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+# Split a hub's join partition even where that costs one more shuffle afterwards.
+HOT_KEY_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a hub's join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Pair counts never expire, so streaming state must not live on the heap.
+}
+
+# Pair counts never expire, so streaming state must not live on the heap.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every expression slows the jobs that build many plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs cycle through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    **HOT_KEY_SETTINGS,
+    **STREAM_SETTINGS,
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tiescape").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ensure_settings(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those ``settings`` for which the session's owner has chosen no value, and name them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def borrowed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """As ``ensure_settings``, for the length of a ``with`` block."""
+    applied = ensure_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
