@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.brute_force import frame
-from tiescape.operators.components import _lowest_reachable, connected_components
+from tiescape.operators.components import connected_components, lowest_reachable
 
 
 def flooded(edges):
@@ -41,5 +41,5 @@ def test_components_are_found_across_many_small_blocks(spark, make):
 
 @given(st.lists(st.tuples(st.integers(0, 25), st.integers(0, 25)), min_size=1))
 def test_a_block_links_each_node_to_its_lowest_reachable_one(edges):
-    root = _lowest_reachable(26, *np.array(edges).T)
+    root = lowest_reachable(26, *np.array(edges).T)
     assert all(root[node] == min(members) for node, members in flooded(edges).items())
