@@ -8,80 +8,126 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+import pyarrow as pa
+import regex
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tiescape.llm.strings import owners
+from tiescape.llm.strings import bytes_of, owners
 from tiescape.operators.batches import offsets_of, run_starts
 
 LONG_WORD = 48
 _NO_MERGE = np.iinfo(np.int32).max
+_GONE = -1
+
+# Below the combining marks, nothing composes and all versions of Unicode agree.
+_LATIN = "".join(letter for letter in map(chr, range(0x300)) if not letter.isspace())
+_BEYOND_LATIN = "[^!-\u02ff]"
+
+
+class WordCutter:
+    """Normalises a piece of text and cuts it into words; a special token follows a space.
+
+    Beyond Latin script this is left to the file's own normaliser and pattern, so that their Unicode
+    tables apply and not Python's.
+    """
+
+    def __init__(self, content: str):
+        described, loaded = json.loads(content), Tokenizer.from_str(content)
+        self._normalizer, self._splitter = loaded.normalizer, loaded.pre_tokenizer[0]
+        pattern = described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        names = sorted((token["content"] for token in described["added_tokens"]), key=len)
+        names = "|".join(map(re.escape, reversed(names))) or "(?!)"
+        self._word, self._special = regex.compile(pattern), re.compile(f"({names})")
+        only_lowers = self._normalizer.normalize_str(_LATIN) == _LATIN.lower()
+        self._needs_care = re.compile(f"{_BEYOND_LATIN}|{names}" if only_lowers else "")
+
+    def __call__(self, piece: str) -> list[str]:
+        if not self._needs_care.search(piece):
+            return self._word.findall(piece.lower())
+        words = []
+        for place, part in enumerate(self._special.split(piece)):
+            if place % 2:
+                words.append(f" {part}")
+            else:
+                part = self._normalizer.normalize_str(part)
+                words += [word for word, _ in self._splitter.pre_tokenize_str(part)]
+        return words
+
+
+def _check_supported(content: str) -> None:
+    described, cutter = json.loads(content), Tokenizer.from_str(content).pre_tokenizer
+    model, added = described["model"], described["added_tokens"]
+    steps = (described["pre_tokenizer"] or {}).get("pretokenizers", [])
+    options = "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
+    flags = "single_word", "lstrip", "rstrip", "normalized"
+    if (
+        model["type"] != "BPE"
+        or described["decoder"]
+        or not described["normalizer"]
+        or any(model.get(option) for option in options)
+        or any(token[flag] for token in added for flag in flags)
+        or any(re.search(r"\s", token["content"]) for token in added)
+        or [step["type"] for step in steps] != ["Split", "ByteLevel"]
+        or not steps[0]["invert"]
+        or steps[1]["use_regex"]
+        or [word for word, _ in cutter.pre_tokenize_str(" a\nb ")] != ["a", "b"]
+    ):
+        raise ValueError("Only byte-level BPE over words without their white space is supported.")
+
+
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte: itself if it is visible, else one from U+0100 on."""
+    letters = set(pre_tokenizers.ByteLevel.alphabet())
+    stand_ins = iter(sorted(letter for letter in letters if ord(letter) > 255))
+    return [letter if letter in letters else next(stand_ins) for letter in map(chr, range(256))]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens and merges of a BPE model that marks word ends and drops white space.
+    """Tokens and merges of a BPE model that drops white space and marks word ends instead.
 
-    Normalising and cutting into words are left to the objects that the file describes, so that
-    their Unicode tables apply. The merge of rank r turns ``pairs[r]`` into ``merged[r]``.
+    ``byte_ids`` has the token of each byte within a word, and in a second row at a word's end. The
+    merge of rank r turns ``pairs[r]`` into ``merged[r]``.
     """
 
     ids: dict[str, int]
+    byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
-    word_end: str
-    special: re.Pattern
-    normalizer: normalizers.Normalizer
-    cutter: pre_tokenizers.PreTokenizer
+    cut: WordCutter
 
     @classmethod
     def parse(cls, content: str) -> "Vocabulary":
         """Read the JSON of a ``tokenizers`` file; refuse options that would give other ids here."""
-        described, loaded = json.loads(content), Tokenizer.from_str(content)
-        model, added, cutter = described["model"], described["added_tokens"], loaded.pre_tokenizer
-        options = "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback"
-        flags = "single_word", "lstrip", "rstrip", "normalized"
-        if (
-            model["type"] != "BPE"
-            or described["decoder"]
-            or any(model.get(option) for option in (*options, "ignore_merges"))
-            or any(token[flag] for token in added for flag in flags)
-            or any(re.search(r"\s", token["content"]) for token in added)
-            or not cutter
-            or [word for word, _ in cutter.pre_tokenize_str(" a\nb ")] != ["a", "b"]
-        ):
-            raise ValueError("Only plain BPE tokenizers that drop white space are supported.")
+        _check_supported(content)
+        described = json.loads(content)
+        model, added = described["model"], described["added_tokens"]
         ids = model["vocab"] | {token["content"]: token["id"] for token in added}
+        ends = "", model.get("end_of_word_suffix") or ""
+        byte_ids = [[ids.get(letter + end, _GONE) for letter in _byte_letters()] for end in ends]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         merged = np.array([ids[left + right] for left, right in merges], np.int64)
         last = ~pairs.duplicated("last")
-        names = sorted((token["content"] for token in added), key=len, reverse=True)
-        special = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
-        normalizer = loaded.normalizer or normalizers.Sequence([])
-        word_end = model.get("end_of_word_suffix") or ""
-        return cls(ids, pairs[last], merged[last], word_end, special, normalizer, cutter)
+        return cls(ids, np.array(byte_ids), pairs[last], merged[last], WordCutter(content))
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pieces of text, and whose each id is."""
-        spelled = [self._spell(piece) for piece in pieces]
-        words = list(chain.from_iterable(spelled))
-        symbols = np.fromiter(chain.from_iterable(words), np.int64)
-        symbols, word = self._merge_in_step(symbols, owners(offsets_of(list(map(len, words)))))
-        return symbols, owners(offsets_of(list(map(len, spelled))))[word]
-
-    def _spell(self, piece: str) -> list[list[int]]:
-        """The words of a piece, each as ids that are ready for ``_merge_in_step``."""
-        words = []
-        for place, part in enumerate(self.special.split(piece)):
-            if place % 2:
-                words.append([self.ids[part]])
-                continue
-            for word, _ in self.cutter.pre_tokenize_str(self.normalizer.normalize_str(part)):
-                symbols = [*map(self.ids.get, word[:-1]), self.ids.get(word[-1] + self.word_end)]
-                if None in symbols:
-                    symbols = [symbol for symbol in symbols if symbol is not None]
-                words.append(self._merge_by_heap(symbols) if len(symbols) > LONG_WORD else symbols)
-        return words
+        """The ids of pieces of text without ASCII white space, and whose each id is."""
+        cut = list(map(self.cut, pieces))
+        words = list(chain.from_iterable(cut))
+        data, offsets = bytes_of(pa.array(words, pa.string()))
+        symbols, is_special = self.byte_ids[0, data], data[offsets[:-1]] == ord(" ")
+        symbols[offsets[1:] - 1] = self.byte_ids[1, data[offsets[1:] - 1]]
+        for word in np.flatnonzero(is_special | (np.diff(offsets) > LONG_WORD)):
+            own = symbols[offsets[word] : offsets[word + 1]]
+            if is_special[word]:
+                ids = [self.ids[words[word][1:]]]
+            else:
+                ids = self._merge_by_heap(own[own != _GONE].tolist())
+            own[: len(ids)], own[len(ids) :] = ids, _GONE
+        left = symbols != _GONE
+        symbols, word = self._merge_in_step(symbols[left], owners(offsets)[left])
+        return symbols, owners(offsets_of(list(map(len, cut))))[word]
 
     def _merge_in_step(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
         """In each round, every word merges the leftmost of its best-ranked pairs."""
@@ -108,7 +154,7 @@ class Vocabulary:
         before, after = list(range(-1, end)), list(range(1, end + 2))
 
         def pair_at(place: int) -> int:
-            is_pair = place >= 0 and after[place] < end and symbols[place] >= 0
+            is_pair = place >= 0 and after[place] < end and symbols[place] != _GONE
             return symbols[place] << 32 | symbols[after[place]] if is_pair else -1
 
         def offer(place: int) -> None:
@@ -120,9 +166,9 @@ class Vocabulary:
         while heap:
             rank, place, pair = heapq.heappop(heap)
             if pair_at(place) == pair:
-                symbols[place], symbols[after[place]] = int(self.merged[rank]), -1
+                symbols[place], symbols[after[place]] = int(self.merged[rank]), _GONE
                 after[place] = after[after[place]]
                 before[after[place]] = place
                 offer(before[place])
                 offer(place)
-        return [symbol for symbol in symbols if symbol >= 0]
+        return [symbol for symbol in symbols if symbol != _GONE]
