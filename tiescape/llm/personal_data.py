@@ -3,6 +3,7 @@
 A pattern proposes spans, a validator confirms them, and telling words nearby adjust their score.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -228,7 +229,8 @@ def mask_personal_data(found: DataFrame) -> DataFrame:
 
     def masked(parts: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.substring(parts["wide"], 4 * start + 1, 4 * (end - start)), "UTF-32")
+            cut = F.substring(parts["wide"], 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
 
         def lead_in(opening: Column, at: Column) -> Column:
             gap, start = parts["ends"][at], opening["start"]

@@ -95,7 +95,7 @@ class UrlRules:
             found = find_rules([probe for _, probe in probes])
             rules, blocks = [None] * len(urls), [None] * len(urls)
             for at in np.flatnonzero(found >= 0):
-                row, rule = probes[at]
+                row, rule = probes[at][0], probes[at][1].decode()
                 if len(rule) > len(rules[row] or ""):
                     rules[row], blocks[row] = rule, bool(arrays["blocks"][found[at]])
             columns = pa.array(rules, pa.string()), pa.array(blocks, pa.bool_())
