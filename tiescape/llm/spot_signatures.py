@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tiescape.llm.set_join import exact_threshold, similarity_classes, size_bands
 from tiescape.llm.strings import distinct, hash_runs, hash_words, mix, plain_words
-from tiescape.llm.tasks import column_function
+from tiescape.llm.tasks import column_function, stored
+from tiescape.runtime import Scratch, temporary_tables
 
 # Articles and auxiliary verbs of English, German, French and Spanish.
 ANCHORS = tuple(
@@ -144,4 +145,13 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = 0.8) -> DataF
     columns are ignored. The input is read several times, so it should be a stored table.
     """
     docs = fingerprints.select("doc_id", F.col("fingerprint").alias("text"))
-    return similarity_classes(docs, PrunedIndex(threshold)).withColumnRenamed("size", "n_signatures")
+    classes = similarity_classes(docs, PrunedIndex(threshold))
+    return classes.withColumnRenamed("size", "n_signatures")
+
+
+def spot_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
+    """``match_fingerprints`` for (doc_id, text) rows, whose fingerprints are stored meanwhile."""
+    spark, result = docs.sparkSession, Scratch(docs.sparkSession)
+    with temporary_tables(spark):
+        signed = docs.select("doc_id", fingerprint(spark, "text", spots).alias("fingerprint"))
+        return result.save(match_fingerprints(stored(signed), threshold))
