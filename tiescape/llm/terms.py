@@ -2,7 +2,7 @@
 
 A term is a word or the beginning of one, which lets inflected and misspelt forms count. Over all
 words, cosines follow language and topic and a few insults hardly move them. So only terms that are
-significantly more common in one class keep a dimension, and all other words share term 0.
+far more common in toxic texts keep a dimension, and all other words share term 0.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,8 @@ from tiescape.llm.tasks import column_function, in_loads, map_batches, store, te
 
 STEM_LENGTHS = 4, 5
 OTHER_WORDS = 0
+MIN_LIFT = 8
+_FAMILY_SHINGLE = 4
 _COUNTS_AT_ONCE = 1_000_000
 
 
@@ -60,10 +62,10 @@ def count_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 def _family(texts: pa.Array) -> pa.Array:
-    """The smallest hash of a text's word pairs, which its copies and most near copies share."""
+    """The smallest hash of a text's shingles, which its copies and most near copies share."""
     words, offsets = plain_words(texts)
     texts = np.split(hash_words(words), offsets[1:])[:-1]
-    least = [hash_runs(text, min(2, len(text))).min() for text in texts]
+    least = [hash_runs(text, min(_FAMILY_SHINGLE, len(text))).min() for text in texts]
     return pa.array(np.array(least, np.uint64).view(np.int64))
 
 
@@ -103,8 +105,8 @@ def _log_likelihood(toxic: Column, examples: Column) -> Column:
 def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms, in order, that best tell the classes of ``examples`` (doc_id, text, toxic) apart.
 
-    A term's gain in log-likelihood must pass the logarithm of the number of terms tried, which
-    chance alone seldom does.
+    A term must be ``MIN_LIFT`` times as common among the toxic ones. Its gain in log-likelihood must
+    also pass the logarithm of the number of terms tried, which chance alone seldom does.
     """
     examples = one_per_family(examples).select("text", "toxic")
     n_examples, n_toxic = map(F.lit, examples.agg(F.count("*"), F.sum("toxic")).first())
@@ -117,5 +119,6 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         + _log_likelihood(n_toxic - toxic, n_examples - held)
         - _log_likelihood(n_toxic, n_examples)
     )
-    best = counts.where(gain > F.log1p(F.lit(tried["rows"]))).orderBy(gain.desc(), "term")
+    lifted = toxic * (n_examples - n_toxic) >= MIN_LIFT * (held - toxic) * n_toxic
+    best = counts.where(lifted & (gain > F.log1p(F.lit(tried["rows"])))).orderBy(-gain, "term")
     return best.limit(max_terms).toArrow()["term"].combine_chunks().sort()
