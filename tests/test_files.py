@@ -6,11 +6,12 @@ import pytest
 
 from tests.awkward_tables import NAMES
 from tests.brute_force import frame
-from tiescape.sources.csv_files import read_label_file, write_label_file
+from tiescape.plans.labelling import refresh_label_file
+from tiescape.sources.csv_files import read_label_entries, read_label_file, write_label_file
 from tiescape.sources.map_folder import CsvTable, MapFolder
 
 TRICKY = "a ,;\"'\\#\t\r\n\x00\N{HERB}\N{ZERO WIDTH NO-BREAK SPACE}"
-TEXTS = [None, "name", "042", *NAMES]
+TEXTS = [None, "name", "042", "looks\n2;like\r\n\\3;entries", *NAMES]
 TEXTS += ["".join(text) for size in range(5) for text in itertools.product(TRICKY, repeat=size)]
 
 
@@ -39,6 +40,31 @@ def test_the_label_file_can_be_edited_by_hand(spark, tmp_path):
     assert found == [(7, "Night owls"), (None, "typo"), (8, None)]
 
 
+def test_a_refresh_loses_no_text_that_was_typed_by_hand(spark, tmp_path):
+    folder, path = MapFolder(spark, str(tmp_path)), tmp_path / "community_labels.txt"
+    folder.kept.write(frame(spark, community=[1, 2, 3], n_nodes=[9, 8, 7], size_rank=[0, 1, 2]))
+
+    def refreshed():
+        return [row.community_label for row in sorted(refresh_label_file(folder).collect())]
+
+    path.write_text('1;news; politics\n2;"Us" and them\n')
+    assert refreshed() == refreshed() == ["news; politics", '"Us" and them', "label2"]
+    typed = 'community;community_label\n1;"Best friends\n2;Seven inch 7"\nthree;typo\n3;Café\n'
+    path.write_bytes(typed.encode("latin-1"))
+    assert refreshed()[:2] == ['"Best friends', 'Seven inch 7"']
+    assert path.read_text("latin-1") == typed
+    report = spark.read.parquet(folder.report_path("unreadable_labels")).select("line_no", "problem")
+    assert dict(report.collect()) == {2: "unclosed_quote", 4: "community_is_no_number", 5: "not_utf8"}
+
+
+def test_the_label_file_may_be_long(spark, tmp_path):
+    labels = spark.range(100_100).selectExpr("id AS community", "'x' AS community_label")
+    write_label_file(labels, "community", str(tmp_path / "labels.txt"))
+    entries = read_label_entries(spark, str(tmp_path / "labels.txt"))
+    assert entries.where("line_no = community + 2").count() == 100_100
+    assert [path.name for path in tmp_path.iterdir()] == ["labels.txt"]
+
+
 def test_coordinates_survive_csv_to_the_last_bit(spark, tmp_path):
     x = [0.1 + 0.2, -1e-300, 1.7e308, float("inf"), float("-inf"), float("nan"), None]
     layout = frame(spark, node=range(len(x)), x=x, y=x)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tiescape.functions.plane import bounding_box, grid_index
-from tiescape.functions.style import SILVER
+from tiescape.functions.style import SILVER, marker_size
 
 WIDTH, HEIGHT = 1600, 1200
 MARGIN = 60
@@ -30,7 +30,9 @@ def _markers(points: DataFrame, box: Row) -> DataFrame:
         F.sum(F.conv(colour.substr(2 + 2 * place, 2), 16, 10).cast("int")).alias(name)
         for place, name in enumerate(CHANNELS)
     ]
-    visible = points.where("size > 0").withColumns(disc)
+    # A node that the node table lacks has no size; it gets the smallest that shows.
+    sized = points.withColumn("size", F.coalesce("size", marker_size(F.lit(2))))
+    visible = sized.where("size > 0").withColumns(disc)
     return visible.groupBy(*disc).agg(F.count("*").alias("n"), *channels)
 
 

@@ -5,17 +5,17 @@ from tiescape.operators.picture import paint
 from tiescape.plans.options import DrawOptions
 from tiescape.sources.csv_files import read_label_file
 from tiescape.sources.folders import write_small_file
-from tiescape.sources.images import LEGEND_LINES, to_pixels, to_png, to_svg
+from tiescape.sources.images import to_pixels, to_png, to_svg
 from tiescape.sources.map_folder import MapFolder
 
 
 def draw(folder: MapFolder, options: DrawOptions = DrawOptions()) -> None:
-    """Write ``map.png``, and on request ``map.svg``, which adds as much of the legend as fits."""
+    """Write ``map.png``, and on request ``map.svg``, which adds the whole legend."""
     spark = folder.spark
     png = to_png(to_pixels(paint(folder.points.read(), options.dark), options.dark))
     write_small_file(spark, f"{folder.path}/map.png", png)
     if options.svg:
         entries = legend(folder.node_table.read(), read_label_file(spark, folder.label_path))
         ordered = entries.orderBy("legend_rank").select("community_label", "colour")
-        svg = to_svg(png, ordered.take(LEGEND_LINES), options.dark)
+        svg = to_svg(png, ordered.collect(), options.dark)
         write_small_file(spark, f"{folder.path}/map.svg", svg)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from tiescape.functions.plane import has_position
 from tiescape.operators.labels import current_labels, legend
 from tiescape.operators.points import style_points
+from tiescape.plans.labelling import checked_label_lines
 from tiescape.plans.options import StyleOptions
-from tiescape.sources.csv_files import read_label_file
 from tiescape.sources.map_folder import MapFolder
 from tiescape.sources.reports import quarantine
 
@@ -14,7 +14,7 @@ from tiescape.sources.reports import quarantine
 def restyle(folder: MapFolder, options: StyleOptions = StyleOptions()) -> DataFrame:
     """Save the labelled points and their legend; return the points."""
     layout, nodes = folder.layout.read(), folder.node_table.read()
-    lines = read_label_file(folder.spark, folder.label_path)
+    lines, _ = checked_label_lines(folder)
     unplaced = layout.join(nodes.select("node", "name"), "node", "full").where(~has_position())
     quarantine(unplaced, folder.report_path("unplaced_nodes"), "nodes without a usable position")
     folder.legend.write(legend(nodes, lines))

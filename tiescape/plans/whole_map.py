@@ -19,7 +19,7 @@ from tiescape.plans.reduce import reduce
 from tiescape.plans.restyle import restyle
 from tiescape.plans.train import train
 from tiescape.sources.folders import exists, fingerprint, read_small_file, write_small_file
-from tiescape.sources.map_folder import MapFolder, SavedTable
+from tiescape.sources.map_folder import MapFolder
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +29,14 @@ class _Job(NamedTuple):
     run: Callable
     options: TrainOptions | ReduceOptions | StyleOptions
     source: str
-    results: list[SavedTable]
+    results: list[str]
 
 
 def _run_unfinished(folder: MapFolder, jobs: list[_Job]) -> None:
     spark, path = folder.spark, f"{folder.path}/progress.json"
     finished = json.loads(read_small_file(spark, path)) if exists(spark, path) else []
     for place, job in enumerate(jobs):
-        results = [table.path for table in job.results]
+        results = job.results
         record = {
             "job": job.name,
             "options": asdict(job.options),
@@ -64,11 +64,13 @@ def build_map(
     A finished job is skipped unless its options, input files or saved results have changed since,
     or a job before it had to run.
     """
-    trained = [folder.kept, folder.node_table, folder.vectors]
+    trained = [f"{folder.graph_path}/{part}" for part in ("nodes", "edges")]
+    trained += [table.path for table in (folder.kept, folder.node_table, folder.vectors)]
+    styled = [folder.points.path, folder.legend.path]
     jobs = [
         _Job("train", partial(train, edge_list), training, edge_list, trained),
-        _Job("reduce", reduce, reduction, folder.vectors.path, [folder.layout]),
-        _Job("restyle", restyle, style, folder.label_path, [folder.points, folder.legend]),
+        _Job("reduce", reduce, reduction, folder.vectors.path, [folder.layout.path]),
+        _Job("restyle", restyle, style, folder.label_path, styled),
     ]
     _run_unfinished(folder, jobs)
     return folder.points.read().join(folder.node_table.read().select("node", "degree"), "node")

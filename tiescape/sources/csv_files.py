@@ -2,13 +2,18 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiescape.sources.folders import write_small_file
+from tiescape.sources.folders import write_one_text_file
 
 LABEL_HEADER = "community;community_label"
-MAX_LABEL_LINES = 100_000
+
+# A quoted label may span lines, but not run into a line that looks like the next entry. Where a
+# label really holds such a line, it is written with a backslash in front.
+_LIKE_AN_ENTRY = r"[ \t]*-?[0-9]+[ \t]*;"
+_QUOTED_LABEL = rf'"(?:[^"\r\n]++|""|[\r\n](?!{_LIKE_AN_ENTRY}))*+"'
+_LABEL_ENTRY = rf"[^;\r\n]*+;{_QUOTED_LABEL}(?![^\r\n])|[^\r\n]++"
 
 _DIALECT = {
     "header": True,
@@ -35,24 +40,45 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _reader(spark, schema).csv(path, lineSep="\n", mode="FAILFAST", enforceSchema=False)
 
 
-def read_label_file(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, community, community_label); a community that is no number is read as null.
+def read_label_entries(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, community, community_label), with each ``entry`` as typed and any ``problem``.
 
-    ``line_no`` counts entries from 2, after the header. The file is read whole and in order.
+    The label is all that follows the first semicolon, and loses its quotes only if they enclose it
+    properly. A community that is no number is null. ``line_no`` counts entries, the header being
+    the first; a file whose header was deleted loses no entry.
     """
-    lines = _reader(spark, "community string, community_label string").csv(path, sep=";")
-    return lines.select(
-        (F.monotonically_increasing_id() + 2).alias("line_no"),
-        F.col("community").try_cast("long").alias("community"),
-        "community_label",
+    text = F.regexp_replace(F.make_valid_utf8("value"), "^\N{ZERO WIDTH NO-BREAK SPACE}", "")
+    found = F.posexplode(F.regexp_extract_all(text, F.lit(_LABEL_ENTRY), 0)).alias("place", "entry")
+    entries = spark.read.text(path, wholetext=True).select(found)
+    key = F.trim(F.substring_index("entry", ";", 1))
+    typed = F.nullif(F.regexp_extract("entry", "(?s);(.*)", 1), F.lit(""))
+    inside = F.replace(typed.substr(F.lit(2), F.length(typed) - 2), F.lit('""'), F.lit('"'))
+    inside = F.regexp_replace(inside, rf"(?<=[\r\n])\\(?=\\*{_LIKE_AN_ENTRY})", "")
+    label = F.when(typed.rlike(rf"\A{_QUOTED_LABEL}\z"), inside).otherwise(typed)
+    odd_quotes = F.regexp_count(typed, F.lit('"')) % 2 == 1
+    problem = (
+        F.when(F.isnull(key.try_cast("long")) & (key != ""), "community_is_no_number")
+        .when(typed.startswith('"') & odd_quotes, "unclosed_quote")
+        .when(typed.contains("\N{REPLACEMENT CHARACTER}"), "not_utf8")
+    )
+    return entries.where((F.col("place") > 0) | (F.lower(key) != "community")).select(
+        (F.col("place") + 1).cast("long").alias("line_no"),
+        key.try_cast("long").alias("community"),
+        label.alias("community_label"),
+        "entry",
+        problem.alias("problem"),
     )
 
 
-def write_label_file(labels: DataFrame, order: Column | str, path: str) -> None:
+def read_label_file(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, community, community_label), as ``read_label_entries`` reads them."""
+    return read_label_entries(spark, path).drop("entry", "problem")
+
+
+def write_label_file(labels: DataFrame, order: str, path: str) -> None:
     """Write (community, community_label) in ``order`` as one file, which appears all at once."""
-    line = F.to_csv(F.struct("community", "community_label"), _DIALECT | {"sep": ";"})
-    rows = labels.orderBy(order).limit(MAX_LABEL_LINES + 1).select(line).collect()
-    if len(rows) > MAX_LABEL_LINES:
-        raise ValueError(f"A label file for people to edit holds at most {MAX_LABEL_LINES} lines.")
-    text = "\n".join([LABEL_HEADER, *(row[0] for row in rows)]) + "\n"
-    write_small_file(labels.sparkSession, path, text.encode())
+    label = F.regexp_replace("community_label", rf"(?<=[\r\n])(?=\\*{_LIKE_AN_ENTRY})", r"\\")
+    line = F.to_csv(F.struct("community", label), _DIALECT | {"sep": ";"}).alias("line")
+    header = labels.sparkSession.range(1).select(F.lit(None), F.lit(LABEL_HEADER))
+    lines = labels.select(order, line).union(header)
+    write_one_text_file(lines.orderBy(F.asc_nulls_first(order)).select("line"), path)

@@ -3,7 +3,7 @@
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,19 +35,16 @@ def read_small_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one file under a draft name and rename it, so that readers never see a part of it."""
+def copy_file(spark: SparkSession, path: str, copy: str) -> None:
+    copier = spark._jvm.org.apache.hadoop.fs.FileUtil
+    copier.copy(*locate(spark, path), *locate(spark, copy), False, spark._jsc.hadoopConfiguration())
+
+
+def _replace(spark: SparkSession, system, draft, location) -> None:
     hadoop = spark._jvm.org.apache.hadoop.fs
-    system, location = locate(spark, path)
     if system.getUri().getScheme() == "file":
         # A checksum beside the file would make it unreadable once a person has edited it.
-        system = system.getRawFileSystem()
-    draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
-    stream = system.create(draft)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+        system.delete(system.getChecksumFile(draft), False)
     replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     replace[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(
@@ -55,6 +52,35 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     )
 
 
+def _draft_beside(spark: SparkSession, location):
+    return spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one file under a draft name and rename it, so that readers never see a part of it."""
+    system, location = locate(spark, path)
+    draft = _draft_beside(spark, location)
+    stream = system.create(draft)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    _replace(spark, system, draft, location)
+
+
+def write_one_text_file(lines: DataFrame, path: str) -> None:
+    """As ``write_small_file``, for the lines of a table; an executor writes them in their order."""
+    spark = lines.sparkSession
+    system, location = locate(spark, path)
+    draft = _draft_beside(spark, location)
+    try:
+        lines.coalesce(1).write.option("maxRecordsPerFile", 0).text(draft.toString(), "none")
+        (part,) = (name for name in children(spark, draft.toString()) if name.startswith("part-"))
+        _replace(spark, system, draft.suffix(f"/{part}"), location)
+    finally:
+        system.delete(draft, True)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> int | None:
     """A number that changes when a file under ``paths`` is added, removed or rewritten."""
     try:

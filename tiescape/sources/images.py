@@ -13,7 +13,6 @@ from tiescape.operators.picture import CHANNELS, HEIGHT, WIDTH, backdrop
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 LINE_HEIGHT = 24
-LEGEND_LINES = HEIGHT // LINE_HEIGHT - 1
 
 
 def to_pixels(runs: DataFrame, dark: bool) -> np.ndarray:
@@ -45,8 +44,9 @@ def to_png(pixels: np.ndarray) -> bytes:
 
 def to_svg(png: bytes, legend: Sequence[tuple[str, str]], dark: bool) -> bytes:
     """The picture with its legend of (label, colour) as text that can still be edited."""
+    height = max(HEIGHT, (len(legend) + 1) * LINE_HEIGHT)
     parts = [
-        f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 {WIDTH} {HEIGHT}" '
+        f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 {WIDTH} {height}" '
         f'font-family="sans-serif" font-size="16" fill="{"white" if dark else "black"}">',
         f'<image href="data:image/png;base64,{base64.b64encode(png).decode()}"/>',
     ]
