@@ -7,7 +7,8 @@ with fewer units, so the codelength only ever falls.
 
 A phase is a few sweeps with one kind of unit. Moving nodes and merging modules in turn is enough
 where communities are clear. Where they are blurred, the search goes on with two costlier phases:
-merging many modules at once, and moving small parts of modules.
+merging many modules at once, and moving small parts of modules. A phase whose units are groups first
+contracts the graph, each group to one node with a loop, and its sweeps read only that smaller graph.
 """
 
 import itertools
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tiescape.functions.draws import scramble, uniform
 from tiescape.functions.entropy import module_cost, plogp
 from tiescape.operators.components import connected_components
-from tiescape.operators.graph import Graph, degrees, with_ends
+from tiescape.operators.graph import Graph, degrees, ordered_ends, with_ends
 from tiescape.operators.moves import (
     MoveRule,
     codelength_change,
@@ -67,7 +68,7 @@ class _Search:
         self._tolerance = TOLERANCE
         cost = F.sum(module_cost(F.col("cut"), F.col("volume"))) + plogp(F.sum("cut"))
         self._totals = {"cut": F.sum("cut"), "cost": cost}
-        self.edges = scratch.save(edges.select("src", "dst"))
+        self.edges = scratch.save(edges.selectExpr("src", "dst", "1L AS weight"))
         self._nodes, totals = scratch.measure(
             degrees(self.edges), arcs=F.sum("degree"), terms=F.sum(plogp(F.col("degree")))
         )
@@ -81,33 +82,35 @@ class _Search:
         modules = self._nodes.selectExpr("node AS module", "degree AS volume", "degree AS cut")
         return _Partition(members, modules, self.n_arcs, self.bits_of_one_module() + 2)
 
-    def assess(self, members: DataFrame) -> _Partition:
+    def assess(self, edges: DataFrame, members: DataFrame) -> _Partition:
         members = self._scratch.save(members)
-        ends = with_ends(self.edges, members, "module").selectExpr(
-            "explode(array(src_module, dst_module)) AS module", "src_module != dst_module AS leaves"
+        ends = with_ends(edges, members, "module").selectExpr(
+            "explode(array(src_module, dst_module)) AS module",
+            "weight",
+            "if(src_module != dst_module, weight, 0) AS leaving",
         )
-        sizes = F.expr("count(*) AS volume"), F.expr("count_if(leaves) AS cut")
+        sizes = F.expr("sum(weight) AS volume"), F.expr("sum(leaving) AS cut")
         modules, totals = self._scratch.measure(ends.groupBy("module").agg(*sizes), **self._totals)
         bits = (totals["cost"] - self._node_terms) / self.n_arcs
         log.debug("%d modules, %.4f bits", totals["rows"], bits)
         return _Partition(members, modules, totals["cut"], bits)
 
-    def _offer(self, rule: MoveRule, partition: _Partition, units: DataFrame, share: float = 1.0):
+    def _offer(self, rule: MoveRule, partition: _Partition, units: Graph, share: float = 1.0):
         """The best moves of a random ``share`` of the units, and their summed gain per arc."""
-        seed, links = next(self._seeds), links_of(self.edges, partition.members)
+        seed, links = next(self._seeds), links_of(units.edges, partition.members)
         if share < 1:
             links = links.where(uniform(seed, "unit") < share)
-        moves = rule.best_moves(links, units, partition.modules, partition.total_cut, seed)
+        moves = rule.best_moves(links, units.nodes, partition.modules, partition.total_cut, seed)
         moves, offered = self._scratch.measure(moves, gain=F.sum("gain"))
         return moves, (offered["gain"] or 0) / self.n_arcs
 
-    def _phase(self, partition: _Partition, units: DataFrame, sweeps: int) -> _Partition:
-        """Move the members' ``unit`` groups, whose sizes ``units`` has, within their ``fence``."""
+    def _phase(self, partition: _Partition, units: Graph, sweeps: int) -> _Partition:
+        """Move the nodes of ``units``, which come with their sizes, within their ``fence``."""
         share = 1.0
         while sweeps:
             moves, promised = self._offer(self._rule, partition, units, share)
             if promised >= self._tolerance / 4 * partition.bits:
-                trial = self.assess(make_moves(partition.members, moves))
+                trial = self.assess(units.edges, make_moves(partition.members, moves))
                 gained = partition.bits - trial.bits
                 if gained > 0:
                     partition, sweeps = trial, sweeps - 1
@@ -117,46 +120,67 @@ class _Search:
                 return partition._replace(settled=True)
         return partition
 
+    def _contracted(self, members: DataFrame, sizes: DataFrame) -> Graph:
+        """The graph of the members' units; the edges within a unit become a loop."""
+        ends = with_ends(self.edges, members, "unit")
+        ends = ends.selectExpr("src_unit AS src", "dst_unit AS dst", "weight")
+        merged = ends.groupBy(*ordered_ends()).agg(F.sum("weight").alias("weight"))
+        return Graph(sizes, self._scratch.save(merged))
+
+    def _move_groups(self, start: _Partition, groups: DataFrame, sizes: DataFrame) -> _Partition:
+        """A phase on the contracted graph. ``groups`` has the ``module`` of each ``unit``."""
+        coarse = start._replace(members=groups.selectExpr("unit AS node", "*", "0L AS fence"))
+        moved = self._phase(coarse, self._contracted(start.members, sizes), SWEEPS_OF_GROUPS)
+        if moved.members is coarse.members:
+            return start._replace(settled=moved.settled)
+        members = start.members.drop("module").join(moved.members.select("unit", "module"), "unit")
+        return moved._replace(members=self._scratch.save(members))
+
     def move_nodes(self, partition: _Partition) -> _Partition:
-        start = partition.in_roles("module", "node")
-        return self._phase(start, self.singletons().modules, SWEEPS_OF_NODES)
+        nodes = Graph(self.singletons().modules, self.edges)
+        return self._phase(partition.in_roles("module", "node"), nodes, SWEEPS_OF_NODES)
 
     def move_modules(self, partition: _Partition) -> _Partition:
-        start = partition.in_roles("module", "module")
-        return self._phase(start, partition.modules, SWEEPS_OF_GROUPS)
+        groups = partition.modules.selectExpr("module AS unit", "module")
+        return self._move_groups(partition.in_roles("module", "module"), groups, partition.modules)
 
     def move_parts(self, partition: _Partition) -> _Partition:
         """Grow small parts inside each module, then let them move from there."""
         alone = self.singletons()._replace(members=partition.members)
         fenced = alone.in_roles("node", "node", fence="module")
-        parts = self._phase(fenced, alone.modules, SWEEPS_OF_NODES)
+        parts = self._phase(fenced, Graph(alone.modules, self.edges), SWEEPS_OF_NODES)
         start = partition._replace(members=parts.members).in_roles("fence", "module")
-        return self._phase(start, parts.modules, SWEEPS_OF_GROUPS)
+        groups = self._scratch.save(start.members.select("unit", "module").distinct())
+        return self._move_groups(start, groups, parts.modules)
 
     def gather_modules(self, partition: _Partition) -> _Partition:
         """A large, sparse community may be worth having although no two of its fragments gain by
         merging. Modularity proposes such groups, and those that shorten the code are adopted."""
         rule = MoveRule(modularity_change(self.n_arcs))
-        groups = partition.in_roles("module", "module")
+        members = partition.in_roles("module", "module").members.drop("module")
+        units = self._contracted(members, partition.modules)
+        groups = partition._replace(members=partition.modules.withColumn("node", F.col("module")))
+        groups = groups.in_roles("module", "module")
         for _ in range(SWEEPS_OF_GATHERING):
-            moves, promised = self._offer(rule, groups, partition.modules)
+            moves, promised = self._offer(rule, groups, units)
             if promised < self._tolerance:
                 break
-            groups = self.assess(make_moves(groups.members, moves))
+            groups = self.assess(units.edges, make_moves(groups.members, moves))
 
         price_of_cut = math.log2(math.e * (partition.total_cut + groups.total_cut) / 2)
         cost = module_cost(F.col("cut"), F.col("volume")) + price_of_cut * F.col("cut")
         apart = (
             groups.members.select("unit", "module")
-            .distinct()
             .join(partition.modules.withColumnRenamed("module", "unit"), "unit")
             .groupBy("module")
             .agg(F.sum(cost).alias("apart"))
         )
         better = groups.modules.join(apart, "module").where(cost < F.col("apart"))
         renamed = better.select("module", scramble(next(self._seeds), "module").alias("adopted"))
-        members = groups.members.join(self._scratch.save(renamed), "module", "left")
-        trial = self.assess(members.selectExpr("node", "coalesce(adopted, unit) AS module"))
+        adopted = groups.members.join(self._scratch.save(renamed), "module")
+        members = members.join(adopted.select("unit", "adopted"), "unit", "left")
+        members = members.selectExpr("node", "coalesce(adopted, unit) AS module")
+        trial = self.assess(self.edges, members)
         return trial if trial.bits < partition.bits else partition
 
     def improve(self, partition: _Partition) -> _Partition:
@@ -180,7 +204,7 @@ class _Search:
 
 def _best_modules(search: _Search, incumbent: DataFrame | None) -> DataFrame:
     best = search.improve(search.move_nodes(search.singletons()))
-    if incumbent is not None and (old := search.assess(incumbent)).bits < best.bits:
+    if incumbent is not None and (old := search.assess(search.edges, incumbent)).bits < best.bits:
         best = search.improve(old)
     if search.bits_of_one_module() < best.bits:
         return connected_components(search.edges).selectExpr("node", "component AS module")

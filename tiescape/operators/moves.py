@@ -38,8 +38,9 @@ def links_of(edges: DataFrame, members: DataFrame) -> DataFrame:
         "stack(2, src_unit, src_module, dst_module, dst_unit, dst_module, src_module)"
         " AS (unit, home, target)",
         "src_fence = dst_fence AS allowed",
+        "weight",
     )
-    return arcs.groupBy(*arcs.columns).agg(F.expr("double(count(*)) AS weight"))
+    return arcs.groupBy(*arcs.columns[:-1]).agg(F.expr("double(sum(weight)) AS weight"))
 
 
 def _named_for(sizes: DataFrame, role: str) -> DataFrame:
