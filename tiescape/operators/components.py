@@ -7,6 +7,7 @@ nodes even from a sorted chain, so the number of levels is logarithmic. Edges ar
 an end, so a hub's edges stay spread over the tasks.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,20 +47,27 @@ def _link_block(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "offer": nodes.take(root), "rank": rank[by_rank][root]})
 
 
-def _offers(edges: DataFrame, level: int, block_edges: int) -> DataFrame:
+def _offers(edges: DataFrame, count: int | None, level: int, block_edges: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(_link_block, bounded_tables(batches, block_edges))
 
     key = edges.schema["src"].dataType.simpleString()
     ranks = [scramble(level, end).alias(f"{end}_rank") for end in ("src", "dst")]
     # Fuller blocks link up more, so partitions that a filter has thinned out are merged first.
-    blocks = edges.select("src", "dst").hint("rebalance").select("src", "dst", *ranks)
+    blocks = edges.select("src", "dst")
+    if count is None:
+        blocks = blocks.hint("rebalance")
+    else:
+        blocks = blocks.repartition(max(1, math.ceil(count / EDGES_PER_BLOCK)))
+    blocks = blocks.select("src", "dst", *ranks)
     return blocks.mapInArrow(link, f"node {key}, offer {key}, rank bigint")
 
 
-def _representatives(edges: DataFrame, block_edges: int, level: int = 0) -> DataFrame:
+def _representatives(
+    edges: DataFrame, block_edges: int, count: int | None = None, level: int = 0
+) -> DataFrame:
     """(node, group), where a group is named by an arbitrary node of the component."""
-    offers, offered = measure(_offers(edges, level, block_edges))
+    offers, offered = measure(_offers(edges, count, level, block_edges))
     groups, chosen = measure(offers.groupBy("node").agg(F.min_by("offer", "rank").alias("group")))
     if offered["rows"] == chosen["rows"]:
         return groups  # No node lay in two blocks, so no component did.
@@ -72,17 +80,20 @@ def _representatives(edges: DataFrame, block_edges: int, level: int = 0) -> Data
     bridges, left = measure(bridges.where(~is_loop()).select(*ordered_ends()).distinct())
     if not left["rows"]:
         return groups
-    merged = _representatives(bridges, block_edges, level + 1).toDF("group", "merged")
+    merged = _representatives(bridges, block_edges, left["rows"], level + 1).toDF("group", "merged")
     joined = groups.join(merged, "group", "left")
     return materialize(joined.selectExpr("node", "coalesce(merged, group) AS group"))
 
 
-def connected_components(edges: DataFrame, block_edges: int = EDGES_PER_BLOCK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, block_edges: int = EDGES_PER_BLOCK, count: int | None = None
+) -> DataFrame:
     """(node, component, n_nodes) for each node with an edge; ``component`` is the smallest member.
 
-    ``block_edges`` bounds the edges that a task holds in memory at a time.
+    ``block_edges`` bounds the edges that a task holds in memory at a time. Their ``count``, if it is
+    known, fills the blocks even in a session that doesn't merge small partitions.
     """
-    groups = _representatives(edges, block_edges)
+    groups = _representatives(edges, block_edges, count)
     summary = groups.groupBy("group").agg(
         F.min("node").alias("component"), F.count("*").alias("n_nodes")
     )
