@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiescape.runtime import empty_table
-from tiescape.sources.folders import children, exists
+from tiescape.sources.folders import children, exists, locate
 
 BATCHES_PER_SNAPSHOT = 16
 
@@ -18,7 +18,8 @@ class BatchTable:
     A batch that is run again after a stop replaces its own folder and sees only earlier ones, so
     it counts once. Reading combines the folders by ``keys``: the latest row wins, or with
     ``additive`` the rows are summed; without keys they are just appended. Every so often a batch
-    writes the whole table instead, and from then on the folders before it are no longer read.
+    of a keyed table writes the whole table instead, and the folders before it are no longer read.
+    With ``tidy``, the next batch removes those of them that this very object wrote.
     """
 
     def __init__(
@@ -29,23 +30,43 @@ class BatchTable:
         keys: Sequence[str] = (),
         additive: bool = False,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        tidy: bool = False,
     ):
         self._spark, self._path, self._schema = spark, path, schema
         self._keys, self._additive = keys, additive
         self._batches_per_snapshot = batches_per_snapshot
+        self._tidy, self._written = tidy, set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table after all finished batches, or as it was ``before`` the given one."""
+        if not self._keys:
+            return self.unmerged(before)
         return self._combined([self._load(name) for name in self._live_folders(before)])
 
+    def unmerged(self, before: int | None) -> DataFrame:
+        """The rows behind ``read``, superseded ones too. They can be filtered without a shuffle."""
+        live = self._live_folders(before)
+        return self._load(*live) if live else empty_table(self._spark, self._schema)
+
     def write(self, changes: DataFrame, batch_id: int) -> None:
-        live, kind = self._live_folders(batch_id), "changes"
+        live, kind = self._live_folders(batch_id) if self._keys else [], "changes"
+        if self._tidy and live:
+            self._remove_own(before=live[0])
         if len(live) >= self._batches_per_snapshot:
             changes, kind = self._combined([*map(self._load, live), changes]), "snapshot"
-        changes.write.parquet(f"{self._path}/{batch_id:012d}-{kind}", mode="overwrite")
+        name = f"{batch_id:012d}-{kind}"
+        changes.write.parquet(f"{self._path}/{name}", mode="overwrite")
+        self._written.add(name)
+
+    def _remove_own(self, before: str) -> None:
+        for name in [name for name in self._written if name < before]:
+            system, location = locate(self._spark, f"{self._path}/{name}")
+            system.delete(location, True)
+            self._written.remove(name)
 
-    def _load(self, name: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{name}")
+    def _load(self, *names: str) -> DataFrame:
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(*[f"{self._path}/{name}" for name in names])
 
     def _live_folders(self, before: int | None) -> list[str]:
         live = []
@@ -61,8 +82,8 @@ class BatchTable:
     def _combined(self, parts: list[DataFrame]) -> DataFrame:
         if not parts:
             return empty_table(self._spark, self._schema)
-        if len(parts) == 1 or not self._keys:
-            return reduce(DataFrame.unionByName, parts)
+        if len(parts) == 1:
+            return parts[0]
         aged = [part.withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(parts))]
         values = [
             (F.sum(name) if self._additive else F.min_by(name, "_age")).alias(name)

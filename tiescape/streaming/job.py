@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiescape.runtime import materialize, temporary_tables
+from tiescape.session import STREAM_SETTINGS, ensure_settings
 
 
 class StreamJob(NamedTuple):
@@ -41,6 +42,7 @@ def for_changed_rows(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Hand the rows that each batch adds or changes to ``handle``, with the batch's number."""
+    ensure_settings(stream.sparkSession, STREAM_SETTINGS)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return writer.option("checkpointLocation", f"{folder}/checkpoints/main")
 

@@ -64,7 +64,7 @@ def follow_degrees(
     spark = lines.sparkSession
     ties = _StrongTies(spark, folder)
     schema = "name string, degree bigint"
-    table = BatchTable(spark, f"{folder}/degrees", schema, ["name"], additive=True)
+    table = BatchTable(spark, f"{folder}/degrees", schema, ["name"], additive=True, tidy=True)
 
     def update(counts: DataFrame, batch_id: int) -> None:
         gains = degrees(ties.announce(edges_of(counts, min_weight), batch_id))
@@ -79,16 +79,20 @@ def follow_degrees(
     return StreamJob([for_stored_batches(count_pairs(parse_pairs(lines)), folder, update)], result)
 
 
-def _relabelled(members: DataFrame, new_ties: DataFrame) -> DataFrame:
+def _relabelled(history: DataFrame, new_ties: DataFrame) -> DataFrame:
     """The (node, component) rows that ``new_ties`` add or change.
 
-    Each known component stands in as a single node, so the search covers only what is new.
+    Each known component stands in as a single node, so the search covers only what is new. The
+    ``history`` of such rows is only filtered, never merged: a component's name can only fall, so a
+    node's least is its present one, and no row names a living component that the node has left.
     """
+    touched = history.join(new_ties.select(both_ends()), "node", "left_semi")
+    members = materialize(touched.groupBy("node").agg(F.min("component").alias("component")))
     ends = [F.coalesce(f"{end}_component", end).alias(end) for end in ("src", "dst")]
     bridges = with_ends(new_ties, members, "component", how="left").select(*ends).where(~is_loop())
-    joined = connected_components(bridges).select("node", "component")
+    joined = materialize(connected_components(bridges).select("node", "component"))
     renamed = joined.where("node != component").toDF("component", "successor")
-    followers = members.where("node != component").join(renamed, "component")
+    followers = history.where("node != component").join(renamed, "component")
     return joined.union(followers.select("node", "successor"))
 
 
@@ -101,11 +105,12 @@ def follow_components(
     """
     spark = interactions.sparkSession
     ties = _StrongTies(spark, folder)
-    table = BatchTable(spark, f"{folder}/components", "name string, component string", ["name"])
+    schema = "name string, component string"
+    table = BatchTable(spark, f"{folder}/components", schema, ["name"], tidy=True)
 
     def update(strong: DataFrame, batch_id: int) -> None:
-        members = materialize(table.read(before=batch_id).toDF("node", "component"))
-        changed = _relabelled(members, ties.announce(strong, batch_id))
+        history = table.unmerged(before=batch_id).toDF("node", "component")
+        changed = _relabelled(history, ties.announce(strong, batch_id))
         table.write(changed.toDF("name", "component"), batch_id)
 
     def result() -> DataFrame:

@@ -23,7 +23,7 @@ from tiescape.streaming.job import StreamJob, for_changed_rows, for_stored_batch
 def follow_edge_weights(lines: DataFrame, folder: str) -> StreamJob:
     """Keep (src, dst, weight) current for a stream of edge-list lines."""
     schema = "src string, dst string, weight bigint"
-    table = BatchTable(lines.sparkSession, f"{folder}/edges", schema, ["src", "dst"])
+    table = BatchTable(lines.sparkSession, f"{folder}/edges", schema, ["src", "dst"], tidy=True)
     weights = count_pairs(parse_pairs(lines).where(~is_loop()))
     writers = [
         for_changed_rows(weights, folder, table.write),
@@ -46,6 +46,7 @@ def follow_daily_weights(interactions: DataFrame, folder: str) -> StreamJob:
         f"{folder}/daily_edges",
         "event_day date, src string, dst string, weight bigint, n_late bigint",
         ["event_day", "src", "dst"],
+        tidy=True,
     )
     late = utc_date("received_at") > F.col("event_day")
     weights = (
@@ -71,6 +72,7 @@ def follow_community_traffic(interactions: DataFrame, nodes: DataFrame, folder:
         f"{folder}/traffic",
         "event_day date, community_a bigint, community_b bigint, n_interactions bigint",
         ["event_day", "community_a", "community_b"],
+        tidy=True,
         additive=True,
     )
     communities = nodes.selectExpr("name AS node", "community")
