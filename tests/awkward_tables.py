@@ -87,6 +87,15 @@ def _vectors(count, dimensions):
     return pa.array(rows, pa.list_(pa.float32()))
 
 
+def _coarse_vectors(count):
+    """Few distinct values, a constant position, two that always agree, copies and opposites."""
+    rows = np.random.default_rng(1).integers(0, 3, (count, 20)) * (np.arange(20) % 4)
+    rows[:30], rows[30:33], rows[33:40] = rows[50], 0, -rows[60:67]
+    rows[:, 1] = rows[:, 2]
+    flawed = [None, [1.0], [NAN] * 20]
+    return pa.array([*rows[:-3].astype(float).tolist(), *flawed], pa.list_(pa.float32()))
+
+
 def write_awkward_tables(folder):
     chance = random.Random(5)
     ids = [-BIG, *range(-3, 3 * len(NAMES) - 9, 3), BIG]
@@ -105,6 +114,8 @@ def write_awkward_tables(folder):
         (99, "gone"),
         (1, "NA"),
     ]
+    places = [None, *ids[:6], ids[50], ids[51], ids[52], ids[58], BIG + 5]
+    walkers = [(n, *state) for n, state in enumerate([*itertools.product(places, places)] * 2)]
     tables = {
         "edge_lines": _edge_lines(chance),
         "interactions": _interactions(chance),
@@ -128,6 +139,8 @@ def write_awkward_tables(folder):
             "community": [community for community, _ in labels],
             "community_label": [label for _, label in labels],
         },
+        "walk_states": dict(zip(("walker_id", "prev_node", "cur_node"), zip(*walkers))),
+        "coarse_vectors": {"vec_id": range(300), "vector": _coarse_vectors(300)},
         "embeddings": {
             "vec_id": ids[:40],
             "embedding": _vectors(40, 64),

@@ -79,6 +79,13 @@ def distances(matrix, metric="euclidean"):
         result = np.where(gaps.any(axis=2), 1 - (unit[:, None] * unit[None]).sum(axis=2), 0)
     elif metric == "canberra":
         result = (gaps / np.maximum(np.abs(matrix[:, None]) + np.abs(matrix), 1e-300)).sum(axis=2)
+    elif metric == "braycurtis":
+        sums = np.abs(matrix[:, None] + matrix).sum(axis=2)
+        result = np.divide(gaps.sum(axis=2), sums, out=np.zeros_like(sums), where=sums > 0)
+    elif metric in ("seuclidean", "mahalanobis"):
+        covariance, steps = np.cov(matrix.T), matrix[:, None] - matrix
+        covariance = covariance if metric == "mahalanobis" else np.diag(covariance.diagonal())
+        result = np.sqrt((steps @ np.linalg.pinv(covariance, 1e-13) * steps).sum(axis=2))
     elif metric == "hamming":
         result = (gaps > 0).mean(axis=2)
     else:

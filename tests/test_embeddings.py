@@ -1,7 +1,11 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from tests.brute_force import cosine, edge_advantage, frame, graph_of, read_rows, saved_weights
 from tests.compare import assert_matches_sql
+from tiescape.operators import skipgram
 from tiescape.operators.skipgram import train_skipgram
 from tiescape.operators.walks import random_walks
 from tiescape.queries import embedding
@@ -60,3 +64,43 @@ def test_training_restarts_from_the_saved_communities(spark, sample_tables):
     assert_matches_sql(trained.drop("vector"), sample_tables, KEPT_NODES_SQL)
     vectors = dict(trained.select("node", "vector").collect())
     assert_good_vectors(vectors, saved_weights(sample_tables))
+
+
+@pytest.fixture(scope="module")
+def heavy_hub_tables(sample_tables, tmp_path_factory):
+    """The sample graph with one more node, tied to every other at fifty times the usual weight."""
+    folder = tmp_path_factory.mktemp("hub")
+    nodes, edges = (read_rows(sample_tables, name) for name in ("graph_nodes", "graph_edges"))
+    edges += [{"src": -1, "dst": row["node"], "weight": 1000} for row in nodes]
+    communities = [row["community"] for row in nodes]
+    nodes.append({"node": -1, "name": "hub", "community": max(communities, key=communities.count)})
+    for name, rows in (("graph_nodes", nodes), ("graph_edges", edges)):
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [embedding.node_embeddings, embedding.embeddings_by_walk_bias, embedding.train_from_saved_graph],
+)
+def test_a_heavy_hub_does_not_drown_the_other_edges(spark, heavy_hub_tables, analysis):
+    rows = [row.asDict() for row in analysis(spark, heavy_hub_tables).collect()]
+    for setting in {row.get("setting") for row in rows}:
+        vectors = {row["node"]: row["vector"] for row in rows if row.get("setting") == setting}
+        edges = [edge for edge in saved_weights(heavy_hub_tables) if set(edge) <= vectors.keys()]
+        assert edge_advantage(edges, vectors, cosine) >= 0.8, setting
+
+
+def test_an_epoch_shuffles_the_model_but_not_the_walks(spark, monkeypatch):
+    plans, in_blocks = [], skipgram.in_blocks
+
+    def watched(*arguments):
+        trained = in_blocks(*arguments)
+        plans.append(trained._jdf.queryExecution().executedPlan().toString())
+        return trained
+
+    monkeypatch.setattr(skipgram, "in_blocks", watched)
+    train_skipgram(frame(spark, walk=[[1, 2, 3, 2], [3, 1]]), epochs=2)
+    for plan in plans:
+        above_the_walks, cached, _ = plan.partition("InMemoryTableScan")
+        assert cached and "Exchange" not in above_the_walks

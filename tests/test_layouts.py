@@ -2,6 +2,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tests.brute_force import (
     clumps,
@@ -17,9 +18,10 @@ from tests.brute_force import (
 from tiescape.operators import tiles, tsne, umap
 from tiescape.operators.affinities import joint_probabilities
 from tiescape.operators.layout_quality import tsne_cost
-from tiescape.operators.mesh import curve_order
+from tiescape.operators.mesh import curve_place
 from tiescape.operators.neighbours import nearest_neighbours
 from tiescape.operators.pca import pca_layout
+from tiescape.operators.repulsion import Field
 from tiescape.queries import layouts
 
 METHODS = {"umap": (umap, umap.umap_layout), "tsne": (tsne, tsne.tsne_layout)}
@@ -75,7 +77,8 @@ def test_copies_share_a_place_and_a_hub_is_split_over_tiles(spark, monkeypatch,
     centre = np.ones((400, 64))
     cloud = centre + np.random.default_rng(0).normal(0, 0.1, centre.shape)
     matrix = np.vstack([clumps(400, 64), cloud, centre])
-    positions = positions_of(lay_out(vectors_frame(spark, matrix)).collect())
+    sparser = {"exchange_every": 25} if method == "tsne" else {}
+    positions = positions_of(lay_out(vectors_frame(spark, matrix), **sparser).collect())
     assert len(positions) == 1200 and np.isfinite(positions).all()
     assert (positions[800:] == positions[800]).all()
     to_centre = np.linalg.norm(positions - positions[800], axis=1)
@@ -89,9 +92,58 @@ def test_a_handful_of_equal_vectors_get_finite_positions(spark, method, count):
     assert len(rows) == count and np.isfinite(positions_of(rows)).all()
 
 
+@pytest.mark.parametrize("method", METHODS)
+def test_neither_outliers_nor_the_cluster_size_change_a_layout(
+    spark, sample_tables, with_settings, monkeypatch, method
+):
+    def lay_out(matrix):
+        return positions_of(METHODS[method][1](vectors_frame(spark, matrix)).collect())
+
+    _, matrix = usable_rows(sample_tables, "node_vectors", 20)
+    clean = lay_out(matrix)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    with with_settings({"spark.sql.shuffle.partitions": "3"}):
+        np.testing.assert_allclose(lay_out(matrix), clean)
+    wild = matrix * np.where(np.arange(len(matrix)) % 600, 1, 10_000)[:, None]
+    assert layout_score(wild, lay_out(wild)) > layout_score(matrix, clean) - 0.03
+
+
+def test_far_points_do_not_blur_the_field_of_near_ones():
+    random = np.random.default_rng(0)
+    places = np.concatenate([random.normal(0, 25, (1500, 2)) @ [1, 1j], [1e6, -3e4j]])
+    gap = places[:, None] - places
+    closeness = 1 / (1 + np.abs(gap) ** 2)
+    push = (gap * closeness**2).sum(axis=1)
+    summed, x, y = Field(places, np.ones(len(places)), places, {}).at(places)
+    np.testing.assert_allclose(summed, closeness.sum(axis=1), rtol=0.07)
+    assert np.abs(x + 1j * y - push).mean() < 0.05 * np.abs(push).mean()
+
+
+def test_every_tile_sees_all_other_points_once(spark):
+    x, y = np.random.default_rng(0).standard_cauchy((2, 600))
+    x[:200] = y[:200] = 1.5
+    start = frame(spark, node=np.arange(600), x=x, y=y)
+
+    def report(tile, _steps):
+        whole = tile.crowd @ tile.crowd_mass + tile.positions.sum()
+        assert tile.crowd_mass.sum() + len(tile.positions) == 600
+        assert abs(whole - (x + 1j * y).sum()) < 0.1
+        return np.full(len(tile.positions), len(tile.positions) + 0j), {}
+
+    edges = frame(spark, src=[0], dst=[1], weight=[1.0])
+    sizes = positions_of(tiles.relax(start, edges, report, [0, 1], 0, tile_load=700).collect())
+    assert len(sizes) == 600 and sizes.max() < 100
+
+
+def test_umap_can_start_from_the_spectral_layout(spark, sample_tables):
+    _, matrix = usable_rows(sample_tables, "node_vectors", 20)
+    layout = umap.umap_layout(vectors_frame(spark, matrix), start="spectral")
+    assert_beats_principal_components(matrix, positions_of(layout.collect()))
+
+
 def test_mesh_cells_are_ordered_along_an_unbroken_path():
     column, row = np.indices((16, 16)).reshape(2, -1)
-    order = curve_order(column, row, 16)
+    order = np.argsort(curve_place(column, row, 16))
     assert (np.abs(np.diff(column[order])) + np.abs(np.diff(row[order])) == 1).all()
 
 

@@ -4,8 +4,9 @@ import pytest
 from tests.brute_force import clumps, distances, nearest, usable_rows, vectors_frame
 from tiescape.operators.affinities import fuzzy_graph, joint_probabilities
 from tiescape.operators.metrics import METRICS
-from tiescape.operators.neighbours import nearest_neighbours
-from tiescape.queries.vectors import approx_nearest_neighbours
+from tiescape.operators.neighbour_descent import approximate_neighbours, descend
+from tiescape.operators.neighbours import nearest_among, nearest_neighbours
+from tiescape.queries.vectors import approx_nearest_neighbours, nearest_neighbours_more_metrics
 
 ON_A_LINE = [[x, 0] for x in (0, 1, 3, 7, 15)]
 
@@ -70,10 +71,49 @@ def test_the_approximate_search_reports_true_distances_and_misses_little(spark,
 @pytest.mark.parametrize("dimensions", [2, 20])
 def test_the_approximate_search_does_not_need_clumps(spark, dimensions):
     matrix = np.random.default_rng(0).normal(size=(900, dimensions)).astype(np.float32)
-    _, apart = as_matrices(nearest_neighbours(vectors_frame(spark, matrix), 15, exact=False), 900)
+    _, apart = as_matrices(approximate_neighbours(vectors_frame(spark, matrix), 15), 900)
     assert (apart <= nearest(matrix, 15)[1][:, -1:] + 1e-9).mean() > 0.9
 
 
+def test_eight_times_the_vectors_at_most_double_the_comparisons_of_each(spark):
+    comparisons = []
+    for count in (1500, 12_000):
+        matrix = np.random.default_rng(0).normal(size=(count, 20)).astype(np.float32)
+        found, compared = descend(vectors_frame(spark, matrix), 15, leaf_rows=128)
+        reach = [np.sort(np.linalg.norm(matrix - row, axis=1))[15:16] for row in matrix[:200]]
+        assert (list(as_matrices(found, count))[1][:200] <= np.add(reach, 1e-5)).mean() > 0.9
+        comparisons.append(compared)
+    assert comparisons[1] <= 2 * comparisons[0]
+
+
+def test_the_approximate_search_copes_with_tiny_leaves_and_many_copies(spark):
+    matrix = clumps(900, 8)
+    matrix[::3] = matrix[1]
+    found, compared = descend(vectors_frame(spark, matrix), 3, leaf_rows=20)
+    rows, apart = as_matrices(found, 900)
+    assert all(len({own, *others}) == 4 for own, others in enumerate(rows))
+    assert (apart <= nearest(matrix, 3)[1][:, -1:] + 1e-9).mean() > 0.9
+
+
+def test_further_metrics_rank_coarse_vectors_by_rounded_distance(spark, awkward_tables):
+    ids, matrix = usable_rows(awkward_tables, "coarse_vectors", 20)
+    rows = sorted(nearest_neighbours_more_metrics(spark, awkward_tables).collect())
+    for metric in ("canberra", "hamming", "braycurtis", "seuclidean", "mahalanobis"):
+        apart, own = distances(matrix, metric), [row for row in rows if row.metric == metric]
+        best = np.argsort(apart.round(9), axis=1, kind="stable")[:, :3]
+        assert [row.nbr for row in own] == np.take(ids, best).ravel().tolist(), metric
+        expected = np.take_along_axis(apart, best, axis=1).ravel()
+        np.testing.assert_allclose([row.dist for row in own], expected, rtol=1e-9)
+
+
+def test_one_table_finds_its_neighbours_in_another(spark):
+    matrix = clumps(400, 5)
+    table = vectors_frame(spark, matrix)
+    rows, _ = as_matrices(nearest_among(table.where("node >= 90"), table.where("node < 90"), 4), 310)
+    np.testing.assert_array_equal(rows, np.argsort(distances(matrix)[90:, :90], axis=1)[:, :4])
+    assert nearest_among(table, table.limit(0), 4).isEmpty()
+
+
 def test_fuzzy_strengths_of_points_on_a_line(spark):
     graph = fuzzy_graph(nearest_neighbours(vectors_frame(spark, ON_A_LINE), 3), 4)
     strength = {(src, dst): value for src, dst, value in graph.collect()}

@@ -5,9 +5,13 @@ import pytest
 
 from tests.brute_force import frame, graph_of, read_rows, saved_weights
 from tiescape.operators.graph import Graph
-from tiescape.operators.transitions import next_step_probabilities
+from tiescape.operators.transitions import biased_step_probabilities, next_step_probabilities
 from tiescape.operators.walks import random_walks
-from tiescape.queries.embedding import biased_random_walks, weighted_random_walks
+from tiescape.queries.embedding import (
+    biased_random_walks,
+    downsample_frequent_nodes,
+    weighted_random_walks,
+)
 
 KITE = {(0, 1): 10, (0, 2): 10, (1, 2): 20, (1, 3): 30}
 
@@ -105,3 +109,28 @@ def test_walks_over_a_damaged_graph(spark, awkward_tables, analysis, p, q):
 def test_senseless_parameters_are_rejected(spark, wrong):
     with pytest.raises(ValueError):
         random_walks(graph_of(spark, KITE), **wrong)
+
+
+def test_step_kinds_in_a_large_clique_with_a_hub(spark):
+    weights = {(a, b): 1 for b in range(120) for a in range(b)}
+    weights |= {(0, leaf): 3 for leaf in range(120, 3000)}
+    found = biased_step_probabilities(graph_of(spark, weights).edges, p=2, q=0.5).collect()
+    assert len(found) == 2 * len(weights)
+    for prev, cur, total, _, near, _ in found:
+        if max(prev, cur) < 120:
+            assert total == 0.5 + 118 + (cur == 0) * 2880 * 6 and near == 118 / total
+        else:
+            assert near == 0
+
+
+def test_frequent_nodes_are_thinned_by_their_share(spark, sample_tables):
+    rows = downsample_frequent_nodes(spark, sample_tables).collect()
+    seen, kept = (Counter(n for row in rows for n in row[name]) for name in ("walk", "kept_walk"))
+    ratios = {node: 0.001 * seen.total() / count for node, count in seen.items()}
+    chances = {node: min(1, ratio**0.5 + ratio) for node, ratio in ratios.items()}
+    assert min(chances.values()) < 0.5
+    for node, count in seen.items():
+        assert abs(kept[node] - chances[node] * count) <= 3 * count**0.5 * (chances[node] < 1)
+    for row in rows:
+        rest = iter(row.walk)
+        assert all(node in rest for node in row.kept_walk)

@@ -93,17 +93,20 @@ def detached(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns)
 
 
+def by_block(frame: DataFrame, blocks: int) -> DataFrame:
+    """Give each ``block`` number a task of its own."""
+    return detached(frame).repartitionById(blocks, "block").sortWithinPartitions("block")
+
+
 def in_blocks(
     left: DataFrame,
     right: DataFrame,
-    blocks: int,
     work: Callable[[int, pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """Apply ``work`` to the rows of both tables with each ``block`` number, one block per task."""
+    """Apply ``work`` to the rows with each ``block`` number of two tables from ``by_block``."""
 
     def apply(key, left_rows, right_rows):
         return work(key[0].as_py(), left_rows, right_rows)
 
-    left, right = (side.repartitionById(blocks, "block") for side in (left, detached(right)))
     return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(apply, schema)

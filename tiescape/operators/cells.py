@@ -26,7 +26,10 @@ MIN_CELL_ROWS = 256
 
 
 def pick_pivots(points: DataFrame, rows: int, dimensions: int, k: int) -> np.ndarray:
-    """About the square root of ``rows``, which balances finding a cell against searching it."""
+    """About the square root of ``rows``, which balances finding a cell against searching it.
+
+    The limits bound what is broadcast. They make cells larger, and never change a neighbour.
+    """
     cell_rows = max(MIN_CELL_ROWS, 8 * k, math.isqrt(rows))
     count = max(MIN_CELLS, min(rows // cell_rows, MAX_CELLS, MAX_PIVOT_VALUES // dimensions))
     draw = uniform("pivot", "node")
@@ -34,6 +37,11 @@ def pick_pivots(points: DataFrame, rows: int, dimensions: int, k: int) -> np.nda
     return np.unique(to_matrix(sample.toArrow()["vector"]), axis=0)
 
 
+def widened(squared: np.ndarray, slack: float) -> np.ndarray:
+    """Squared distances that reach ``slack`` further."""
+    return squared + slack * (2 * np.sqrt(squared) + slack) if slack else squared
+
+
 def _place(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, metric: Metric):
     """Add each vector's nearest pivot (``cell``) and its distance to it (``offset``)."""
     ruler = Ruler(metric, pivots)
@@ -49,41 +57,44 @@ def _place(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, metric: Metric
         yield batch.append_column("cell", pa.array(cell)).append_column("offset", pa.array(offset))
 
 
-def _route_block(block: pa.Table, pivots, radii, metric: Metric, k: int, reach: float) -> pa.Table:
+def _route_block(block: pa.Table, pivots, radii, metric: Metric, k: int, slack: float) -> pa.Table:
     """Add, for vectors of one cell, their squared search ``bound`` and the ``cells`` within it."""
     vectors, home = to_matrix(block["vector"]), block["cell"][0].as_py()
-    distinct, copies = np.unique(vectors, axis=0, return_counts=True)
+    mates = vectors[np.asarray(block["answers"])]
+    distinct, copies = np.unique(mates if len(mates) else pivots[[home]], axis=0, return_counts=True)
     to_mates = Ruler(metric, distinct.repeat(np.minimum(copies, k + 1), axis=0))
-    to_pivots = Ruler(metric, pivots)
+    guide = metric.guide or metric
+    to_pivots = Ruler(guide, pivots)
     offsets = block["offset"].to_numpy()[:, None] * (1 + ROUNDING)
-    spacing = np.maximum(metric.between(pivots[home], pivots), np.finfo(float).tiny)
+    spacing = np.maximum(guide.between(pivots[home], pivots), np.finfo(float).tiny)
     bounds, counts, cells = [], [], []
     for part in row_slices(len(vectors), len(vectors) + len(pivots)):
-        bound = to_mates.kth(vectors[part], k)
+        bound = widened(to_mates.kth(vectors[part], k), slack)
         away = np.sqrt(np.maximum(to_pivots.at_least(vectors[part]), 0))
         # A cell lies beyond the border between the two pivots, and inside its own radius.
         to_border = np.maximum(away - offsets[part], 0) / 2
         if metric.is_euclidean:
             to_border = to_border * (away + offsets[part]) / spacing
-        near = np.maximum(to_border, away - radii) <= reach * np.sqrt(bound)[:, None]
+        near = np.maximum(to_border, away - radii) <= metric.to_guide(np.sqrt(bound))[:, None]
         bounds.append(bound)
         counts.append(near.sum(axis=1))
         cells.append(np.nonzero(near)[1].astype(np.int32))
     starts = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
     return (
-        block.select(["node", "vector", "cell"])
+        block.select(["node", "vector", "asks", "answers", "cell"])
         .append_column("bound", pa.array(np.concatenate(bounds)))
         .append_column("cells", pa.ListArray.from_arrays(starts, np.concatenate(cells)))
     )
 
 
 def route(
-    points: DataFrame, pivots: np.ndarray, metric: Metric, k: int, reach: float, block_rows: int
+    points: DataFrame, pivots: np.ndarray, metric: Metric, k: int, slack: float, block_rows: int
 ) -> DataFrame:
     """The points with their own ``cell``, their search ``bound`` and the ``cells`` to visit."""
     spark = points.sparkSession
     schema = f"{points.schema.toDDL()}, cell int, offset double"
-    placed = materialize(points.mapInArrow(partial(_place, pivots=pivots, metric=metric), schema))
+    place = partial(_place, pivots=pivots, metric=metric.guide or metric)
+    placed = materialize(points.mapInArrow(place, schema))
     cells = placed.groupBy("cell").agg(F.max("offset").alias("radius"), F.count("*").alias("rows"))
     summary = cells.toArrow()  # At most MAX_CELLS rows.
     radii = np.full(len(pivots), -np.inf)
@@ -93,6 +104,6 @@ def route(
     )
     tasks = block_count(spark, summary["rows"].to_numpy().sum(), block_rows)
     return sharded.repartition(tasks, "cell", "shard").groupBy("cell", "shard").applyInArrow(
-        lambda block: _route_block(block, pivots, radii, metric, k, reach),
+        lambda block: _route_block(block, pivots, radii, metric, k, slack),
         f"{points.schema.toDDL()}, cell int, bound double, cells array<int>",
     )

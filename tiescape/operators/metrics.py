@@ -2,10 +2,12 @@
 
 The search skips whole regions by the triangle inequality, so every entry rests on a true metric.
 Cosine and correlation are not metrics, but they rank like the Euclidean distance between vectors
-scaled to length 1, and are reported from that.
+scaled to length 1, and are reported from that. The standardised Euclidean and Mahalanobis distances
+are Euclidean after a change of basis. Bray-Curtis is guided by a metric that bounds it from below.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tiescape.functions.barrier import computed_once
 from tiescape.functions.vectors import norm
+from tiescape.operators.batches import ENTRIES_AT_ONCE
+from tiescape.operators.pca import map_vectors, mean_and_covariance
 
 ROUNDING = 1e-12
 
@@ -31,14 +35,42 @@ def _chebyshev(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _canberra(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    scale = np.abs(a) + np.abs(b)
-    return (np.abs(a - b) / np.where(scale > 0, scale, 1)).sum(axis=-1)
+    return _quotient(np.abs(a - b), np.abs(a) + np.abs(b)).sum(axis=-1)
 
 
 def _hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a != b).mean(axis=-1)
 
 
+def _quotient(over: np.ndarray, under: np.ndarray) -> np.ndarray:
+    return over / np.where(under > 0, under, np.inf)
+
+
+def _bray_curtis(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return _quotient(_manhattan(a, b), _manhattan(a, -b))
+
+
+def _steinhaus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A metric that is at most 2d / (1 + d) for a Bray-Curtis distance d, except between opposites."""
+    apart = _manhattan(a, b)
+    return _quotient(2 * apart, apart + _manhattan(a, 0) + _manhattan(b, 0))
+
+
+def _whitened(vectors: DataFrame, correlated: bool) -> DataFrame:
+    """Give every position, or every direction, a sample variance of 1; drop those without any."""
+    if (count := vectors.count()) < 2:
+        return vectors
+    origin = np.array(vectors.select("vector").first().vector, np.float64)
+    covariance = mean_and_covariance(vectors, origin)[1] * count / (count - 1)
+    variances, axes = covariance.diagonal(), np.eye(len(origin))
+    if correlated:
+        variances, axes = np.linalg.eigh(covariance)
+        variances[variances <= variances.max() * len(origin) * np.finfo(float).eps] = 0
+    basis = _quotient(axes, np.sqrt(variances.clip(min=0)))
+    # Unlike a matrix product, this rounds every row alike, so equal vectors stay exactly equal.
+    return map_vectors(vectors, lambda rows: sum(map(np.outer, (rows - origin).T, basis)))
+
+
 def _as_is(value):
     return value
 
@@ -63,12 +95,19 @@ def _one_minus_cosine(chord: Column) -> Column:
 
 
 class Metric(NamedTuple):
-    """A distance ``between`` rows, how to ``prepare`` the rows and how to ``report`` it."""
+    """A distance ``between`` rows, how to ``prepare`` the rows and how to ``report`` it.
+
+    One that breaks the triangle inequality names a true metric as its ``guide``; ``to_guide`` turns
+    a distance into the largest that the guide can then have.
+    """
 
     between: Callable[[np.ndarray, np.ndarray], np.ndarray]
     prepare: Callable[[DataFrame], DataFrame] = _as_is
     report: Callable[[Column], Column] = _as_is
     is_euclidean: bool = False
+    guide: "Metric | None" = None
+    to_guide: Callable[[np.ndarray], np.ndarray] = _as_is
+    opposites_coincide: bool = False
 
 
 class Ruler:
@@ -97,7 +136,10 @@ class Ruler:
 
     def _squared(self, vectors: np.ndarray, scale: float) -> np.ndarray:
         if not self._metric.is_euclidean:
-            return scale * np.square([self._metric.between(row, self._targets) for row in vectors])
+            parts = min(len(vectors), 1 + len(vectors) * self._targets.size // ENTRIES_AT_ONCE)
+            blocks = np.array_split(vectors[:, None], parts)
+            apart = np.vstack([self._metric.between(block, self._targets) for block in blocks])
+            return scale * np.square(apart)
         shifted = vectors - self._origin
         lengths = np.square(shifted).sum(axis=1)
         own_terms = np.column_stack([shifted, scale * lengths, np.full_like(lengths, scale)])
@@ -112,6 +154,14 @@ METRICS = {
     "hamming": Metric(_hamming),
     "cosine": Metric(_euclidean, _unit_length, _one_minus_cosine, is_euclidean=True),
     "correlation": Metric(_euclidean, _standardised, _one_minus_cosine, is_euclidean=True),
+    "seuclidean": Metric(_euclidean, partial(_whitened, correlated=False), is_euclidean=True),
+    "mahalanobis": Metric(_euclidean, partial(_whitened, correlated=True), is_euclidean=True),
+    "braycurtis": Metric(
+        _bray_curtis,
+        guide=Metric(_steinhaus),
+        to_guide=lambda apart: 2 - 2 / (1 + apart) + ROUNDING,
+        opposites_coincide=True,
+    ),
 }
 ALIASES = {
     "l2": "euclidean",

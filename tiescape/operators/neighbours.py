@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket
 from tiescape.operators.batches import detached, row_slices, smallest_per_row, to_matrix
-from tiescape.operators.cells import pick_pivots, route
+from tiescape.operators.cells import pick_pivots, route, widened
 from tiescape.operators.metrics import Metric, Ruler, metric_named
 from tiescape.operators.ordering import top_per_group
 from tiescape.runtime import block_count, empty_table, measure
 
 ROWS_PER_BLOCK = 20_000
-# Nearly all of a ball lies within this share of its radius from any plane through its centre.
-APPROXIMATE_REACH = 0.5
+NEIGHBOURS = "node bigint, nbr_rank int, nbr bigint, dist double"
 
 
-def _search(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> pa.Table:
+def _slack(decimals: int | None) -> float:
+    """How far apart two distances can be that are equal when rounded."""
+    return 0.0 if decimals is None else 2 * 10.0**-decimals
+
+
+def search_block(
+    askers: pa.Table, members: pa.Table, metric: Metric, k: int, decimals: int | None = None
+) -> pa.Table:
     """Each asker's ``k`` nearest among the members that lie within its bound."""
     asker_ids, member_ids = askers["node"].to_numpy(), members["node"].to_numpy()
     found = [(asker_ids[:0], member_ids[:0], np.empty(0))]
@@ -33,12 +39,13 @@ def _search(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> pa.T
             ids, some, bound = asker_ids[part], vectors[part], bounds[part]
             squared = ruler.at_least(some)
             if (loose := np.count_nonzero(squared <= bound[:, None], axis=1) > 2 * k).any():
-                bound[loose] = ruler.kth(some[loose], k)
+                bound[loose] = widened(ruler.kth(some[loose], k), _slack(decimals))
             row, column = np.divmod(np.flatnonzero(squared <= bound[:, None]), len(targets))
             other = ids[row] != member_ids[column]
             row, column = row[other], column[other]
             exact = metric.between(some.take(row, axis=0), targets.take(column, axis=0))
-            best = smallest_per_row(row, exact, member_ids[column], k)
+            ranking = exact if decimals is None else np.rint(exact * 10.0**decimals)
+            best = smallest_per_row(row, ranking, member_ids[column], k)
             found.append((ids[row[best]], member_ids[column[best]], exact[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), names=["node", "nbr", "dist"])
 
@@ -50,7 +57,7 @@ def _grid(askers: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
         F.ceil(F.count_if("asks") / block_rows).alias("lane"),
         F.ceil(F.count_if(~F.col("asks")) / block_rows).alias("shard"),
     )
-    return F.broadcast(grid)  # One row per pivot, and those are bounded.
+    return F.broadcast(grid.where("lane > 0 AND shard > 0"))  # Bounded like the pivots.
 
 
 def _in_grid(side: DataFrame, grid: DataFrame, cut: str, copied: str) -> DataFrame:
@@ -60,44 +67,68 @@ def _in_grid(side: DataFrame, grid: DataFrame, cut: str, copied: str) -> DataFra
     return placed.withColumn(copied, every)
 
 
+def _with_opposites(found: DataFrame, askers: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the pairs that lie at distance 0 only because their sum, a divisor, is zero."""
+    mirrored = members.selectExpr("node AS nbr", "transform(vector, value -> 0 - value) AS vector")
+    opposites = askers.join(mirrored, "vector").where("node != nbr")
+    return found.union(opposites.selectExpr("node", "nbr", "0D")).distinct()
+
+
+def _nearest(
+    points: DataFrame, k: int, metric: Metric, decimals: int | None, block_rows: int
+) -> DataFrame:
+    """The neighbours of the points that ``asks`` marks, among those that ``answers`` marks."""
+    if k < 1:
+        raise ValueError(f"At least one neighbour is needed, got {k}.")
+    spark = points.sparkSession
+    points, size = measure(points, dimensions=F.max(F.size("vector")), stock=F.count_if("answers"))
+    if not size["stock"]:
+        return empty_table(spark, NEIGHBOURS)
+    pivots = pick_pivots(points.where("answers"), size["stock"], size["dimensions"], k)
+    routed = route(points, pivots, metric, k, _slack(decimals), block_rows)
+    routed, sent = measure(routed, visits=F.sum(F.size("cells") * F.col("asks").cast("int")))
+
+    asking = routed.where("asks")
+    askers = asking.select("node", "vector", "bound", F.explode("cells").alias("cell"))
+    # Of equal vectors, only the k + 1 smallest nodes can be anyone's neighbour.
+    members = top_per_group(routed.where("answers"), ["vector"], ["node"], k + 1, "copy")
+    members = detached(members.select("node", "vector", "cell"))
+    grid = _grid(askers, members, block_rows)
+    tasks, key = block_count(spark, sent["visits"], block_rows), ["cell", "lane", "shard"]
+    lanes = _in_grid(askers, grid, "lane", "shard").repartition(tasks, *key).groupBy(*key)
+    shards = _in_grid(members, grid, "shard", "lane").repartition(tasks, *key).groupBy(*key)
+    found = lanes.cogroup(shards).applyInArrow(
+        lambda left, right: search_block(left, right, metric, k, decimals),
+        "node bigint, nbr bigint, dist double",
+    )
+    if metric.opposites_coincide:
+        found = _with_opposites(found, asking, members)
+    reported = metric.report(F.col("dist"))
+    ranking = reported if decimals is None else F.rint(F.col("dist") * 10.0**decimals)
+    ranked = top_per_group(found, ["node"], [ranking, "nbr"], k, "nbr_rank")
+    return ranked.select("node", "nbr_rank", "nbr", reported.alias("dist"))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     k: int,
     metric: str = "euclidean",
-    exact: bool = True,
+    decimals: int | None = None,
     block_rows: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """(node, nbr_rank, nbr, dist): the ``k`` nearest others of each (node, vector) row.
+    """(node, nbr_rank, nbr, dist): exactly the ``k`` nearest others of each (node, vector) row.
 
-    Vectors must be finite and equally long. Ties go to the smaller ``nbr``. Without ``exact``,
-    cells that only graze a vector's reach are skipped; reported distances are true either way.
+    Vectors must be finite and equally long. Ties go to the smaller ``nbr``. With ``decimals``,
+    distances that agree to so many places tie, which suits vectors of few distinct values.
     """
     chosen = metric_named(metric)
-    if k < 1:
-        raise ValueError(f"At least one neighbour is needed, got {k}.")
-    spark = vectors.sparkSession
-    points, size = measure(
-        chosen.prepare(vectors.select("node", "vector")), dimensions=F.max(F.size("vector"))
-    )
-    if not size["rows"]:
-        return empty_table(spark, "node bigint, nbr_rank int, nbr bigint, dist double")
-    pivots = pick_pivots(points, size["rows"], size["dimensions"], k)
-    reach = 1.0 if exact else APPROXIMATE_REACH
-    routed, sent = measure(
-        route(points, pivots, chosen, k, reach, block_rows), visits=F.sum(F.size("cells"))
-    )
+    points = chosen.prepare(vectors.select("node", "vector"))
+    points = points.selectExpr("node", "vector", "true AS asks", "true AS answers")
+    return _nearest(points, k, chosen, decimals, block_rows)
 
-    askers = routed.select("node", "vector", "bound", F.explode("cells").alias("cell"))
-    # Of equal vectors, only the k + 1 smallest nodes can be anyone's neighbour.
-    members = top_per_group(routed, ["vector"], ["node"], k + 1, "copy")
-    members = detached(members.select("node", "vector", "cell"))
-    grid = _grid(askers, members, block_rows)
-    tasks, key = block_count(spark, sent["visits"], block_rows), ["cell", "lane", "shard"]
-    askers = _in_grid(askers, grid, "lane", "shard").repartition(tasks, *key).groupBy(*key)
-    members = _in_grid(members, grid, "shard", "lane").repartition(tasks, *key).groupBy(*key)
-    found = askers.cogroup(members).applyInArrow(
-        lambda left, right: _search(left, right, chosen, k), "node bigint, nbr bigint, dist double"
-    )
-    found = found.withColumn("dist", chosen.report(F.col("dist")))
-    ranked = top_per_group(found, ["node"], ["dist", "nbr"], k, "nbr_rank")
-    return ranked.select("node", "nbr_rank", "nbr", "dist")
+
+def nearest_among(askers: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """As ``nearest_neighbours`` by Euclidean distance, from one table to another of other nodes."""
+    points = askers.selectExpr("node", "vector", "true AS asks", "false AS answers")
+    points = points.union(members.selectExpr("node", "vector", "false", "true"))
+    return _nearest(points, k, metric_named("euclidean"), None, ROWS_PER_BLOCK)

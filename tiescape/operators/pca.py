@@ -1,16 +1,21 @@
 """Projection on the first two principal components."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.operators.batches import to_matrix
+from tiescape.functions.draws import scramble
+from tiescape.operators.batches import to_lists, to_matrix
 
+TYPICAL_SAMPLE = 1024
+# No vector stays further out than so many times these quantiles of the distance from the centre.
+FARTHEST_BY_QUANTILE = {0.9: 2.0, 0.5: 20.0}
 
-def _mean_and_covariance(vectors: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def mean_and_covariance(vectors: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One pass; sums are taken around ``origin`` so that a large common offset loses no digits."""
     size = len(origin) + 1
 
@@ -36,6 +41,35 @@ def _leading_axes(covariance: np.ndarray) -> np.ndarray:
     return np.pad(axes, ((0, 0), (0, 2 - axes.shape[1])))
 
 
+def map_vectors(vectors: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(node, vector) after ``change``, which takes and gives a matrix with a vector per row."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changed = to_lists(change(to_matrix(batch["vector"])))
+            yield pa.record_batch({"node": batch["node"], "vector": changed})
+
+    return vectors.select("node", "vector").mapInArrow(apply, "node bigint, vector array<double>")
+
+
+def reined_in(vectors: DataFrame) -> DataFrame:
+    """Pull outliers in towards the median vector, so that they can't decide the principal
+    components. What is typical comes from a bounded sample."""
+    sample = vectors.orderBy(scramble("typical", "node")).limit(TYPICAL_SAMPLE).toArrow()
+    if not len(sample):
+        return vectors
+    sample = to_matrix(sample["vector"])
+    centre = np.median(sample, axis=0)
+    typical = np.quantile(np.linalg.norm(sample - centre, axis=1), list(FARTHEST_BY_QUANTILE))
+    radius = (typical * list(FARTHEST_BY_QUANTILE.values())).min() or 1.0
+
+    def rein(rows: np.ndarray) -> np.ndarray:
+        away = np.linalg.norm(rows - centre, axis=1, keepdims=True)
+        return (rows - centre) / np.maximum(away, radius)
+
+    return map_vectors(vectors, rein)
+
+
 def pca_layout(vectors: DataFrame, scaled: bool = False) -> DataFrame:
     """(node, x, y) for finite, equally long vectors. Only their covariance leaves the cluster.
 
@@ -44,7 +78,7 @@ def pca_layout(vectors: DataFrame, scaled: bool = False) -> DataFrame:
     first = vectors.select("vector").first()
     if first is None:
         return vectors.select("node", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
-    mean, covariance = _mean_and_covariance(vectors, np.array(first.vector, np.float64))
+    mean, covariance = mean_and_covariance(vectors, np.array(first.vector, np.float64))
     axes = _leading_axes(covariance)
     variance = axes[:, 0] @ covariance @ axes[:, 0]
     if scaled and variance > 0:

@@ -4,23 +4,32 @@ MLlib's Word2Vec holds the whole vocabulary and model in every process. Here the
 blocks of bounded size. In each epoch a join hands every block just the vectors of the nodes that
 occur in it, the blocks train side by side, and an aggregation averages each node's results. So the
 number of nodes is limited by the cluster, not by one machine, and a hub costs one row per block.
+
+Frequent nodes are down-sampled by weight. A walk forgets its past at a hub, so a pair also counts
+only as much as the nodes between its ends do.
 """
 
+import math
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket, scramble
-from tiescape.operators.batches import flat_lists, in_blocks, to_lists, to_matrix
+from tiescape.operators.batches import by_block, flat_lists, in_blocks, to_lists, to_matrix
+from tiescape.operators.downsampling import THRESHOLD, survival_chances
 from tiescape.operators.graph import Graph
 from tiescape.operators.walks import random_walks
-from tiescape.runtime import Scratch, block_count, materialize
+from tiescape.runtime import Scratch, materialize
 
 DIMENSIONS = 20
 TOKENS_PER_BLOCK = 2_000_000
+# The number of blocks shapes the result, so it follows from the corpus and not from the cluster.
+MIN_BLOCKS = 8
 MIN_TOKENS_PER_BLOCK = 20_000
 # Noise nodes are drawn by their frequency to this power, and shared by all pairs of a walk.
 NOISE_EXPONENT = 0.75
@@ -36,16 +45,22 @@ MIN_STEPS = 8
 _TRAINED = "node bigint, count bigint, vector array<float>, context array<float>"
 
 
-def _pair_weights(length: int, window: int) -> np.ndarray:
-    """How much each place of a walk counts as context of each other place, then as noise.
+def _pair_weights(chances: np.ndarray, window: int) -> np.ndarray:
+    """How much each place of each walk counts as context of each other place, then as noise.
 
-    Near places count more, as with a window whose width is drawn at random. A walk's noise nodes
-    are shared by all its pairs and weighted to stand for ``NEGATIVES_PER_PAIR`` each.
+    Near places count more, as with a window whose width is drawn at random. That is scaled by the
+    survival ``chances`` of all entries from the one to the other. A walk's noise nodes are shared by
+    all its pairs and weighted to stand for ``NEGATIVES_PER_PAIR`` each.
     """
-    gap = np.abs(np.subtract.outer(np.arange(length), np.arange(length)))
-    context = np.where(gap > 0, np.maximum(window + 1 - gap, 0) / window, 0)
-    noise = context.sum(axis=1, keepdims=True) * NEGATIVES_PER_PAIR / NOISE_PER_WALK
-    return np.hstack([context, np.repeat(noise, NOISE_PER_WALK, axis=1)]).astype(np.float32)
+    places = np.arange(chances.shape[1])
+    ahead = places - places[:, None]
+    nearness = np.where(ahead > 0, np.maximum(window + 1 - ahead, 0) / window, 0).astype(np.float32)
+    through = np.log(chances).cumsum(axis=1)
+    between = through[:, None, :] - (through - np.log(chances))[:, :, None]
+    context = nearness * np.exp(np.minimum(between, 0))
+    context = context + context.swapaxes(1, 2)
+    noise = context.sum(axis=2, keepdims=True) * (NEGATIVES_PER_PAIR / NOISE_PER_WALK)
+    return np.concatenate([context, np.repeat(noise, NOISE_PER_WALK, axis=2)], axis=2)
 
 
 def _descend(table, rows, error, curvature, partners, rate: float) -> None:
@@ -61,13 +76,13 @@ def _descend(table, rows, error, curvature, partners, rate: float) -> None:
     np.add.at(table.reshape(-1), entries.ravel(), step.ravel())
 
 
-def _fit(walks, noise, vectors, contexts, window: int, rate: float) -> None:
+def _fit(walks, noise, vectors, contexts, chances, window: int, rate: float) -> None:
     """One pass over equally long ``walks``, given as row numbers of the two tables."""
-    weights = _pair_weights(walks.shape[1], window)
-    is_context = (np.arange(weights.shape[1]) < walks.shape[1]).astype(np.float32)
+    is_context = np.repeat(np.float32([1, 0]), [walks.shape[1], noise.shape[1]])
     steps = max(min(MIN_STEPS, len(walks)), len(walks) // WALKS_PER_STEP)
     for others in np.array_split(np.hstack([walks, noise]), steps):
         centres = others[:, : walks.shape[1]]
+        weights = _pair_weights(chances[centres], window)
         left, right = vectors.take(centres, axis=0), contexts.take(others, axis=0)
         belief = 0.5 + 0.5 * np.tanh(0.5 * (left @ right.swapaxes(1, 2)))
         error = (is_context - belief) * weights
@@ -76,18 +91,20 @@ def _fit(walks, noise, vectors, contexts, window: int, rate: float) -> None:
         _descend(contexts, others, error.swapaxes(1, 2), curvature.swapaxes(1, 2), left, rate)
 
 
-def _train_block(block: int, walks: pa.Table, model: pa.Table, window, rate, seed) -> pa.Table:
+def _train_block(block, walks: pa.Table, model: pa.Table, window, thinned, rate, seed) -> pa.Table:
     model = model.sort_by("node")
     vectors, contexts = (to_matrix(model[name], np.float32) for name in ("vector", "context"))
     tokens, lengths = flat_lists(walks.sort_by("turn")["walk"])
     tokens = np.searchsorted(model["node"].to_numpy(), tokens)
     firsts = np.cumsum(lengths) - lengths
     odds = model["count"].to_numpy() ** NOISE_EXPONENT
+    chances = np.float32([thinned.get(node, 1) for node in model["node"].to_numpy().tolist()])
     random = np.random.default_rng([*seed, block])
     for length in np.unique(lengths[lengths > 1]):
         chosen = random.permutation(firsts[lengths == length])
         noise = random.choice(len(odds), (len(chosen), NOISE_PER_WALK), p=odds / odds.sum())
-        _fit(tokens[chosen[:, None] + np.arange(length)], noise, vectors, contexts, window, rate)
+        rows = tokens[chosen[:, None] + np.arange(length)]
+        _fit(rows, noise, vectors, contexts, chances, window, rate)
     trained = model.select(["node", "count"]).append_column("vector", to_lists(vectors))
     return trained.append_column("context", to_lists(contexts))
 
@@ -100,14 +117,21 @@ def _with_random_start(vocabulary: DataFrame, dimensions: int, seed: int) -> Dat
     return started.withColumn("context", F.col("vector"))
 
 
-def _averaged(trained: DataFrame, dimensions: int, *names: str) -> DataFrame:
+def _thinned(vocabulary: DataFrame, tokens: int) -> dict[int, float]:
+    """Survival chances of the frequent nodes. In a small graph, the average node isn't one."""
+    counts = vocabulary.groupBy("node").agg(F.sum("count").alias("count"))
+    few_nodes = counts.limit(round(1 / THRESHOLD)).count()
+    return survival_chances(counts, tokens, 1 / max(few_nodes, 1))
+
+
+def _averaged(trained: DataFrame, dimensions: int) -> DataFrame:
     """Each node's vectors, averaged over the blocks by how often each block saw the node."""
 
     def mean(name: str):
         means = (f"sum(double({name}[{i}]) * count) / sum(count)" for i in range(dimensions))
         return F.expr(f"array({', '.join(means)})").cast("array<float>").alias(name)
 
-    return trained.groupBy("node").agg(*map(mean, names))
+    return trained.groupBy("node").agg(mean("vector"), mean("context"))
 
 
 def train_skipgram(
@@ -122,27 +146,33 @@ def train_skipgram(
     if min(dimensions, window, epochs) < 1:
         raise ValueError("Dimensions, window and epochs must be at least 1.")
     spark = walks.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, ExitStack() as cleanup:
         corpus, size = scratch.measure(walks.select("walk"), tokens=F.sum(F.size("walk")))
         corpus = corpus.where(F.size("walk") > 0)
         tokens = size["tokens"] or 0
-        blocks = block_count(spark, tokens, block_tokens, tokens // MIN_TOKENS_PER_BLOCK)
+        useful = min(MIN_BLOCKS, tokens // MIN_TOKENS_PER_BLOCK)
+        blocks = max(2, useful, math.ceil(tokens / block_tokens))
         # Walks from one node share many nodes, so keeping them together shrinks the model join.
         corpus = corpus.withColumns(
             {"block": bucket(blocks, F.get("walk", 0)), "turn": F.xxhash64("walk")}
         )
+        # The walks are dealt out once; a lost executor's blocks are dealt again from the table.
+        corpus = by_block(corpus, blocks).persist(StorageLevel.DISK_ONLY)
+        cleanup.callback(corpus.unpersist)
         vocabulary = scratch.save(
             corpus.select("block", F.explode("walk").alias("node")).groupBy("block", "node").count()
         )
+        fit = partial(_train_block, window=window, thinned=_thinned(vocabulary, tokens))
         needed = _with_random_start(vocabulary, dimensions, seed)
         for epoch in range(epochs):
-            rate = START_RATE * (1 - epoch / epochs)
-            train = partial(_train_block, window=window, rate=rate, seed=(seed, epoch))
-            trained = in_blocks(corpus, needed, blocks, train, _TRAINED)
+            train = partial(fit, rate=START_RATE * (1 - epoch / epochs), seed=(seed, epoch))
+            trained = in_blocks(corpus, by_block(needed, blocks), train, _TRAINED)
+            model = _averaged(trained, dimensions)
             if epoch + 1 < epochs:
-                model = scratch.save(_averaged(trained, dimensions, "vector", "context"))
-                needed = vocabulary.join(model, "node")
-        return materialize(_averaged(trained, dimensions, "vector"))
+                needed = vocabulary.join(scratch.save(model), "node")
+        # Vectors are alike where contexts are; adding the two also makes neighbours alike.
+        summed = F.zip_with("vector", "context", lambda own, context: own + context)
+        return materialize(model.select("node", summed.alias("vector")))
 
 
 def node2vec(

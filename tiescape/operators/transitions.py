@@ -45,12 +45,13 @@ def _triangle_weights(edges: DataFrame) -> DataFrame:
     targets = pointed.groupBy(F.col("src").alias("node")).agg(
         F.map_from_entries(F.collect_list(F.struct("dst", "weight"))).alias("targets")
     )
-    shared = F.array_intersect(F.map_keys("src_targets"), F.map_keys("dst_targets"))
-    triangles = with_ends(pointed, materialize(targets), "targets").withColumn(
-        "top", F.explode(shared)
-    )
-    triangles = triangles.withColumns(
-        {f"{end}_top": F.col(f"{end}_targets")[F.col("top")] for end in ("src", "dst")}
+    # Zipping hashes both maps once per edge; a lookup per triangle would scan them each time.
+    zipped = F.map_zip_with("src_targets", "dst_targets", lambda _, one, other: F.array(one, other))
+    shared = F.map_filter(zipped, lambda _, weights: F.isnotnull(weights[0] + weights[1]))
+    triangles = (
+        with_ends(pointed, materialize(targets), "targets")
+        .select("src", "dst", "weight", F.explode(shared).alias("top", "to_top"))
+        .selectExpr("*", "to_top[0] AS src_top", "to_top[1] AS dst_top")
     )
 
     def side(*columns: str):
@@ -100,22 +101,34 @@ def biased_step_probabilities(edges: DataFrame, p: float, q: float) -> DataFrame
     return moves.select("prev_node", "cur_node", total.alias("total_score"), *shares)
 
 
-def next_step_probabilities(edges: DataFrame, states: DataFrame, p: float, q: float) -> DataFrame:
-    """(prev_node, cur_node, next_node, prob) for the given (prev_node, cur_node) ``states``.
+def next_step_probabilities(edges: DataFrame, walkers: DataFrame, p: float, q: float) -> DataFrame:
+    """Add to each (prev_node, cur_node) row every ``next_node``, its kind of ``move`` and ``prob``.
 
-    Each state yields a row per neighbour of ``cur_node``, so pass only the states of interest.
+    A null ``prev_node`` marks a first, unbiased step. A walker whose two nodes no edge joins gives
+    no rows. Each state is worked out once, however many walkers are in it.
     """
     check_bias(p, q)
-    arcs = arcs_of(materialize(edges))
-    state = ["prev_node", "cur_node"]
+    arcs = materialize(arcs_of(edges))
+    # In a struct, a null joins like any other value.
+    walkers = walkers.withColumn("state", F.struct("prev_node", "cur_node"))
+    states = walkers.select("state", "prev_node", "cur_node").distinct()
+    came = arcs.selectExpr("src AS prev_node", "dst AS cur_node", "true AS possible")
     adjacent = arcs.selectExpr("src AS prev_node", "dst AS next_node", "true AS near")
     options = (
-        states.select(*state)
-        .distinct()
+        states.join(came, ["prev_node", "cur_node"], "left")
+        .where("possible OR prev_node IS NULL")
         .join(arcs.selectExpr("src AS cur_node", "dst AS next_node", "weight"), "cur_node")
         .join(adjacent, ["prev_node", "next_node"], "left")
     )
-    divisor = F.when(F.expr("next_node = prev_node"), p).when(F.col("near"), 1).otherwise(q)
-    scored = materialize(options.withColumn("score", F.col("weight") / divisor))
-    totals = materialize(scored.groupBy(*state).agg(F.sum("score").alias("total")))
-    return scored.join(totals, state).selectExpr(*state, "next_node", "score / total AS prob")
+    move = (
+        F.when(F.isnull("prev_node"), "first")
+        .when(F.expr("next_node = prev_node"), "back")
+        .when(F.col("near"), "near")
+        .otherwise("far")
+    )
+    score = F.col("weight") / F.when(move == "back", p).when(move == "far", q).otherwise(1)
+    options = options.withColumns({"move": move, "score": score})
+    scored = materialize(options.select("state", "next_node", "move", "score"))
+    totals = materialize(scored.groupBy("state").agg(F.sum("score").alias("total")))
+    moves = walkers.join(totals, "state").join(scored, "state")
+    return moves.withColumn("prob", F.expr("score / total")).drop("state", "score", "total")

@@ -26,18 +26,23 @@ def screen_vectors(vectors: DataFrame, folder: MapFolder) -> tuple[DataFrame, Da
 
 def project(vectors: DataFrame, options: ReduceOptions = ReduceOptions()) -> DataFrame:
     """(node, x, y) by the chosen method."""
+    common = {"seed": options.seed, "exchange_every": options.exchange_every}
     if options.method == "tsne":
-        return tsne_layout(vectors, options.perplexity, options.iterations, options.seed)
-    return umap_layout(
-        vectors, options.n_neighbours, options.min_dist, options.metric, options.seed
-    )
+        return tsne_layout(vectors, options.perplexity, options.iterations, **common)
+    shape = options.n_neighbours, options.min_dist, options.metric
+    return umap_layout(vectors, *shape, start=options.start, **common)
 
 
-def reduce(folder: MapFolder, options: ReduceOptions = ReduceOptions()) -> DataFrame:
-    """Save the layout, the label file and points with default labels; return the points."""
+def save_layout(folder: MapFolder, options: ReduceOptions = ReduceOptions()) -> DataFrame:
+    """Lay out the folder's usable vectors, and return the saved layout."""
     vectors, _ = screen_vectors(folder.vectors.read(), folder)
     with temporary_tables(folder.spark):
-        layout = folder.layout.write(project(vectors, options))
+        return folder.layout.write(project(vectors, options))
+
+
+def reduce(folder: MapFolder, options: ReduceOptions = ReduceOptions()) -> DataFrame:
+    """Save the layout, the label file and points with default labels; return the points."""
+    layout = save_layout(folder, options)
     refresh_label_file(folder, renumber=True)
     labels = default_labels(folder.kept.read())
     return folder.points.write(style_points(layout, folder.node_table.read(), labels))

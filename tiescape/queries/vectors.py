@@ -1,12 +1,15 @@
 """Checking saved embeddings, and the neighbour graphs that layouts are made from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiescape.functions.vectors import norm
+from tiescape.functions.vectors import is_usable, norm
 from tiescape.operators import neighbours
 from tiescape.operators.affinities import fuzzy_graph, joint_probabilities
 from tiescape.operators.layout_quality import community_cohesion
+from tiescape.operators.neighbour_descent import approximate_neighbours
 from tiescape.operators.skipgram import DIMENSIONS
 from tiescape.plans.reduce import screen_vectors
 from tiescape.queries.inputs import results, usable_embeddings, usable_vectors
@@ -15,6 +18,7 @@ from tiescape.runtime import union_of_runs
 from tiescape.sources.tables import read_table
 
 COMPARED_METRICS = "euclidean", "manhattan", "chebyshev", "cosine", "correlation"
+FURTHER_METRICS = "canberra", "hamming", "braycurtis", "seuclidean", "mahalanobis"
 
 
 def load_node_vectors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -66,19 +70,27 @@ NEAREST_NEIGHBOURS_SQL = f"WITH {USABLE_VECTORS} {nearest('vectors', 15)}"
 
 
 def approx_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Fifteen near nodes for each, nearly all of them the nearest, from a narrower search."""
-    return neighbours.nearest_neighbours(usable_vectors(spark, folder), 15, exact=False)
+    """Fifteen near nodes for each, nearly all of them the nearest, in about linear time."""
+    return approximate_neighbours(usable_vectors(spark, folder), 15)
 
 
-def nearest_neighbours_by_metric(spark: SparkSession, folder: str) -> DataFrame:
-    """The three nearest rows of a general vector table, under each of five distances."""
-    vectors = usable_embeddings(spark, folder)
-
+def _three_nearest(vectors: DataFrame, metrics: Sequence[str], decimals: int | None) -> DataFrame:
     def search(metric: str) -> DataFrame:
-        found = neighbours.nearest_neighbours(vectors, 3, metric)
+        found = neighbours.nearest_neighbours(vectors, 3, metric, decimals)
         return found.select(F.lit(metric).alias("metric"), "*")
 
-    return union_of_runs(spark, search, COMPARED_METRICS).withColumnRenamed("node", "vec_id")
+    return union_of_runs(vectors.sparkSession, search, metrics).withColumnRenamed("node", "vec_id")
+
+
+def nearest_neighbours_more_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The three nearest of each coarsely stored vector, under five further distances."""
+    vectors = read_table(spark, folder, "coarse_vectors").toDF("node", "vector")
+    return _three_nearest(vectors.where(is_usable("vector", DIMENSIONS)), FURTHER_METRICS, 9)
+
+
+def nearest_neighbours_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """The three nearest rows of a general vector table, under each of five distances."""
+    return _three_nearest(usable_embeddings(spark, folder), COMPARED_METRICS, None)
 
 
 NEIGHBOURS_BY_METRIC_SQL = f"""WITH plain AS (

@@ -15,6 +15,8 @@ SCHEMAS = {
     "map_layout": "node bigint, x double, y double",
     "kept_communities": "community bigint, size_rank int",
     "community_labels": "line_no bigint, community bigint, community_label string",
+    "walk_states": "walker_id bigint, prev_node bigint, cur_node bigint",
+    "coarse_vectors": "vec_id bigint, vector array<float>",
     "documents": "doc_id bigint, text string",
     "events": "user_id bigint, event_type string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
