@@ -4,19 +4,26 @@ import gzip
 import itertools
 import math
 import shutil
+from pathlib import Path
 from xml.etree import ElementTree
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.brute_force import cosine, edge_advantage, nearness
+from tests.brute_force import cosine, edge_advantage, frame, nearness
 from tiescape import cli
+from tiescape.operators.denoise import EmptyGraphError
 from tiescape.plans import whole_map
+from tiescape.plans.extend import extend
 from tiescape.plans.labelling import audit_label_file, refresh_label_file
 from tiescape.plans.options import ReduceOptions, TrainOptions
-from tiescape.plans.train import denoise_edge_list, read_weighted_edges
+from tiescape.plans.refresh import refresh_map
+from tiescape.plans.train import denoise_edge_list, read_weighted_edges, save_cut
+from tiescape.queries.communities import interactions_to_node_table
 from tiescape.sources.graph_store import read_graph
-from tiescape.sources.map_folder import MapFolder
+from tiescape.sources.map_folder import MapFolder, current_map
 
 CLIQUES = [[f"{letter}{i}" for i in range(size)] for letter, size in zip("abcde", (9, 8, 7, 6, 5))]
 TIES = [pair for clique in CLIQUES for pair in itertools.combinations(clique, 2)]
@@ -127,6 +134,87 @@ def test_retraining_cuts_the_saved_graph_anew(spark, own_map):
     assert folder.node_table.read().count() == folder.vectors.read().count() == 35
 
 
+@pytest.fixture(scope="module")
+def later_tables(tmp_path_factory):
+    """Interactions of a later day: a new clique shifts all ids, and the first clique is gone."""
+    newcomers = [*itertools.combinations([f"A{i}" for i in range(10)], 2), ("A0", "b5")]
+    pairs = [pair for pair in TIES + newcomers if pair[0][0] != "a"] * 10 + [("b1", None)]
+    src, dst = zip(*pairs)
+    rows = pa.table({"interaction_id": range(len(pairs)), "src": src, "dst": dst})
+    folder = tmp_path_factory.mktemp("later")
+    pq.write_table(pa.concat_tables([rows, rows[:50]]), folder / "interactions.parquet")
+    return folder
+
+
+def test_interactions_become_a_saved_node_table(spark, later_tables, tmp_path):
+    rows = interactions_to_node_table(spark, str(later_tables), str(tmp_path)).collect()
+    assert [row.node for row in sorted(rows)] == list(range(36))
+    assert {(row.name[0], row.community, row.colour) for row in rows} == {
+        ("A", 0, "#2f4f4f"),
+        ("b", 10, "#7f0000"),
+        ("c", 18, "#191970"),
+        ("d", 25, "#006400"),
+        ("e", 31, "#bdb76b"),
+    }
+    assert [row.degree for row in sorted(rows)[:2]] == [10, 9]
+    folder = MapFolder(spark, str(tmp_path))
+    skipped = spark.read.parquet(folder.report_path("skipped_rows"))
+    assert skipped.select("src", "dst").collect() == [("b1", None)]
+    assert read_graph(spark, folder.graph_path).nodes.dropna().count() == 36
+    assert [row.n_nodes for row in folder.kept.read().sort("size_rank").collect()] == [10, 8, 7, 6, 5]
+    header = next((tmp_path / "node_table").glob("*.csv")).read_text().splitlines()[0]
+    assert header == "node,name,community,degree,colour"
+
+
+def test_a_refreshed_map_replaces_the_old_one_and_inherits_its_labels(spark, own_map, later_tables):
+    typed = 'community;community_label\n0;Ants\n9;Bees; wasps\n17;"Cats\nnotes to self\n'
+    (own_map / "community_labels.txt").write_text(typed)
+    with pytest.raises(EmptyGraphError, match="No edge survives"):
+        refresh_map(frame(spark, interaction_id=[1], src=["a"], dst=["b"]), str(own_map))
+    assert current_map(spark, str(own_map)).path == str(own_map)
+
+    cli.main(["refresh", str(own_map), "--interactions", f"{later_tables}/interactions.parquet"])
+    new = current_map(spark, str(own_map))
+    labels = {"A": "label0", "b": "Bees; wasps", "c": '"Cats', "d": "label3", "e": "label4"}
+    points = new.points.read().collect()
+    assert {(row.name[0], row.community_label) for row in points} == set(labels.items())
+    assert '\n10;"Bees; wasps"\n' in Path(new.label_path).read_text()
+    assert (own_map / "community_labels.txt").read_text() == typed
+    assert spark.read.parquet(new.report_path("uninherited_labels")).first().community_label == "Ants"
+    assert spark.read.parquet(new.report_path("unreadable_old_labels")).count() == 2
+    assert new.legend.read().count() == 5 and new.vectors.read().count() == len(points) == 36
+
+
+def test_edited_labels_follow_their_members_when_training_changes_the_ids(spark, own_map):
+    label_file, folder = own_map / "community_labels.txt", MapFolder(spark, str(own_map))
+    label_file.write_text("community;community_label\n0;Ants\n9;Bees\n17;label2\n")
+    nodes, _ = graph = read_graph(spark, folder.graph_path)
+    save_cut(graph._replace(nodes=nodes.withColumn("community", nodes.community + 9)), folder)
+    assert label_file.read_text().split()[1:4] == ["9;Ants", "18;Bees", "26;label2"]
+
+
+def test_extending_places_new_nodes_and_reports_the_rest(spark, own_map):
+    folder = MapFolder(spark, str(own_map))
+    layout = sorted(folder.layout.read().collect())
+    folder.layout.write(spark.createDataFrame(layout[2:], folder.layout.schema))
+    vectors = dict(folder.vectors.read().collect()) | {1: [0.5]}
+    folder.vectors.write(spark.createDataFrame(vectors.items(), folder.vectors.schema))
+    cli.main(["extend", str(own_map)])
+    extended = sorted(folder.layout.read().collect())
+    assert extended[0].node == 0 and extended[1:] == layout[2:]
+    assert spark.read.parquet(folder.report_path("unplaced_nodes")).collect() == [(1,)]
+    unusable = spark.read.parquet(folder.report_path("unusable_vectors"))
+    assert unusable.collect() == [(1, [0.5], "wrong_length")]
+    assert {row.origin for row in extend(folder).collect()} == {"saved"}
+    assert sorted(folder.layout.read().collect()) == extended
+
+
+def test_a_lost_graph_is_trained_again(spark, edge_list, own_map, jobs_run):
+    (own_map / "graph" / "edges").rename(own_map / "mislaid")
+    whole_map.build_map(edge_list, MapFolder(spark, str(own_map)), KEEP_FOUR)
+    assert jobs_run == ["train", "reduce", "restyle"]
+
+
 def test_only_jobs_whose_input_or_options_changed_run_again(spark, edge_list, own_map, jobs_run):
     folder = MapFolder(spark, str(own_map))
     assert whole_map.build_map(edge_list, folder, KEEP_FOUR).count() == 30

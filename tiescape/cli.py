@@ -9,16 +9,18 @@ from pyspark.sql import SparkSession
 
 from tiescape.operators.denoise import EmptyGraphError
 from tiescape.plans.draw import draw
+from tiescape.plans.extend import extend
 from tiescape.plans.options import DrawOptions, ReduceOptions, StyleOptions, TrainOptions
 from tiescape.plans.reduce import reduce
+from tiescape.plans.refresh import refresh_map
 from tiescape.plans.restyle import restyle
 from tiescape.plans.train import retrain, train
 from tiescape.plans.whole_map import build_map
 from tiescape.queries.catalogue import analyses
 from tiescape.session import build_session
 from tiescape.sources.edge_lists import stream_edge_lines
-from tiescape.sources.map_folder import MapFolder
-from tiescape.sources.tables import stream_interactions
+from tiescape.sources.map_folder import current_map
+from tiescape.sources.tables import SCHEMAS, stream_interactions
 from tiescape.streaming import ties, weights
 
 # What can be followed: how its input is read, and the job that keeps it current.
@@ -32,7 +34,7 @@ _STREAMS = {
 
 
 def _run_map_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    folder = MapFolder(spark, arguments.folder)
+    folder = current_map(spark, arguments.folder)
     inputs = [arguments.file] if "file" in arguments else []
     drawing = arguments.options.pop(DrawOptions, None)
     arguments.job(*inputs, folder, *arguments.options.values())
@@ -40,6 +42,13 @@ def _run_map_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         draw(folder, drawing)
 
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    interactions = spark.read.schema(SCHEMAS["interactions"]).parquet(arguments.interactions)
+    drawing = arguments.options.pop(DrawOptions)
+    refresh_map(interactions, arguments.folder, *arguments.options.values())
+    draw(current_map(spark, arguments.folder), drawing)
+
+
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     read, follow = _STREAMS[arguments.what]
     job = follow(read(spark, arguments.inbox, arguments.files_per_batch), arguments.folder)
@@ -79,6 +88,10 @@ def _add_map_jobs(commands) -> None:
     _add_map_job(commands, "restyle", "apply labels and a look", restyle, StyleOptions, DrawOptions)
     kinds = TrainOptions, ReduceOptions, StyleOptions, DrawOptions
     whole = _add_map_job(commands, "map", "train, reduce and restyle as needed", build_map, *kinds)
+    _add_map_job(commands, "extend", "place new nodes on a map", extend, StyleOptions, DrawOptions)
+    anew = _add_map_job(commands, "refresh", "train anew and keep the labels", refresh_map, *kinds)
+    anew.set_defaults(run=_refresh)
+    anew.add_argument("--interactions", required=True, help="Parquet files of the new interactions")
     for parser in (first, whole):
         parser.add_argument("--file", required=True, help="edge-list text file, folder or glob")
 

@@ -1,12 +1,17 @@
 """The folder through which the training, reduction and restyling jobs hand over their results."""
 
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tiescape.sources.csv_files import read_csv, write_csv
+from tiescape.sources.folders import exists, read_small_file, write_small_file
 from tiescape.sources.tables import SCHEMAS
 
 POINTS = (
@@ -72,3 +77,18 @@ class MapFolder:
 
     def report_path(self, name: str) -> str:
         return f"{self.path}/reports/{name}"
+
+
+def current_map(spark: SparkSession, path: str) -> MapFolder:
+    """The map at ``path``, or the version below it that has replaced that map."""
+    if not exists(spark, f"{path}/CURRENT"):
+        return MapFolder(spark, path)
+    return MapFolder(spark, f"{path}/{read_small_file(spark, f'{path}/CURRENT').decode().strip()}")
+
+
+@contextmanager
+def next_map(spark: SparkSession, path: str) -> Iterator[MapFolder]:
+    """An empty version that becomes the ``current_map`` in one step, if the block ends well."""
+    version = f"versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    yield MapFolder(spark, f"{path}/{version}")
+    write_small_file(spark, f"{path}/CURRENT", f"{version}\n".encode())
