@@ -25,7 +25,7 @@ def test_the_query_matches_its_statement(spark, odd_tables):
     assert_matches_sql(found, odd_tables, queries.LARGEST_INNER_PRODUCTS_SQL)
 
 
-@pytest.mark.parametrize("spread, scale", [(0.02, 2**29), (0.7, 3)], ids=["even", "uneven and tied"])
+@pytest.mark.parametrize("spread, scale", [(0.02, 2**29), (0.7, 3)], ids=["even", "uneven"])
 def test_pruning_by_coordinates_and_by_length_loses_nothing(frame, spread, scale):
     draw = np.random.default_rng(1)
     values = draw.normal(size=(900, 3))
@@ -33,7 +33,8 @@ def test_pruning_by_coordinates_and_by_length_loses_nothing(frame, spread, scale
     values[:300] = values[300]
     vectors = dict(enumerate(values.astype(int).tolist()))
     table = frame(list(vectors.items()), VECTORS)
-    found = top_products(table, table.where("vec_id % 10 = 0"), 4, bucket_rows=150, block_queries=25)
+    asking = table.where("vec_id % 10 = 0")
+    found = top_products(table, asking, 4, bucket_rows=150, block_queries=7)
     assert sorted(found.collect()) == best(vectors, range(0, 900, 10), 4)
 
 

@@ -11,6 +11,7 @@ See Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a
 SIGMOD 2015.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -32,6 +33,7 @@ _NO_FLOOR = -(2**63) + 1
 _MAX_LENGTH = 2.0**31
 _ROUNDING = 1e-6
 _QUERIES_AT_ONCE = 128
+_MAX_SPAN = 64
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -103,7 +105,8 @@ def _search_bucket(block: pa.StructArray, packed: pa.StructArray, k: int, width:
         if len(offered) > k:
             least = np.maximum(least, np.partition(scores, -k)[:, -k])
         row, column = np.nonzero(scores >= least[:, None])
-        found = np.stack([queries.ids[asking[row]], bucket.ids[offered[column]], scores[row, column]])
+        ids = queries.ids[asking[row]], bucket.ids[offered[column]]
+        found = np.stack([*ids, scores[row, column]])
         yield found[:, smallest_per_row(row, -found[2], found[1], k)]
 
 
@@ -130,6 +133,24 @@ def _packed(rows: DataFrame, first: Column, size: int, name: str) -> DataFrame:
     return stored(ranked.groupBy(F.expr(f"rank DIV {size}").alias("number")).agg(packed))
 
 
+def _pair_up(blocks: DataFrame, n_blocks: int, buckets: DataFrame, numbers: range) -> DataFrame:
+    """Every block of queries with each of the numbered buckets, through a grid of tasks.
+
+    Both sides are copied once per row or column of the grid, and not once per pair.
+    """
+    tasks = blocks.sparkSession.sparkContext.defaultParallelism
+    span = max(1, min(_MAX_SPAN, math.isqrt(n_blocks * len(numbers) // tasks)))
+
+    def in_grid(side: DataFrame, own: str, other: str, others: range) -> DataFrame:
+        every = F.sequence(F.lit(others[0] // span), F.lit(others[-1] // span))
+        side = side.withColumn(own, F.expr(f"number DIV {span}")).drop("number")
+        return side.withColumn(other, F.explode(every))
+
+    buckets = buckets.where(F.col("number").between(numbers[0], numbers[-1]))
+    buckets = in_grid(buckets, "column", "row", range(n_blocks))
+    return in_grid(blocks, "row", "column", numbers).join(buckets.hint("merge"), ["row", "column"])
+
+
 def top_products(
     vectors: DataFrame,
     queries: DataFrame,
@@ -142,7 +163,7 @@ def top_products(
     Both tables have vec_id and a ``vector`` of integers, such as ``quantize`` gives. Returns
     query_id, rank from 1, vec_id and score. Ties go to the smaller vec_id, and a query never finds
     the vector with its own id. A shorter vector counts as padded with zeros. A row takes no part if
-    its id, its vector or a component is null, or if it is 2^31 long or more, as a product could then
+    its id, its vector or a component is null, or if it is 2^31 long or more, as a product could
     overflow. Of rows that share an id, the smallest vector counts. Other columns are ignored.
     """
     if k < 1:
@@ -153,18 +174,17 @@ def top_products(
     search = partial(_search, k, max(stock["width"] or 1, asked["width"] or 1))
     needed_length = F.col("floor") / F.greatest("length", F.lit(1.0)) * (1 - _ROUNDING)
 
-    def meet(floored: DataFrame, first: int, last: int) -> DataFrame:
+    def meet(floored: DataFrame, numbers: range) -> DataFrame:
         floored = floored.withColumn("needed", needed_length)
         blocks = _packed(floored, F.col("needed"), block_queries, "queries")
-        visits = blocks.withColumn("number", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        pairs = visits.join(buckets.hint("merge"), "number")
-        pairs = pairs.where("vectors[0].length >= queries[0].needed").drop("number")
+        pairs = _pair_up(blocks, asked["rows"] // block_queries + 1, buckets, numbers)
+        pairs = pairs.where("vectors[0].length >= queries[0].needed")
         return map_batches(pairs, search, "query_id bigint, vec_id bigint, score bigint")
 
-    found = stored(meet(queries.withColumn("floor", F.lit(_NO_FLOOR)), 0, 0))
+    found = stored(meet(queries.withColumn("floor", F.lit(_NO_FLOOR)), range(1)))
     if stock["rows"] > bucket_rows:
         floors = found.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("floor"))
-        last = (stock["rows"] - 1) // bucket_rows
-        found = found.union(meet(queries.join(floors, "id"), 1, last))
+        shorter = range(1, math.ceil(stock["rows"] / bucket_rows))
+        found = found.union(meet(queries.join(floors, "id"), shorter))
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
