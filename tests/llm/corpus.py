@@ -74,6 +74,7 @@ def tables() -> dict[str, dict]:
     vectors = np.random.default_rng(0).normal(size=(420, 4)).round(1).tolist()
     vectors[100:104] = None, [None] * 4, [np.nan, 1, 1, 1], [np.inf, 1, 1, 1]
     vectors[200] = [0.0] * 4
+    vectors = pa.array(vectors, pa.list_(pa.float32()))
     urls = [
         None,
         "",
@@ -99,6 +100,6 @@ def tables() -> dict[str, dict]:
             "n_chars": [len(text) if text else None for text in all_texts],
         },
         "labels": {"doc_id": ids[:201], "toxic": [toxic for _, toxic in labelled] + [None]},
-        "embeddings": {"vec_id": range(420), "embedding": pa.array(vectors, pa.list_(pa.float32()))},
+        "embeddings": {"vec_id": range(420), "embedding": vectors},
         "pages": {"page_id": range(len(urls)), "url": urls},
     }

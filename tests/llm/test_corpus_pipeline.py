@@ -14,7 +14,11 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, odd_tables, m
     inputs = []
 
     def watched(stage):
-        return lambda spark, docs, folder: inputs.append(docs.collect()) or stage(spark, docs, folder)
+        def run(spark, docs, folder):
+            inputs.append(docs.collect())
+            return stage(spark, docs, folder)
+
+        return run
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
@@ -45,6 +49,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, odd_tables, m
 def test_a_stage_takes_odd_rows_and_none(spark, odd_tables, frame, stage, kept):
     rows = [(None,) * 5, (1, "", "en", "a", 0), (3, "ka lo " * 50_000, None, None, None)]
     rows += [(2, "the same row twice", "en", "a", 18)] * 2
-    found = Counter(row.doc_id for row in stage[1](spark, frame(rows, DOCUMENTS), odd_tables).collect())
+    result = stage[1](spark, frame(rows, DOCUMENTS), odd_tables)
+    found = Counter(row.doc_id for row in result.collect())
     assert found.total() == kept if kept else found == {2: 4, 3: 1}
     assert stage[1](spark, frame([], DOCUMENTS), odd_tables).collect() == []

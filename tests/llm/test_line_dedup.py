@@ -13,13 +13,14 @@ def test_the_query_matches_its_statement(spark, odd_tables):
 
 def test_odd_rows(frame):
     short, exact, twice = "é" * 19, "é" * 20, "this line is under two ids only"
+    upper, keeper = exact.upper(), f"{short}\n{exact}\n{FOOTER}\n{FOOTER}"
     cases = [
         ((1, f"{short}\n{exact}\n{twice}"), (f"{short}\n{twice}", 3, 1)),
         ((1, f"{short}\n{exact}\n{twice}"), (f"{short}\n{twice}", 3, 1)),
         ((1, f"{FOOTER}\n{twice}\n"), (f"{twice}\n", 3, 1)),
-        ((2, f"{short}\n {exact}\r\n{twice}\n{exact.upper()}"), (f"{short}\n{twice}\n{exact.upper()}", 4, 1)),
+        ((2, f"{short}\n {exact}\r\n{twice}\n{upper}"), (f"{short}\n{twice}\n{upper}", 4, 1)),
         ((3, f"{FOOTER.upper()}\nx\n" * 20_000), ("x\n" * 20_000, 40_001, 20_000)),
-        ((4, f"{short}\n{exact}\n{FOOTER}\n{FOOTER}"), (f"{short}\n{exact}\n{FOOTER}\n{FOOTER}", 4, 0)),
+        ((4, keeper), (keeper, 4, 0)),
         ((None, f"{FOOTER}"), ("", 1, 1)),
         ((None, twice), (twice, 1, 0)),
         ((5, None), (None, 1, 0)),

@@ -36,13 +36,14 @@ def test_sources_get_their_targets(spark, odd_tables):
     for source, weight in weights.items():
         own = [row for row in rows if row.source == source]
         target = min(2 * words[source], weight * per_weight)
-        assert all(r.source_size == words[source] and r.target == pytest.approx(target) for r in own)
+        assert all(row[2:4] == (words[source], pytest.approx(target)) for row in own)
         assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
 def test_a_deep_tree_is_exact_and_ignores_the_partitioning(frame):
-    docs, weights = frame([(n, "hot", "a b") for n in range(100)], DOCS), frame([("hot", 1.0)], WEIGHTS)
+    docs = frame([(number, "hot", "a b") for number in range(100)], DOCS)
+    weights = frame([("hot", 1.0)], WEIGHTS)
     plans = [plan_mix(each, weights, 0.37, fan_in=5) for each in (docs, docs.repartition(7))]
     first, second = (sorted(plan.collect()) for plan in plans)
     assert first == second and sum(row.copies for row in first) == 37

@@ -21,8 +21,8 @@ from tiescape.llm.spot_signatures import PrunedIndex
     seed=st.integers(0, 2**32),
 )
 def test_sets_on_the_threshold_share_a_signature(threshold, shape, shared, seed):
-    draw = np.random.default_rng(seed)
-    members = np.sort(draw.integers(2**64, size=shared // Fraction(str(threshold)), dtype=np.uint64))
+    draw, union = np.random.default_rng(seed), shared // Fraction(str(threshold))
+    members = np.sort(draw.integers(2**64, size=union, dtype=np.uint64))
     holder = draw.choice([1, 2], len(members), p=draw.dirichlet([0.3, 0.3]))
     holder[draw.permutation(len(members))[:shared]] = 0
     # The worst case: what the sets don't share looks most telling.
@@ -56,7 +56,7 @@ def test_a_crowd_of_near_copies_is_tiled_without_losing_a_link(frame, monkeypatc
 
 
 def test_one_row_of_each_group_stays(frame):
-    rows = [(5, "a b c"), (5, "a b c"), (5, "z"), (7, "A  b c"), (None, "a b c"), (8, None), (9, "")]
+    rows = [(5, "a b c")] * 2 + [(5, "z"), (7, "A  b c"), (None, "a b c"), (8, None), (9, "")]
     kept = drop_near_duplicates(frame(rows))
     assert kept.columns == frame(rows).columns
     assert sorted(map(repr, (row[:2] for row in kept.collect()))) == sorted(

@@ -17,7 +17,7 @@ _DIGITS = 12
 
 
 class BlockMaxIndex:
-    """Unit vectors with positive weights, given as ``terms`` and ``weights`` between ``offsets``."""
+    """Unit vectors, given as ``terms`` and positive ``weights`` between ``offsets``."""
 
     def __init__(self, terms, weights, offsets, n_terms: int, block_rows: int = BLOCK_ROWS):
         self._block_rows, self._n_blocks = block_rows, -(-(len(offsets) - 1) // block_rows)

@@ -49,7 +49,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if not found["rows"]:
         return docs
     repeated = as_lookup(repeated, found["rows"])
-    smallest = F.min(F.struct("text", whole_row(docs).alias("row")))["row"].alias("row")
+    row = whole_row(docs)
+    smallest = F.min_by(row, F.struct("text", F.to_json(row))).alias("row")
     chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(smallest)
     single = docs.join(repeated, "doc_id", "left_anti")
     return stored(chosen.select("row.*")).unionByName(single)

@@ -75,7 +75,8 @@ class PartEnum:
             for each in (content, np.bincount(cell, rarity, cells).astype(np.int64))
         )
         # Rarest first; ties go by position, which is the same for a signature in every set.
-        turn = np.arange(rarities.size).reshape(rarities.shape, order="F") - rarities * rarities.size
+        position = np.arange(rarities.size).reshape(rarities.shape, order="F")
+        turn = position - rarities * rarities.size
         allowed = self._most_differences(len(members) + partner)
         last = np.partition(np.sort(turn, axis=0)[self._costly], allowed, axis=None)[allowed]
         chosen = turn <= last

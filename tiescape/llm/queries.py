@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over a folder of Parquet tables, each with a compact, comparable result."""
+"""Ready-made corpus jobs over a folder of Parquet tables, each with a compact result."""
 
 from collections.abc import Callable
 from hashlib import sha256

@@ -62,7 +62,7 @@ class Ranges:
         return self.splitters.take(slice(max(0, above - 1), above))
 
     def deal(self, all_runs: Iterator[Runs]) -> Iterator[tuple[np.ndarray, Runs]]:
-        """Runs with their buckets. A run that has the lead of a splitter is dealt suffix by suffix."""
+        """Runs with their buckets. One with the lead of a splitter is dealt suffix by suffix."""
         suffixes = self.suffixes
         borders = _strings(suffixes.sort_keys(self.splitters))
         border_leads = _strings(suffixes.leads(self.splitters))
@@ -87,9 +87,8 @@ class Ranges:
 def _sample_suffixes(corpus: Corpus, suffixes: Suffixes, wanted: int) -> Runs:
     """About ``wanted`` suffixes, evenly from the whole corpus, in rising order."""
     stride = max(1.0, corpus.n_bytes / wanted)
-    docs = corpus.originals.select(
-        "doc_id", F.col("text").cast("binary"), (uniform("suffix", "doc_id") * stride).alias("first")
-    )
+    first = (uniform("suffix", "doc_id") * stride).alias("first")
+    docs = corpus.originals.select("doc_id", F.col("text").cast("binary"), first)
     count = F.ceil((F.length("text") - (suffixes.length - 1) - F.col("first")) / stride)
 
     def suffix(number):
@@ -143,8 +142,8 @@ def _sorted_repeats(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray,
     return order, shared, doc_ids[order] > earliest[np.cumsum(opens) - 1]
 
 
-def _sort_bucket(suffixes: Suffixes, runs: Runs) -> tuple[list[Runs], Runs]:
-    """The suffixes that repeat an earlier document's, and the runs that later ones might repeat.
+def _sort_bucket(suffixes: Suffixes, runs: Runs) -> tuple[np.ndarray, Runs]:
+    """The places that repeat an earlier document, and the runs that later ones might repeat.
 
     Whole runs are sorted first. Only where different runs share a lead are their suffixes sorted
     one by one, a few places of the lead at a time.
@@ -154,7 +153,7 @@ def _sort_bucket(suffixes: Suffixes, runs: Runs) -> tuple[list[Runs], Runs]:
     order, shared, repeated = _sorted_repeats(keys, runs.doc_id)
     lead = np.cumsum(shared < len(leads))
     unsettled = (np.bincount(lead, shared < len(keys))[lead] > 1) & ~repeated
-    found, rest, lead = [runs.take(order[repeated])], runs.take(order[unsettled]), lead[unsettled]
+    found, rest, lead = [runs.places(order[repeated])], runs.take(order[unsettled]), lead[unsettled]
     rounds = math.ceil(rest.n_suffixes.sum() * suffixes.width / _RUN_BYTES_AT_ONCE * 2)
     for first in range(min(rounds, suffixes.longest_run)):
         skipped = rest.lead_at[:, None] - np.arange(first, suffixes.longest_run, rounds, np.int16)
@@ -163,8 +162,8 @@ def _sort_bucket(suffixes: Suffixes, runs: Runs) -> tuple[list[Runs], Runs]:
         place = (lead[rows] * suffixes.longest_run + singles.lead_at).view(np.uint64)
         keys = np.vstack([place, as_keys(singles.content[:, : suffixes.length])])
         singles_order, _, singles_repeated = _sorted_repeats(keys, singles.doc_id)
-        found.append(singles._replace(content=singles.start).take(singles_order[singles_repeated]))
-    return found, runs.take(order[~repeated])
+        found.append(singles.places(singles_order[singles_repeated]))
+    return np.hstack(found), runs.take(order[~repeated])
 
 
 def _join_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,8 +174,8 @@ def _join_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[opens], ends[np.roll(opens, -1)]
 
 
-def _covered_spans(length: int, found: list[Runs]) -> pa.RecordBatch:
-    doc_id, start, _, count = (np.concatenate(field) for field in zip(*(r[:-1] for r in found)))
+def _covered_spans(length: int, places: np.ndarray) -> pa.RecordBatch:
+    doc_id, start, count = places
     ids, doc = np.unique(doc_id, return_inverse=True)
     starts, real = doc << 32 | start, start != _SPLITTER_START
     starts, ends = _join_spans(starts[real], starts[real] + count[real] + (length - 1))
@@ -232,10 +231,10 @@ def remove_repeats(
 
     Texts are compared as UTF-8, whole and as they came in; a match never crosses documents, and a
     repeat within one document stays. Returns, per document: doc_id, n_bytes, ``removed`` (maximal
-    byte spans, end exclusive) and ``kept``. That is binary, since a cut may fall inside a character.
+    byte spans, end exclusive) and ``kept``. That is binary, as a cut may split a character.
 
     A null text is empty. Rows without an id are left out. Rows that share an id are one document,
-    with the smallest of their texts. Other columns are ignored. ``bucket_suffixes`` sizes the tasks.
+    with the smallest of their texts. Other columns are ignored. ``bucket_suffixes`` sizes a task.
     The sample that is collected for the splitters has about ``MAX_RANGES * SAMPLES_PER_RANGE``
     suffixes at most; it balances the tasks and has no say in the result.
     """
@@ -260,4 +259,5 @@ def remove_repeats(
         "doc_id", "text", F.when(is_copy, everything).otherwise(F.col("spans")).alias("spans")
     )
     removed = "removed array<struct<start: int, end: int>>"
-    return map_batches(marked, _remove_spans, f"doc_id bigint, n_bytes bigint, {removed}, kept binary")
+    schema = f"doc_id bigint, n_bytes bigint, {removed}, kept binary"
+    return map_batches(marked, _remove_spans, schema)

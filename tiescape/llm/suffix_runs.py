@@ -1,8 +1,8 @@
 """Runs of consecutive suffixes that have the same lead, and so can travel and be sorted as one.
 
 Only the first ``length`` bytes of a suffix matter for finding repeats of that length. Its lead is
-the stretch of ``LEAD_BYTES`` among them with the smallest hash. Equal suffixes have equal leads, and
-neighbouring suffixes mostly pick the very same stretch: about 18 do for a length of 50.
+the stretch of ``LEAD_BYTES`` among them with the smallest hash. Equal suffixes have equal leads,
+and neighbouring suffixes mostly pick the very same stretch: about 18 do for a length of 50.
 """
 
 from typing import NamedTuple
@@ -31,6 +31,10 @@ class Runs(NamedTuple):
     def take(self, rows: np.ndarray | slice) -> "Runs":
         return Runs(*(column[rows] for column in self))
 
+    def places(self, rows: np.ndarray) -> np.ndarray:
+        """Three lines for the given runs: doc_id, start and n_suffixes."""
+        return np.stack([self.doc_id[rows], self.start[rows], self.n_suffixes[rows]])
+
 
 def stack(parts: list[Runs]) -> Runs:
     return Runs(*map(np.concatenate, zip(*parts)))
@@ -59,7 +63,7 @@ class Suffixes:
         return best.view(np.int64) & (2 ** int(_PLACE_BITS) - 1)
 
     def cut(self, doc_ids, data, offsets, first: int, count: int) -> Runs:
-        """The runs of ``count`` suffixes from ``first``, in texts that lie end to end in ``data``."""
+        """The runs of ``count`` suffixes from ``first``, in texts laid end to end in ``data``."""
         data = data[first : first + count + self.length - 1]
         leads = self.lead_places(data)
         ends = offsets[slice(*np.searchsorted(offsets, [first, first + len(data)]))] - first

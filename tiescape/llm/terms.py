@@ -45,7 +45,7 @@ def _spellings(words: pa.Array) -> pa.Array:
 
 
 def count_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse counts: term numbers (from 1, after ``OTHER_WORDS``), counts and each text's offsets."""
+    """Term numbers (from 1, after ``OTHER_WORDS``), their counts, and each text's offsets."""
     words, offsets = plain_words(texts)
     words, text = words.dictionary_encode(), owners(offsets)
     numbers = pc.index_in(_spellings(words.dictionary), terms).fill_null(-1).to_numpy() + 1
@@ -87,7 +87,7 @@ def _holders_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         numbers = spelled.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
         hits = numbers[:, words.indices.to_numpy()]
         text, term = np.divmod(distinct((owners(offsets) << 32 | hits)[hits >= 0]), 2**32)
-        toxic = np.bincount(term[piece["toxic"].to_numpy()[text] > 0], None, len(spelled.dictionary))
+        toxic = np.bincount(term, piece["toxic"].to_numpy()[text]).astype(np.int64)
         return pa.table({"term": spelled.dictionary, "held": np.bincount(term), "toxic": toxic})
 
     for load in in_loads(map(count, text_pieces(batches)), len, _COUNTS_AT_ONCE):
@@ -105,8 +105,8 @@ def _log_likelihood(toxic: Column, examples: Column) -> Column:
 def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms, in order, that best tell the classes of ``examples`` (doc_id, text, toxic) apart.
 
-    A term must be ``MIN_LIFT`` times as common among the toxic ones. Its gain in log-likelihood must
-    also pass the logarithm of the number of terms tried, which chance alone seldom does.
+    A term must be ``MIN_LIFT`` times as common among the toxic ones. Its gain in log-likelihood
+    must also pass the logarithm of the number of terms tried, which chance alone seldom does.
     """
     examples = one_per_family(examples).select("text", "toxic")
     n_examples, n_toxic = map(F.lit, examples.agg(F.count("*"), F.sum("toxic")).first())

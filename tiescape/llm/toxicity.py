@@ -178,10 +178,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic) of some of them.
 
-    At most ``max_examples`` labelled documents are indexed, drawn by a hash of their ids, on at most
-    ``max_terms`` terms; the two bound the model, which is collected and broadcast. Labels other than
-    0 and 1, or without a document, are ignored. An id labelled both ways is toxic, and one with
-    several texts takes the smallest. Without any toxic example, every score is 0.
+    At most ``max_examples`` labelled documents are indexed, drawn by a hash of their ids, on at
+    most ``max_terms`` terms; the two bound the model, which is collected and broadcast. Labels
+    other than 0 and 1, or without a document, are ignored. An id labelled both ways is toxic, and
+    one with several texts takes the smallest. Without any toxic example, every score is 0.
     """
     with temporary_tables(docs.sparkSession):
         examples = _sample(docs, labels, max_examples, seed)

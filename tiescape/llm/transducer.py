@@ -50,7 +50,7 @@ def compile_transducer(entries: Iterable[Entry]) -> dict[str, np.ndarray]:
 
 
 def transduce(lexicon: dict[str, np.ndarray], words: pa.Array) -> tuple[np.ndarray, ...]:
-    """Walk all ``words`` in step. Returns which are known, the ids of those, and whose each id is."""
+    """Walk all ``words`` in step. Returns which are known, their ids, and whose each id is."""
     data, offsets = bytes_of(words)
     labels = np.insert(data.astype(np.int16), offsets[1:], END_OF_WORD)
     first_label = offsets[:-1] + np.arange(len(words))
