@@ -81,7 +81,11 @@ def heavy_hub_tables(sample_tables, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "analysis",
-    [embedding.node_embeddings, embedding.embeddings_by_walk_bias, embedding.train_from_saved_graph],
+    [
+        embedding.node_embeddings,
+        embedding.embeddings_by_walk_bias,
+        embedding.train_from_saved_graph,
+    ],
 )
 def test_a_heavy_hub_does_not_drown_the_other_edges(spark, heavy_hub_tables, analysis):
     rows = [row.asDict() for row in analysis(spark, heavy_hub_tables).collect()]

@@ -53,8 +53,9 @@ def test_a_refresh_loses_no_text_that_was_typed_by_hand(spark, tmp_path):
     path.write_bytes(typed.encode("latin-1"))
     assert refreshed()[:2] == ['"Best friends', 'Seven inch 7"']
     assert path.read_text("latin-1") == typed
-    report = spark.read.parquet(folder.report_path("unreadable_labels")).select("line_no", "problem")
-    assert dict(report.collect()) == {2: "unclosed_quote", 4: "community_is_no_number", 5: "not_utf8"}
+    report = spark.read.parquet(folder.report_path("unreadable_labels"))
+    problems = {row.line_no: row.problem for row in report.collect()}
+    assert problems == {2: "unclosed_quote", 4: "community_is_no_number", 5: "not_utf8"}
 
 
 def test_the_label_file_may_be_long(spark, tmp_path):

@@ -17,7 +17,11 @@ def folder(tmp_path_factory):
     src, dst, months = zip(*talks)
     times = [datetime(2024, month, 15, tzinfo=UTC) for month in months]
     tables = {
-        "graph_nodes": {"node": range(6), "name": list("abcdef"), "community": [7, 7, 7, 8, 8, None]},
+        "graph_nodes": {
+            "node": range(6),
+            "name": list("abcdef"),
+            "community": [7, 7, 7, 8, 8, None],
+        },
         "graph_edges": {"src": [0, 1, 0, 2, 3, 4], "dst": [1, 2, 2, 3, 4, 4], "weight": [10] * 6},
         "map_nodes": {
             "node": [10, 11, 12],

@@ -161,7 +161,8 @@ def test_interactions_become_a_saved_node_table(spark, later_tables, tmp_path):
     skipped = spark.read.parquet(folder.report_path("skipped_rows"))
     assert skipped.select("src", "dst").collect() == [("b1", None)]
     assert read_graph(spark, folder.graph_path).nodes.dropna().count() == 36
-    assert [row.n_nodes for row in folder.kept.read().sort("size_rank").collect()] == [10, 8, 7, 6, 5]
+    ranked = folder.kept.read().sort("size_rank").collect()
+    assert [row.n_nodes for row in ranked] == [10, 8, 7, 6, 5]
     header = next((tmp_path / "node_table").glob("*.csv")).read_text().splitlines()[0]
     assert header == "node,name,community,degree,colour"
 
@@ -180,7 +181,7 @@ def test_a_refreshed_map_replaces_the_old_one_and_inherits_its_labels(spark, own
     assert {(row.name[0], row.community_label) for row in points} == set(labels.items())
     assert '\n10;"Bees; wasps"\n' in Path(new.label_path).read_text()
     assert (own_map / "community_labels.txt").read_text() == typed
-    assert spark.read.parquet(new.report_path("uninherited_labels")).first().community_label == "Ants"
+    assert spark.read.parquet(new.report_path("uninherited_labels")).collect() == [(0, "Ants", 2)]
     assert spark.read.parquet(new.report_path("unreadable_old_labels")).count() == 2
     assert new.legend.read().count() == 5 and new.vectors.read().count() == len(points) == 36
 

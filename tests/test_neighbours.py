@@ -109,7 +109,8 @@ def test_further_metrics_rank_coarse_vectors_by_rounded_distance(spark, awkward_
 def test_one_table_finds_its_neighbours_in_another(spark):
     matrix = clumps(400, 5)
     table = vectors_frame(spark, matrix)
-    rows, _ = as_matrices(nearest_among(table.where("node >= 90"), table.where("node < 90"), 4), 310)
+    found = nearest_among(table.where("node >= 90"), table.where("node < 90"), 4)
+    rows, _ = as_matrices(found, 310)
     np.testing.assert_array_equal(rows, np.argsort(distances(matrix)[90:, :90], axis=1)[:, :4])
     assert nearest_among(table, table.limit(0), 4).isEmpty()
 

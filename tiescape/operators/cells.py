@@ -61,7 +61,8 @@ def _route_block(block: pa.Table, pivots, radii, metric: Metric, k: int, slack:
     """Add, for vectors of one cell, their squared search ``bound`` and the ``cells`` within it."""
     vectors, home = to_matrix(block["vector"]), block["cell"][0].as_py()
     mates = vectors[np.asarray(block["answers"])]
-    distinct, copies = np.unique(mates if len(mates) else pivots[[home]], axis=0, return_counts=True)
+    mates = mates if len(mates) else pivots[[home]]
+    distinct, copies = np.unique(mates, axis=0, return_counts=True)
     to_mates = Ruler(metric, distinct.repeat(np.minimum(copies, k + 1), axis=0))
     guide = metric.guide or metric
     to_pivots = Ruler(guide, pivots)

@@ -90,8 +90,8 @@ def connected_components(
 ) -> DataFrame:
     """(node, component, n_nodes) for each node with an edge; ``component`` is the smallest member.
 
-    ``block_edges`` bounds the edges that a task holds in memory at a time. Their ``count``, if it is
-    known, fills the blocks even in a session that doesn't merge small partitions.
+    ``block_edges`` bounds the edges that a task holds in memory at a time. Their ``count``, if it
+    is known, fills the blocks even in a session that doesn't merge small partitions.
     """
     groups = _representatives(edges, block_edges, count)
     summary = groups.groupBy("group").agg(

@@ -7,8 +7,8 @@ with fewer units, so the codelength only ever falls.
 
 A phase is a few sweeps with one kind of unit. Moving nodes and merging modules in turn is enough
 where communities are clear. Where they are blurred, the search goes on with two costlier phases:
-merging many modules at once, and moving small parts of modules. A phase whose units are groups first
-contracts the graph, each group to one node with a loop, and its sweeps read only that smaller graph.
+merging many modules at once, and moving small parts of modules. A phase whose units are groups
+first contracts the graph, each group to one node with a loop, and its sweeps read only that.
 """
 
 import itertools

@@ -51,7 +51,7 @@ def _bray_curtis(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _steinhaus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A metric that is at most 2d / (1 + d) for a Bray-Curtis distance d, except between opposites."""
+    """A metric of at most 2d / (1 + d) for a Bray-Curtis distance d, except between opposites."""
     apart = _manhattan(a, b)
     return _quotient(2 * apart, apart + _manhattan(a, 0) + _manhattan(b, 0))
 

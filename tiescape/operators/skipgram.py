@@ -49,8 +49,8 @@ def _pair_weights(chances: np.ndarray, window: int) -> np.ndarray:
     """How much each place of each walk counts as context of each other place, then as noise.
 
     Near places count more, as with a window whose width is drawn at random. That is scaled by the
-    survival ``chances`` of all entries from the one to the other. A walk's noise nodes are shared by
-    all its pairs and weighted to stand for ``NEGATIVES_PER_PAIR`` each.
+    survival ``chances`` of all entries from the one to the other. A walk's noise nodes are shared
+    by all its pairs and weighted to stand for ``NEGATIVES_PER_PAIR`` each.
     """
     places = np.arange(chances.shape[1])
     ahead = places - places[:, None]

@@ -36,19 +36,18 @@ def _run_unfinished(folder: MapFolder, jobs: list[_Job]) -> None:
     spark, path = folder.spark, f"{folder.path}/progress.json"
     finished = json.loads(read_small_file(spark, path)) if exists(spark, path) else []
     for place, job in enumerate(jobs):
-        results = job.results
         record = {
             "job": job.name,
             "options": asdict(job.options),
             "source": fingerprint(spark, job.source),
         }
-        if finished[place:] and finished[place] == record | {"saved": fingerprint(spark, *results)}:
+        if finished[place : place + 1] == [record | {"saved": fingerprint(spark, *job.results)}]:
             log.info("Skipping the finished %s job", job.name)
             continue
         del finished[place:]
         write_small_file(spark, path, json.dumps(finished).encode())
         job.run(folder, job.options)
-        finished.append(record | {"saved": fingerprint(spark, *results)})
+        finished.append(record | {"saved": fingerprint(spark, *job.results)})
         write_small_file(spark, path, json.dumps(finished).encode())
 
 

@@ -24,12 +24,6 @@ _DIALECT = {
 }
 
 
-def _reader(spark: SparkSession, schema: str):
-    # Spark reads "" as null unless null has a spelling of its own; no text equals this one.
-    unused = uuid.uuid4().hex
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=unused)
-
-
 def write_csv(table: DataFrame, folder: str) -> None:
     """Write UTF-8 part files with a header each, in place of an earlier result."""
     table.write.options(**_DIALECT, lineSep="\n").csv(folder, mode="overwrite")
@@ -37,7 +31,11 @@ def write_csv(table: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote; a wrong header or a broken row is an error."""
-    return _reader(spark, schema).csv(path, lineSep="\n", mode="FAILFAST", enforceSchema=False)
+    # Only text can span lines, so a file of numbers is left for Spark to split. Spark reads "" as
+    # null unless null has a spelling of its own; no text equals a fresh random one.
+    options = {"multiLine": "string" in schema, "nullValue": uuid.uuid4().hex}
+    reader = spark.read.schema(schema).options(**_DIALECT, **options)
+    return reader.csv(path, lineSep="\n", mode="FAILFAST", enforceSchema=False)
 
 
 def read_label_entries(spark: SparkSession, path: str) -> DataFrame:
