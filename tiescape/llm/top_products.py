@@ -130,7 +130,7 @@ def _packed(rows: DataFrame, first: Column, size: int, name: str) -> DataFrame:
     """One row for every ``size`` rows: its ``number``, and under ``name`` the rows in order."""
     ranked = number_rows(rows, [first, "id"], "rank")
     packed = F.sort_array(F.collect_list(F.struct("rank", *rows.columns))).alias(name)
-    return stored(ranked.groupBy(F.expr(f"rank DIV {size}").alias("number")).agg(packed))
+    return ranked.groupBy(F.expr(f"rank DIV {size}").alias("number")).agg(packed)
 
 
 def _pair_up(blocks: DataFrame, n_blocks: int, buckets: DataFrame, numbers: range) -> DataFrame:
