@@ -254,11 +254,12 @@ def similarity_classes(docs: DataFrame, scheme: Scheme, tile_docs: int = TILE_DO
     tile = "leader", "low", "high"
     tiles = _tiles(originals, groups, tile_docs).repartition(*tile).sortWithinPartitions(*tile)
     schema = "doc_id bigint, root bigint, n_links bigint"
-    links = stored(map_batches(tiles, partial(_link_tiles, scheme), schema))
+    links, found = store(map_batches(tiles, partial(_link_tiles, scheme), schema))
     forest = links.where("doc_id != root").selectExpr("doc_id AS src", "root AS dst")
+    components = connected_components(forest, count=found["rows"])
     classes = (
         sizes.join(links.groupBy("doc_id").agg(F.sum("n_links").alias("links")), "doc_id", "left")
-        .join(connected_components(forest).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumnRenamed("doc_id", "original")
     )
     return corpus.docs.join(stored(classes), "original").selectExpr(
