@@ -67,7 +67,7 @@ def exact_threshold(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
-def _survey(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _census(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The size of each document's set, and the members that recur within a load of documents."""
 
     def rows(is_size: bool, keys, counts) -> pa.RecordBatch:
@@ -243,12 +243,12 @@ def similarity_classes(docs: DataFrame, scheme: Scheme, tile_docs: int = TILE_DO
     originals = corpus.originals
     texts = originals.select("doc_id", "text")
     is_size = F.col("is_size")
-    survey, totals = store(
-        map_batches(texts, partial(_survey, scheme), "is_size boolean, key bigint, count bigint"),
+    census, totals = store(
+        map_batches(texts, partial(_census, scheme), "is_size boolean, key bigint, count bigint"),
         members=F.sum(F.when(is_size, F.col("count"))),
     )
-    sizes = survey.where(is_size).selectExpr("key AS doc_id", "count AS size")
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity_table(survey.where(~is_size)))
+    sizes = census.where(is_size).selectExpr("key AS doc_id", "count AS size")
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity_table(census.where(~is_size)))
     groups = stored(_groups(texts, scheme, rarity, totals["members"] or 0).join(sizes, "doc_id"))
     rarity.unpersist()
     tile = "leader", "low", "high"
