@@ -43,7 +43,7 @@ def test_the_transducer_knows_exactly_its_entries(entries, others):
     asked = [*entries, *others]
     known, ids, word = transduce(compile_transducer(entries.items()), pa.array(asked, pa.binary()))
     assert known.tolist() == [each in entries for each in asked]
-    assert [tuple(ids[word == at]) for at in range(len(asked))] == [entries.get(w, ()) for w in asked]
+    assert all(tuple(ids[word == at]) == entries.get(each, ()) for at, each in enumerate(asked))
 
 
 def test_words_with_different_ids_share_their_ending():
@@ -73,7 +73,10 @@ def test_digests_of_every_document(spark, odd_tables, library):
         ids, decoded = expected(library, text)
         digests = sha256(np.array(ids, "<u4")).hexdigest(), sha256(decoded.encode()).hexdigest()
         wanted.append((doc_id, len(ids), *digests))
-    assert sorted(queries.token_digests(spark, odd_tables).collect()) == wanted
+    found = queries.token_digests(spark, odd_tables)
+    assert sorted(found.collect()) == wanted
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("apply(text") == 1 and "Exchange" not in plan
 
 
 @pytest.mark.parametrize("seen", [[], corpus.texts(5)])

@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiescape.functions.barrier import computed_once
 from tiescape.llm.mapped import MappedArrays
 from tiescape.llm.merges import Vocabulary
 from tiescape.llm.strings import owner_offsets, split_words, to_ragged
@@ -125,7 +126,7 @@ def encode(docs: DataFrame, bpe: Bpe) -> DataFrame:
     encoded by itself. A column named ``ids`` is replaced and all others pass through.
     """
     encoded = column_function(docs.sparkSession, bpe.encoder, "array<int>")
-    return docs.withColumn("ids", encoded("text"))
+    return docs.withColumn("ids", computed_once(encoded("text")))
 
 
 def decode(encoded: DataFrame, bpe: Bpe) -> DataFrame:
