@@ -17,9 +17,9 @@ def results(found):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**64 - 1])] * 3)))
-def test_multikey_quicksort_orders_and_measures_shared_beginnings(strings):
-    order, shared = multikey_quicksort(np.array(strings, np.uint64).reshape(-1, 3).T.copy())
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**64 - 1])] * 3)), st.integers(2, 12))
+def test_multikey_quicksort_orders_and_measures_shared_beginnings(strings, small):
+    order, shared = multikey_quicksort(np.array(strings, np.uint64).reshape(-1, 3).T.copy(), small)
     ordered = sorted(strings)
     assert [strings[at] for at in order] == ordered and sorted(order) == list(range(len(strings)))
     for before, string, count in zip(ordered, ordered[1:], shared[1:]):

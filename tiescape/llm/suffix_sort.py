@@ -1,8 +1,12 @@
-"""Multikey quicksort for many strings at once."""
+"""Multikey quicksort (Bentley and Sedgewick, 1997) for strings of 64-bit characters."""
 
 import numpy as np
 
-from tiescape.operators.batches import offsets_of, ranges
+from tiescape.operators.batches import ranges, run_starts
+
+# As in any quicksort, parts below this size are not worth a pivot of their own.
+SMALL_PART = 200
+_PIVOT_SAMPLE = 15
 
 
 def as_keys(rows: np.ndarray) -> np.ndarray:
@@ -12,33 +16,51 @@ def as_keys(rows: np.ndarray) -> np.ndarray:
     return padded.view(">u8").T.astype(np.uint64, order="C")
 
 
-def multikey_quicksort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def multikey_quicksort(keys: np.ndarray, small: int = SMALL_PART) -> tuple[np.ndarray, np.ndarray]:
     """Sort the strings that are the columns of ``keys``.
 
     Returns their order, and how many characters each shares with the one before it in that order.
-    A segment is split three ways by one character of a pivot, and only the middle part goes on to
-    the next character (Bentley and Sedgewick, 1997). All open segments are split in the same round.
+    A part is split three ways by one character of a pivot, and only the middle part goes on to the
+    next character.
     """
     width, count = keys.shape
-    characters, pivots = keys.ravel(), np.random.default_rng(0)
-    order, shared = np.empty(count, np.int64), np.full(count, width)
+    order, shared = np.arange(count), np.full(count, width)
     shared[:1] = 0
-    # A cursor is the place in ``characters`` of the next character of a string in an open segment.
-    cursors = np.arange(count)
-    start, size, depth = np.array([[0], [count], [0]])
-    while len(cursors):
-        first, seen = offsets_of(size)[:-1], characters[cursors]
-        pivot = np.repeat(seen[first + (pivots.random(len(size)) * size).astype(np.int64)], size)
-        parts, at = [], start
+    parts, small_parts = [(0, count, 0)], []
+    while parts:
+        start, size, depth = part = parts.pop()
+        if depth == width or size < 2:
+            continue
+        if size < small:
+            small_parts.append(part)
+            continue
+        rows = order[start : start + size].copy()
+        seen = keys[depth].take(rows)
+        sample = np.sort(seen[:: size // _PIVOT_SAMPLE + 1])
+        pivot, at = sample[len(sample) // 2], start
         for side, step in ((seen < pivot, 0), (seen == pivot, 1), (seen > pivot, 0)):
-            members, sizes = cursors.compress(side), np.add.reduceat(side, first, dtype=np.int64)
-            follows = (sizes > 0) & (at > start)
-            shared[at[follows]] = depth[follows]
-            goes_on = (sizes > 1) & (depth + step < width)
-            ends, moving = ~goes_on & (sizes > 0), np.repeat(goes_on, sizes)
-            order[ranges(at[ends], sizes[ends])] = members[~moving] % count
-            segments = at[goes_on], sizes[goes_on], depth[goes_on] + step
-            parts.append((members[moving] + step * count, *segments))
-            at = at + sizes
-        cursors, start, size, depth = map(np.concatenate, zip(*parts))
+            members = rows.compress(side)
+            order[at : at + len(members)] = members
+            if at > start and len(members):
+                shared[at] = depth
+            parts.append((at, len(members), depth + step))
+            at += len(members)
+    _finish(keys, order, shared, *np.array(sorted(small_parts), np.int64).reshape(-1, 3).T)
     return order, shared
+
+
+def _finish(keys, order, shared, starts: np.ndarray, sizes: np.ndarray, depths: np.ndarray) -> None:
+    """Sort all small parts together and in place, one character in each round."""
+    slots, part, depth = ranges(starts, sizes), np.repeat(starts, sizes), np.repeat(depths, sizes)
+    while len(slots):
+        rows = order[slots]
+        seen = keys[depth, rows]
+        ranked = np.argsort(seen)
+        ranked = ranked[np.sort(part[ranked] << 32 | np.arange(len(ranked))) & 0xFFFFFFFF]
+        order[slots] = rows[ranked]
+        firsts = run_starts(part, seen[ranked])
+        inner = firsts[slots[firsts] > part[firsts]]
+        shared[slots[inner]] = depth[inner]
+        sizes = np.diff(firsts, append=len(slots))
+        tied = np.repeat((sizes > 1) & (depth[firsts] + 1 < len(keys)), sizes)
+        slots, part, depth = slots[tied], np.repeat(slots[firsts], sizes)[tied], depth[tied] + 1
