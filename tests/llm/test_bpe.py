@@ -1,3 +1,4 @@
+import json
 from hashlib import sha256
 from pathlib import Path
 
@@ -29,6 +30,17 @@ def vocabulary(path):
     return Vocabulary.parse(Path(path).read_text("utf-8"))
 
 
+@pytest.fixture(scope="module")
+def lossless_path():
+    return bpe.tokenizer_file("byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module")
+def lossless(lossless_path):
+    content = Path(lossless_path).read_text("utf-8")
+    return Vocabulary.parse(content), Tokenizer.from_str(content)
+
+
 def expected(library, text):
     ids = library.encode(text or "", add_special_tokens=False).ids
     return ids, library.decode(ids, skip_special_tokens=False)
@@ -92,6 +104,37 @@ def test_the_lexicon_never_changes_the_ids(frame, path, library, seen):
     assert [row.decoded for row in bpe.decode(odd_ids, tokenizer).collect()] == ["", '! "']
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
-    with pytest.raises(ValueError, match="white space"):
-        Vocabulary.parse(Path(bpe.tokenizer_file("byte_bpe_50k.json")).read_text("utf-8"))
+FRAGMENTS = [*"  \n\n\t\x1c\x85\xa0\u2003\u3000a1!'s<é«あ😀", "the", "<|endoftext|>"]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+def test_pieces_never_split_a_word_that_keeps_its_white_space(lossless, texts):
+    vocabulary, library = lossless
+    pieces, offsets = vocabulary.cutter.pieces(pa.array(texts, pa.string()))
+    ids, piece = vocabulary.encode(pieces.to_pylist())
+    for text, start, end in zip(texts, offsets, offsets[1:]):
+        assert ids[(start <= piece) & (piece < end)].tolist() == expected(library, text)[0]
+
+
+def test_a_tokenizer_that_keeps_white_space_restores_every_text(frame, lossless_path, lossless):
+    library = lossless[1]
+    texts = [*corpus.ODD_TEXTS, *corpus.texts(5), "a\n\n<|endoftext|>  b ", " " * 5000]
+    docs = frame(list(enumerate(texts)))
+    tokenizer = bpe.build_bpe(docs, lossless_path)
+    rows = bpe.decode(bpe.encode(docs, tokenizer), tokenizer).collect()
+    assert [row.ids for row in rows] == [expected(library, text)[0] for text in texts]
+    assert [row.decoded for row in rows] == [text or "" for text in texts]
+    cut_short = expected(library, "a😀")[0][:-1]
+    decoded = bpe.decode(frame([(cut_short,)], "ids array<int>"), tokenizer).first().decoded
+    assert decoded == library.decode(cut_short) == "a\ufffd"
+
+
+@pytest.mark.parametrize(
+    ("part", "option"), [("pre_tokenizer", "add_prefix_space"), ("model", "byte_fallback")]
+)
+def test_options_that_would_give_other_ids_are_refused(lossless_path, part, option):
+    described = json.loads(Path(lossless_path).read_text("utf-8"))
+    described[part][option] = True
+    with pytest.raises(ValueError, match="supported"):
+        Vocabulary.parse(json.dumps(described))

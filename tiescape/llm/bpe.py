@@ -8,6 +8,7 @@ and merges only those that it doesn't find; the lexicon changes the speed, never
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tiescape.functions.barrier import computed_once
 from tiescape.llm.mapped import MappedArrays
 from tiescape.llm.merges import Vocabulary
-from tiescape.llm.strings import owner_offsets, split_words, to_ragged
+from tiescape.llm.strings import owner_offsets, to_ragged
 from tiescape.llm.tasks import (
     column_function,
     in_loads,
@@ -53,7 +54,7 @@ class Bpe:
         vocabulary, lexicon = self.vocabulary.value, self.lexicon.open()
 
         def encode_texts(texts: pa.Array) -> pa.Array:
-            words, text_offsets = split_words(texts)
+            words, text_offsets = vocabulary.cutter.pieces(texts)
             words = words.dictionary_encode()
             known, known_ids, known_word = transduce(lexicon, words.dictionary)
             unseen = np.flatnonzero(~known)
@@ -69,21 +70,31 @@ class Bpe:
         return encode_texts
 
     def decoder(self) -> Callable[[pa.Array], pa.Array]:
-        named = {number: token for token, number in self.vocabulary.value.ids.items()}
+        cutter, tokens = self.vocabulary.value.cutter, self.vocabulary.value.ids
+        spelled = {at: cutter.spelling(token) + cutter.separator for token, at in tokens.items()}
         # Ids start at the second entry; the two outer ones stand for all ids out of range.
-        spaced = [f"{named[at]} " if at in named else "" for at in range(-1, max(named) + 2)]
-        spaced = pa.array(spaced, pa.binary())
+        table = pa.array([spelled.get(at, b"") for at in range(-1, max(spelled) + 2)], pa.binary())
 
         def decode_lists(lists: pa.Array) -> pa.Array:
-            ids = lists.values.fill_null(-1).to_numpy().clip(-1, len(spaced) - 2)
-            joined = pc.binary_join(to_ragged(spaced.take(ids + 1), lists.offsets.to_numpy()), b"")
-            return pc.binary_replace_slice(joined, -1, 2**31 - 1, b"").view(pa.string())
+            ids = lists.values.fill_null(-1).to_numpy().clip(-1, len(table) - 2)
+            joined = pc.binary_join(to_ragged(table.take(ids + 1), lists.offsets.to_numpy()), b"")
+            if cutter.separator:
+                joined = pc.binary_replace_slice(joined, -len(cutter.separator), 2**31 - 1, b"")
+            return _as_text(joined)
 
         return decode_lists
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counted = (pc.value_counts(split_words(piece["text"])[0]) for piece in text_pieces(batches))
+def _as_text(blobs: pa.Array) -> pa.Array:
+    try:
+        return blobs.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([blob.decode(errors="replace") for blob in blobs.to_pylist()], pa.string())
+
+
+def _count_words(vocabulary: Broadcast, batches) -> Iterator[pa.RecordBatch]:
+    split = vocabulary.value.cutter.pieces
+    counted = (pc.value_counts(split(batch["text"])[0]) for batch in text_pieces(batches))
     for load in in_loads(counted, len, _COUNTS_AT_ONCE):
         words, counts = pa.concat_arrays(load).flatten()
         words = words.dictionary_encode()
@@ -108,7 +119,8 @@ def build_bpe(docs: DataFrame, path: str, lexicon_words: int = LEXICON_WORDS) ->
 
         return merge
 
-    counts = map_batches(docs.select("text"), _count_words, "word string, count bigint")
+    count = partial(_count_words, vocabulary)
+    counts = map_batches(docs.select("text"), count, "word string, count bigint")
     repeated = counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
     with temporary_tables(spark):
         frequent = spread(most_frequent(repeated, lexicon_words))
@@ -122,18 +134,21 @@ def encode(docs: DataFrame, bpe: Bpe) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``, without a shuffle.
 
     They equal those of the ``tokenizers`` library with nothing added, padded or cut; the name of a
-    special token in a text becomes that token. A null or blank text has no tokens. Each row is
-    encoded by itself. A column named ``ids`` is replaced and all others pass through.
+    special token in a text becomes that token. A null or empty text has no tokens, nor has a blank
+    one if the tokenizer drops white space. Each row is encoded by itself. A column named ``ids`` is
+    replaced and all others pass through.
     """
     encoded = column_function(docs.sparkSession, bpe.encoder, "array<int>")
     return docs.withColumn("ids", computed_once(encoded("text")))
 
 
 def decode(encoded: DataFrame, bpe: Bpe) -> DataFrame:
-    """Add ``decoded``: the tokens of ``ids``, special ones too, with a space between them.
+    """Add ``decoded``: the text of ``ids``, special tokens too, as ``tokenizers`` gives it.
 
-    Null and unknown ids are skipped, and a null list gives an empty text. A column named
-    ``decoded`` is replaced and all others pass through.
+    That is the very text that was encoded if the tokenizer keeps white space, and else its tokens
+    with a space between them. Null and unknown ids are skipped, a null list gives an empty text,
+    and part of a character becomes U+FFFD. A column named ``decoded`` is replaced and all others
+    pass through.
     """
     decoded = column_function(encoded.sparkSession, bpe.decoder, "string")
     return encoded.withColumn("decoded", decoded("ids"))

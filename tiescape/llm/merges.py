@@ -9,9 +9,9 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
 
+from tiescape.llm.cutters import SPECIAL_MARK, Cutter, byte_letters, cutter_for
 from tiescape.llm.strings import bytes_of, owners
 from tiescape.operators.batches import offsets_of, run_starts
 
@@ -19,72 +19,20 @@ LONG_WORD = 48
 _NO_MERGE = np.iinfo(np.int32).max
 _GONE = -1
 
-# Below the combining marks, nothing composes and all versions of Unicode agree.
-_LATIN = "".join(letter for letter in map(chr, range(0x300)) if not letter.isspace())
-_BEYOND_LATIN = "[^!-\u02ff]"
 
-
-class WordCutter:
-    """Normalises a piece of text and cuts it into words; a special token follows a space.
-
-    Beyond Latin script this is left to the file's own normaliser and pattern, so that their Unicode
-    tables apply and not Python's.
-    """
-
-    def __init__(self, content: str):
-        described, loaded = json.loads(content), Tokenizer.from_str(content)
-        self._normalizer, self._splitter = loaded.normalizer, loaded.pre_tokenizer[0]
-        pattern = described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        names = sorted((token["content"] for token in described["added_tokens"]), key=len)
-        names = "|".join(map(re.escape, reversed(names))) or "(?!)"
-        self._word, self._special = regex.compile(pattern), re.compile(f"({names})")
-        only_lowers = self._normalizer.normalize_str(_LATIN) == _LATIN.lower()
-        self._needs_care = re.compile(f"{_BEYOND_LATIN}|{names}" if only_lowers else "")
-
-    def __call__(self, piece: str) -> list[str]:
-        if not self._needs_care.search(piece):
-            return self._word.findall(piece.lower())
-        words = []
-        for place, part in enumerate(self._special.split(piece)):
-            if place % 2:
-                words.append(f" {part}")
-            else:
-                part = self._normalizer.normalize_str(part)
-                words += [word for word, _ in self._splitter.pre_tokenize_str(part)]
-        return words
-
-
-def _check_supported(content: str) -> None:
-    described, cutter = json.loads(content), Tokenizer.from_str(content).pre_tokenizer
-    model, added = described["model"], described["added_tokens"]
-    steps = (described["pre_tokenizer"] or {}).get("pretokenizers", [])
+def _check_supported(model: dict, added: list[dict]) -> None:
     options = "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
-    flags = "single_word", "lstrip", "rstrip", "normalized"
-    if (
-        model["type"] != "BPE"
-        or described["decoder"]
-        or not described["normalizer"]
-        or any(model.get(option) for option in options)
-        or any(token[flag] for token in added for flag in flags)
-        or any(re.search(r"\s", token["content"]) for token in added)
-        or [step["type"] for step in steps] != ["Split", "ByteLevel"]
-        or not steps[0]["invert"]
-        or steps[1]["use_regex"]
-        or [word for word, _ in cutter.pre_tokenize_str(" a\nb ")] != ["a", "b"]
-    ):
-        raise ValueError("Only byte-level BPE over words without their white space is supported.")
-
-
-def _byte_letters() -> list[str]:
-    """The letter that stands for each byte: itself if it is visible, else one from U+0100 on."""
-    letters = set(pre_tokenizers.ByteLevel.alphabet())
-    stand_ins = iter(sorted(letter for letter in letters if ord(letter) > 255))
-    return [letter if letter in letters else next(stand_ins) for letter in map(chr, range(256))]
+    if model["type"] != "BPE" or any(model.get(option) for option in options):
+        raise ValueError(f"Only BPE without {', '.join(options)} is supported.")
+    for token in added:
+        takes_context = token["single_word"] or token["lstrip"] or token["rstrip"]
+        if takes_context or re.search(r"\s", token["content"]):
+            raise ValueError(f"The special token {token['content']!r} is not supported.")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens and merges of a BPE model that drops white space and marks word ends instead.
+    """Tokens and merges of a byte-level BPE model, which may mark the ends of words.
 
     ``byte_ids`` has the token of each byte within a word, and in a second row at a word's end. The
     merge of rank r turns ``pairs[r]`` into ``merged[r]``.
@@ -94,34 +42,37 @@ class Vocabulary:
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
-    cut: WordCutter
+    special_words: pa.Array
+    cutter: Cutter
 
     @classmethod
     def parse(cls, content: str) -> "Vocabulary":
         """Read the JSON of a ``tokenizers`` file; refuse options that would give other ids here."""
-        _check_supported(content)
         described = json.loads(content)
         model, added = described["model"], described["added_tokens"]
+        _check_supported(model, added)
         ids = model["vocab"] | {token["content"]: token["id"] for token in added}
         ends = "", model.get("end_of_word_suffix") or ""
-        byte_ids = [[ids.get(letter + end, _GONE) for letter in _byte_letters()] for end in ends]
+        byte_ids = [[ids.get(letter + end, _GONE) for letter in byte_letters()] for end in ends]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         merged = np.array([ids[left + right] for left, right in merges], np.int64)
         last = ~pairs.duplicated("last")
-        return cls(ids, np.array(byte_ids), pairs[last], merged[last], WordCutter(content))
+        special = pa.array([SPECIAL_MARK + token["content"] for token in added], pa.string())
+        return cls(ids, np.array(byte_ids), pairs[last], merged[last], special, cutter_for(content))
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pieces of text without ASCII white space, and whose each id is."""
-        cut = list(map(self.cut, pieces))
-        words = list(chain.from_iterable(cut))
-        data, offsets = bytes_of(pa.array(words, pa.string()))
-        symbols, is_special = self.byte_ids[0, data], data[offsets[:-1]] == ord(" ")
+        """The ids of pieces of text as the cutter makes them, and whose each id is."""
+        cut = list(map(self.cutter.words, pieces))
+        words = pa.array(list(chain.from_iterable(cut)), pa.string())
+        data, offsets = bytes_of(words)
+        is_special = np.asarray(pc.is_in(words, self.special_words), bool)
+        symbols = self.byte_ids[0, data]
         symbols[offsets[1:] - 1] = self.byte_ids[1, data[offsets[1:] - 1]]
         for word in np.flatnonzero(is_special | (np.diff(offsets) > LONG_WORD)):
             own = symbols[offsets[word] : offsets[word + 1]]
             if is_special[word]:
-                ids = [self.ids[words[word][1:]]]
+                ids = [self.ids[words[word].as_py().removeprefix(SPECIAL_MARK)]]
             else:
                 ids = self._merge_by_heap(own[own != _GONE].tolist())
             own[: len(ids)], own[len(ids) :] = ids, _GONE
