@@ -3,7 +3,8 @@
 1. Members that recur are counted, so that a scheme can prefer signatures made of rare ones.
 2. Signatures are exchanged in packed form. The smallest id that has one is its leader.
 3. A document goes once to each of its leaders, however many signatures it shares with them.
-4. Each leader's group is cut into bounded tiles, and a tile is compared as one matrix product.
+4. In large groups, the near copies that must all link are found and counted as ``cliques``.
+5. A group's other pairs are cut into bounded tiles, and a tile is compared as one matrix product.
 
 No pair is ever emitted: a tile yields, per document, a count of links and one edge of a spanning
 forest. Two documents are compared under their first common leader only, so each link counts once.
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket
+from tiescape.llm.cliques import LINKS, find_cliques
 from tiescape.llm.documents import find_copies
 from tiescape.llm.strings import bytes_of, owners, tally, to_blobs
 from tiescape.llm.tasks import (
@@ -160,28 +162,45 @@ def _groups(docs: DataFrame, scheme: Scheme, rarity: Broadcast, n_members: int)
     return followers.select(both, "leader").distinct()
 
 
-def _tiles(docs: DataFrame, groups: DataFrame, tile_docs: int) -> DataFrame:
+def _blocks(groups: DataFrame) -> DataFrame:
+    """Each document's ``block`` in its group, and with how many ``partners`` that is paired.
+
+    The blocks of a group's largest clique come last, and meet only the ``loose`` ones before them.
+    """
+    parts = groups.groupBy("leader", "clique").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    plans = parts.groupBy("leader").agg(largest.alias("main"), F.sum("load").alias("load"))
+    plans = plans.selectExpr(
+        "leader",
+        "main.clique AS main_clique",
+        "int(ceil(coalesce(main.load, 0))) AS settled",
+        "int(ceil(load - coalesce(main.load, 0))) AS loose",
+    )
+    loose, settled, in_main = F.col("loose"), F.col("settled"), F.expr("clique = main_clique")
+    block = F.when(in_main, loose + bucket(settled, "doc_id")).otherwise(bucket(loose, "doc_id"))
+    partners = F.when(in_main, loose).otherwise(loose + settled)
+    planned = groups.join(stored(plans.where(loose > 0)), "leader")
+    return planned.withColumns({"block": block, "partners": partners})
+
+
+def _tiles(docs: DataFrame, groups: DataFrame, cliques: DataFrame) -> DataFrame:
     """Each document once per tile (leader, low, high) that pairs its ``block`` with another."""
-    load = F.greatest(F.count("*") / tile_docs, F.sum("size") / TILE_MEMBERS)
-    blocks = F.least(F.ceil(load), F.count("*")).cast("int").alias("blocks")
     places, found = store(
-        groups.join(stored(groups.groupBy("leader").agg(blocks)), "leader")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("leader", "blocks"))).alias("places"))
+        _blocks(groups.join(cliques.selectExpr("doc_id", "root AS clique"), "doc_id", "left"))
+        .groupBy("doc_id", F.coalesce("clique", "doc_id").alias("clique"))
+        .agg(F.sort_array(F.collect_list(F.struct("leader", "block", "partners"))).alias("places"))
     )
     candidates = docs.join(as_lookup(places.select("doc_id"), found["rows"]), "doc_id", "left_semi")
     placed = candidates.join(places, "doc_id").select("*", F.posexplode("places"))
-    return (
-        placed.withColumn("block", bucket(F.col("col.blocks"), "doc_id"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("col.blocks") - 1)))
-        .select(
-            *docs.columns,
-            "col.leader",
-            "block",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            F.slice("places.leader", 1, F.col("pos")).alias("earlier_leaders"),
-        )
+    other = F.explode(F.sequence(F.lit(0), F.col("col.partners") - 1))
+    return placed.withColumn("other", other).select(
+        *docs.columns,
+        "clique",
+        "col.leader",
+        "col.block",
+        F.least("col.block", "other").alias("low"),
+        F.greatest("col.block", "other").alias("high"),
+        F.slice("places.leader", 1, F.col("pos")).alias("earlier_leaders"),
     )
 
 
@@ -203,10 +222,11 @@ def overlaps(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _link_tile(tile: pa.RecordBatch, sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     """Rows doc_id, root and n_links, for the documents that have a link in this tile."""
-    ids, copies, block = (tile[name].to_numpy() for name in ("doc_id", "n_copies", "block"))
+    names = "doc_id", "n_copies", "block", "clique"
+    ids, copies, block, clique = (tile[name].to_numpy() for name in names)
     sizes = np.array([len(each) for each in sets])
     within_reach = sizes[:, None] * threshold.denominator >= sizes * threshold.numerator
-    due = within_reach & within_reach.T & (ids[:, None] != ids)
+    due = within_reach & within_reach.T & (clique[:, None] != clique)
     due &= overlaps(*flat_lists(tile["earlier_leaders"])) == 0
     if tile["low"][0] != tile["high"][0]:
         due &= block[:, None] != block
@@ -237,7 +257,8 @@ def similarity_classes(docs: DataFrame, scheme: Scheme, tile_docs: int = TILE_DO
 
     Documents link if the Jaccard similarity of their sets reaches the scheme's threshold; an empty
     set links with nothing. ``documents.find_copies`` says what a document is. Copies of a text are
-    joined as one. Different near copies cost the square of their number, spread over tiles.
+    joined as one, and near copies that form a clique cost as much as their number. Only candidates
+    that are too different for that cost its square, spread over tiles.
     """
     corpus = find_copies(docs)
     originals = corpus.originals
@@ -249,12 +270,14 @@ def similarity_classes(docs: DataFrame, scheme: Scheme, tile_docs: int = TILE_DO
     )
     sizes = census.where(is_size).selectExpr("key AS doc_id", "count AS size")
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity_table(census.where(~is_size)))
-    groups = stored(_groups(texts, scheme, rarity, totals["members"] or 0).join(sizes, "doc_id"))
+    load = F.least(F.greatest(F.col("size") / TILE_MEMBERS, F.lit(1 / tile_docs)), F.lit(1.0))
+    groups = _groups(texts, scheme, rarity, totals["members"] or 0)
+    groups = stored(groups.join(sizes.select("doc_id", load.alias("load")), "doc_id"))
     rarity.unpersist()
+    cliques = find_cliques(originals, groups, scheme.sets, scheme.threshold)
     tile = "leader", "low", "high"
-    tiles = _tiles(originals, groups, tile_docs).repartition(*tile).sortWithinPartitions(*tile)
-    schema = "doc_id bigint, root bigint, n_links bigint"
-    links, found = store(map_batches(tiles, partial(_link_tiles, scheme), schema))
+    tiles = _tiles(originals, groups, cliques).repartition(*tile).sortWithinPartitions(*tile)
+    links, found = store(map_batches(tiles, partial(_link_tiles, scheme), LINKS).union(cliques))
     forest = links.where("doc_id != root").selectExpr("doc_id AS src", "root AS dst")
     components = connected_components(forest, count=found["rows"])
     classes = (
