@@ -34,22 +34,32 @@ def _triangle_weights(edges: DataFrame) -> DataFrame:
 
     Edges are pointed at their end of higher degree. No node then points at more than
     sqrt(2 * edges) others, however large a hub is, and each triangle is found exactly once, as a
-    target that the two ends of its lowest edge share.
+    target that the two ends of its lowest edge share. That target outranks both, so an edge takes
+    only the higher targets of its lower end through the one shuffle that brings it to the other.
     """
     upward = F.col("src_degree") <= F.col("dst_degree")
     pointed = edges.select(
         F.when(upward, F.col("src")).otherwise(F.col("dst")).alias("src"),
         F.when(upward, F.col("dst")).otherwise(F.col("src")).alias("dst"),
+        F.greatest("src_degree", "dst_degree").alias("degree"),
         "weight",
     )
-    targets = pointed.groupBy(F.col("src").alias("node")).agg(
-        F.map_from_entries(F.collect_list(F.struct("dst", "weight"))).alias("targets")
+    ranked = F.sort_array(F.collect_list(F.struct("degree", "dst", "weight"))).alias("ranked")
+    lists = "ranked.dst AS ids", "ranked.weight AS weights"
+    targets = materialize(pointed.groupBy("src").agg(ranked).selectExpr("src", *lists))
+    higher = [F.slice(name, F.col("pos") + 2, F.size(name)) for name in ("ids", "weights")]
+    lower_ends = (
+        targets.select("*", F.posexplode("ids").alias("pos", "dst"))
+        .where("pos + 1 < size(ids)")
+        .withColumns({"weight": F.expr("weights[pos]"), "src_targets": F.map_from_arrays(*higher)})
     )
+    upper_ends = targets.selectExpr("src AS dst", "map_from_arrays(ids, weights) AS dst_targets")
     # Zipping hashes both maps once per edge; a lookup per triangle would scan them each time.
     zipped = F.map_zip_with("src_targets", "dst_targets", lambda _, one, other: F.array(one, other))
     shared = F.map_filter(zipped, lambda _, weights: F.isnotnull(weights[0] + weights[1]))
+    # Spark underestimates what a generator yields, and without the hint might broadcast it.
     triangles = (
-        with_ends(pointed, materialize(targets), "targets")
+        lower_ends.join(upper_ends.hint("merge"), "dst")
         .select("src", "dst", "weight", F.explode(shared).alias("top", "to_top"))
         .selectExpr("*", "to_top[0] AS src_top", "to_top[1] AS dst_top")
     )
