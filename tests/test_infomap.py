@@ -1,4 +1,5 @@
 import itertools
+import random
 from collections import defaultdict
 
 import pytest
@@ -73,6 +74,16 @@ def test_a_lattice_full_of_ties_is_clustered_as_well_as_sequentially(spark):
     assert_as_short_as_sequential(edges, dict(found.collect()))
 
 
+def test_sparse_communities_with_a_seventh_of_the_edges_between_them(spark):
+    draw, edges = random.Random(0), set()
+    while len(edges) < 2400:
+        one, other = draw.sample(range(600), 2)
+        if (one // 50 != other // 50) == (len(edges) % 7 == 0):
+            edges.add((min(one, other), max(one, other)))
+    found = infomap(graph_of(spark, dict.fromkeys(edges, 1)))
+    assert_as_short_as_sequential(sorted(edges), dict(found.collect()))
+
+
 def test_edge_list_communities_are_as_good_as_sequential_ones(spark, sample_tables):
     edges = [(a, b) for (a, b), n in line_counts(sample_tables).items() if a != b and n >= 10]
     community = dict(infomap_communities(spark, sample_tables).collect())

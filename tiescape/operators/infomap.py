@@ -6,9 +6,10 @@ Strasser, Wagner and Zeitz (2018). A sweep that lengthens the code is taken back
 with fewer units, so the codelength only ever falls.
 
 A phase is a few sweeps with one kind of unit. Moving nodes and merging modules in turn is enough
-where communities are clear. Where they are blurred, the search goes on with two costlier phases:
-merging many modules at once, and moving small parts of modules. A phase whose units are groups
-first contracts the graph, each group to one node with a loop, and its sweeps read only that.
+where communities are clear. Blurred ones need two costlier phases: merging many modules at once,
+and moving small parts of modules. Even a search that has settled tries the parts once, and goes on
+if they shorten the code. A phase whose units are groups first contracts the graph, each group to
+one node with a loop, and its sweeps read only that.
 """
 
 import itertools
@@ -37,8 +38,7 @@ log = logging.getLogger(__name__)
 # Gains below these shares of the codelength are not worth another sweep.
 TOLERANCE = 0.002
 BLURRED_TOLERANCE = 0.0005
-# Communities count as blurred while more than this share of the edges runs between modules.
-BLURRED_CUT = 0.15
+OPENING_PHASES = 4
 SWEEPS_OF_NODES = 2
 SWEEPS_OF_GROUPS = 3
 SWEEPS_OF_GATHERING = 6
@@ -184,12 +184,17 @@ class _Search:
         return trial if trial.bits < partition.bits else partition
 
     def improve(self, partition: _Partition) -> _Partition:
-        for count, phase in enumerate(itertools.cycle([self.move_modules, self.move_nodes]), 1):
+        phases = itertools.cycle([self.move_modules, self.move_nodes])
+        for phase in itertools.islice(phases, OPENING_PHASES):
             before, partition = partition, phase(partition)
             if before.settled and partition.settled and partition.gain_over(before) < TOLERANCE:
-                return partition
-            if count >= 4 and partition.total_cut > BLURRED_CUT * self.n_arcs:
-                return self._sharpen(partition)
+                return self._probe(partition)
+        return self._sharpen(partition)
+
+    def _probe(self, settled: _Partition) -> _Partition:
+        self._tolerance = BLURRED_TOLERANCE
+        tried = self.move_parts(settled)
+        return tried if tried.gain_over(settled) < TOLERANCE / 2 else self._sharpen(tried)
 
     def _sharpen(self, partition: _Partition) -> _Partition:
         """Parts are drawn at random, so this ends only after two idle turns in a row."""
