@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import brute_force
 from tests.test_components import flooded
 from tiescape.llm import set_join
-from tiescape.llm.cliques import near_centre
-from tiescape.llm.ngram_join import ngram_classes
+from tiescape.llm.cliques import near_centre, reaching_anchor
+from tiescape.llm.ngram_join import drop_near_duplicates, ngram_classes
 
 
 def edited(number, n_edits, family="w"):
@@ -67,3 +68,26 @@ def test_links_into_and_around_cliques_are_all_counted_once(frame, tile_rows):
         (doc, min(groups.get(doc, [doc])), n_links[doc]) for doc in range(len(texts))
     ]
     assert tile_rows[0] > 0
+
+
+def test_a_chain_reaches_the_anchor_but_another_witness_need_not():
+    sets = [np.arange(first, first + 9, dtype=np.uint64) for first in (50, 0, 0, 1, 2, 4, 51)]
+    reached = reaching_anchor(sets, np.arange(len(sets)) < 3, Fraction(4, 5))
+    assert np.flatnonzero(reached).tolist() == [1, 2, 3, 4]
+
+
+def test_a_connected_crowd_is_dropped_without_being_a_clique(frame, tile_rows):
+    # Four edits leave a text linked with the lightly edited ones, but not with its like.
+    texts = [edited(number, 4 * (number % 2)) + f" end{number}" for number in range(1500)]
+    assert not brute_force.is_similar(*(brute_force.shingles(texts[at], 5) for at in (1, 3)), 0.8)
+    kept = drop_near_duplicates(frame(list(enumerate(texts))), tile_docs=32)
+    assert [row.doc_id for row in kept.collect()] == [0] and tile_rows == [0]
+
+
+def test_dropping_keeps_apart_what_no_link_joins(frame):
+    edits = [1, 2, 3, 3, 4, 4, 5, 5, 6, 9]
+    texts = [edited(number, edits[number % 10], "vww"[number % 3]) for number in range(300)]
+    rows = list(enumerate(texts[::-1] + texts[:40]))
+    classes = brute_force.classes({doc: brute_force.shingles(text, 5) for doc, text in rows}, 0.8)
+    kept = sorted(row.doc_id for row in drop_near_duplicates(frame(rows), tile_docs=8).collect())
+    assert kept == sorted({component for _, _, component, _ in classes}) and len(kept) > 2

@@ -4,6 +4,9 @@ Jaccard distance obeys the triangle inequality. All sets within half the allowed
 *centre* are therefore a clique, whose links can be counted without comparing any two of them. The
 centre of a crowd of candidates has the members that most of a few *witnesses* hold: for edited
 copies of one text, that is the text before the edits. A poor centre costs time, but never a link.
+
+Where only the components are wanted, a connected group is as good as a clique. Then a set qualifies
+if links within its block lead to the *anchor*, the witness that is nearest to the centre.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,31 +19,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket
+from tiescape.llm.overlaps import similar
 from tiescape.llm.strings import tally
 from tiescape.llm.tasks import map_batches, store, stored
 from tiescape.operators.batches import key_groups, offsets_of
+from tiescape.operators.components import lowest_reachable
 from tiescape.runtime import as_lookup, empty_table
 
 LINKS = "doc_id bigint, root bigint, n_links bigint"
 WITNESSES = 7
 
 SetMaker = Callable[[pa.Array], list[np.ndarray]]
+# From a block's sets and which of them are witnesses, to those that join the crowd's clique.
+Sieve = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
 
 
-def near_centre(sets: list[np.ndarray], is_witness: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Mark sets of which any two have a Jaccard similarity of at least ``threshold``."""
+def _against_centre(sets: list[np.ndarray], is_witness: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sizes of each set's intersection and union with the witnesses' centre."""
     members, holders = tally(np.concatenate([sets[at] for at in np.flatnonzero(is_witness)]))
     centre = members[2 * holders > is_witness.sum()]
     sizes = np.array([len(each) for each in sets])
     shared = np.diff(offsets_of(np.isin(np.concatenate(sets), centre))[offsets_of(sizes)])
+    return shared, sizes + len(centre) - shared
+
+
+def near_centre(sets: list[np.ndarray], is_witness: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Mark sets of which any two have a Jaccard similarity of at least ``threshold``."""
+    shared, union = _against_centre(sets, is_witness)
     halfway = (1 + threshold) / 2
-    return shared * halfway.denominator >= (sizes + len(centre) - shared) * halfway.numerator
+    return shared * halfway.denominator >= union * halfway.numerator
+
+
+def reaching_anchor(
+    sets: list[np.ndarray], is_witness: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """Mark the anchor's component. All blocks with the same witnesses, in the same order, agree on
+    the anchor, so what they mark is connected."""
+    shared, union = _against_centre(sets, is_witness)
+    anchor = np.argmax(np.where(is_witness, shared / union, -1))
+    roots = lowest_reachable(len(sets), *np.nonzero(np.triu(similar(sets, threshold), 1)))
+    return roots == roots[anchor]
 
 
-def _sift_blocks(sets_of: SetMaker, threshold: Fraction, batches) -> Iterator[pa.RecordBatch]:
+def _sift_blocks(sets_of: SetMaker, sieve: Sieve, batches) -> Iterator[pa.RecordBatch]:
     for block in key_groups(batches, "crowd", "block"):
         is_witness = np.asarray(block["is_witness"])
-        near = near_centre(sets_of(block["text"]), is_witness, threshold)
+        near = sieve(sets_of(block["text"]), is_witness)
         yield block.select(["doc_id", "crowd", "n_copies"]).filter(near & ~is_witness)
 
 
@@ -61,9 +85,7 @@ def _places(groups: DataFrame, crowds: DataFrame) -> DataFrame:
     )
 
 
-def find_cliques(
-    docs: DataFrame, groups: DataFrame, sets_of: SetMaker, threshold: Fraction
-) -> DataFrame:
+def find_cliques(docs: DataFrame, groups: DataFrame, sets_of: SetMaker, sieve: Sieve) -> DataFrame:
     """(doc_id, root, n_links) for each document in a clique, whose ``root`` is its smallest id.
 
     ``docs`` has doc_id, text and n_copies. ``groups`` has doc_id, leader and the ``load`` that the
@@ -76,8 +98,8 @@ def find_cliques(
         return empty_table(docs.sparkSession, LINKS)
     places, found = store(_places(groups, crowds))
     blocks = docs.join(as_lookup(places, found["rows"]), "doc_id")
-    blocks = blocks.repartition("crowd", "block").sortWithinPartitions("crowd", "block")
-    sift = partial(_sift_blocks, sets_of, threshold)
+    blocks = blocks.repartition("crowd", "block").sortWithinPartitions("crowd", "block", "doc_id")
+    sift = partial(_sift_blocks, sets_of, sieve)
     near = stored(map_batches(blocks, sift, "doc_id bigint, crowd bigint, n_copies bigint"))
     totals = F.min("doc_id").alias("root"), F.sum("n_copies").alias("n_members")
     members = near.join(stored(near.groupBy("crowd").agg(*totals)), "crowd")

@@ -100,11 +100,16 @@ def ngram_classes(
     return classes.withColumnRenamed("size", "n_shingles")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_docs: int = TILE_DOCS
+) -> DataFrame:
     """Keep one row of each class of ``ngram_classes``, that with the smallest id, in all its
-    columns. Rows without an id stay."""
+    columns. Rows without an id or without words stay, and an empty table stays empty.
+
+    Links are not counted, so documents already known to be connected are not compared.
+    """
     docs = one_row_per_id(docs)
-    surplus = ngram_classes(docs, width, threshold).where("doc_id != component_id")
-    surplus, found = store(surplus.select("doc_id"))
+    classes = similarity_classes(docs, PartEnum(width, threshold), tile_docs, count_links=False)
+    surplus, found = store(classes.where("doc_id != component_id").select("doc_id"))
     kept = docs.join(as_lookup(surplus, found["rows"]), "doc_id", "left_anti")
     return kept.select(*map(quoted, docs.columns))

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket
-from tiescape.llm.cliques import LINKS, find_cliques
+from tiescape.llm.cliques import LINKS, find_cliques, near_centre, reaching_anchor
 from tiescape.llm.documents import find_copies
-from tiescape.llm.strings import bytes_of, owners, tally, to_blobs
+from tiescape.llm.overlaps import overlaps, similar
+from tiescape.llm.strings import bytes_of, tally, to_blobs
 from tiescape.llm.tasks import (
     PIECE_BYTES,
     in_loads,
@@ -35,7 +36,7 @@ from tiescape.llm.tasks import (
     stored,
     text_pieces,
 )
-from tiescape.operators.batches import flat_lists, key_groups, offsets_of, run_starts
+from tiescape.operators.batches import flat_lists, key_groups, run_starts
 from tiescape.operators.components import connected_components, lowest_reachable
 from tiescape.runtime import as_lookup, block_count
 
@@ -49,7 +50,6 @@ TILE_DOCS, TILE_MEMBERS = 512, 400_000
 
 _RARITY_SHIFT = np.uint64(40)
 _MAY_BE_HOT = np.uint64(1)
-_PRODUCT_COLUMNS = 4096
 
 
 class Scheme(Protocol):
@@ -204,22 +204,6 @@ def _tiles(docs: DataFrame, groups: DataFrame, cliques: DataFrame) -> DataFrame:
     )
 
 
-def overlaps(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For sets laid end to end, how many values each two share; the diagonal means nothing."""
-    order = np.argsort(values)
-    counts = np.diff(run_starts(values[order]), append=len(values))
-    owner = owners(offsets_of(lengths))[order[np.repeat(counts > 1, counts)]]
-    offsets = offsets_of(counts[counts > 1])
-    column, shared = owners(offsets), np.zeros((len(lengths), len(lengths)), np.int64)
-    for first in range(0, len(offsets) - 1, _PRODUCT_COLUMNS):
-        last = min(first + _PRODUCT_COLUMNS, len(offsets) - 1)
-        part = slice(offsets[first], offsets[last])
-        holds = np.zeros((len(lengths), last - first), np.float32)
-        holds[owner[part], column[part] - first] = 1
-        shared += (holds @ holds.T).astype(np.int64)
-    return shared
-
-
 def _link_tile(tile: pa.RecordBatch, sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     """Rows doc_id, root and n_links, for the documents that have a link in this tile."""
     names = "doc_id", "n_copies", "block", "clique"
@@ -233,10 +217,8 @@ def _link_tile(tile: pa.RecordBatch, sets: list[np.ndarray], threshold: Fraction
     asked = np.flatnonzero(due.any(axis=0))
     if not len(asked):
         return np.empty((3, 0), np.int64)
-    ids, sizes, due = ids[asked], sizes[asked], due[np.ix_(asked, asked)]
-    shared = overlaps(np.concatenate([sets[at] for at in asked]), sizes)
-    union = sizes[:, None] + sizes - shared
-    linked = due & (shared * threshold.denominator >= union * threshold.numerator)
+    ids, due = ids[asked], due[np.ix_(asked, asked)]
+    linked = due & similar([sets[at] for at in asked], threshold)
     roots = ids[lowest_reachable(len(ids), *np.nonzero(np.triu(linked)))]
     return np.stack([ids, roots, linked @ copies[asked]])[:, linked.any(axis=0)]
 
@@ -252,13 +234,18 @@ def _link_tiles(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch(list(np.hstack(links)), ["doc_id", "root", "n_links"])
 
 
-def similarity_classes(docs: DataFrame, scheme: Scheme, tile_docs: int = TILE_DOCS) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, scheme: Scheme, tile_docs: int = TILE_DOCS, count_links: bool = True
+) -> DataFrame:
     """(doc_id, size, component_id, n_links) for each document of ``docs`` (doc_id, text).
 
     Documents link if the Jaccard similarity of their sets reaches the scheme's threshold; an empty
     set links with nothing. ``documents.find_copies`` says what a document is. Copies of a text are
     joined as one, and near copies that form a clique cost as much as their number. Only candidates
     that are too different for that cost its square, spread over tiles.
+
+    Without ``count_links`` there is no n_links. The components are the same, and near copies then
+    need only be connected, not a clique, to cost as much as their number.
     """
     corpus = find_copies(docs)
     originals = corpus.originals
@@ -274,7 +261,8 @@ def similarity_classes(docs: DataFrame, scheme: Scheme, tile_docs: int = TILE_DO
     groups = _groups(texts, scheme, rarity, totals["members"] or 0)
     groups = stored(groups.join(sizes.select("doc_id", load.alias("load")), "doc_id"))
     rarity.unpersist()
-    cliques = find_cliques(originals, groups, scheme.sets, scheme.threshold)
+    sieve = partial(near_centre if count_links else reaching_anchor, threshold=scheme.threshold)
+    cliques = find_cliques(originals, groups, scheme.sets, sieve)
     tile = "leader", "low", "high"
     tiles = _tiles(originals, groups, cliques).repartition(*tile).sortWithinPartitions(*tile)
     links, found = store(map_batches(tiles, partial(_link_tiles, scheme), LINKS).union(cliques))
@@ -285,12 +273,13 @@ def similarity_classes(docs: DataFrame, scheme: Scheme, tile_docs: int = TILE_DO
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumnRenamed("doc_id", "original")
     )
-    return corpus.docs.join(stored(classes), "original").selectExpr(
+    classes = corpus.docs.join(stored(classes), "original").selectExpr(
         "doc_id",
         "size",
         "if(size > 0, coalesce(component, original), doc_id) AS component_id",
         "if(size > 0, n_copies - 1 + coalesce(links, 0), 0) AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def size_bands(size: int, threshold: Fraction) -> Iterator[tuple[int, int]]:
