@@ -3,6 +3,7 @@ import pytest
 from tests.brute_force import frame
 from tiescape.plans import merge
 from tiescape.plans.merge import GrowingGraph
+from tiescape.sources.graph_store import read_graph
 
 
 def delivery(spark, first_id, pairs):
@@ -37,6 +38,19 @@ def test_interactions_count_once_across_repeated_and_overlapping_deliveries(spar
     ]
 
 
+def test_a_delivery_writes_only_what_it_adds_until_the_layers_are_summed(spark, store, tmp_path):
+    def last_layer():
+        layer = read_graph(spark, str(max((tmp_path / "layers").iterdir())))
+        return [sorted(table.collect()) for table in layer]
+
+    store = GrowingGraph(spark, str(tmp_path), max_layers=2)
+    store.merge(delivery(spark, 0, ["zb"] * 10))
+    assert last_layer() == [[(41, "z", None)], [(5, 41, 10)]]
+    store.merge(delivery(spark, 9, ["zb"] * 3))
+    whole = [[(1, "a", 1), (5, "b", 1), (41, "z", None)], [(1, 5, 12), (5, 41, 12)]]
+    assert last_layer() == contents(store) == whole
+
+
 def test_a_stop_before_the_commit_leaves_the_old_graph(spark, store, monkeypatch):
     def lose_power(*_):
         raise OSError("made-up failure")

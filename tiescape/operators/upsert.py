@@ -22,10 +22,11 @@ def next_free_id(nodes: DataFrame, edge_rows: DataFrame) -> int:
     return used.select(F.coalesce(F.max("node") + 1, F.lit(0))).first()[0]
 
 
-def upsert_pairs(
+def additions(
     graph: Graph, pairs: DataFrame, first_id: int, min_weight: int = DEFAULT_MIN_WEIGHT
 ) -> Graph:
-    """The graph after pairs of names have been added; edges gain a ``status``.
+    """What pairs of names add to a graph: new nodes, and the ``weight`` that edges gain, each with
+    the ``status`` inserted or updated. The graph may hold an edge in several rows.
 
     A pair strengthens its edge if there is one, and otherwise becomes one if it is frequent
     enough. New names on new edges are numbered from ``first_id`` and have no community yet.
@@ -37,24 +38,14 @@ def upsert_pairs(
         .distinct()
         .join(graph.nodes, "name", "left_anti")
     )
-    nodes = materialize(
-        graph.nodes.unionByName(
-            number_rows(newcomers, ["name"], "node", first_id), allowMissingColumns=True
-        )
-    )
-    ids = nodes.selectExpr("name AS node", "node AS id")
-    added = with_ends(counts, ids, "id").selectExpr(
-        "src_id AS src", "dst_id AS dst", "weight AS new"
-    )
-    stacked = graph.edges.withColumnRenamed("weight", "old").unionByName(
-        added, allowMissingColumns=True
-    )
-    merged = stacked.fillna(0).groupBy(*ordered_ends()).agg(
-        F.sum("old").alias("old"), F.sum("new").alias("new")
-    )
-    old, new = F.col("old"), F.col("new")
-    status = F.when(old == 0, "inserted").when(new == 0, "unchanged").otherwise("updated")
-    edges = merged.where((old > 0) | (new >= min_weight)).select(
-        "src", "dst", (old + new).alias("weight"), status.alias("status")
-    )
-    return Graph(nodes, edges)
+    newcomers = number_rows(newcomers, ["name"], "node", first_id)
+    newcomers = newcomers.selectExpr("node", "name", "bigint(NULL) AS community")
+    ids = graph.nodes.unionByName(newcomers).selectExpr("name AS node", "node AS id")
+    gains = with_ends(counts, ids, "id").selectExpr("src_id AS src", "dst_id AS dst", "weight")
+    gains = materialize(gains.select(*ordered_ends(), "weight"))
+    # Narrowing the edges to a small delivery first lets Spark scan them without a shuffle.
+    known = graph.edges.join(gains, ["src", "dst"], "left_semi")
+    known = known.selectExpr("src", "dst", "'updated' AS status").distinct()
+    gains = gains.join(known, ["src", "dst"], "left")
+    edges = gains.where(F.col("status").isNotNull() | (F.col("weight") >= min_weight))
+    return Graph(newcomers, materialize(edges.fillna({"status": "inserted"})))

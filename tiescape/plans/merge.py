@@ -1,77 +1,118 @@
 """A graph that grows by deliveries of interactions.
 
-Every delivery makes a new numbered version in a folder of its own. A version exists from the
-moment its small commit file does, and that file is written last, so a reader sees the old graph or
-the new one but never a mix. Versions also list the interactions that they took in, so a delivery
-that comes again, whole or in part, is not counted twice. One writer at a time is assumed.
+A delivery writes only what it adds, as a *layer*: its new nodes, and the weight that edges gain.
+The graph is the sum of its layers, and every so often a delivery writes that sum as one new layer.
+
+A version exists from the moment its small commit file does, which lists its layers. That file is
+written last, so a reader sees the old graph or the new one but never a mix. Versions also list the
+interactions that they took in, so a delivery that comes again, whole or in part, is not counted
+twice. One writer at a time is assumed.
 """
 
 import json
 import uuid
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiescape.operators.graph import DEFAULT_MIN_WEIGHT, Graph, simplify, with_ends
 from tiescape.operators.pairs import distinct_interactions
-from tiescape.operators.upsert import next_free_id, upsert_pairs
-from tiescape.runtime import materialize, measure
+from tiescape.operators.upsert import additions, next_free_id
+from tiescape.runtime import measure
 from tiescape.sources.folders import children, read_small_file, write_small_file
 from tiescape.sources.graph_store import read_graph, write_graph
 
+MAX_LAYERS = 16
+
+
+class _Version(NamedTuple):
+    layers: list[str]
+    deliveries: list[str]  # The layers, present or superseded, that list their interactions.
+    next_id: int
+
+
+def _stacked(layers: list[Graph]) -> Graph:
+    """The rows of all layers; an edge may come several times."""
+    return Graph(*(reduce(DataFrame.unionByName, tables) for tables in zip(*layers)))
+
+
+def _summed(rows: Graph) -> Graph:
+    return Graph(rows.nodes, rows.edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+
 
 class GrowingGraph:
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, max_layers: int = MAX_LAYERS):
+        self._spark, self._folder, self._max_layers = spark, folder, max_layers
 
     def start_from(self, nodes: DataFrame, edge_rows: DataFrame) -> None:
         """Store a repaired copy of a saved graph as the first version, unless there is one."""
         if not self._commit_names():
-            self._commit(simplify(nodes, edge_rows), next_free_id(nodes, edge_rows), [])
+            layer = self._write_layer(simplify(nodes, edge_rows))
+            self._commit(_Version([layer], [], next_free_id(nodes, edge_rows)))
 
     def current(self) -> Graph:
-        return read_graph(self._spark, self._data(self._latest()["version"]))
+        latest = self._latest()
+        return _summed(self._rows(latest)) if len(latest.layers) > 1 else self._rows(latest)
 
     def merge(self, interactions: DataFrame, min_weight: int = DEFAULT_MIN_WEIGHT) -> DataFrame:
-        """Take in a delivery. Returns all edges, with their names and what became of each."""
-        latest, graph = self._latest(), self.current()
-        fresh = distinct_interactions(interactions)
-        if ledgers := [f"{self._data(name)}/interactions" for name in latest["deliveries"]]:
-            taken = self._spark.read.schema("interaction_id bigint").parquet(*ledgers)
-            fresh = fresh.join(taken, "interaction_id", "left_anti")
-        fresh, size = measure(fresh)
+        """Take in a delivery. Returns all edges, with their names and what became of each; that
+        table costs nothing unless it is used."""
+        latest = self._latest()
+        nodes, edges = before = self._rows(latest)
+        edges = edges.selectExpr("*", "string(NULL) AS status")
+        fresh, size = measure(self._unseen(distinct_interactions(interactions), latest))
         if size["rows"]:
-            nodes, edges = upsert_pairs(graph, fresh, latest["next_id"], min_weight)
-            edges = materialize(edges)
-            next_id = latest["next_id"] + nodes.where(F.col("node") >= latest["next_id"]).count()
-            self._commit(Graph(nodes, edges), next_id, latest["deliveries"], fresh)
-        else:
-            nodes, edges = graph.nodes, graph.edges.withColumn("status", F.lit("unchanged"))
+            added = additions(before, fresh, latest.next_id, min_weight)
+            self._append(latest, Graph(added.nodes, added.edges.drop("status")), fresh)
+            nodes, edges = _stacked([Graph(nodes, edges), added])
+        edges = edges.groupBy("src", "dst").agg(
+            F.sum("weight").alias("weight"),
+            F.bool_or(F.col("status") == "inserted").alias("is_new"),
+        )
+        is_new = F.col("is_new")
+        status = F.when(is_new, "inserted").when(~is_new, "updated").otherwise("unchanged")
         named = with_ends(edges, nodes, "name")
-        return named.select("src", "dst", "src_name", "dst_name", "weight", "status")
+        return named.select("src", "dst", "src_name", "dst_name", "weight", status.alias("status"))
+
+    def _unseen(self, interactions: DataFrame, version: _Version) -> DataFrame:
+        if not version.deliveries:
+            return interactions
+        ledgers = [f"{self._data(layer)}/interactions" for layer in version.deliveries]
+        taken = self._spark.read.schema("interaction_id bigint").parquet(*ledgers)
+        again = taken.join(interactions, "interaction_id", "left_semi")
+        return interactions.join(again, "interaction_id", "left_anti")
+
+    def _append(self, latest: _Version, added: Graph, taken: DataFrame) -> None:
+        below, next_id = latest.layers, latest.next_id + added.nodes.count()
+        if len(below) >= self._max_layers:
+            below, added = [], _summed(_stacked([self._rows(latest), added]))
+        layer = self._write_layer(added)
+        taken.select("interaction_id").write.parquet(f"{self._data(layer)}/interactions")
+        self._commit(_Version([*below, layer], [*latest.deliveries, layer], next_id))
 
-    def _data(self, version: str) -> str:
-        return f"{self._folder}/versions/{version}"
+    def _data(self, layer: str) -> str:
+        return f"{self._folder}/layers/{layer}"
+
+    def _rows(self, version: _Version) -> Graph:
+        return _stacked([read_graph(self._spark, self._data(layer)) for layer in version.layers])
+
+    def _write_layer(self, graph: Graph) -> str:
+        layer = f"{len(self._commit_names()):08d}-{uuid.uuid4().hex}"
+        write_graph(graph, self._data(layer))
+        return layer
 
     def _commit_names(self) -> list[str]:
         names = children(self._spark, f"{self._folder}/commits")
         return [name for name in names if name.endswith(".json")]
 
-    def _latest(self) -> dict:
+    def _latest(self) -> _Version:
         if not (names := self._commit_names()):
             raise FileNotFoundError(f"No graph has been stored in {self._folder}.")
-        return json.loads(read_small_file(self._spark, f"{self._folder}/commits/{names[-1]}"))
-
-    def _commit(
-        self, graph: Graph, next_id: int, deliveries: list[str], taken: DataFrame | None = None
-    ) -> None:
-        number = f"{len(self._commit_names()):08d}"
-        version = f"{number}-{uuid.uuid4().hex}"
-        write_graph(graph, self._data(version))
-        if taken is not None:
-            taken.select("interaction_id").write.parquet(f"{self._data(version)}/interactions")
-            deliveries = [*deliveries, version]
-        record = {"version": version, "next_id": next_id, "deliveries": deliveries}
-        path = f"{self._folder}/commits/{number}.json"
-        write_small_file(self._spark, path, json.dumps(record).encode())
+        record = read_small_file(self._spark, f"{self._folder}/commits/{names[-1]}")
+        return _Version(**json.loads(record))
+
+    def _commit(self, version: _Version) -> None:
+        path = f"{self._folder}/commits/{len(self._commit_names()):08d}.json"
+        write_small_file(self._spark, path, json.dumps(version._asdict()).encode())
