@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import sequential_infomap
 from tests.brute_force import graph_of, line_counts, read_rows, saved_weights
+from tiescape.operators import moves
 from tiescape.operators.graph import Graph
 from tiescape.operators.infomap import _Search, infomap
 from tiescape.operators.map_equation import codelength
@@ -60,6 +61,28 @@ def test_many_fragments_are_merged_at_once(spark):
     assert gathered.bits == pytest.approx(best)
 
 
+def test_modules_merge_without_the_original_edges_and_keep_a_true_codelength(spark):
+    edges = [(node, (node + 1) % 60) for node in range(60)]
+    with Scratch(spark) as scratch:
+        search = _Search(graph_of(spark, dict.fromkeys(edges, 1)).edges, scratch, seed=0)
+        pairs = search.assess(spark.range(60).selectExpr("id AS node", "id DIV 2 AS module"))
+        search.edges = None
+        merged = search.move_modules(pairs)
+        community = dict(merged.members.select("node", "module").collect())
+    assert merged.bits < pairs.bits
+    assert merged.bits == pytest.approx(sequential_infomap.codelength(edges, community))
+
+
+def test_only_the_better_direction_is_followed_on_short_and_long_borders(spark):
+    long = 3.0 * moves.MOVES_PER_LANE
+    rows = [(1, 0, 1, 2, 5.0, 1.0), (2, 0, 2, 1, 3.0, 1.0), (3, 0, 3, 4, 0.0, 1.0)]
+    rows += [(unit, 0, 7, 8, 1.0, long) for unit in range(100, 200)]
+    rows += [(unit, 0, 8, 7, 9.0, long) for unit in range(200, 300)]
+    wishes = spark.createDataFrame(rows, ["unit", "fence", "home", "target", "gain", "border"])
+    found = dict(moves.make_moves(wishes, F.lit(True)).select("node", "module").collect())
+    assert found == {1: 2, 2: 2, 3: 3} | dict.fromkeys(range(100, 300), 7)
+
+
 def test_earlier_communities_stay_when_the_search_finds_nothing_better(spark, monkeypatch):
     monkeypatch.setattr(_Search, "_phase", lambda _, start, *__: start._replace(settled=True))
     nodes, edges = graph_of(spark, TWO_TRIANGLES, isolated=[-1])

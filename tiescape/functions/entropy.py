@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 def plogp(count: Column) -> Column:
     """``count * log2(count)`` for a whole number, and 0 for 0."""
-    return count * F.log2(F.greatest(count, F.lit(1)))
+    return count * F.log2(F.greatest(count, F.lit(1.0)))
 
 
 def module_cost(cut: Column, volume: Column) -> Column:
     """What one community adds to the codelength, given its leaving edges and its degree sum."""
-    return plogp(cut + volume) - 2 * plogp(cut)
+    return plogp(cut + volume) - 2.0 * plogp(cut)

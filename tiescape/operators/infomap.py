@@ -9,7 +9,7 @@ A phase is a few sweeps with one kind of unit. Moving nodes and merging modules
 where communities are clear. Blurred ones need two costlier phases: merging many modules at once,
 and moving small parts of modules. Even a search that has settled tries the parts once, and goes on
 if they shorten the code. A phase whose units are groups first contracts the graph, each group to
-one node with a loop, and its sweeps read only that.
+one node with a loop, by summing the last sweep's links. Its sweeps read only that graph.
 """
 
 import itertools
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from tiescape.functions.draws import scramble, uniform
 from tiescape.functions.entropy import module_cost, plogp
 from tiescape.operators.components import connected_components
-from tiescape.operators.graph import Graph, degrees, ordered_ends, with_ends
+from tiescape.operators.graph import Graph, degrees
 from tiescape.operators.moves import (
     MoveRule,
     codelength_change,
+    links_and_modules,
     links_of,
     make_moves,
     modularity_change,
@@ -45,21 +46,26 @@ SWEEPS_OF_GATHERING = 6
 
 
 class _Partition(NamedTuple):
-    members: DataFrame  # node, module
+    members: DataFrame  # node, module, fence
     modules: DataFrame  # module, volume, cut
+    links: DataFrame  # Of whichever units moved last.
     total_cut: int
     bits: float
     settled: bool = False  # Whether the last phase ran out of worthwhile moves, not of sweeps.
 
-    def in_roles(self, module: str, unit: str, fence: str = "0L") -> "_Partition":
-        """Say which of the members' columns serve as module, unit and fence in the next phase."""
-        roles = f"{module} AS module", f"{unit} AS unit", f"{fence} AS fence"
-        return self._replace(members=self.members.selectExpr("node", *roles))
-
     def gain_over(self, earlier: "_Partition") -> float:
         return 1 - self.bits / earlier.bits
 
 
+def _unfenced(members: DataFrame) -> DataFrame:
+    return members.selectExpr("node", "module", "0L AS fence")
+
+
+def _each_alone(modules: DataFrame) -> DataFrame:
+    """Members for a graph whose nodes are these modules."""
+    return _unfenced(modules.selectExpr("module AS node", "module"))
+
+
 class _Search:
     def __init__(self, edges: DataFrame, scratch: Scratch, seed: int):
         self._scratch = scratch
@@ -78,39 +84,37 @@ class _Search:
         return math.log2(self.n_arcs) - self._node_terms / self.n_arcs
 
     def singletons(self) -> _Partition:
-        members = self._nodes.selectExpr("node", "node AS module")
         modules = self._nodes.selectExpr("node AS module", "degree AS volume", "degree AS cut")
-        return _Partition(members, modules, self.n_arcs, self.bits_of_one_module() + 2)
-
-    def assess(self, edges: DataFrame, members: DataFrame) -> _Partition:
-        members = self._scratch.save(members)
-        ends = with_ends(edges, members, "module").selectExpr(
-            "explode(array(src_module, dst_module)) AS module",
-            "weight",
-            "if(src_module != dst_module, weight, 0) AS leaving",
-        )
-        sizes = F.expr("sum(weight) AS volume"), F.expr("sum(leaving) AS cut")
-        modules, totals = self._scratch.measure(ends.groupBy("module").agg(*sizes), **self._totals)
+        members = _each_alone(modules)
+        links = links_of(self.edges, members)
+        return _Partition(members, modules, links, self.n_arcs, self.bits_of_one_module() + 2)
+
+    def assess(self, members: DataFrame) -> _Partition:
+        """The partition in which each node has the given ``module``."""
+        return self._survey(self.edges, _unfenced(self._scratch.save(members)))
+
+    def _survey(self, edges: DataFrame, members: DataFrame) -> _Partition:
+        both, totals = self._scratch.measure(links_and_modules(edges, members), **self._totals)
+        modules = both.where("cut IS NOT NULL").selectExpr("home AS module", "volume", "cut")
         bits = (totals["cost"] - self._node_terms) / self.n_arcs
-        log.debug("%d modules, %.4f bits", totals["rows"], bits)
-        return _Partition(members, modules, totals["cut"], bits)
+        log.debug("%.4f bits", bits)
+        return _Partition(members, modules, both.where("cut IS NULL"), totals["cut"], bits)
 
     def _offer(self, rule: MoveRule, partition: _Partition, units: Graph, share: float = 1.0):
-        """The best moves of a random ``share`` of the units, and their summed gain per arc."""
-        seed, links = next(self._seeds), links_of(units.edges, partition.members)
-        if share < 1:
-            links = links.where(uniform(seed, "unit") < share)
+        """The members once a random ``share`` of the units has moved, and the promised gain."""
+        seed, links = next(self._seeds), partition.links
         moves = rule.best_moves(links, units.nodes, partition.modules, partition.total_cut, seed)
-        moves, offered = self._scratch.measure(moves, gain=F.sum("gain"))
-        return moves, (offered["gain"] or 0) / self.n_arcs
+        moved = make_moves(moves, may_move=uniform(seed, "unit") < share)
+        moved, offered = self._scratch.measure(moved, gain=F.sum("gain"))
+        return moved.drop("gain"), (offered["gain"] or 0) / self.n_arcs
 
     def _phase(self, partition: _Partition, units: Graph, sweeps: int) -> _Partition:
         """Move the nodes of ``units``, which come with their sizes, within their ``fence``."""
-        share = 1.0
+        partition, share = partition._replace(links=links_of(units.edges, partition.members)), 1.0
         while sweeps:
-            moves, promised = self._offer(self._rule, partition, units, share)
+            moved, promised = self._offer(self._rule, partition, units, share)
             if promised >= self._tolerance / 4 * partition.bits:
-                trial = self.assess(units.edges, make_moves(partition.members, moves))
+                trial = self._survey(units.edges, moved)
                 gained = partition.bits - trial.bits
                 if gained > 0:
                     partition, sweeps = trial, sweeps - 1
@@ -120,67 +124,62 @@ class _Search:
                 return partition._replace(settled=True)
         return partition
 
-    def _contracted(self, members: DataFrame, sizes: DataFrame) -> Graph:
-        """The graph of the members' units; the edges within a unit become a loop."""
-        ends = with_ends(self.edges, members, "unit")
-        ends = ends.selectExpr("src_unit AS src", "dst_unit AS dst", "weight")
-        merged = ends.groupBy(*ordered_ends()).agg(F.sum("weight").alias("weight"))
-        return Graph(sizes, self._scratch.save(merged))
-
-    def _move_groups(self, start: _Partition, groups: DataFrame, sizes: DataFrame) -> _Partition:
-        """A phase on the contracted graph. ``groups`` has the ``module`` of each ``unit``."""
-        coarse = start._replace(members=groups.selectExpr("unit AS node", "*", "0L AS fence"))
-        moved = self._phase(coarse, self._contracted(start.members, sizes), SWEEPS_OF_GROUPS)
-        if moved.members is coarse.members:
+    def _contracted(self, partition: _Partition) -> Graph:
+        """The graph of the modules. Edges within one, seen from both ends, become a loop."""
+        ends = partition.links.selectExpr("home AS src", "target AS dst", "volume")
+        weight = F.expr("sum(volume) DIV if(src = dst, 2, 1) AS weight")
+        merged = ends.where("src <= dst").groupBy("src", "dst").agg(weight)
+        return Graph(partition.modules, self._scratch.save(merged))
+
+    def _move_groups(self, start: _Partition, groups: _Partition, homes: DataFrame) -> _Partition:
+        """A phase whose units are the modules of ``groups``; ``homes`` has the module of each."""
+        coarse = start._replace(members=homes)
+        moved = self._phase(coarse, self._contracted(groups), SWEEPS_OF_GROUPS)
+        if moved.members is homes:
             return start._replace(settled=moved.settled)
-        members = start.members.drop("module").join(moved.members.select("unit", "module"), "unit")
-        return moved._replace(members=self._scratch.save(members))
+        homes = moved.members.selectExpr("node AS unit", "module")
+        members = groups.members.selectExpr("node", "module AS unit").join(homes, "unit")
+        return moved._replace(members=_unfenced(self._scratch.save(members.drop("unit"))))
 
     def move_nodes(self, partition: _Partition) -> _Partition:
-        nodes = Graph(self.singletons().modules, self.edges)
-        return self._phase(partition.in_roles("module", "node"), nodes, SWEEPS_OF_NODES)
+        return self._phase(partition, Graph(self.singletons().modules, self.edges), SWEEPS_OF_NODES)
 
     def move_modules(self, partition: _Partition) -> _Partition:
-        groups = partition.modules.selectExpr("module AS unit", "module")
-        return self._move_groups(partition.in_roles("module", "module"), groups, partition.modules)
+        return self._move_groups(partition, partition, _each_alone(partition.modules))
 
     def move_parts(self, partition: _Partition) -> _Partition:
         """Grow small parts inside each module, then let them move from there."""
-        alone = self.singletons()._replace(members=partition.members)
-        fenced = alone.in_roles("node", "node", fence="module")
-        parts = self._phase(fenced, Graph(alone.modules, self.edges), SWEEPS_OF_NODES)
-        start = partition._replace(members=parts.members).in_roles("fence", "module")
-        groups = self._scratch.save(start.members.select("unit", "module").distinct())
-        return self._move_groups(start, groups, parts.modules)
+        fenced = partition.members.selectExpr("node", "node AS module", "module AS fence")
+        parts = self.move_nodes(self.singletons()._replace(members=fenced))
+        homes = parts.members.selectExpr("module AS node", "fence AS module").distinct()
+        return self._move_groups(partition, parts, _unfenced(self._scratch.save(homes)))
 
     def gather_modules(self, partition: _Partition) -> _Partition:
         """A large, sparse community may be worth having although no two of its fragments gain by
         merging. Modularity proposes such groups, and those that shorten the code are adopted."""
-        rule = MoveRule(modularity_change(self.n_arcs))
-        members = partition.in_roles("module", "module").members.drop("module")
-        units = self._contracted(members, partition.modules)
-        groups = partition._replace(members=partition.modules.withColumn("node", F.col("module")))
-        groups = groups.in_roles("module", "module")
+        rule, units = MoveRule(modularity_change(self.n_arcs)), self._contracted(partition)
+        alone = _each_alone(partition.modules)
+        groups = partition._replace(members=alone, links=links_of(units.edges, alone))
         for _ in range(SWEEPS_OF_GATHERING):
-            moves, promised = self._offer(rule, groups, units)
+            moved, promised = self._offer(rule, groups, units)
             if promised < self._tolerance:
                 break
-            groups = self.assess(units.edges, make_moves(groups.members, moves))
+            groups = self._survey(units.edges, moved)
 
+        homes = groups.members.selectExpr("node AS unit", "module")
         price_of_cut = math.log2(math.e * (partition.total_cut + groups.total_cut) / 2)
         cost = module_cost(F.col("cut"), F.col("volume")) + price_of_cut * F.col("cut")
         apart = (
-            groups.members.select("unit", "module")
-            .join(partition.modules.withColumnRenamed("module", "unit"), "unit")
+            homes.join(partition.modules.withColumnRenamed("module", "unit"), "unit")
             .groupBy("module")
             .agg(F.sum(cost).alias("apart"))
         )
         better = groups.modules.join(apart, "module").where(cost < F.col("apart"))
         renamed = better.select("module", scramble(next(self._seeds), "module").alias("adopted"))
-        adopted = groups.members.join(self._scratch.save(renamed), "module")
-        members = members.join(adopted.select("unit", "adopted"), "unit", "left")
-        members = members.selectExpr("node", "coalesce(adopted, unit) AS module")
-        trial = self.assess(self.edges, members)
+        adopted = homes.join(self._scratch.save(renamed), "module").select("unit", "adopted")
+        members = partition.members.selectExpr("node", "module AS unit")
+        members = members.join(adopted, "unit", "left")
+        trial = self.assess(members.selectExpr("node", "coalesce(adopted, unit) AS module"))
         return trial if trial.bits < partition.bits else partition
 
     def improve(self, partition: _Partition) -> _Partition:
@@ -209,7 +208,7 @@ class _Search:
 
 def _best_modules(search: _Search, incumbent: DataFrame | None) -> DataFrame:
     best = search.improve(search.move_nodes(search.singletons()))
-    if incumbent is not None and (old := search.assess(search.edges, incumbent)).bits < best.bits:
+    if incumbent is not None and (old := search.assess(incumbent)).bits < best.bits:
         best = search.improve(old)
     if search.bits_of_one_module() < best.bits:
         return connected_components(search.edges).selectExpr("node", "component AS module")

@@ -2,28 +2,32 @@
 
 Units and modules are described by their ``volume`` (degree sum) and ``cut`` (leaving edges), and
 *links* (unit, home, target, allowed, weight) count the edges from each unit to each module. Links
-are only joined and summed, never gathered per unit, so hubs need no special care.
+are only joined and summed, never gathered per unit, so hubs need no special care. One aggregation
+yields both the links and the modules, so a sweep reads the edges once.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiescape.functions.barrier import computed_once
-from tiescape.functions.draws import uniform
+from tiescape.functions.draws import bucket, uniform
 from tiescape.functions.entropy import module_cost, plogp
 from tiescape.operators.graph import with_ends
 
 # The change in cost when a lone unit joins a module, from (edges to it, its cut, its volume).
 Objective = Callable[[Column, Column, Column], Column]
 
+MOVES_PER_LANE = 100_000
+_LINK = ["unit", "fence", "home", "target", "allowed"]
+
 
 def codelength_change(weight: Column, cut: Column, volume: Column) -> Column:
     unit_cut, unit_volume, total_cut = F.col("unit_cut"), F.col("unit_volume"), F.col("total_cut")
-    joined = module_cost(cut + unit_cut - 2 * weight, volume + unit_volume)
+    joined = module_cost(cut + unit_cut - 2.0 * weight, volume + unit_volume)
     apart = module_cost(cut, volume) + module_cost(unit_cut, unit_volume)
-    return joined - apart + (plogp(total_cut - 2 * weight) - plogp(total_cut))
+    return joined - apart + (plogp(total_cut - 2.0 * weight) - plogp(total_cut))
 
 
 def modularity_change(n_arcs: int) -> Objective:
@@ -31,16 +35,31 @@ def modularity_change(n_arcs: int) -> Objective:
     return lambda weight, _cut, volume: F.col("unit_volume") / n_arcs * volume - weight
 
 
-def links_of(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Links for (node, unit, module, fence) members; moves across a fence are not ``allowed``."""
-    labelled = with_ends(edges, members, "unit", "module", "fence")
-    arcs = labelled.where("src_unit != dst_unit").selectExpr(
-        "stack(2, src_unit, src_module, dst_module, dst_unit, dst_module, src_module)"
-        " AS (unit, home, target)",
+def _arcs(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Each edge as both of its ends see it; moves across a fence are not ``allowed``."""
+    return with_ends(edges, members, "module", "fence").selectExpr(
+        "stack(2, src, src_fence, src_module, dst_module, dst, dst_fence, dst_module, src_module)"
+        " AS (unit, fence, home, target)",
         "src_fence = dst_fence AS allowed",
-        "weight",
+        "if(src != dst, weight, 0L) AS weight",
+        "weight AS volume",
+        "if(src_module != dst_module, weight, 0L) AS cut",
     )
-    return arcs.groupBy(*arcs.columns[:-1]).agg(F.expr("double(sum(weight)) AS weight"))
+
+
+def _link_sums() -> list[Column]:
+    return [F.expr("double(sum(weight)) AS weight"), F.expr("sum(volume) AS volume")]
+
+
+def links_of(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Links for (node, module, fence) members. A loop adds to a link's ``volume`` alone."""
+    return _arcs(edges, members).groupBy(*_LINK).agg(*_link_sums())
+
+
+def links_and_modules(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The links, and one row for each module (``home``); only those rows have a ``cut``."""
+    cut = F.when(F.grouping("unit") == 1, F.sum("cut")).alias("cut")
+    return _arcs(edges, members).groupingSets([_LINK, ["home"]], *_LINK).agg(*_link_sums(), cut)
 
 
 def _named_for(sizes: DataFrame, role: str) -> DataFrame:
@@ -61,23 +80,26 @@ class MoveRule:
         self._appeal = F.when(~is_home & F.col("allowed"), joining + jitter)
         of_unit = "unit_volume", "unit_cut"
         of_target = "target", "weight", "target_cut", "target_volume"
-        home_weight = F.sum(F.when(is_home, weight).otherwise(0))
+        home_weight = F.sum(F.when(is_home, weight).otherwise(0.0))
         self._choice = [
             *[F.first(name).alias(name) for name in of_unit],
             *[F.min_by(name, "appeal").alias(name) for name in of_target],
             home_weight.alias("at_home"),
             # From here on the unit counts as having left, which cuts its edges at home.
-            (F.first("total_cut") + 2 * home_weight).alias("total_cut"),
+            (F.first("total_cut") + 2.0 * home_weight).alias("total_cut"),
         ]
         # Staying is then the same as joining what remains of its module.
-        rest_cut = F.col("home_cut") - F.col("unit_cut") + 2 * at_home
+        rest_cut = F.col("home_cut") - F.col("unit_cut") + 2.0 * at_home
         staying = change(at_home, rest_cut, F.col("home_volume") - F.col("unit_volume"))
         self._changes = computed_once(F.struct(staying.alias("staying"), joining.alias("joining")))
 
     def best_moves(
         self, links: DataFrame, units: DataFrame, modules: DataFrame, total_cut: int, seed: str
     ) -> DataFrame:
-        """(unit, home, target, gain) for each unit that is better off elsewhere, or alone."""
+        """For each unit, the ``gain`` of leaving ``home`` for its best ``target``, or a new module.
+
+        ``border`` is an upper bound on the edges between the two.
+        """
         options = (
             links.join(_named_for(modules, "target"), "target")
             .join(_named_for(units, "unit"), "unit")
@@ -87,27 +109,32 @@ class MoveRule:
             .withColumn("appeal", self._appeal)
         )
         outcomes = (
-            options.groupBy("unit", "home")
+            options.groupBy("unit", "fence", "home")
             .agg(*self._choice)
             .join(_named_for(modules, "home"), "home")
-            .select("unit", "home", "target", self._changes.alias("change"))
+            .select("*", self._changes.alias("change"))
         )
         return outcomes.selectExpr(
             "unit",
+            "fence",
             "home",
-            f"if(change.joining < 0, target, xxhash64('{seed}', unit)) AS target",
-            "change.staying - least(change.joining, 0) AS gain",
-        ).where("gain > 1e-6")
-
-
-def make_moves(members: DataFrame, moves: DataFrame) -> DataFrame:
-    """The members after the moves. Moves in opposite directions between two modules would undo
-    each other, so only the direction that gains more is followed."""
-    ends = F.expr("least(home, target) AS low"), F.expr("greatest(home, target) AS high")
-    directions = (
-        moves.groupBy(*ends)
-        .agg(F.expr("sum(if(home < target, gain, -gain)) > 0 AS upward"))
-        .selectExpr("if(upward, low, high) AS home", "if(upward, high, low) AS target")
-    )
-    moved = members.join(moves.join(directions, ["home", "target"], "left_semi"), "unit", "left")
-    return moved.selectExpr("node", "unit", "fence", "coalesce(target, module) AS module")
+            f"if(change.joining < 0D, target, xxhash64('{seed}', unit)) AS target",
+            "change.staying - least(change.joining, 0D) AS gain",
+            "least(home_cut, target_cut) AS border",
+        )
+
+
+def make_moves(moves: DataFrame, may_move: Column) -> DataFrame:
+    """(node, fence, module) after the worthwhile moves, with the ``gain`` that each promised.
+
+    Moves in opposite directions between two modules would undo each other, so only the direction
+    that gains more is followed. Each needs an edge on their border, and a long border is decided in
+    several lanes, so a window stays bounded.
+    """
+    home, target, gain = F.col("home"), F.col("target"), F.col("gain")
+    moves = moves.withColumn("gain", F.when(may_move & (gain > 1e-6), gain))
+    lane = bucket(F.floor(F.col("border") / MOVES_PER_LANE) + 1, "unit")
+    rivals = Window.partitionBy(F.least(home, target), F.greatest(home, target), lane)
+    upward = F.sum(F.when(home < target, gain).otherwise(-gain)).over(rivals) > 0.0
+    module = F.when(gain.isNotNull() & (upward == (home < target)), target).otherwise(home)
+    return moves.select(F.col("unit").alias("node"), "fence", module.alias("module"), "gain")
