@@ -27,6 +27,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution numbers stages as they finish, which would give equal code new class names.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A plan is described anew after each of its stages, whether or not anyone reads that.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation clears a first page, by default of up to 64 MB, even for few rows.
+    "spark.buffer.pageSize": "4m",
     **HOT_KEY_SETTINGS,
     **STREAM_SETTINGS,
 }
