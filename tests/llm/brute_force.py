@@ -1,7 +1,9 @@
 """Slow and plain statements of what the corpus operators compute."""
 
 import re
+from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
 
@@ -75,3 +77,77 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if confirm(match[0])
     ]
+
+
+def without_repeated_windows(texts: dict[int, str | None], window: int) -> list[tuple]:
+    """(id, words, removed words, removed spans, kept text), by counting every window."""
+    split = {doc: tuple((text or "").encode().split()) for doc, text in texts.items()}
+    windows = {
+        doc: [own[at : at + window] for at in range(len(own) - window + 1)]
+        for doc, own in split.items()
+    }
+    seen, rows = Counter(each for own in windows.values() for each in own), []
+    for doc in sorted(texts):
+        gone = bytearray(len(split[doc]))
+        for at, each in enumerate(windows[doc]):
+            if seen[each] > 1:
+                gone[at : at + window] = b"x" * window
+        kept = b" ".join(word for word, mark in zip(split[doc], gone) if not mark).decode()
+        spans = [found.span() for found in re.finditer(b"x+", gone)]
+        rows.append((doc, len(gone), gone.count(b"x"), spans, kept))
+    return rows
+
+
+def turns_by_conversation(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """The (role, text) of each conversation in order, from (conv_id, turn, role, text) rows."""
+    turns = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            turns[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(own)] for conv_id, own in turns.items()}
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The rows of a trie report, by splitting the members of each node on their next turn."""
+    rows = []
+
+    def visit(members: list[int], depth: int, parent: int | None, tokens: int) -> tuple[int, int]:
+        children, ends = defaultdict(list), []
+        for member in members:
+            turns = conversations[member]
+            (children[turns[depth]] if depth < len(turns) else ends).append(member)
+        below = [
+            visit(own, depth + 1, members[0], len(words(text)))
+            for (_, text), own in children.items()
+        ]
+        leaves = sum(count for count, _ in below) or 1
+        saved = (len(members) - 1) * tokens + sum(count for _, count in below)
+        digest = sha256(",".join(map(str, ends)).encode()).hexdigest()
+        sizes = len(members), len(children), leaves, saved
+        rows.append((members[0], depth, parent, *sizes, digest, tokens))
+        return leaves, saved
+
+    if conversations:
+        visit(sorted(conversations), 0, None, 0)
+    return sorted(rows)
+
+
+def variants(occurrences: list[str], min_length=6, min_count=5, ratio=5) -> list[tuple]:
+    """(word, form, root, n, n_near, form_n), by trying every edit of every word."""
+    counts = Counter(word for word in occurrences if word and len(word) >= min_length)
+    counts = {word: n for word, n in counts.items() if n >= min_count}
+    letters, near, forms = {"", *"".join(counts)}, {}, {}
+    for word, n in counts.items():
+        cuts = [(word[:at], word[at + gap :]) for at in range(len(word) + 1) for gap in (0, 1)]
+        edits = (head + letter + tail for head, tail in cuts for letter in letters)
+        near[word] = {each for each in edits if each in counts} - {word}
+        best = min(near[word], key=lambda each: (-counts[each], each), default=None)
+        forms[word] = best if best and counts[best] >= ratio * n else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [
+        (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
+        for word, n in sorted(counts.items())
+    ]

@@ -67,6 +67,22 @@ def labelled_texts(count: int, seed: int = 1) -> list[tuple[str, int]]:
     return rows
 
 
+def chat_turns(count: int, seed: int = 2) -> list[tuple]:
+    """(conv_id, turn, role, text) of made-up chats, with shared openings, copies and odd rows."""
+    draw = random.Random(seed)
+    lines, rows = [prose(draw, draw.randint(1, 9)) for _ in range(4)] + [None, "", " \n"], []
+    for conv_id in draw.sample(range(2 * count), count):
+        copied = conv_id % 3 == 0
+        for turn in range(3 if copied else draw.randint(1, 6)):
+            text = draw.choice(lines) if draw.random() < 0.8 else prose(draw, 5)
+            role = ("user", "assistant")[turn % 2]
+            odd = draw.choice([turn] * 8 + [None, 1]), draw.choice([role] * 9 + [None]), text
+            rows.append((conv_id, *((turn, role, lines[turn]) if copied else odd)))
+    rows += rows[:5]
+    draw.shuffle(rows)
+    return rows
+
+
 def tables() -> dict[str, dict]:
     labelled = labelled_texts(200)
     all_texts = [text for text, _ in labelled] + texts()
@@ -101,5 +117,6 @@ def tables() -> dict[str, dict]:
         },
         "labels": {"doc_id": ids[:201], "toxic": [toxic for _, toxic in labelled] + [None]},
         "embeddings": {"vec_id": range(420), "embedding": vectors},
+        "conversations": dict(zip(("conv_id", "turn", "role", "text"), zip(*chat_turns(300)))),
         "pages": {"page_id": range(len(urls)), "url": urls},
     }

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tiescape.functions.barrier import computed_once
 from tiescape.llm import bpe
+from tiescape.llm.id_digests import digest_ids
 from tiescape.llm.line_dedup import drop_repeated_lines
 from tiescape.llm.mixing import cycled_weights, plan_mix
 from tiescape.llm.ngram_join import ngram_classes
 from tiescape.llm.personal_data import find_personal_data
+from tiescape.llm.prefix_trie import Trie, prefix_trie, turn_paths
+from tiescape.llm.spelling import group_variants, letter_runs
+from tiescape.llm.substring_dedup import remove_repeated_windows
 from tiescape.llm.suffix_dedup import remove_repeats
 from tiescape.llm.tasks import column_function
 from tiescape.llm.top_products import quantize, top_products
@@ -218,3 +222,50 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_window_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut every 35 words that occur twice anywhere, and report what is left of each document."""
+    cut = remove_repeated_windows(read_table(spark, sf_dir, "documents"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+REPEATED_WINDOW_REMOVAL_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS content, count(*) OVER ahead AS size FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), judged AS (
+    SELECT *, size = 35 AND count(*) OVER (PARTITION BY content) > 1 AS repeats FROM windows
+), marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM split LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the conversations that stop there."""
+    digests = digest_ids(trie.ends, "ending", "conv_id", "ends_sha256")
+    endings = trie.nodes.join(digests.hint("merge"), "ending")
+    others = trie.nodes.where("ending IS NULL").withColumn("ends_sha256", F.sha2(F.lit(""), 256))
+    counts = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    nodes = endings.unionByName(others)
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256", "n_tokens")
+
+
+def shared_openings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every way in which conversations begin, and the tokens that caching it would save."""
+    return trie_report(prefix_trie(turn_paths(read_table(spark, sf_dir, "conversations"))))
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every longer word of the documents, with the commoner spelling that it is a variant of."""
+    return group_variants(letter_runs(read_table(spark, sf_dir, "documents")))
