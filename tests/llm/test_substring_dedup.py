@@ -58,6 +58,11 @@ def test_repeats_within_a_text_at_the_threshold_and_in_very_long_texts(frame):
     assert_as_brute_force(frame, texts, 35)
 
 
+def test_text_that_goes_round_in_a_circle_makes_few_stretches(frame):
+    texts = ["ha " * 12_834, "to and fro " * 4278]
+    assert candidate_stretches(frame(list(enumerate(texts))), 35).count() == 200
+
+
 def test_a_line_in_every_document_fills_no_shard(frame):
     draw = random.Random(4)
     line = corpus.prose(draw, 30)

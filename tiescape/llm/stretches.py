@@ -1,9 +1,10 @@
 """Cutting documents into the stretches that could hold a repeated window of words.
 
 A window's *anchor* is the third of it with the smallest hash. Equal windows have equal anchors, so
-a window whose anchor occurs only once can't repeat. Neighbouring windows mostly pick the very same
-words, and together they make a *stretch*. Every window lies in exactly one stretch. Hashes only
-decide which stretches meet; a collision costs work and changes no result.
+a window whose anchor occurs only once can't repeat. Neighbouring windows mostly have the same
+anchor, and together they make a *stretch*. Every window lies in exactly one stretch. In text that
+goes round in a short circle the anchor never changes, so there a stretch is cut at a fixed length.
+Hashes only decide which stretches meet; a collision costs work and changes no result.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.llm.strings import hash_runs, hash_words, owners, split_words, to_ragged
@@ -22,6 +23,7 @@ from tiescape.operators.batches import offsets_of, ranges, run_starts
 _PLACES = "doc_id bigint, start int, n_words int, anchor bigint"
 _PLACE_BITS = np.uint64(2**32 - 1)
 _STRETCHES_AT_ONCE = 10_000
+_MOST_WINDOWS = 128
 
 
 def _smallest_of_each(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -33,6 +35,14 @@ def _smallest_of_each(hashes: np.ndarray, count: int) -> np.ndarray:
     return (best & _PLACE_BITS).view(np.int64)
 
 
+def _bounded_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of the runs of equal rows, with long ones cut into pieces."""
+    starts, count = run_starts(*columns), len(columns[0])
+    pieces = -(-np.diff(starts, append=count) // _MOST_WINDOWS)
+    starts = np.repeat(starts, pieces) + _MOST_WINDOWS * ranges(0, pieces)
+    return starts, np.diff(starts, append=count)
+
+
 def _locate(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     anchor_words = max(1, window // 3)
     for piece in text_pieces(batches):
@@ -41,9 +51,9 @@ def _locate(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             continue
         hashes, doc = hash_runs(hash_words(words), anchor_words), owners(offsets)
         chosen = _smallest_of_each(hashes, window - anchor_words + 1)
-        chosen[doc[: len(chosen)] != doc[window - 1 :]] = -1
-        starts = run_starts(chosen)
-        n_windows, inside = np.diff(starts, append=len(chosen)), chosen[starts] >= 0
+        first_doc, last_doc = doc[: len(chosen)], doc[window - 1 :]
+        starts, n_windows = _bounded_runs(hashes[chosen], first_doc, last_doc)
+        inside = first_doc[starts] == last_doc[starts]
         starts, n_windows = starts[inside], n_windows[inside]
         yield pa.record_batch(
             {
@@ -51,6 +61,7 @@ def _locate(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 "start": (starts - offsets[doc[starts]]).astype(np.int32),
                 "n_words": (n_windows + window - 1).astype(np.int32),
                 "anchor": hashes[chosen[starts]].view(np.int64),
+                "circles": chosen[starts] != chosen[starts + n_windows - 1],
             }
         )
 
@@ -75,23 +86,26 @@ def candidate_stretches(docs: DataFrame, window: int) -> DataFrame:
     ``start`` counts words, and one space separates those of the text.
     """
     docs = docs.select("doc_id", "text")
-    places = stored(map_batches(docs, partial(_locate, window), _PLACES))
-    recurring = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"))
+    places = stored(map_batches(docs, partial(_locate, window), f"{_PLACES}, circles boolean"))
+    seen = places.groupBy("anchor").agg(F.expr("sum(if(circles, 2, 1)) AS times"))
+    recurring = stored(seen.where("times > 1").select("anchor"))
     wanted = places.join(recurring.hint("merge"), "anchor", "left_semi").groupBy("doc_id")
     wanted = wanted.agg(F.collect_list(F.struct("start", "n_words", "anchor")).alias("places"))
     holders = docs.join(stored(wanted).hint("merge"), "doc_id")
     return stored(map_batches(holders, _cut, f"{_PLACES}, text string"))
 
 
-def single_windows(stretches: DataFrame, window: int) -> DataFrame:
-    """Each window as a stretch of its own, anchored by all of its words."""
-    skipped = F.explode(F.sequence(F.lit(0), F.col("n_words") - window)).alias("skipped")
-    windows = stretches.select("doc_id", "start", F.split("text", " ").alias("words"), skipped)
-    text = F.array_join(F.slice("words", F.col("skipped") + 1, window), " ")
-    return windows.select(
-        "doc_id",
-        (F.col("start") + F.col("skipped")).alias("start"),
-        F.lit(window).alias("n_words"),
-        F.xxhash64(text).alias("anchor"),
-        text.alias("text"),
-    )
+def single_windows(stretches: DataFrame, window: int, where: Column) -> DataFrame:
+    """``where`` asked for, each window as a stretch of its own, anchored by all of its words."""
+    skipped = F.when(where, F.sequence(F.lit(0), F.col("n_words") - window))
+    words = F.when(where, F.split("text", " ")).alias("split")
+    windows = stretches.select("*", words).withColumn("skipped", F.explode_outer(skipped))
+    text = F.array_join(F.slice("split", F.col("skipped") + 1, window), " ")
+    single = {
+        "start": F.col("start") + F.col("skipped"),
+        "n_words": F.lit(window),
+        "anchor": F.xxhash64(text),
+        "text": text,
+    }
+    chosen = [F.when(where, value).otherwise(F.col(n)).alias(n) for n, value in single.items()]
+    return windows.select("doc_id", *chosen)

@@ -59,10 +59,8 @@ def _reference(stretches: DataFrame, window: int, anchor_words: float) -> _Refer
     loads, totals = store(loads, demand=F.sum("demand"), crowded=F.count_if(is_crowded))
     if not totals["crowded"]:
         return _Reference(stretches, passages, loads, totals["demand"] or 0)
-    crowded = as_lookup(loads.where(is_crowded).select("anchor"), totals["crowded"])
-    split = single_windows(stretches.join(crowded, "anchor", "left_semi"), window)
-    stretches = stretches.join(crowded, "anchor", "left_anti").unionByName(split)
-    return _reference(stretches, window, math.inf)
+    marked = stretches.join(as_lookup(loads.where(is_crowded), totals["crowded"]), "anchor", "left")
+    return _reference(stored(single_windows(marked, window, is_crowded)), window, math.inf)
 
 
 def _automaton(passages: pa.Table) -> SuffixAutomaton:
