@@ -89,23 +89,23 @@ def _most_shared(loads: DataFrame, window: int, shard_words: int, total_words: i
 
 
 def _stream(automata: Broadcast, window: int, batches) -> Iterator[pa.RecordBatch]:
+    """Each automaton comes with its anchors, and takes the stretches that have one of them."""
     for batch in batches:
-        for shard in pc.unique(batch["shard"]):
-            own = pa.table(batch.filter(pc.equal(batch["shard"], shard)))
-            automaton = SuffixAutomaton(*automata.value[shard.as_py()])
-            yield from _long_matches(automaton, own, window).to_batches()
+        for anchors, *arrays in automata.value:
+            if len(own := pa.table(batch.filter(pc.is_in(batch["anchor"], anchors)))):
+                yield from _long_matches(SuffixAutomaton(*arrays), own, window).to_batches()
 
 
 def _match_by_broadcast(reference: _Reference, shards: DataFrame, window: int) -> DataFrame:
     def compile_shard(passages):
-        arrays = pickle.dumps(tuple(_automaton(passages)))
-        return pa.table({"shard": passages["shard"][:1], "arrays": [arrays]})
+        arrays = passages["anchor"].unique(), *_automaton(passages)
+        return pa.table({"arrays": [pickle.dumps(arrays)]})
 
     passages = reference.passages.join(shards, "anchor").groupBy("shard")
-    compiled = passages.applyInArrow(compile_shard, "shard bigint, arrays binary").collect()
-    automata = {shard: pickle.loads(arrays) for shard, arrays in compiled}
+    compiled = passages.applyInArrow(compile_shard, "arrays binary").collect()
+    automata = [pickle.loads(row["arrays"]) for row in compiled]
     stream = partial(_stream, shards.sparkSession.sparkContext.broadcast(automata), window)
-    return map_batches(reference.stretches.join(shards, "anchor"), stream, _SPANS)
+    return map_batches(reference.stretches, stream, _SPANS)
 
 
 def _match_by_shuffle(
