@@ -69,6 +69,16 @@ def usable_rows(folder, table, dimensions):
     return list(ids), np.array(vectors)
 
 
+# Dividend and divisor of each set distance, from the positions in both sets, in one, and in neither.
+SET_DISTANCES = {
+    "jaccard": lambda t, a, b, z: (a + b, t + a + b),
+    "dice": lambda t, a, b, z: (a + b, 2 * t + a + b),
+    "matching": lambda t, a, b, z: (a + b, t + a + b + z),
+    "russellrao": lambda t, a, b, z: (a + b + z, t + a + b + z),
+    "yule": lambda t, a, b, z: (2 * a * b, t * z + a * b),
+}
+
+
 def distances(matrix, metric="euclidean"):
     """All distances, with infinity from a row to itself."""
     matrix = np.asarray(matrix, float)
@@ -88,6 +98,11 @@ def distances(matrix, metric="euclidean"):
         result = np.sqrt((steps @ np.linalg.pinv(covariance, 1e-13) * steps).sum(axis=2))
     elif metric == "hamming":
         result = (gaps > 0).mean(axis=2)
+    elif metric in SET_DISTANCES:
+        kinds = 2 * (matrix[:, None] != 0) + (matrix != 0)
+        t, a, b, z = ((kinds == kind).sum(axis=2) for kind in (3, 2, 1, 0))
+        over, under = SET_DISTANCES[metric](t, a, b, z)
+        result = np.where(a + b > 0, over / np.maximum(under, 1), 0)
     else:
         order = {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}[metric]
         result = np.linalg.norm(gaps, order, axis=2)
@@ -114,6 +129,18 @@ def layout_score(matrix, positions):
     return np.mean([len(set(far) & set(flat)) for far, flat in lists]) / 10
 
 
+def sampled_layout_score(matrix, positions):
+    """As ``layout_score``, from every eighth row against all others."""
+
+    def ten_nearest(rows, own):
+        apart = np.square(rows - rows[own]).sum(axis=1)
+        apart[own] = np.inf
+        return set(np.argpartition(apart, 10)[:10])
+
+    sample = range(0, len(matrix), 8)
+    return np.mean([len(ten_nearest(matrix, n) & ten_nearest(positions, n)) for n in sample]) / 10
+
+
 def positions_of(rows, key="node"):
     """The (x, y) of collected rows, in the order of their key."""
     return np.array([(row.x, row.y) for row in sorted(rows, key=lambda row: row[key])])

@@ -26,6 +26,11 @@ def sample_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
 
-from tests.brute_force import clumps, distances, nearest, usable_rows, vectors_frame
+from tests.brute_force import SET_DISTANCES, clumps, distances, nearest, usable_rows, vectors_frame
 from tiescape.operators.affinities import fuzzy_graph, joint_probabilities
 from tiescape.operators.metrics import METRICS
 from tiescape.operators.neighbour_descent import approximate_neighbours, descend
 from tiescape.operators.neighbours import nearest_among, nearest_neighbours
+from tiescape.queries.embedding import node_embeddings
 from tiescape.queries.vectors import approx_nearest_neighbours, nearest_neighbours_more_metrics
 
 ON_A_LINE = [[x, 0] for x in (0, 1, 3, 7, 15)]
@@ -28,6 +29,8 @@ def assert_exact(spark, matrix, k, metric="euclidean", **options):
 def test_each_metric_matches_brute_force(spark, metric):
     matrix = clumps(300, 6)
     matrix[::25] = matrix[1]
+    if metric in SET_DISTANCES:
+        matrix = np.hstack([matrix, clumps(300, 18)]).clip(min=0)
     assert_exact(spark, matrix, 4, metric)
 
 
@@ -37,6 +40,16 @@ def test_a_third_of_the_rows_may_be_copies_and_cells_may_be_split(spark):
     assert_exact(spark, matrix, 5, block_rows=60)
 
 
+@pytest.mark.parametrize("metric", ["hamming", "mahalanobis", "canberra", "braycurtis"])
+def test_a_small_and_falling_share_of_all_pairs_is_compared(spark, larger_tables, metric):
+    matrix, shares = usable_rows(larger_tables, "coarse_vectors", 20)[1], []
+    for rows in (matrix[::4], matrix):
+        compared = spark.sparkContext.accumulator(0)
+        nearest_neighbours(vectors_frame(spark, rows), 3, metric, 9, compared=compared).count()
+        shares.append(compared.value / len(rows) ** 2)
+    assert shares[1] < 0.25 and shares[1] < 0.7 * shares[0], shares
+
+
 def test_ties_on_a_lattice_go_to_the_smaller_node(spark):
     lattice = np.random.default_rng(0).permutation(np.indices((20, 20)).reshape(2, -1).T)
     assert_exact(spark, lattice, 6)
@@ -75,6 +88,13 @@ def test_the_approximate_search_does_not_need_clumps(spark, dimensions):
     assert (apart <= nearest(matrix, 15)[1][:, -1:] + 1e-9).mean() > 0.9
 
 
+def test_the_approximate_search_finds_the_neighbours_of_learned_vectors(spark, sample_tables):
+    vectors = node_embeddings(spark, sample_tables)
+    matrix = np.array([row.vector for row in sorted(vectors.collect())])
+    _, apart = as_matrices(descend(vectors, 15, leaf_rows=64)[0], len(matrix))
+    assert (apart <= nearest(matrix, 15)[1][:, -1:] + 1e-9).mean() > 0.95
+
+
 def test_eight_times_the_vectors_at_most_double_the_comparisons_of_each(spark):
     comparisons = []
     for count in (1500, 12_000):

@@ -1,110 +1,160 @@
 """Narrowing a neighbour search to the regions of space that can matter.
 
-A bounded sample of *pivots* cuts the space into cells (Lu, Shen, Chen and Ooi, 2012). Among the
-vectors of its own cell, each vector learns how far away its k-th neighbour can be at most. The
-triangle inequality then rules out every cell that lies beyond that bound.
+A bounded number of *pivots* cuts the space into cells (Lu, Shen, Chen and Ooi, 2012), and a crowded
+cell is dealt into *parts* of bounded size. Each vector first searches its own part, and so learns
+how far away its k-th neighbour can be at most. The triangle inequality then rules out every cell
+that lies beyond that bound. Within a part, an index rules out most members too.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket, uniform
-from tiescape.operators.batches import row_slices, smallest_per_row, to_matrix
-from tiescape.operators.metrics import ROUNDING, Metric, Ruler
-from tiescape.runtime import block_count, materialize
+from tiescape.operators.ball_tree import ball_centres, search_ball_tree
+from tiescape.operators.batches import offsets_of, ranges, row_slices, smallest_per_row, to_matrix
+from tiescape.operators.metrics import ROUNDING, Metric, Ruler, leaning
+from tiescape.operators.multi_index import search_multi_index
+from tiescape.operators.shortlists import Shortlists
+from tiescape.runtime import block_count, materialize, measure
 
 MIN_CELLS = 8
 MAX_CELLS = 200_000
 MAX_PIVOT_VALUES = 4_000_000
-MIN_CELL_ROWS = 256
+MIN_CELL_ROWS = 192
+SAMPLE_PER_CELL = 32
 
+_ROUTED = (
+    "node bigint, vector {}, bound double, parts array<int>, "
+    "found array<struct<nbr: bigint, dist: double>>"
+)
 
-def pick_pivots(points: DataFrame, rows: int, dimensions: int, k: int) -> np.ndarray:
+
+class Search(NamedTuple):
+    """What is asked for. ``compared`` counts the distances that all tasks work out."""
+
+    metric: Metric
+    k: int
+    decimals: int | None
+    compared: Accumulator
+
+    @property
+    def guide(self) -> Metric:
+        return self.metric.guide or self.metric
+
+    def within(self, askers: pa.Table, members: pa.Table) -> Shortlists:
+        """Search one part, through the index that suits the metric."""
+        lists = Shortlists(askers, members, self.metric, self.k, self.decimals)
+        if len(askers) and len(members):
+            (search_multi_index if self.metric.counts_unequal else search_ball_tree)(lists)
+        self.compared.add(lists.compared)
+        return lists
+
+
+class Routes(NamedTuple):
+    """Each member's ``part``; and for each asker what it has ``found`` in its own, the ``bound``
+    that follows from that, and the other ``parts`` within it. ``visits`` counts all of those."""
+
+    askers: DataFrame
+    members: DataFrame
+    n_parts: int
+    visits: int
+
+
+def pick_pivots(members: DataFrame, rows: int, dimensions: int, search: Search) -> np.ndarray:
     """About the square root of ``rows``, which balances finding a cell against searching it.
 
-    The limits bound what is broadcast. They make cells larger, and never change a neighbour.
+    They are the centres of equally full balls of a sample, so that few borders cut through a clump.
+    The limits bound the sample and what is broadcast. They never change a neighbour.
     """
-    cell_rows = max(MIN_CELL_ROWS, 8 * k, math.isqrt(rows))
-    count = max(MIN_CELLS, min(rows // cell_rows, MAX_CELLS, MAX_PIVOT_VALUES // dimensions))
+    cell_rows, room = max(MIN_CELL_ROWS, 8 * search.k, math.isqrt(rows)), MAX_PIVOT_VALUES
+    count = max(MIN_CELLS, min(rows // cell_rows, MAX_CELLS, room // dimensions))
+    size = max(count, min(SAMPLE_PER_CELL * count, room // dimensions))
     draw = uniform("pivot", "node")
-    sample = points.where(draw < (2 * count + 64) / rows).orderBy(draw).limit(count)
-    return np.unique(to_matrix(sample.toArrow()["vector"]), axis=0)
-
+    sample = members.where(draw < (2 * size + 64) / rows).orderBy(draw).limit(size)
+    return ball_centres(search.guide, to_matrix(sample.toArrow()["vector"]), count)
 
-def widened(squared: np.ndarray, slack: float) -> np.ndarray:
-    """Squared distances that reach ``slack`` further."""
-    return squared + slack * (2 * np.sqrt(squared) + slack) if slack else squared
 
-
-def _place(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, metric: Metric):
+def _place(pivots: np.ndarray, search: Search, batches: Iterator[pa.RecordBatch]):
     """Add each vector's nearest pivot (``cell``) and its distance to it (``offset``)."""
-    ruler = Ruler(metric, pivots)
+    ruler = Ruler(search.guide, pivots)
     for batch in batches:
         vectors = to_matrix(batch["vector"])
         cell, offset = np.empty(len(vectors), np.int32), np.empty(len(vectors))
         for part in row_slices(len(vectors), len(pivots)):
             some = vectors[part]
             row, column = np.nonzero(ruler.at_least(some) <= ruler.kth(some, 0)[:, None])
-            exact = metric.between(some[row], pivots[column])
+            exact = search.guide.between(some[row], pivots[column])
             best = smallest_per_row(row, exact, column, 1)
             cell[part], offset[part] = column[best], exact[best]
+        search.compared.add(len(vectors) * len(pivots))
         yield batch.append_column("cell", pa.array(cell)).append_column("offset", pa.array(offset))
 
 
-def _route_block(block: pa.Table, pivots, radii, metric: Metric, k: int, slack: float) -> pa.Table:
-    """Add, for vectors of one cell, their squared search ``bound`` and the ``cells`` within it."""
-    vectors, home = to_matrix(block["vector"]), block["cell"][0].as_py()
-    mates = vectors[np.asarray(block["answers"])]
-    mates = mates if len(mates) else pivots[[home]]
-    distinct, copies = np.unique(mates, axis=0, return_counts=True)
-    to_mates = Ruler(metric, distinct.repeat(np.minimum(copies, k + 1), axis=0))
-    guide = metric.guide or metric
-    to_pivots = Ruler(guide, pivots)
-    offsets = block["offset"].to_numpy()[:, None] * (1 + ROUNDING)
-    spacing = np.maximum(guide.between(pivots[home], pivots), np.finfo(float).tiny)
-    bounds, counts, cells = [], [], []
-    for part in row_slices(len(vectors), len(vectors) + len(pivots)):
-        bound = widened(to_mates.kth(vectors[part], k), slack)
-        away = np.sqrt(np.maximum(to_pivots.at_least(vectors[part]), 0))
-        # A cell lies beyond the border between the two pivots, and inside its own radius.
-        to_border = np.maximum(away - offsets[part], 0) / 2
-        if metric.is_euclidean:
-            to_border = to_border * (away + offsets[part]) / spacing
-        near = np.maximum(to_border, away - radii) <= metric.to_guide(np.sqrt(bound))[:, None]
-        bounds.append(bound)
-        counts.append(near.sum(axis=1))
-        cells.append(np.nonzero(near)[1].astype(np.int32))
-    starts = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
-    return (
-        block.select(["node", "vector", "asks", "answers", "cell"])
-        .append_column("bound", pa.array(np.concatenate(bounds)))
-        .append_column("cells", pa.ListArray.from_arrays(starts, np.concatenate(cells)))
-    )
-
-
-def route(
-    points: DataFrame, pivots: np.ndarray, metric: Metric, k: int, slack: float, block_rows: int
-) -> DataFrame:
-    """The points with their own ``cell``, their search ``bound`` and the ``cells`` to visit."""
-    spark = points.sparkSession
+class _Atlas(NamedTuple):
+    """For each cell its pivot, the radius that holds its members, and its number of parts."""
+
+    pivots: np.ndarray
+    radii: np.ndarray
+    n_parts: np.ndarray
+
+    def parts_in_reach(self, askers: pa.Table, lists: Shortlists, guide: Metric) -> pa.ListArray:
+        """For the askers of one part, the other parts that their bounds reach."""
+        home, own_part = (askers[name][0].as_py() for name in ("cell", "part"))
+        ruler, offsets = Ruler(guide, self.pivots), askers["offset"].to_numpy()[:, None]
+        spacing, first_parts = guide.between(self.pivots[home], self.pivots), offsets_of(self.n_parts)
+        reach, counts, parts = lists.metric.to_guide(lists.bounds)[:, None], [], []
+        for some in row_slices(len(askers), len(self.pivots)):
+            away = np.sqrt(np.maximum(ruler.at_least(lists.vectors[some]), 0))
+            # A cell lies beyond the border between the two pivots, and inside its own radius.
+            gaps = np.maximum(leaning(guide, away, offsets[some], spacing), away - self.radii)
+            row, cell = np.nonzero((gaps <= reach[some]) & (self.radii >= 0))
+            part = ranges(first_parts[cell], self.n_parts[cell]).astype(np.int32)
+            row = np.repeat(row, self.n_parts[cell])[part != own_part]
+            counts.append(np.bincount(row, minlength=len(away)))
+            parts.append(part[part != own_part])
+        starts = offsets_of(np.concatenate(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, np.concatenate(parts))
+
+
+def _route_part(atlas: _Atlas, search: Search, rows: pa.Table) -> pa.Table:
+    askers = rows.filter(rows["asks"])
+    lists = search.within(askers, rows.filter(rows["answers"]))
+    found, parts = lists.by_asker(), pa.array([], pa.list_(pa.int32()))
+    if len(askers):
+        parts = atlas.parts_in_reach(askers, lists, search.guide)
+    search.compared.add(len(askers) * len(atlas.pivots))
+    known = {"node": askers["node"], "vector": askers["vector"], "bound": lists.bounds}
+    return pa.table(known | {"parts": parts, "found": found})
+
+
+def route(points: DataFrame, pivots: np.ndarray, search: Search, part_rows: int) -> Routes:
+    """Place (node, vector, asks, answers) rows in parts of about ``part_rows`` at most."""
+    spark, vector_type = points.sparkSession, points.schema["vector"].dataType.simpleString()
     schema = f"{points.schema.toDDL()}, cell int, offset double"
-    place = partial(_place, pivots=pivots, metric=metric.guide or metric)
-    placed = materialize(points.mapInArrow(place, schema))
-    cells = placed.groupBy("cell").agg(F.max("offset").alias("radius"), F.count("*").alias("rows"))
-    summary = cells.toArrow()  # At most MAX_CELLS rows.
-    radii = np.full(len(pivots), -np.inf)
-    radii[summary["cell"].to_numpy()] = summary["radius"].to_numpy()
-    sharded = placed.join(F.broadcast(spark.createDataFrame(summary)), "cell").select(
-        *placed.columns, bucket(F.ceil(F.col("rows") / block_rows), "node").alias("shard")
-    )
-    tasks = block_count(spark, summary["rows"].to_numpy().sum(), block_rows)
-    return sharded.repartition(tasks, "cell", "shard").groupBy("cell", "shard").applyInArrow(
-        lambda block: _route_block(block, pivots, radii, metric, k, slack),
-        f"{points.schema.toDDL()}, cell int, bound double, cells array<int>",
+    placed = materialize(points.mapInArrow(partial(_place, pivots, search), schema))
+    radius = F.max(F.when(F.col("answers"), F.col("offset")).otherwise(-1))
+    summary = placed.groupBy("cell").agg(radius, F.count("*")).toArrow()  # At most MAX_CELLS rows.
+    cell, radius, rows = map(np.asarray, summary.columns)
+    atlas = _Atlas(pivots, np.full(len(pivots), -1.0), np.zeros(len(pivots), np.int64))
+    atlas.radii[cell], atlas.n_parts[cell] = radius * (1 + ROUNDING), np.ceil(rows / part_rows)
+
+    first_parts = offsets_of(atlas.n_parts)
+    cells = pa.table({"cell": cell, "first": first_parts[cell], "n_parts": atlas.n_parts[cell]})
+    part = (F.col("first") + bucket(F.col("n_parts"), "node")).cast("int").alias("part")
+    parted = placed.join(F.broadcast(spark.createDataFrame(cells)), "cell")
+    parted = parted.select(*placed.columns, part)
+    by_part = parted.repartitionById(block_count(spark, rows.sum(), part_rows), "part")
+    askers = by_part.groupBy("part").applyInArrow(
+        lambda own: _route_part(atlas, search, own), _ROUTED.format(vector_type)
     )
+    askers, sent = measure(askers, visits=F.sum(F.size("parts")))
+    members = parted.where("answers").select("node", "vector", "part")
+    return Routes(askers, members, int(first_parts[-1]), sent["visits"] or 0)

@@ -1,9 +1,12 @@
 """The distances under which neighbours can be found.
 
-The search skips whole regions by the triangle inequality, so every entry rests on a true metric.
+The search skips whole regions by the triangle inequality, so the entries rest on true metrics.
 Cosine and correlation are not metrics, but they rank like the Euclidean distance between vectors
 scaled to length 1, and are reported from that. The standardised Euclidean and Mahalanobis distances
-are Euclidean after a change of basis. Bray-Curtis is guided by a metric that bounds it from below.
+are Euclidean after a change of basis. Bray-Curtis and Dice are guided by metrics that bound them.
+
+Set distances see only which positions are not zero. Yule's is the exception to all of the above: it
+is 0 whenever one set holds the other, so no metric bounds it.
 """
 
 from collections.abc import Callable
@@ -23,7 +26,8 @@ ROUNDING = 1e-12
 
 
 def _euclidean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(a - b).sum(axis=-1))
+    gap = a - b
+    return np.sqrt(np.einsum("...i,...i", gap, gap))
 
 
 def _manhattan(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -56,6 +60,32 @@ def _steinhaus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _quotient(2 * apart, apart + _manhattan(a, 0) + _manhattan(b, 0))
 
 
+def _overlap(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of zeros and ones: the positions in both, only in ``a`` and only in ``b``."""
+    both = np.einsum("...i,...i", a, b)
+    return both, a.sum(axis=-1) - both, b.sum(axis=-1) - both
+
+
+def _jaccard(a: np.ndarray, b: np.ndarray, shared_weight: int = 1) -> np.ndarray:
+    both, only_a, only_b = _overlap(a, b)
+    return _quotient(only_a + only_b, shared_weight * both + only_a + only_b)
+
+
+def _russell_rao(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    both, only_a, only_b = _overlap(a, b)
+    return (only_a + only_b > 0) * (a.shape[-1] - both) / a.shape[-1]
+
+
+def _yule(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    both, only_a, only_b = _overlap(a, b)
+    neither = a.shape[-1] - both - only_a - only_b
+    return _quotient(2 * only_a * only_b, both * neither + only_a * only_b)
+
+
+def _as_sets(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("vector", F.expr("transform(vector, value -> float(value != 0))"))
+
+
 def _whitened(vectors: DataFrame, correlated: bool) -> DataFrame:
     """Give every position, or every direction, a sample variance of 1; drop those without any."""
     if (count := vectors.count()) < 2:
@@ -94,11 +124,16 @@ def _one_minus_cosine(chord: Column) -> Column:
     return chord * chord / 2
 
 
+def _twice_over_one_more(apart: np.ndarray) -> np.ndarray:
+    return 2 - 2 / (1 + apart) + ROUNDING
+
+
 class Metric(NamedTuple):
     """A distance ``between`` rows, how to ``prepare`` the rows and how to ``report`` it.
 
     One that breaks the triangle inequality names a true metric as its ``guide``; ``to_guide`` turns
-    a distance into the largest that the guide can then have.
+    a distance into the largest that the guide can then have. One that ``counts_unequal`` values is
+    searched by hashing. The last two fields mark distances that are 0 between some unequal rows.
     """
 
     between: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -107,7 +142,17 @@ class Metric(NamedTuple):
     is_euclidean: bool = False
     guide: "Metric | None" = None
     to_guide: Callable[[np.ndarray], np.ndarray] = _as_is
+    counts_unequal: bool = False
     opposites_coincide: bool = False
+    subsets_coincide: bool = False
+
+
+def leaning(metric: Metric, away: np.ndarray, towards: np.ndarray, spacing) -> np.ndarray:
+    """How far at least a point lies beyond the middle between two centres ``spacing`` apart, from
+    its distances to them. Between any two points, this differs by no more than their distance."""
+    away, towards = away * (1 - ROUNDING), towards * (1 + ROUNDING)
+    stretch = _quotient(away + towards, spacing) if metric.is_euclidean else 1
+    return (away - towards) / 2 * stretch
 
 
 class Ruler:
@@ -120,7 +165,8 @@ class Ruler:
     def __init__(self, metric: Metric, targets: np.ndarray):
         self._metric, self._targets = metric, targets
         if metric.is_euclidean:
-            self._origin = np.median(targets[:: len(targets) // 16 + 1], axis=0)
+            some = np.sort(targets[:: len(targets) // 16 + 1], axis=0)
+            self._origin = some[len(some) // 2]
             shifted = targets - self._origin
             lengths = np.square(shifted).sum(axis=1)
             self._terms = np.vstack([-2 * shifted.T, np.ones(len(shifted)), lengths])
@@ -151,7 +197,7 @@ METRICS = {
     "manhattan": Metric(_manhattan),
     "chebyshev": Metric(_chebyshev),
     "canberra": Metric(_canberra),
-    "hamming": Metric(_hamming),
+    "hamming": Metric(_hamming, counts_unequal=True),
     "cosine": Metric(_euclidean, _unit_length, _one_minus_cosine, is_euclidean=True),
     "correlation": Metric(_euclidean, _standardised, _one_minus_cosine, is_euclidean=True),
     "seuclidean": Metric(_euclidean, partial(_whitened, correlated=False), is_euclidean=True),
@@ -159,9 +205,25 @@ METRICS = {
     "braycurtis": Metric(
         _bray_curtis,
         guide=Metric(_steinhaus),
-        to_guide=lambda apart: 2 - 2 / (1 + apart) + ROUNDING,
+        to_guide=_twice_over_one_more,
         opposites_coincide=True,
     ),
+    "jaccard": Metric(_jaccard, _as_sets),
+    "dice": Metric(
+        partial(_jaccard, shared_weight=2),
+        _as_sets,
+        guide=Metric(_jaccard),
+        to_guide=_twice_over_one_more,
+    ),
+    "matching": Metric(_hamming, _as_sets),
+    "russellrao": Metric(_russell_rao, _as_sets),
+    "yule": Metric(
+        _yule,
+        _as_sets,
+        guide=Metric(_hamming),
+        to_guide=partial(np.full_like, fill_value=np.inf),
+        subsets_coincide=True,
+    ),
 }
 ALIASES = {
     "l2": "euclidean",

@@ -1,112 +1,125 @@
 """Nearest neighbours of every vector, without comparing all pairs.
 
-Each vector is sent only to the cells of space that can hold one of its neighbours, and the cells'
-answers are merged. Crowded cells are split on both sides, and of many equal vectors only those that
-can win a tie are searched, so no task grows with the data and the result stays exact.
+Each vector is sent only to the cells of space that can hold one of its neighbours, an index finds
+its best there, and the cells' answers are merged. Crowded cells are split on both sides. Of many
+equal vectors only those that can win a tie take part, and the others copy a list. So no task grows
+with the data, and the result stays exact.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket
-from tiescape.operators.batches import detached, row_slices, smallest_per_row, to_matrix
-from tiescape.operators.cells import pick_pivots, route, widened
-from tiescape.operators.metrics import Metric, Ruler, metric_named
+from tiescape.operators.batches import detached
+from tiescape.operators.cells import Routes, Search, pick_pivots, route
+from tiescape.operators.metrics import Metric, metric_named
 from tiescape.operators.ordering import top_per_group
-from tiescape.runtime import block_count, empty_table, measure
+from tiescape.operators.shortlists import Shortlists
+from tiescape.runtime import as_lookup, block_count, empty_table, materialize, measure
 
 ROWS_PER_BLOCK = 20_000
+EARLIEST_MEMBERS = 256
 NEIGHBOURS = "node bigint, nbr_rank int, nbr bigint, dist double"
+OFFERS = "node bigint, nbr bigint, dist double"
+
+
+def scan_block(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> pa.Table:
+    """Each asker's ``k`` nearest among a few members, by comparing it with all of them."""
+    lists = Shortlists(askers, members, metric, k)
+    lists.compare_all(np.arange(len(askers)), np.arange(len(members)))
+    return lists.table()
+
+
+def _offers_of_other_parts(routes: Routes, search: Search, block_rows: int) -> DataFrame:
+    """The visitors of a part are cut into lanes, and each lane gets all members of the part."""
+    spark, key = routes.askers.sparkSession, ["part", "lane"]
+    visitors = routes.askers.select("node", "vector", "bound", F.explode("parts").alias("part"))
+    lanes = visitors.groupBy("part").agg(F.ceil(F.count("*") / block_rows).alias("lane"))
+    lanes = as_lookup(lanes, routes.n_parts)
+    visitors = visitors.join(lanes, "part").withColumn("lane", bucket(F.col("lane"), "node"))
+    every_lane = F.expr("explode(sequence(0, int(lane) - 1))")
+    members = detached(routes.members).join(lanes, "part").withColumn("lane", every_lane)
+    tasks = block_count(spark, routes.visits, block_rows)
+    visitors, members = (side.repartition(tasks, *key).groupBy(*key) for side in (visitors, members))
+    return visitors.cogroup(members).applyInArrow(
+        lambda askers, own: search.within(askers, own).table(), OFFERS
+    )
 
 
-def _slack(decimals: int | None) -> float:
-    """How far apart two distances can be that are equal when rounded."""
-    return 0.0 if decimals is None else 2 * 10.0**-decimals
-
-
-def search_block(
-    askers: pa.Table, members: pa.Table, metric: Metric, k: int, decimals: int | None = None
-) -> pa.Table:
-    """Each asker's ``k`` nearest among the members that lie within its bound."""
-    asker_ids, member_ids = askers["node"].to_numpy(), members["node"].to_numpy()
-    found = [(asker_ids[:0], member_ids[:0], np.empty(0))]
-    if len(askers) and len(members):
-        vectors, targets = to_matrix(askers["vector"]), to_matrix(members["vector"])
-        ruler, bounds = Ruler(metric, targets), askers["bound"].to_numpy().copy()
-        for part in row_slices(len(vectors), len(targets)):
-            ids, some, bound = asker_ids[part], vectors[part], bounds[part]
-            squared = ruler.at_least(some)
-            if (loose := np.count_nonzero(squared <= bound[:, None], axis=1) > 2 * k).any():
-                bound[loose] = widened(ruler.kth(some[loose], k), _slack(decimals))
-            row, column = np.divmod(np.flatnonzero(squared <= bound[:, None]), len(targets))
-            other = ids[row] != member_ids[column]
-            row, column = row[other], column[other]
-            exact = metric.between(some.take(row, axis=0), targets.take(column, axis=0))
-            ranking = exact if decimals is None else np.rint(exact * 10.0**decimals)
-            best = smallest_per_row(row, ranking, member_ids[column], k)
-            found.append((ids[row[best]], member_ids[column[best]], exact[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["node", "nbr", "dist"])
-
-
-def _grid(askers: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
-    """Into how many lanes each cell's askers are cut, and into how many shards its members."""
-    roles = askers.selectExpr("cell", "true AS asks").union(members.selectExpr("cell", "false"))
-    grid = roles.groupBy("cell").agg(
-        F.ceil(F.count_if("asks") / block_rows).alias("lane"),
-        F.ceil(F.count_if(~F.col("asks")) / block_rows).alias("shard"),
-    )
-    return F.broadcast(grid.where("lane > 0 AND shard > 0"))  # Bounded like the pivots.
+def _with_opposites(found: DataFrame, routes: Routes) -> DataFrame:
+    """Add the pairs that lie at distance 0 only because their sum, a divisor, is zero."""
+    mirror = "transform(vector, value -> 0 - value) AS vector"
+    opposites = routes.askers.join(routes.members.selectExpr("node AS nbr", mirror), "vector")
+    return found.union(opposites.where("node != nbr").selectExpr("node", "nbr", "0D")).distinct()
 
 
-def _in_grid(side: DataFrame, grid: DataFrame, cut: str, copied: str) -> DataFrame:
-    """Cut a side along its own axis of each cell's grid, and copy it along the other."""
-    every = F.explode(F.sequence(F.lit(0), (F.col(copied) - 1).cast("int")))
-    placed = side.join(grid, "cell").withColumn(cut, bucket(F.col(cut), "node"))
-    return placed.withColumn(copied, every)
+def _unbeatable(earliest: pa.Table, search: Search, batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        search.compared.add(len(batch) * len(earliest))
+        found = scan_block(pa.table(batch), earliest, search.metric, search.k)
+        nodes = found["node"].to_numpy()
+        askers, zeros = np.unique(nodes[found["dist"].to_numpy() == 0], return_counts=True)
+        yield from found.filter(np.isin(nodes, askers[zeros == search.k])).to_batches()
 
 
-def _with_opposites(found: DataFrame, askers: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the pairs that lie at distance 0 only because their sum, a divisor, is zero."""
-    mirrored = members.selectExpr("node AS nbr", "transform(vector, value -> 0 - value) AS vector")
-    opposites = askers.join(mirrored, "vector").where("node != nbr")
-    return found.union(opposites.selectExpr("node", "nbr", "0D")).distinct()
+def _settled_by_the_earliest(points: DataFrame, search: Search) -> DataFrame:
+    """The lists that the smallest nodes fill at distance 0, which no other node can get into.
 
+    That is most of them where subsets coincide, and there no cell could be ruled out.
+    """
+    earliest = points.where("answers").orderBy("node").limit(EARLIEST_MEMBERS + search.k).toArrow()
+    settle = partial(_unbeatable, earliest, search)
+    return materialize(points.where("asks").mapInArrow(settle, OFFERS))
 
-def _nearest(
-    points: DataFrame, k: int, metric: Metric, decimals: int | None, block_rows: int
-) -> DataFrame:
-    """The neighbours of the points that ``asks`` marks, among those that ``answers`` marks."""
+
+def _with_further_copies(lists: DataFrame, askers: DataFrame, last_copies: DataFrame) -> DataFrame:
+    """A copy after the (k + 1)-th has that one's list: both are preceded by k equal vectors."""
+    lists = materialize(lists)
+    further = askers.join(last_copies.selectExpr("vector", "node AS last"), "vector")
+    copied = further.where("node > last").join(lists.withColumnRenamed("node", "last"), "last")
+    return lists.union(copied.select(*lists.columns))
+
+
+def _nearest(everyone: DataFrame, search: Search, block_rows: int) -> DataFrame:
+    """The neighbours of the rows that ``asks`` marks, among those that ``answers`` marks."""
+    metric, k, decimals, _ = search
     if k < 1:
         raise ValueError(f"At least one neighbour is needed, got {k}.")
-    spark = points.sparkSession
-    points, size = measure(points, dimensions=F.max(F.size("vector")), stock=F.count_if("answers"))
-    if not size["stock"]:
-        return empty_table(spark, NEIGHBOURS)
-    pivots = pick_pivots(points.where("answers"), size["stock"], size["dimensions"], k)
-    routed = route(points, pivots, metric, k, _slack(decimals), block_rows)
-    routed, sent = measure(routed, visits=F.sum(F.size("cells") * F.col("asks").cast("int")))
-
-    asking = routed.where("asks")
-    askers = asking.select("node", "vector", "bound", F.explode("cells").alias("cell"))
     # Of equal vectors, only the k + 1 smallest nodes can be anyone's neighbour.
-    members = top_per_group(routed.where("answers"), ["vector"], ["node"], k + 1, "copy")
-    members = detached(members.select("node", "vector", "cell"))
-    grid = _grid(askers, members, block_rows)
-    tasks, key = block_count(spark, sent["visits"], block_rows), ["cell", "lane", "shard"]
-    lanes = _in_grid(askers, grid, "lane", "shard").repartition(tasks, *key).groupBy(*key)
-    shards = _in_grid(members, grid, "shard", "lane").repartition(tasks, *key).groupBy(*key)
-    found = lanes.cogroup(shards).applyInArrow(
-        lambda left, right: search_block(left, right, metric, k, decimals),
-        "node bigint, nbr bigint, dist double",
+    is_last = F.col("asks") & (F.col("copy") > k)
+    first_copies, size = measure(
+        top_per_group(everyone, ["vector", "asks"], ["node"], k + 1, "copy"),
+        dimensions=F.max(F.size("vector")),
+        stock=F.count_if("answers"),
+        crowds=F.count_if(is_last),
     )
+    if not size["stock"]:
+        return empty_table(everyone.sparkSession, NEIGHBOURS)
+    points, found = first_copies.drop("copy"), empty_table(everyone.sparkSession, OFFERS)
+    pivots = pick_pivots(points.where("answers"), size["stock"], size["dimensions"], search)
+    if metric.subsets_coincide:
+        found = _settled_by_the_earliest(points, search)
+        points = points.join(found.groupBy("node").count(), "node", "left")
+        points = points.selectExpr("node", "vector", "asks AND count IS NULL AS asks", "answers")
+
+    routes = route(points, pivots, search, block_rows)
+    found = found.union(routes.askers.select("node", F.inline("found")))
+    found = found.union(_offers_of_other_parts(routes, search, block_rows))
     if metric.opposites_coincide:
-        found = _with_opposites(found, asking, members)
+        found = _with_opposites(found, routes)
     reported = metric.report(F.col("dist"))
     ranking = reported if decimals is None else F.rint(F.col("dist") * 10.0**decimals)
     ranked = top_per_group(found, ["node"], [ranking, "nbr"], k, "nbr_rank")
-    return ranked.select("node", "nbr_rank", "nbr", reported.alias("dist"))
+    lists = ranked.select("node", "nbr_rank", "nbr", reported.alias("dist"))
+    if not size["crowds"]:
+        return lists
+    return _with_further_copies(lists, everyone.where("asks"), first_copies.where(is_last))
 
 
 def nearest_neighbours(
@@ -115,20 +128,24 @@ def nearest_neighbours(
     metric: str = "euclidean",
     decimals: int | None = None,
     block_rows: int = ROWS_PER_BLOCK,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """(node, nbr_rank, nbr, dist): exactly the ``k`` nearest others of each (node, vector) row.
 
     Vectors must be finite and equally long. Ties go to the smaller ``nbr``. With ``decimals``,
-    distances that agree to so many places tie, which suits vectors of few distinct values.
+    distances that agree to so many places tie, which suits vectors of few distinct values. Once the
+    result is computed, ``compared`` holds the number of distances that it took.
     """
     chosen = metric_named(metric)
     points = chosen.prepare(vectors.select("node", "vector"))
     points = points.selectExpr("node", "vector", "true AS asks", "true AS answers")
-    return _nearest(points, k, chosen, decimals, block_rows)
+    compared = compared or vectors.sparkSession.sparkContext.accumulator(0)
+    return _nearest(points, Search(chosen, k, decimals, compared), block_rows)
 
 
 def nearest_among(askers: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """As ``nearest_neighbours`` by Euclidean distance, from one table to another of other nodes."""
     points = askers.selectExpr("node", "vector", "true AS asks", "false AS answers")
     points = points.union(members.selectExpr("node", "vector", "false", "true"))
-    return _nearest(points, k, metric_named("euclidean"), None, ROWS_PER_BLOCK)
+    compared = points.sparkSession.sparkContext.accumulator(0)
+    return _nearest(points, Search(metric_named("euclidean"), k, None, compared), ROWS_PER_BLOCK)

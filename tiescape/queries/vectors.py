@@ -19,6 +19,7 @@ from tiescape.sources.tables import read_table
 
 COMPARED_METRICS = "euclidean", "manhattan", "chebyshev", "cosine", "correlation"
 FURTHER_METRICS = "canberra", "hamming", "braycurtis", "seuclidean", "mahalanobis"
+SET_METRICS = "jaccard", "dice", "matching", "russellrao", "yule"
 
 
 def load_node_vectors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -82,10 +83,44 @@ def _three_nearest(vectors: DataFrame, metrics: Sequence[str], decimals: int | N
     return union_of_runs(vectors.sparkSession, search, metrics).withColumnRenamed("node", "vec_id")
 
 
+def _coarse_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    vectors = read_table(spark, folder, "coarse_vectors").toDF("node", "vector")
+    return vectors.where(is_usable("vector", DIMENSIONS))
+
+
 def nearest_neighbours_more_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The three nearest of each coarsely stored vector, under five further distances."""
-    vectors = read_table(spark, folder, "coarse_vectors").toDF("node", "vector")
-    return _three_nearest(vectors.where(is_usable("vector", DIMENSIONS)), FURTHER_METRICS, 9)
+    return _three_nearest(_coarse_vectors(spark, folder), FURTHER_METRICS, 9)
+
+
+def nearest_neighbours_set_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The three nearest of each coarse vector by its non-zero positions, under five distances."""
+    return _three_nearest(_coarse_vectors(spark, folder), SET_METRICS, None)
+
+
+SET_NEIGHBOURS_SQL = f"""WITH sets AS (
+    SELECT vec_id, list_sum([(vector[i + 1] <> 0)::INT << i FOR i IN range(20)])::INT AS bits
+    FROM coarse_vectors WHERE {usable("vector", 20)}
+),
+pairs AS (
+    SELECT one.vec_id, other.vec_id AS nbr, bit_count(one.bits & other.bits)::DOUBLE AS t,
+           bit_count(one.bits) - t AS a, bit_count(other.bits) - t AS b, 20 - t - a - b AS z
+    FROM sets one JOIN sets other ON one.vec_id <> other.vec_id
+),
+distances AS (
+    SELECT metric, vec_id, nbr,
+           CASE WHEN a + b = 0 THEN 0
+                WHEN metric = 'jaccard' THEN (a + b) / (t + a + b)
+                WHEN metric = 'dice' THEN (a + b) / (2 * t + a + b)
+                WHEN metric = 'matching' THEN (a + b) / 20
+                WHEN metric = 'russellrao' THEN (20 - t) / 20
+                WHEN a * b = 0 THEN 0 ELSE 2 * a * b / (t * z + a * b) END AS dist
+    FROM pairs, unnest({list(SET_METRICS)}) m(metric)
+)
+SELECT metric, vec_id,
+       row_number() OVER (PARTITION BY metric, vec_id ORDER BY dist, nbr)::INT AS nbr_rank,
+       nbr, dist
+FROM distances QUALIFY nbr_rank <= 3"""
 
 
 def nearest_neighbours_by_metric(spark: SparkSession, folder: str) -> DataFrame:
