@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.style import rank_colour
+from tiescape.operators.bloom import likely_among
 from tiescape.operators.graph import Graph, with_degrees, with_ends
 from tiescape.operators.ordering import number_rows, running_totals, top_per_group
 from tiescape.runtime import materialize, measure
@@ -45,8 +46,8 @@ def keep_communities(graph: Graph, kept: DataFrame) -> Graph:
     Nodes gain their community's ``colour``, and edges the community of each end.
     """
     palette = kept.select("community", rank_colour("size_rank").alias("colour"))
-    nodes = materialize(graph.nodes.join(palette, "community"))
-    edges = with_ends(graph.edges, nodes, "community")
+    nodes, size = measure(graph.nodes.join(palette, "community"))
+    edges = with_ends(likely_among(graph.edges, nodes, size["rows"]), nodes, "community")
     return Graph(nodes, edges.select("src", "dst", "weight", "src_community", "dst_community"))
 
 

@@ -69,9 +69,9 @@ def prune(counts: DataFrame, min_weight: int = DEFAULT_MIN_WEIGHT, factor: float
     strong = Stage("strong", seen["rows"], (seen["strong_ends"] or 0) // 2)
     threshold = min_degree(strong.n_nodes, strong.n_edges, factor)
     survivors = nodes.where(F.col("degree") >= threshold).select("node", "degree")
-    edges = edges_of(counts, min_weight)
-    edges, left = measure(edges_among(edges, survivors) if threshold > 1 else edges)
-    pruned = Stage("pruned", survivors.count(), left["rows"])
+    edges, n_survivors = edges_of(counts, min_weight), survivors.count()
+    edges, left = measure(edges_among(edges, survivors, n_survivors) if threshold > 1 else edges)
+    pruned = Stage("pruned", n_survivors, left["rows"])
     return Denoised(Graph(survivors, edges), [weighted, strong, pruned])
 
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiescape.operators.bloom import likely_among
 from tiescape.operators.ordering import number_rows
 from tiescape.operators.pairs import has_both_ends, malformed_lines, split_lines
 from tiescape.runtime import materialize
@@ -104,9 +105,13 @@ def with_ends(edges: DataFrame, nodes: DataFrame, *columns: str, how: str = "inn
     return edges
 
 
-def edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges of the subgraph that ``nodes`` induce."""
-    return with_ends(edges, nodes, how="left_semi").select(*edges.columns)
+def edges_among(edges: DataFrame, nodes: DataFrame, n_nodes: int = 0) -> DataFrame:
+    """The edges of the subgraph that ``nodes`` induce.
+
+    Given their number, most other edges are dropped before the joins would shuffle them.
+    """
+    likely = likely_among(edges, nodes, n_nodes)
+    return with_ends(likely, nodes, how="left_semi").select(*edges.columns)
 
 
 def simplify(nodes: DataFrame, rows: DataFrame) -> Graph:
