@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.operators.graph import arcs_of, at_end, both_ends, ordered_ends, with_ends
+from tiescape.operators.graph import arcs_of, at_end, both_ends, with_ends
+from tiescape.operators.triangles import near_weights
 from tiescape.runtime import materialize
 
 
-def check_bias(p: float, q: float) -> None:
+def check_bias(p: float, q: float, stitch: bool = False) -> None:
+    if stitch and (p, q) != (1, 1):
+        raise ValueError("Only walks without a bias can be stitched; p and q must be 1.")
     if not (p > 0 and q > 0):
         raise ValueError(f"The return and in-out parameters must be positive, got p={p}, q={q}.")
 
@@ -29,60 +32,6 @@ def first_step_probabilities(edges: DataFrame) -> DataFrame:
     )
 
 
-def _triangle_weights(edges: DataFrame) -> DataFrame:
-    """For each edge in a triangle, the weight from either end to their common neighbours.
-
-    Edges are pointed at their end of higher degree. No node then points at more than
-    sqrt(2 * edges) others, however large a hub is, and each triangle is found exactly once, as a
-    target that the two ends of its lowest edge share. That target outranks both, so an edge takes
-    only the higher targets of its lower end through the one shuffle that brings it to the other.
-    """
-    upward = F.col("src_degree") <= F.col("dst_degree")
-    pointed = edges.select(
-        F.when(upward, F.col("src")).otherwise(F.col("dst")).alias("src"),
-        F.when(upward, F.col("dst")).otherwise(F.col("src")).alias("dst"),
-        F.greatest("src_degree", "dst_degree").alias("degree"),
-        "weight",
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("degree", "dst", "weight"))).alias("ranked")
-    lists = "ranked.dst AS ids", "ranked.weight AS weights"
-    targets = materialize(pointed.groupBy("src").agg(ranked).selectExpr("src", *lists))
-    higher = [F.slice(name, F.col("pos") + 2, F.size(name)) for name in ("ids", "weights")]
-    lower_ends = (
-        targets.select("*", F.posexplode("ids").alias("pos", "dst"))
-        .where("pos + 1 < size(ids)")
-        .withColumns({"weight": F.expr("weights[pos]"), "src_targets": F.map_from_arrays(*higher)})
-    )
-    upper_ends = targets.selectExpr("src AS dst", "map_from_arrays(ids, weights) AS dst_targets")
-    # Zipping hashes both maps once per edge; a lookup per triangle would scan them each time.
-    zipped = F.map_zip_with("src_targets", "dst_targets", lambda _, one, other: F.array(one, other))
-    shared = F.map_filter(zipped, lambda _, weights: F.isnotnull(weights[0] + weights[1]))
-    # Spark underestimates what a generator yields, and without the hint might broadcast it.
-    triangles = (
-        lower_ends.join(upper_ends.hint("merge"), "dst")
-        .select("src", "dst", "weight", F.explode(shared).alias("top", "to_top"))
-        .selectExpr("*", "to_top[0] AS src_top", "to_top[1] AS dst_top")
-    )
-
-    def side(*columns: str):
-        names = "src", "dst", "src_near", "dst_near"
-        return F.struct(*[F.col(column).alias(name) for column, name in zip(columns, names)])
-
-    sides = triangles.select(
-        F.inline(
-            F.array(
-                side("src", "dst", "src_top", "dst_top"),
-                side("src", "top", "weight", "dst_top"),
-                side("dst", "top", "weight", "src_top"),
-            )
-        )
-    )
-    return sides.groupBy(*ordered_ends()).agg(
-        F.expr("sum(if(src < dst, src_near, dst_near))").alias("src_near"),
-        F.expr("sum(if(src < dst, dst_near, src_near))").alias("dst_near"),
-    )
-
-
 def biased_step_probabilities(edges: DataFrame, p: float, q: float) -> DataFrame:
     """After a move from ``prev_node`` to ``cur_node``, the chances of going back, of going to a
     neighbour of ``prev_node`` (near) and of going further out (far).
@@ -103,7 +52,7 @@ def biased_step_probabilities(edges: DataFrame, p: float, q: float) -> DataFrame
             ((F.col(f"{cur}_strength") - F.col("weight") - near) / q).alias("far"),
         )
 
-    moves = edges.join(_triangle_weights(edges), ["src", "dst"], "left").select(
+    moves = edges.join(near_weights(edges), ["src", "dst"], "left").select(
         F.inline(F.array(scores("src", "dst"), scores("dst", "src")))
     )
     total = F.col("back") + F.col("near") + F.col("far")
