@@ -23,6 +23,7 @@ from tiescape.llm.mapped import MappedArrays
 from tiescape.llm.merges import Vocabulary
 from tiescape.llm.strings import owner_offsets, to_ragged
 from tiescape.llm.tasks import (
+    broadcast_whole,
     column_function,
     in_loads,
     map_batches,
@@ -110,7 +111,7 @@ def build_bpe(docs: DataFrame, path: str, lexicon_words: int = LEXICON_WORDS) ->
     what leaves the executors. An empty table gives an empty lexicon, which still encodes any text.
     """
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(Vocabulary.parse(Path(path).read_text("utf-8")))
+    vocabulary = broadcast_whole(spark, Vocabulary.parse(Path(path).read_text("utf-8")))
 
     def merger() -> Callable[[pa.Array], pa.Array]:
         def merge(words: pa.Array) -> pa.Array:

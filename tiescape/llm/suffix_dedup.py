@@ -28,7 +28,7 @@ from tiescape.llm.documents import Corpus, find_copies
 from tiescape.llm.strings import bytes_of, mix, to_blobs, to_ragged
 from tiescape.llm.suffix_runs import Runs, Suffixes, stack
 from tiescape.llm.suffix_sort import as_keys, multikey_quicksort
-from tiescape.llm.tasks import in_loads, map_batches, stored, text_pieces
+from tiescape.llm.tasks import broadcast_whole, in_loads, map_batches, stored, text_pieces
 from tiescape.operators.batches import offsets_of, run_starts
 from tiescape.runtime import block_count
 
@@ -234,13 +234,13 @@ def remove_repeats(
     byte spans, end exclusive) and ``kept``. That is binary, as a cut may split a character.
 
     A null text is empty. Rows without an id are left out. Rows that share an id are one document,
-    with the smallest of their texts. Other columns are ignored. ``bucket_suffixes`` sizes a task.
-    The sample that is collected for the splitters has about ``MAX_RANGES * SAMPLES_PER_RANGE``
-    suffixes at most; it balances the tasks and has no say in the result.
+    with the smallest of their texts. Other columns are ignored, and an empty table gives no rows.
+    ``bucket_suffixes`` sizes a task. The sample that is collected for the splitters has about
+    ``MAX_RANGES * SAMPLES_PER_RANGE`` suffixes at most; it has no say in the result.
     """
     corpus = find_copies(docs)
     ranges = _choose_ranges(corpus, Suffixes(length), bucket_suffixes)
-    shared = docs.sparkSession.sparkContext.broadcast(ranges)
+    shared = broadcast_whole(docs.sparkSession, ranges)
     packed = map_batches(
         corpus.originals.select("doc_id", "text"),
         partial(_send_runs, shared),

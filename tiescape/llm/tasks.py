@@ -1,10 +1,12 @@
 """Running column kernels on Spark in pieces of bounded size, and storing what they yield."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,19 @@ def column_function(
     return apply
 
 
+class _WithItsClasses:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_whole(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast ``value`` together with its classes, which executors may not be able to import."""
+    return spark.sparkContext.broadcast(_WithItsClasses(value))
+
+
 def store(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """As ``runtime.measure``, and free the disk that the shuffles behind ``frame`` took."""
     ensure_settings(frame.sparkSession, _SMALL_BATCHES)
