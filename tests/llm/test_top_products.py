@@ -1,9 +1,13 @@
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.llm import corpus
 from tiescape.llm import queries
-from tiescape.llm.top_products import top_products
+from tiescape.llm.top_products import quantize, top_products
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -25,6 +29,33 @@ def test_the_query_matches_its_statement(spark, odd_tables):
     assert_matches_sql(found, odd_tables, queries.LARGEST_INNER_PRODUCTS_SQL)
 
 
+def test_the_query_matches_brute_force(spark, odd_tables):
+    table = corpus.tables()["embeddings"]
+    vectors = {
+        key: [math.floor(1024 * value) for value in vector]
+        for key, vector in zip(table["vec_id"], pa.array(table["embedding"]).to_pylist())
+        if vector is not None and all(v is not None and math.isfinite(v) for v in vector)
+    }
+    expected = best(vectors, [key for key in vectors if key % 100 == 0], 10)
+    assert sorted(queries.largest_inner_products(spark, odd_tables).collect()) == expected
+
+
+def test_a_very_long_vector_takes_part(frame):
+    rows = [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [0.5, 0.5]), (3, [0.1, 0.1])]
+    table = frame(rows, "vec_id bigint, vector array<double>")
+    table = table.withColumn("vector", quantize("vector", 1024))
+    found = top_products(table, table.where("vec_id = 0")).collect()
+    assert sorted(found) == [(0, 1, 1, 3 * 10**6 * 2**20), (0, 2, 2, 2**19), (0, 3, 3, 102 * 1024)]
+
+
+def test_only_a_score_that_is_asked_for_can_overflow(frame):
+    vectors = {1: [2**40, 2**40], 2: [2**40, 1 - 2**40], 3: [-(2**40), 0]}
+    table = frame(list(vectors.items()), VECTORS)
+    assert top_products(table, table.where("vec_id = 1"), 1).collect() == [(1, 1, 2, 2**40)]
+    with pytest.raises(Exception, match="product of 1 and 3 overflows"):
+        top_products(table, table.where("vec_id = 1"), 2).collect()
+
+
 @pytest.mark.parametrize("spread, scale", [(0.02, 2**29), (0.7, 3)], ids=["even", "uneven"])
 def test_pruning_by_coordinates_and_by_length_loses_nothing(frame, spread, scale):
     draw = np.random.default_rng(1)
@@ -39,8 +70,8 @@ def test_pruning_by_coordinates_and_by_length_loses_nothing(frame, spread, scale
 
 
 def test_odd_rows(frame):
-    usable = {1: [1, 2], 2: [-3], 3: [], 4: [-1, -1, 5]}
-    unusable = [(None, [9]), (5, None), (6, [None, 1]), (7, [2**40]), (1, [1, 2]), (2, [8])]
+    usable = {1: [1, 2], 2: [-3], 3: [], 4: [-1, -1, 5], 7: [2**40]}
+    unusable = [(None, [9]), (5, None), (6, [None, 1]), (1, [1, 2]), (2, [8])]
     table = frame([*usable.items(), *unusable], VECTORS)
     assert sorted(top_products(table, table).collect()) == best(usable, usable, 10)
 

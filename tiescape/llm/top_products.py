@@ -29,19 +29,25 @@ FOCUS_COORDINATES = 3
 # Below this cosine, the intervals keep so many vectors that a matrix product is cheaper.
 COORDINATE_PRUNING_FROM = 0.9
 
-_NO_FLOOR = -(2**63) + 1
-_MAX_LENGTH = 2.0**31
+# A score that doesn't fit 64 bits is held at this size until it is known whether it is needed.
+_OVERFLOW = 2**63 - 1
+_NO_FLOOR = -_OVERFLOW
 _ROUNDING = 1e-6
 _QUERIES_AT_ONCE = 128
 _MAX_SPAN = 64
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """floor(scale x) of each component; null for one that is null or not finite."""
+    """floor(scale x) of each component; null for one that is null or not finite.
+
+    A result that doesn't fit 64 bits is an error.
+    """
 
     def component(value: Column) -> Column:
         value = value.cast("double")
-        return F.when(F.abs(value) < float("inf"), F.floor(value * scale))
+        too_large = F.raise_error(F.format_string("The component %s overflows 64 bits.", value))
+        scaled = F.when(F.abs(value * scale) < 2.0**63, F.floor(value * scale))
+        return scaled.when(F.abs(value) < float("inf"), too_large)
 
     return F.transform(vector, component)
 
@@ -85,6 +91,18 @@ def _by_coordinates(
         yield np.array([query]), feasible
 
 
+def _products(queries: _Vectors, asking: np.ndarray, bucket: _Vectors, offered: np.ndarray):
+    """Exact scores, in the fastest arithmetic in which no sum can lose a digit."""
+    left, right = queries.values[asking], bucket.values[offered]
+    lengths = queries.lengths[asking], bucket.lengths[offered]
+    if lengths[0].max() * lengths[1].max(initial=0) < 2**52:
+        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
+    scores, (row, column) = left @ right.T, np.nonzero(np.outer(*lengths) >= 2**62)
+    unbounded = (left[row].astype(object) * right[column].astype(object)).sum(axis=1)
+    scores[row, column] = unbounded.clip(-_OVERFLOW, _OVERFLOW)
+    return scores
+
+
 def _search_bucket(block: pa.StructArray, packed: pa.StructArray, k: int, width: int) -> Iterator:
     """Arrays of query ids, vector ids and scores: each query's best that reach its floor."""
     queries, bucket = _Vectors(block, width), _Vectors(packed, width)
@@ -93,14 +111,11 @@ def _search_bucket(block: pa.StructArray, packed: pa.StructArray, k: int, width:
     cosine = needed_length / max(bucket.lengths[0], 1)
     wide = np.flatnonzero(cosine < COORDINATE_PRUNING_FROM)
     narrow = np.flatnonzero((cosine >= COORDINATE_PRUNING_FROM) & (cosine <= 1))
-    # Floating point is faster, and exact while no sum can pass 2^53.
-    exact = np.float64 if queries.lengths.max() * bucket.lengths[0] < 2**52 else np.int64
     for asking, offered in (
         *_by_length(bucket, wide, needed_length),
         *_by_coordinates(bucket, queries, narrow, cosine),
     ):
-        scores = queries.values[asking].astype(exact) @ bucket.values[offered].T.astype(exact)
-        scores, least = scores.astype(np.int64), floors[asking]
+        scores, least = _products(queries, asking, bucket, offered), floors[asking]
         scores[queries.ids[asking, None] == bucket.ids[offered]] = _NO_FLOOR - 1
         if len(offered) > k:
             least = np.maximum(least, np.partition(scores, -k)[:, -k])
@@ -121,7 +136,7 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, dict]:
     """(id, vector, length), with one row per id; a null component makes the length null."""
     rows = vectors.selectExpr("bigint(vec_id) AS id", "cast(vector AS array<bigint>) AS vector")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    rows = rows.where(F.col("id").isNotNull() & (length < _MAX_LENGTH))
+    rows = rows.where(F.col("id").isNotNull() & length.isNotNull())
     rows = rows.groupBy("id").agg(F.min("vector").alias("vector"))
     return store(rows.withColumn("length", length), width=F.max(F.size("vector")))
 
@@ -163,8 +178,9 @@ def top_products(
     Both tables have vec_id and a ``vector`` of integers, such as ``quantize`` gives. Returns
     query_id, rank from 1, vec_id and score. Ties go to the smaller vec_id, and a query never finds
     the vector with its own id. A shorter vector counts as padded with zeros. A row takes no part if
-    its id, its vector or a component is null, or if it is 2^31 long or more, as a product could
-    overflow. Of rows that share an id, the smallest vector counts. Other columns are ignored.
+    its id, its vector or a component is null. Of rows that share an id, the smallest vector counts.
+    Other columns are ignored, and an empty table gives no rows. Vectors may have any length; only a
+    score that belongs in the result and doesn't fit 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -187,4 +203,6 @@ def top_products(
         shorter = range(1, math.ceil(stock["rows"] / bucket_rows))
         found = found.union(meet(queries.join(floors, "id"), shorter))
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    message = F.format_string("The product of %d and %d overflows 64 bits.", "query_id", "vec_id")
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(message))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
