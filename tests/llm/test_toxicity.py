@@ -1,40 +1,90 @@
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.brute_force import read_rows
 from tests.llm import corpus
 from tiescape.llm import queries
-from tiescape.llm.block_max import BlockMaxIndex
-from tiescape.llm.terms import count_terms
-from tiescape.llm.toxicity import fit_curve, fit_toxicity, score_toxicity
+from tiescape.llm.block_max import BlockMaxIndex, Vectors
+from tiescape.llm.terms import count_terms, telling_terms
+from tiescape.llm.toxicity import EMPHASIS, SOFTENING, fit_curve, fit_toxicity, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
 
 
-def test_the_index_finds_the_exact_nearest_and_skips_blocks(monkeypatch):
+def sparse(dense):
+    rows, terms = np.nonzero(dense)
+    return Vectors(terms, dense[rows, terms], np.searchsorted(rows, np.arange(len(dense) + 1)))
+
+
+@pytest.mark.parametrize("long_lists", [1, 15, 40])
+def test_the_index_finds_the_exact_nearest_and_skips_blocks(monkeypatch, long_lists):
     draw = np.random.default_rng(0)
     dense = draw.integers(1, 4, (2000, 40)) * (draw.random((2000, 40)) < 0.06)
     dense = np.unique(dense[dense.any(axis=1)], axis=0)
     dense = dense / np.linalg.norm(dense, axis=1, keepdims=True)
-    rows, terms = np.nonzero(dense)
-    offsets = np.searchsorted(rows, np.arange(len(dense) + 1))
-    index, scored = BlockMaxIndex(terms, dense[rows, terms], offsets, 40, block_rows=4), []
-    score = index._score
-    monkeypatch.setattr(index, "_score", lambda *given: scored.extend(given[2]) or score(*given))
-    for query in dense[::20]:
-        found, cosines = index.search(np.flatnonzero(query), query[query > 0], 5)
-        exact = (dense @ query).round(12)
-        assert found.tolist() == np.argsort(-exact, kind="stable")[:5].tolist()
-        assert cosines == pytest.approx(exact[found])
-    assert len(scored) < len(dense[::20]) * len(dense) / 4 / 5
-
-
-def test_words_stems_and_other_words_are_counted():
+    index, scored = BlockMaxIndex(sparse(dense), 40, block_rows=8, long_lists=long_lists), []
+    complete = index._complete
+    monkeypatch.setattr(index, "_complete", lambda *of: scored.append(of[2].sum()) or complete(*of))
+    found, cosines = index.search(sparse(dense[::5]), 5)
+    exact = (dense[::5] @ dense.T).round(12)
+    np.testing.assert_array_equal(found, np.argsort(-exact, kind="stable")[:, :5])
+    np.testing.assert_allclose(cosines, np.take_along_axis(exact, found, axis=1))
+    assert sum(scored) < exact.size / 8 / 5
+
+
+def test_all_words_and_the_telling_stems_are_counted():
     texts = pa.array(["You FOOL, «foolish» fool!", None, "fine"])
-    found = count_terms(texts, pa.array(["fool", "fool-"]))
-    assert [each.tolist() for each in found] == [[0, 1, 2, 0], [1, 2, 3, 1], [0, 3, 3, 4]]
+    names, terms, counts, offsets = count_terms(texts, pa.array(["fool", "fool-"]))
+    assert names.take(terms).to_pylist() == ["you", "fool", "foolish", "fool-", "fine"]
+    assert counts.tolist() == [1, 2, 1, 3, 1] and offsets.tolist() == [0, 4, 4, 5]
+
+
+def plain_vectors(texts, voters, telling):
+    """Unit TF-IDF vectors as dictionaries."""
+    bags = {}
+    for doc, text in texts.items():
+        words = re.findall(r"[^\W_]+", text.lower())
+        stems = [f"{word[:size]}-" for word in words for size in (4, 5) if len(word) >= size]
+        bags[doc] = Counter(words + [stem for stem in stems if stem in telling])
+    known = {term for doc in voters for term in bags[doc]}
+    holders = Counter(term for bag in bags.values() for term in bag if term in known)
+    for bag in bags.values():
+        for term, count in bag.items():
+            idf = 1 + math.log((1 + len(texts)) / (1 + holders[term]))
+            bag[term] = (1 + math.log(count)) * idf * (1 + EMPHASIS * telling.get(term, 0) ** 8)
+        length = math.hypot(*bag.values())
+        yield {term: weight / length for term, weight in bag.items()}
+
+
+def test_neighbours_votes_and_scores_match_brute_force(frame):
+    texts, labels = (dict(enumerate(column)) for column in zip(*corpus.labelled_texts(300)))
+    texts |= {300: "words that nobody has labelled", 301: f"{texts[0]} unheard of"}
+    labels = {doc: toxic for doc, toxic in labels.items() if doc < 200}
+    docs, labelled = frame(list(texts.items())), frame(list(labels.items()), LABELS)
+    model, telling = fit_toxicity(docs, labelled), telling_terms(docs.join(labelled, "doc_id"))
+    vectors = list(plain_vectors(texts, labels, dict(zip(*telling.to_pydict().values()))))
+
+    def nearest(doc, voters):
+        cosines = [(sum(w * vectors[v].get(t, 0) for t, w in vectors[doc].items()), v) for v in voters]
+        return sorted([pair for pair in cosines if pair[0]], key=lambda pair: -round(pair[0], 12))
+
+    def share(ranked):
+        votes = [(1 / (1 - cosine + SOFTENING), labels[voter]) for cosine, voter in ranked[:15]]
+        return sum(vote * toxic for vote, toxic in votes) / (sum(vote for vote, _ in votes) or 1)
+
+    own = [(share(nearest(doc, sorted(labels.keys() - {doc}))), labels[doc], 1) for doc in labels]
+    slope, intercept = fit_curve(*np.array(own).T)
+    for row in score_toxicity(docs, model).collect():
+        ranked, (score, _, evidence) = nearest(row.doc_id, labels), row.toxicity
+        assert [cited.doc_id for cited in evidence] == [voter for _, voter in ranked[:3]]
+        assert [cited.cosine for cited in evidence] == pytest.approx([c for c, _ in ranked[:3]])
+        assert score == pytest.approx(1 / (1 + math.exp(-slope * share(ranked) - intercept)))
 
 
 def test_the_curve_reproduces_the_observed_rates():
@@ -55,6 +105,14 @@ def test_held_out_documents_are_judged_right_without_their_labels(spark, odd_tab
             assert row.terms and labels[row.evidence[0].doc_id] == 1
 
 
+def test_held_out_accuracy_and_distinct_evidence(spark, larger_tables):
+    labels = {row["doc_id"]: row["toxic"] for row in read_rows(larger_tables, "labels")}
+    rows = queries.toxicity_scores(spark, larger_tables).collect()
+    judged = Counter((labels.get(row.doc_id), row.predicted) for row in rows if row.held_out)
+    assert judged[1, 1] > 0.85 * (judged[1, 1] + judged[1, 0]) and judged[0, 1] <= 3
+    assert len({tuple(row.evidence) for row in rows}) > 0.8 * len(rows)
+
+
 def test_a_bounded_sample_and_odd_rows(frame):
     examples = list(enumerate(corpus.labelled_texts(300)))
     docs = [(doc, text) for doc, (text, _) in examples] + [(1, "zzz"), (None, "x"), (-1, None)]

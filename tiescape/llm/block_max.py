@@ -1,60 +1,122 @@
 """Exact top-k cosine search over sparse vectors, with a block-max inverted index.
 
-Each term's postings are cut at the same block borders, and each cut keeps its largest weight. These
-give an upper bound per block. Blocks are scored from the best bound down, until none that is left
-can reach the k-th score.
+Most of the work of a search lies in the few longest posting lists. These are all cut at the same
+block borders, and each cut keeps its largest weight. A query first reads its short lists in full.
+With the maxima of its long ones, that gives an upper bound per block. The most promising blocks are
+then completed, and after them only those that can still reach the k-th score.
 
 See Ding and Suel, "Faster top-k document retrieval using block-max indexes", SIGIR 2011.
 """
 
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
 from tiescape.llm.strings import owner_offsets, owners
-from tiescape.operators.batches import ranges
+from tiescape.operators.batches import offsets_of, ranges, run_starts, smallest_per_row
 
 BLOCK_ROWS = 128
+LONG_LISTS = 256
+
 _DIGITS = 12
+_FIRST_BLOCKS = 4
+_QUERIES_AT_ONCE, _POSTINGS_AT_ONCE = 128, 2_000_000
+
+
+class Vectors(NamedTuple):
+    """Sparse rows laid end to end: ``terms`` and positive ``weights`` between ``offsets``."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    def rows(self, first: int, last: int) -> "Vectors":
+        own = slice(self.offsets[first], self.offsets[last])
+        return Vectors(self.terms[own], self.weights[own], self.offsets[first : last + 1] - own.start)
 
 
 class BlockMaxIndex:
-    """Unit vectors, given as ``terms`` and positive ``weights`` between ``offsets``."""
-
-    def __init__(self, terms, weights, offsets, n_terms: int, block_rows: int = BLOCK_ROWS):
-        self._block_rows, self._n_blocks = block_rows, -(-(len(offsets) - 1) // block_rows)
-        block, place = np.divmod(owners(offsets), block_rows)
-        cut = terms.astype(np.int64) * self._n_blocks + block
-        order = np.argsort(cut, kind="stable")
-        self._places, self._weights = place[order].astype(np.int32), weights[order]
-        self._cut_offsets = owner_offsets(cut, n_terms * self._n_blocks).astype(np.int32)
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cut, weights)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` rows with the highest positive cosine, ties to the earlier, and the cosines."""
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        rows, cosines, at_once = np.empty(0, np.int64), np.empty(0), 4
-        while len(waiting):
-            blocks, waiting = waiting[:at_once], waiting[at_once:]
-            scores = self._score(terms, weights, blocks)
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0
-            found = np.flatnonzero((scores >= least) & (scores > 0))
-            block, place = np.divmod(found, self._block_rows)
-            rows = np.concatenate([rows, blocks[block] * self._block_rows + place])
-            cosines = np.concatenate([cosines, scores[found]])
-            best = np.lexsort((rows, -cosines))[:k]
-            rows, cosines, at_once = rows[best], cosines[best], 4 * at_once
-            if len(rows) == k:
-                waiting = waiting[bounds[waiting] >= cosines[-1] - 10.0**-_DIGITS]
+    """All postings of the unit vectors ``indexed``, whose terms are numbered below ``n_terms``."""
+
+    def __init__(
+        self,
+        indexed: Vectors,
+        n_terms: int,
+        block_rows: int = BLOCK_ROWS,
+        long_lists: int = LONG_LISTS,
+    ):
+        longest = np.argsort(-np.bincount(indexed.terms, minlength=n_terms), kind="stable")
+        self._n_long = min(long_lists, n_terms)
+        self._long_number = np.full(n_terms, -1, np.int32)
+        self._long_number[longest[: self._n_long]] = np.arange(self._n_long)
+
+        # Rows with the same main term and a like share of common terms keep the maxima tight.
+        common = self._common_part(indexed)
+        self._row_at = np.lexsort((common.sum(axis=1), common.argmax(axis=1)))
+        common = np.pad(common[self._row_at], ((0, block_rows - len(common) % block_rows), (0, 0)))
+        self._cuts = common.reshape(-1, block_rows, self._n_long)
+        self._maxima = self._cuts.max(axis=1).T
+
+        short = np.flatnonzero(self._long_number[indexed.terms] < 0)
+        short = short[np.argsort(indexed.terms[short], kind="stable")]
+        self._starts = owner_offsets(indexed.terms[short], n_terms)
+        self._places = np.argsort(self._row_at).astype(np.int32)[owners(indexed.offsets)[short]]
+        self._weights = indexed.weights[short]
+
+    def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the ``k`` rows with the highest positive cosine, and those cosines.
+
+        Ties go to the earlier row. Where there are fewer, row -1 fills up with a cosine of 0.
+        """
+        count = len(queries.offsets) - 1
+        rows, cosines = np.full((count, k), -1), np.zeros((count, k))
+        read = offsets_of(self._starts[queries.terms + 1] - self._starts[queries.terms])
+        turns = read[queries.offsets[:-1]] // _POSTINGS_AT_ONCE, np.arange(count) // _QUERIES_AT_ONCE
+        for first, last in pairwise([*run_starts(*turns), count]):
+            query, row, cosine = self._best(queries.rows(first, last), k)
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            rows[first + query, rank], cosines[first + query, rank] = row, cosine
         return rows, cosines
 
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The cosines of all rows of ``blocks``, rounded so that equal ones tie."""
-        cuts = terms[:, None] * self._n_blocks + blocks
-        starts = self._cut_offsets[cuts]
-        lengths = self._cut_offsets[cuts + 1] - starts
-        postings = ranges(starts.ravel(), lengths.ravel())
-        first_slots = np.arange(cuts.size) % len(blocks) * self._block_rows
-        slots = np.repeat(first_slots, lengths.ravel()) + self._places[postings]
-        products = np.repeat(weights, lengths.sum(axis=1)) * self._weights[postings]
-        return np.bincount(slots, products, len(blocks) * self._block_rows).round(_DIGITS)
+    def _common_part(self, vectors: Vectors) -> np.ndarray:
+        """The weights of the terms with long lists, as a matrix."""
+        column = self._long_number[vectors.terms]
+        matrix, long = np.zeros((len(vectors.offsets) - 1, self._n_long)), column >= 0
+        matrix[owners(vectors.offsets)[long], column[long]] = vectors.weights[long]
+        return matrix
+
+    def _from_short_lists(self, queries: Vectors) -> np.ndarray:
+        """What they add to the cosine, by query, block and place in it."""
+        shape = len(queries.offsets) - 1, *self._cuts.shape[:2]
+        starts = self._starts[queries.terms]
+        lengths = self._starts[queries.terms + 1] - starts
+        postings, scores = ranges(starts, lengths), np.zeros(shape)
+        cells = np.repeat(owners(queries.offsets) * scores[0].size, lengths) + self._places[postings]
+        products = np.repeat(queries.weights, lengths) * self._weights[postings]
+        np.add.at(scores.reshape(-1), cells, products)
+        return scores
+
+    def _complete(self, scores: np.ndarray, common: np.ndarray, chosen: np.ndarray) -> None:
+        """Add what the long lists hold, in the blocks that are ``chosen`` for each query."""
+        for block in np.flatnonzero(chosen.any(axis=0)):
+            asking = np.flatnonzero(chosen[:, block])
+            scores[asking, block] += common[asking] @ self._cuts[block].T
+
+    def _best(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        scores, common = self._from_short_lists(queries), self._common_part(queries)
+
+        def floor() -> np.ndarray:
+            """A positive score that k rows reach, if any does: the best at k different places."""
+            ranked = np.sort(np.pad(scores.max(axis=1), ((0, 0), (k, 0))), axis=1)
+            return np.maximum(ranked[:, -k, None] - 10.0**-_DIGITS, np.finfo(float).tiny)
+
+        bounds = scores.max(axis=2) + common @ self._maxima
+        first = np.argsort(np.argsort(-bounds)) < _FIRST_BLOCKS
+        self._complete(scores, common, first)
+        self._complete(scores, common, ~first & (bounds >= floor()))
+        flat = scores.reshape(len(scores), -1)
+        query, place = np.divmod(np.flatnonzero(flat >= floor()), flat.shape[1])
+        row, cosine = self._row_at[place], flat[query, place].round(_DIGITS)
+        best = smallest_per_row(query, -cosine, row, k)
+        return query[best], row[best], cosine[best]

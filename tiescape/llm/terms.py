@@ -1,11 +1,12 @@
-"""Choosing the terms that tell toxic texts from others, and counting them in any text.
+"""The terms of a text and their weights, and which of them tell toxic texts from others.
 
-A term is a word or the beginning of one, which lets inflected and misspelt forms count. Over all
-words, cosines follow language and topic and a few insults hardly move them. So only terms that are
-far more common in toxic texts keep a dimension, and all other words share term 0.
+Every word is a term. By TF-IDF alone, cosines follow language and topic and a few insults hardly
+move them. So the *telling* terms, which are far more common in toxic texts, weigh many times as
+much. The beginning of a word can be a telling term too, which lets inflected forms count.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiescape.llm.block_max import Vectors
 from tiescape.llm.strings import (
     distinct,
     hash_runs,
@@ -23,17 +25,51 @@ from tiescape.llm.strings import (
     tally,
 )
 from tiescape.llm.tasks import column_function, in_loads, map_batches, store, text_pieces
+from tiescape.operators.batches import offsets_of
 
 STEM_LENGTHS = 4, 5
-OTHER_WORDS = 0
 MIN_LIFT = 8
 _FAMILY_SHINGLE = 4
 _COUNTS_AT_ONCE = 1_000_000
 
 
-def _spellings(words: pa.Array) -> pa.Array:
-    """The words, then their stems of each length with a dash; null where a word is too short."""
-    stems = [
+class TermCounts(NamedTuple):
+    """Each text's ``terms``, as places in ``names``, and their ``counts``, between ``offsets``."""
+
+    names: pa.Array
+    terms: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+
+
+class TermWeights(NamedTuple):
+    """The rising 64-bit ``hashes`` of the known terms and their ``weights``. One further weight
+    is that of each unknown word."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+
+    def vectors(self, numbers: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> Vectors:
+        """Unit vectors. Unknown words have their part in the length, but can match nothing."""
+        weights, text = (1 + np.log(counts)) * self.weights[numbers], owners(offsets)
+        weights /= np.sqrt(np.bincount(text, weights**2))[text]
+        known = numbers < len(self.hashes)
+        return Vectors(numbers[known], weights[known], offsets_of(known)[offsets])
+
+
+def term_numbers(hashes: np.ndarray, counted: TermCounts) -> np.ndarray:
+    """The place of each counted term among the rising ``hashes``; their number if it is missing."""
+    wanted = hash_words(counted.names)
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(hashes, wanted[order])
+    inside = np.flatnonzero(places < len(hashes))
+    places[inside[hashes[places[inside]] != wanted[inside]]] = len(hashes)
+    return places[counted.terms]
+
+
+def _stems(words: pa.Array) -> list[pa.Array]:
+    """For each length, the words' beginnings with a dash; null where a word is too short."""
+    return [
         pc.if_else(
             pc.greater_equal(pc.utf8_length(words), length),
             pc.utf8_replace_slice(words, length, 2**31 - 1, "-"),
@@ -41,24 +77,21 @@ def _spellings(words: pa.Array) -> pa.Array:
         )
         for length in STEM_LENGTHS
     ]
-    return pa.concat_arrays([words, *stems])
 
 
-def count_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term numbers (from 1, after ``OTHER_WORDS``), their counts, and each text's offsets."""
+def count_terms(texts: pa.Array, telling: pa.Array) -> TermCounts:
+    """All words of each text, and those of their beginnings that are ``telling``."""
     words, offsets = plain_words(texts)
-    words, text = words.dictionary_encode(), owners(offsets)
-    numbers = pc.index_in(_spellings(words.dictionary), terms).fill_null(-1).to_numpy() + 1
-    numbers = numbers.reshape(1 + len(STEM_LENGTHS), -1)
+    words, text = words.dictionary_encode(), owners(offsets) << 32
     spoken = words.indices.to_numpy()
-    telling = np.flatnonzero(numbers.any(axis=0)[spoken])
-    hits = numbers[:, spoken[telling]]
-    cells, counts = tally((text[telling] << 32 | hits)[hits > 0])
-    others = np.diff(offsets) - np.bincount(text[telling], minlength=len(texts))
-    cells = np.concatenate([np.flatnonzero(others) << 32 | OTHER_WORDS, cells])
-    order = np.argsort(cells)
-    counts = np.concatenate([others[others > 0], counts])[order]
-    return cells[order] & 0xFFFFFFFF, counts, owner_offsets(cells >> 32, len(texts))
+    cells = [text | spoken]
+    for stems in _stems(words.dictionary):
+        number = pc.index_in(stems, telling).fill_null(-1).to_numpy()
+        found = np.flatnonzero((number >= 0)[spoken])
+        cells.append(text[found] | (len(words.dictionary) + number[spoken[found]]))
+    cells, counts = tally(np.concatenate(cells))
+    names = pa.concat_arrays([words.dictionary, telling])
+    return TermCounts(names, cells & 0xFFFFFFFF, counts, owner_offsets(cells >> 32, len(texts)))
 
 
 def _family(texts: pa.Array) -> pa.Array:
@@ -83,7 +116,8 @@ def _holders_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     def count(piece: pa.RecordBatch) -> pa.Table:
         words, offsets = plain_words(piece["text"])
         words = words.dictionary_encode()
-        spelled = _spellings(words.dictionary).dictionary_encode()
+        spelled = pa.concat_arrays([words.dictionary, *_stems(words.dictionary)])
+        spelled = spelled.dictionary_encode()
         numbers = spelled.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
         hits = numbers[:, words.indices.to_numpy()]
         text, term = np.divmod(distinct((owners(offsets) << 32 | hits)[hits >= 0]), 2**32)
@@ -102,8 +136,9 @@ def _log_likelihood(toxic: Column, examples: Column) -> Column:
     return sum(sign * F.coalesce(count * F.log(count), F.lit(0.0)) for count, sign in parts)
 
 
-def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms, in order, that best tell the classes of ``examples`` (doc_id, text, toxic) apart.
+def telling_terms(examples: DataFrame) -> pa.Table:
+    """Each ``term``, in order, that tells the classes of ``examples`` (doc_id, text, toxic) apart,
+    and its ``purity``: the toxic share of its holders, had there been one more clean one.
 
     A term must be ``MIN_LIFT`` times as common among the toxic ones. Its gain in log-likelihood
     must also pass the logarithm of the number of terms tried, which chance alone seldom does.
@@ -120,5 +155,5 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         - _log_likelihood(n_toxic, n_examples)
     )
     lifted = toxic * (n_examples - n_toxic) >= MIN_LIFT * (held - toxic) * n_toxic
-    best = counts.where(lifted & (gain > F.log1p(F.lit(tried["rows"])))).orderBy(-gain, "term")
-    return best.limit(max_terms).toArrow()["term"].combine_chunks().sort()
+    best = counts.where(lifted & (gain > F.log1p(F.lit(tried["rows"]))))
+    return best.select("term", (toxic / (held + 1)).alias("purity")).toArrow().sort_by("term")

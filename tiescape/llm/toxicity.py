@@ -1,57 +1,60 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
-Texts are TF-IDF vectors over the telling terms, with document frequencies from the whole corpus.
-The nearest examples by exact cosine vote with the inverse of their distance. A logistic curve,
-fitted to the votes that the examples get from each other, turns the toxic share into a probability.
+Texts are TF-IDF vectors over all their words, with document frequencies from the whole corpus and
+an emphasis on the telling terms. The nearest examples by exact cosine vote with the inverse of
+their distance. A logistic curve, fitted to the votes that the examples get from each other, turns
+the toxic share into a probability.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache, partial
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import scramble
-from tiescape.llm.block_max import BlockMaxIndex
+from tiescape.llm.block_max import BlockMaxIndex, Vectors
 from tiescape.llm.documents import one_row_per_id
-from tiescape.llm.strings import owners, to_ragged
-from tiescape.llm.tasks import column_function, map_batches, stored, text_pieces
-from tiescape.llm.terms import count_terms, telling_terms
+from tiescape.llm.strings import distinct, hash_words, to_ragged
+from tiescape.llm.tasks import (
+    broadcast_whole,
+    byte_slices,
+    column_function,
+    map_batches,
+    stored,
+    text_pieces,
+)
+from tiescape.llm.terms import TermWeights, count_terms, telling_terms, term_numbers
 from tiescape.operators.batches import flat_lists, offsets_of
 from tiescape.runtime import spread, temporary_tables
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 2_000
+MAX_VOTERS = 10_000
+# A telling term weighs so many times its TF-IDF more, scaled by its purity to this power.
+EMPHASIS, PURITY_POWER = 30.0, 8
 NEIGHBOURS = 15
 EVIDENCE = 3
-
 # Added to every distance, so that one identical example can't outvote all the others.
-_SOFTENING = 0.05
+SOFTENING = 0.05
+
 _RIDGE = 1e-3
-_REMEMBERED_VECTORS = 10_000
 _VERDICT = (
     "score double, terms array<string>, "
     "evidence array<struct<doc_id: bigint, cosine: double, toxic: double>>"
 )
-_EVIDENCE = pa.list_(pa.struct({"doc_id": "int64", "cosine": "float64", "toxic": "float64"}))
-
-
-def _unit_weights(terms, counts, offsets, idf: np.ndarray) -> np.ndarray:
-    weights, text = (1 + np.log(counts)) * idf[terms], owners(offsets)
-    return weights / np.sqrt(np.bincount(text, weights**2))[text]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Examples with equal counts share an entry: the first's id, their number, the toxic ones'."""
+    """Voters with equal counts share an entry: the first's id, their number, the toxic ones'."""
 
-    terms: pa.Array
-    idf: np.ndarray
+    telling: pa.Array
+    weights: TermWeights
     index: BlockMaxIndex
     doc_ids: np.ndarray
     n_examples: np.ndarray
@@ -59,97 +62,115 @@ class ToxicityModel:
     neighbours: int
     curve: tuple[float, float] = (0.0, 0.0)
 
-    def vote(self, terms, counts, without: tuple[int, int] = (-1, 0)) -> tuple[float, list[tuple]]:
-        """The toxic share of the votes for one vector, and the nearest voters.
+    def toxic_share(self, entries, cosines, left_out=0, label: int = 0) -> np.ndarray:
+        """Of the votes from each row of nearest ``entries``, where -1 stands for none.
 
-        ``without`` is the entry and label of an example that must not vote.
+        In an entry that is marked as ``left_out``, one example with the ``label`` doesn't vote.
         """
-        weights = _unit_weights(terms, counts, [0, len(terms)], self.idf)
-        entries, cosines = self.index.search(terms, weights, self.neighbours + 1)
-        left_out = entries == without[0]
-        voters = self.n_examples[entries] - left_out
-        toxic = (self.n_toxic[entries] - left_out * without[1]) / np.maximum(voters, 1)
-        votes = np.diff(offsets_of(voters).clip(max=self.neighbours)) / (1 - cosines + _SOFTENING)
-        share = votes @ toxic / votes.sum() if votes.any() else 0.0
-        return share, list(zip(self.doc_ids[entries[:EVIDENCE]], cosines, toxic))
+        voters = np.append(self.n_examples, 0)[entries] - left_out
+        toxic = (np.append(self.n_toxic, 0)[entries] - left_out * label) / np.maximum(voters, 1)
+        heard = np.diff(voters.cumsum(axis=1).clip(max=self.neighbours), prepend=0)
+        votes = heard / (1 - cosines + SOFTENING)
+        return (votes * toxic).sum(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
 
     def probability(self, share: np.ndarray) -> np.ndarray:
         return _logistic(self.curve[0] * share + self.curve[1])
 
+    def judge(self, texts: pa.Array) -> pa.StructArray:
+        """The score, telling terms and evidence of each text."""
+        texts = texts.fill_null("").dictionary_encode()
+        counted = count_terms(texts.dictionary, self.telling)
+        numbers = term_numbers(self.weights.hashes, counted)
+        vectors = self.weights.vectors(numbers, counted.counts, counted.offsets)
+        entries, cosines = self.index.search(vectors, self.neighbours)
+
+        telling = np.asarray(pc.is_in(counted.names, self.telling))[counted.terms]
+        terms = counted.names.take(counted.terms[telling])
+        cited = (entries >= 0) & (np.arange(self.neighbours) < EVIDENCE)
+        entry = entries[cited]
+        toxic = self.n_toxic[entry] / self.n_examples[entry]
+        evidence = pa.StructArray.from_arrays(
+            [self.doc_ids[entry], cosines[cited], toxic], ["doc_id", "cosine", "toxic"]
+        )
+        columns = (
+            pa.array(self.probability(self.toxic_share(entries, cosines))),
+            to_ragged(terms, offsets_of(telling)[counted.offsets]),
+            to_ragged(evidence, offsets_of(cited.sum(axis=1))),
+        )
+        return pa.StructArray.from_arrays(columns, ["score", "terms", "evidence"]).take(texts.indices)
+
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _vectors(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As ``count_terms``; a lone term counts 1, since its count can't change the direction."""
-    numbers, counts, offsets = count_terms(texts, terms)
-    counts[offsets[:-1][np.diff(offsets) == 1]] = 1
-    return numbers, counts, offsets
-
-
-def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    """(doc_id, text, toxic) for at most ``max_examples`` labelled documents, in hash order."""
+def _sample(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
+    """(doc_id, text, toxic) for at most ``size`` labelled documents, in hash order."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = stored(labels.orderBy(scramble(seed, "doc_id"), "doc_id").limit(max_examples))
+    chosen = stored(labels.orderBy(scramble(seed, "doc_id"), "doc_id").limit(size))
     examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return one_row_per_id(examples)
 
 
-def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    """Smoothed IDF over all ``docs``. Tasks send one count per term; the last counts documents."""
-    size = len(terms) + 1
+def _entries(examples: DataFrame, telling: pa.Array, size: int, seed: int) -> DataFrame:
+    """(hashes, counts, doc_id, n_examples, n_toxic) per distinct vector of ``size`` examples."""
+
+    def vectorise(texts: pa.Array) -> pa.Array:
+        counted = count_terms(texts, telling)
+        hashes = hash_words(counted.names).view(np.int64)[counted.terms]
+        cells = pa.StructArray.from_arrays([hashes, counted.counts.astype(np.int32)], ["hash", "n"])
+        return to_ragged(cells, counted.offsets)
+
+    chosen = examples.select("doc_id").orderBy(scramble(seed, "doc_id"), "doc_id").limit(size)
+    voters = examples.join(F.broadcast(chosen), "doc_id")
+    returns = "array<struct<hash: bigint, n: int>>"
+    cells = column_function(examples.sparkSession, lambda: vectorise, returns)("text")
+    entries = voters.withColumn("cells", F.sort_array(cells)).groupBy("cells").agg(
+        F.min("doc_id").cast("bigint").alias("doc_id"),
+        F.count("*").alias("n_examples"),
+        F.sum("toxic").alias("n_toxic"),
+    )
+    return stored(entries.selectExpr("cells.hash AS hashes", "cells.n AS counts", "* EXCEPT (cells)"))
+
+
+def _inverse_frequencies(docs: DataFrame, hashes: np.ndarray, telling: pa.Array) -> np.ndarray:
+    """Smoothed IDF over all ``docs`` for each known term, and then that of a term in none."""
+    shared = broadcast_whole(docs.sparkSession, hashes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(size + 1, np.int64)
+        holders, n_docs = np.zeros(len(shared.value) + 1, np.int64), 0
         for piece in text_pieces(batches):
-            holders[:size] += np.bincount(count_terms(piece["text"], terms)[0], minlength=size)
-            holders[size] += len(piece)
-        yield pa.record_batch({"term": np.arange(size + 1), "holders": holders})
+            np.add.at(holders, term_numbers(shared.value, count_terms(piece["text"], telling)), 1)
+            n_docs += len(piece)
+        holders[-1] = n_docs  # In place of the unknown words.
+        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     counts = map_batches(docs.select("text"), count, "term bigint, holders bigint")
     term, holders = map(np.asarray, counts.groupBy("term").sum("holders").toArrow().columns)
-    holders = np.bincount(term, holders, size + 1)
-    return 1 + np.log((1 + holders[size]) / (1 + holders[:size]))
+    shared.unpersist()
+    holders = np.bincount(term, holders, len(hashes) + 1)
+    return 1 + np.log((1 + holders[-1]) / (1 + np.append(holders[:-1], 0)))
 
 
-def _entries(examples: DataFrame, terms: pa.Array) -> DataFrame:
-    """(terms, counts, doc_id, n_examples, n_toxic) for each distinct vector among the examples."""
-
-    def vectorise(texts: pa.Array) -> pa.Array:
-        *columns, offsets = _vectors(terms, texts)
-        lists = [to_ragged(column.astype(np.int32), offsets) for column in columns]
-        return pa.StructArray.from_arrays(lists, ["terms", "counts"])
-
-    returns = "terms array<int>, counts array<int>"
-    vector = column_function(examples.sparkSession, lambda: vectorise, returns)("text")
-    return stored(
-        examples.select("doc_id", "toxic", vector.alias("vector"))
-        .groupBy("vector.terms", "vector.counts")
-        .agg(
-            F.min("doc_id").cast("bigint").alias("doc_id"),
-            F.count("*").alias("n_examples"),
-            F.sum("toxic").alias("n_toxic"),
-        )
-    )
+def _vectors_of(entries: pa.Table | pa.RecordBatch, weights: TermWeights) -> Vectors:
+    (hashes, sizes), (counts, _) = flat_lists(entries["hashes"]), flat_lists(entries["counts"])
+    numbers = np.searchsorted(weights.hashes, hashes.view(np.uint64))
+    return weights.vectors(numbers, counts, offsets_of(sizes))
 
 
 def _votes_for_examples(shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
     """The share of toxic votes that each example gets from the others."""
     model: ToxicityModel = shared.value
-    entry_of = {doc_id: entry for entry, doc_id in enumerate(model.doc_ids.tolist())}
     for batch in batches:
-        rows = [
-            (model.vote(*vector, (entry_of[entry["doc_id"]], label))[0], label, examples)
-            for entry in batch.to_pylist()
-            for vector in [np.array([entry["terms"], entry["counts"]], np.int64)]
-            for label, examples in enumerate([entry["n_clean"], entry["n_toxic"]])
-            if examples
-        ]
-        columns = np.array(rows, float).reshape(-1, 3).T
-        yield pa.record_batch(list(columns), ["share", "label", "examples"])
+        nearest = model.index.search(_vectors_of(batch, model.weights), model.neighbours + 1)
+        own = nearest[0] == np.searchsorted(model.doc_ids, batch["doc_id"])[:, None]
+        n_toxic = batch["n_toxic"].to_numpy()
+        for label, examples in enumerate([batch["n_examples"].to_numpy() - n_toxic, n_toxic]):
+            share = model.toxic_share(*nearest, own, label)
+            columns = np.stack([share, np.full(len(share), label), examples])[:, examples > 0]
+            yield pa.record_batch(list(columns), ["share", "label", "examples"])
 
 
 def fit_curve(share: np.ndarray, label: np.ndarray, examples: np.ndarray) -> tuple[float, float]:
@@ -172,68 +193,58 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    max_voters: int = MAX_VOTERS,
+    emphasis: float = EMPHASIS,
     neighbours: int = NEIGHBOURS,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic) of some of them.
 
-    At most ``max_examples`` labelled documents are indexed, drawn by a hash of their ids, on at
-    most ``max_terms`` terms; the two bound the model, which is collected and broadcast. Labels
-    other than 0 and 1, or without a document, are ignored. An id labelled both ways is toxic, and
-    one with several texts takes the smallest. Without any toxic example, every score is 0.
+    At most ``max_examples`` labelled documents, drawn by a hash of their ids, show which terms are
+    telling; an ``emphasis`` of 0 leaves those at plain TF-IDF. The first ``max_voters`` of them are
+    indexed with all their words, which bounds the model that is collected and broadcast.
+
+    Labels other than 0 and 1, or without a document, are ignored. An id labelled both ways is
+    toxic, and one with several texts takes the smallest. Without any toxic example, as when a table
+    is empty, every score is 0.
     """
     with temporary_tables(docs.sparkSession):
         examples = _sample(docs, labels, max_examples, seed)
-        terms = telling_terms(examples, max_terms)
-        idf = _inverse_frequencies(docs, terms)
-        entries = _entries(examples, terms)
-        # Entries with the same terms go into the same blocks, which keeps the block bounds tight.
-        table = entries.orderBy("terms", "counts").toArrow()
-        (numbers, sizes), (counts, _) = flat_lists(table["terms"]), flat_lists(table["counts"])
-        weights = _unit_weights(numbers, counts, offsets_of(sizes), idf)
-        index = BlockMaxIndex(numbers, weights, offsets_of(sizes), len(idf))
+        telling, purity = (column.combine_chunks() for column in telling_terms(examples).columns)
+        entries = _entries(examples, telling, max_voters, seed)
+        table = entries.toArrow().sort_by("doc_id")
+        hashes = distinct(flat_lists(table["hashes"])[0].view(np.uint64))
+        purity = purity.take(pc.index_in(hashes, pa.array(hash_words(telling)))).fill_null(0)
+        factors = 1 + emphasis * np.append(purity, 0) ** PURITY_POWER
+        weights = TermWeights(hashes, factors * _inverse_frequencies(docs, hashes, telling))
+        index = BlockMaxIndex(_vectors_of(table, weights), len(hashes) + 1)
         columns = (table[name].to_numpy() for name in ("doc_id", "n_examples", "n_toxic"))
-        model = ToxicityModel(terms, idf, index, *columns, neighbours)
-        shared = docs.sparkSession.sparkContext.broadcast(model)
-        entries = spread(entries).withColumn("n_clean", F.expr("n_examples - n_toxic"))
+        model = ToxicityModel(telling, weights, index, *columns, neighbours)
+        shared = broadcast_whole(docs.sparkSession, model)
         schema = "share double, label double, examples double"
-        votes = map_batches(entries, partial(_votes_for_examples, shared), schema).toArrow()
-        shared.unpersist()
+        votes = map_batches(spread(entries), partial(_votes_for_examples, shared), schema).toArrow()
+        shared.destroy()
     votes = votes.sort_by([(name, "ascending") for name in votes.column_names])
     return replace(model, curve=fit_curve(*map(np.asarray, votes.columns)))
 
 
 def _judge(shared: Broadcast) -> Callable[[pa.Array], pa.Array]:
     model: ToxicityModel = shared.value
-
-    @lru_cache(_REMEMBERED_VECTORS)
-    def vote(vector: bytes) -> tuple[float, list[tuple]]:
-        return model.vote(*np.frombuffer(vector, np.int64).reshape(-1, 2).T)
-
-    def judge(texts: pa.Array) -> pa.Array:
-        terms, counts, offsets = _vectors(model.terms, texts)
-        cells = np.stack([terms, counts], axis=1)
-        votes = [vote(cells[start:end].tobytes()) for start, end in pairwise(offsets)]
-        columns = (
-            pa.array(model.probability(np.array([share for share, _ in votes], float))),
-            to_ragged(model.terms.take(terms[terms > 0] - 1), offsets_of(terms > 0)[offsets]),
-            pa.array([evidence for _, evidence in votes], _EVIDENCE),
-        )
-        return pa.StructArray.from_arrays(columns, ["score", "terms", "evidence"])
-
-    return judge
+    return lambda texts: pa.concat_arrays([model.judge(texts[part]) for part in byte_slices(texts)])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the struct ``toxicity`` for each whole ``text``, without a shuffle.
+    """Add the struct ``toxicity`` for each whole ``text``, of any length, without a shuffle.
 
     It holds the ``score`` from 0 to 1, the telling ``terms`` of the text, and as ``evidence`` the
-    nearest examples: doc_id, cosine, and the toxic share of the examples with that very vector.
-    Only the text goes into a score, so equal texts score alike. Of examples that tie, those with
-    the earlier terms vote. A null or empty text gets no toxic vote, and so the score of a share of
-    0. A column named ``toxicity`` is replaced and all others pass through.
+    nearest examples: doc_id, cosine, and the toxic share of the examples with those very words.
+    A word that no example holds counts towards the text's length as one of the rarest.
+
+    Only the text goes into a score, so equal texts and repeated rows score alike. Of examples that
+    tie, the smaller ids vote. A null or empty text gets no vote, and so the score of a share of 0.
+    An empty table stays empty. A column named ``toxicity`` is replaced; all others pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    judged = column_function(docs.sparkSession, partial(_judge, shared), _VERDICT)
-    return docs.withColumn("toxicity", judged("text"))
+    judge = partial(_judge, broadcast_whole(docs.sparkSession, model))
+    judged = docs.withColumn("toxicity", column_function(docs.sparkSession, judge, _VERDICT)("text"))
+    in_order = F.col("toxicity").withField("terms", F.sort_array("toxicity.terms"))
+    return judged.withColumn("toxicity", in_order)
