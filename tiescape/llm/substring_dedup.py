@@ -69,14 +69,19 @@ def _automaton(passages: pa.Table) -> SuffixAutomaton:
 
 
 def _long_matches(automaton: SuffixAutomaton, stretches: pa.Table, window: int) -> pa.Table:
-    """The maximal matches of at least ``window`` words, as spans of their documents."""
+    """What the matches of at least ``window`` words cover, as maximal spans of their documents."""
     words, offsets = split_words(stretches["text"].combine_chunks())
     matched = automaton.matching_statistics(words, offsets)
     last = np.flatnonzero((matched >= window) & (np.diff(matched, append=0) < 1))
     row = np.searchsorted(offsets, last, "right") - 1
-    end = (stretches["start"].to_numpy()[row] + last + 1 - offsets[row]).astype(np.int32)
-    doc_id = stretches["doc_id"].take(row)
-    return pa.table({"doc_id": doc_id, "start": end - matched[last], "end": end})
+    ids, doc = np.unique(stretches["doc_id"].to_numpy()[row], return_inverse=True)
+    ends = doc << 32 | (stretches["start"].to_numpy()[row] + last + 1 - offsets[row])
+    # The stretches of one passage overlap, and so their matches are joined before the shuffle.
+    starts, ends = np.sort(ends - matched[last]), np.sort(ends)
+    opens = starts > np.append(-1, ends)[:-1]
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    columns = [ids[starts >> 32], starts.astype(np.int32), ends.astype(np.int32)]
+    return pa.table(columns, ["doc_id", "start", "end"])
 
 
 def _most_shared(loads: DataFrame, window: int, shard_words: int, total_words: int) -> DataFrame:
