@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tiescape.functions.draws import scramble
 from tiescape.operators.batches import to_lists, to_matrix
+from tiescape.operators.range_finder import principal_axes
 
 TYPICAL_SAMPLE = 1024
 # No vector stays further out than so many times these quantiles of the distance from the centre.
@@ -27,20 +28,12 @@ def mean_and_covariance(vectors: DataFrame, origin: np.ndarray) -> tuple[np.ndar
         yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
 
     partial_sums = vectors.select("vector").mapInArrow(moments, "entry bigint, value double")
-    entries = sorted(partial_sums.groupBy("entry").sum("value").collect())
-    sums = np.array(entries)[:, 1].reshape(size, size)
-    sums /= sums[0, 0]
+    entries = partial_sums.groupBy("entry").sum("value").toArrow().sort_by("entry")
+    sums = entries.column(1).to_numpy().reshape(size, size)
+    sums = sums / sums[0, 0]
     return origin + sums[0, 1:], sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:])
 
 
-def _leading_axes(covariance: np.ndarray) -> np.ndarray:
-    """Two unit columns, each signed so that its entry of largest magnitude is positive."""
-    axes = np.linalg.eigh(covariance)[1][:, ::-1][:, :2]
-    largest = np.abs(axes).round(12).argmax(axis=0)
-    axes = axes * np.sign(axes[largest, range(axes.shape[1])])
-    return np.pad(axes, ((0, 0), (0, 2 - axes.shape[1])))
-
-
 def map_vectors(vectors: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """(node, vector) after ``change``, which takes and gives a matrix with a vector per row."""
 
@@ -71,18 +64,16 @@ def reined_in(vectors: DataFrame) -> DataFrame:
 
 
 def pca_layout(vectors: DataFrame, scaled: bool = False) -> DataFrame:
-    """(node, x, y) for finite, equally long vectors. Only their covariance leaves the cluster.
+    """(node, x, y) for finite, equally long vectors. Their width is not limited.
 
     If ``scaled``, both axes are divided by the standard deviation of x.
     """
     first = vectors.select("vector").first()
     if first is None:
         return vectors.select("node", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
-    mean, covariance = mean_and_covariance(vectors, np.array(first.vector, np.float64))
-    axes = _leading_axes(covariance)
-    variance = axes[:, 0] @ covariance @ axes[:, 0]
-    if scaled and variance > 0:
-        axes /= np.sqrt(variance)
+    mean, axes, deviation, _ = principal_axes(vectors, np.array(first.vector, np.float64))
+    if scaled and deviation > 0:
+        axes /= deviation
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
