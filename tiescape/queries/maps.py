@@ -1,15 +1,24 @@
 """Labelling, checking and summarising a saved map."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiescape.operators import labels
 from tiescape.operators.audits import map_disagreements
 from tiescape.operators.communities import key_members
+from tiescape.operators.contacts import distinctive_contacts
+from tiescape.operators.overlap import with_overlap
 from tiescape.operators.picture import paint
 from tiescape.operators.points import raster, style_points
 from tiescape.operators.skipgram import DIMENSIONS
+from tiescape.queries.inputs import results
 from tiescape.queries.shared_sql import CURRENT_LABELS, RANKED_COMMUNITIES, usable
-from tiescape.sources.tables import read_table
+from tiescape.runtime import empty_table, union_of_runs
+from tiescape.sources.reports import save_table
+from tiescape.sources.tables import SCHEMAS, read_table
+
+# Marker size factors from small to large, each with an opacity that suits it.
+STYLES = {20: 0.9, 60: 0.6, 150: 0.3}
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -42,6 +51,29 @@ SELECT community,
 FROM map_nodes QUALIFY member_rank <= 10"""
 
 
+def community_distinctive_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten names that each community's members deal with most beyond chance, mapped or not."""
+    return distinctive_contacts(*_tables(spark, folder, "interactions", "map_nodes"))
+
+
+DISTINCTIVE_CONTACTS_SQL = """WITH paired AS (
+    SELECT src AS name, dst AS contact FROM interactions WHERE src <> dst
+    UNION SELECT dst, src FROM interactions WHERE src <> dst
+),
+counted AS (
+    SELECT community, contact, count(*) AS n_members,
+           (sum(n_members) OVER (PARTITION BY contact))::BIGINT AS n_all,
+           sum(n_members) OVER (PARTITION BY community) AS own, sum(n_members) OVER () AS total
+    FROM paired JOIN map_nodes USING (name) GROUP BY community, contact
+),
+scored AS (SELECT *, n_members * ln(n_members * total / (n_all * own)) AS score FROM counted)
+SELECT community,
+       row_number() OVER (PARTITION BY community ORDER BY round(score, 9) DESC, contact)::INT
+           AS contact_rank,
+       contact, n_members, n_all, score
+FROM scored WHERE score > 0 QUALIFY contact_rank <= 10"""
+
+
 def labelled_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The node table joined with every line of the label file."""
     return labels.attach_label_lines(*_tables(spark, folder, "map_nodes", "community_labels"))
@@ -107,3 +139,40 @@ def map_picture(spark: SparkSession, folder: str) -> DataFrame:
     """The map as a scatter plot of 1,600 by 1,200 pixels, given as runs of equal colour."""
     layout, nodes, lines = _tables(spark, folder, "map_layout", "map_nodes", "community_labels")
     return paint(style_points(layout, nodes, labels.current_labels(lines)))
+
+
+def marker_overlap_by_style(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Save the points at three marker sizes and opacities, with how far others hide each one."""
+    layout, nodes = _tables(spark, folder, "map_layout", "map_nodes")
+    unlabelled = empty_table(spark, SCHEMAS["community_labels"])
+
+    def restyled(size: int) -> DataFrame:
+        points = with_overlap(style_points(layout, nodes, unlabelled, size, STYLES[size]))
+        looks = "alpha", "x", "y", "colour", "size", "n_above", "hidden_share"
+        return points.select(F.lit(size).alias("size_factor"), "node", *looks)
+
+    styles = union_of_runs(spark, restyled, list(STYLES))
+    return save_table(styles, f"{results(spark, output).path}/points_by_style", by="size_factor")
+
+
+MARKER_OVERLAP_SQL = f"""WITH scaled AS (
+    SELECT *, (x - min(x) OVER ()) / nullif(max(x) OVER () - min(x) OVER (), 0) AS u,
+           (y - min(y) OVER ()) / nullif(max(y) OVER () - min(y) OVER (), 0) AS v
+    FROM map_layout LEFT JOIN map_nodes USING (node) WHERE isfinite(x) AND isfinite(y)
+),
+points AS (
+    SELECT size_factor, node, alpha::DOUBLE AS alpha, x, y, colour,
+           CASE WHEN degree < 2 THEN 0 ELSE size_factor * ln(degree) END AS size,
+           least(1599, floor(coalesce(u, 0) * 1600)) AS i,
+           least(1199, floor(coalesce(v, 0) * 1200)) AS j
+    FROM scaled, (VALUES {", ".join(map(str, STYLES.items()))}) styles(size_factor, alpha)
+),
+counted AS (
+    SELECT p.* EXCLUDE (i, j), count(q.node) AS n_above
+    FROM points p LEFT JOIN points q ON q.size_factor = p.size_factor AND q.node > p.node
+         AND sqrt((p.i - q.i) * (p.i - q.i) + (p.j - q.j) * (p.j - q.j)) < sqrt(q.size) * 100 / 144
+    GROUP BY ALL
+)
+SELECT *, 1 - pow(1 - alpha, n_above) AS hidden_share FROM counted"""
