@@ -35,7 +35,6 @@ def extend(folder: MapFolder, options: StyleOptions = StyleOptions()) -> DataFra
     vectors, unusable = screen_vectors(folder.vectors.read(), folder)
     saved = layout.where(has_position())
     placed = place_by_anchors(vectors, saved).withColumn("origin", F.lit("placed"))
-    # This full copy is written first, so a stop while the layout is replaced loses no position.
     extended = saved.withColumn("origin", F.lit("saved")).unionByName(placed)
     extended = save_table(extended, folder.report_path("position_origins"))
     known = layout.select("node").union(nodes.select("node")).union(unusable.select("node"))

@@ -40,6 +40,14 @@ def copy_file(spark: SparkSession, path: str, copy: str) -> None:
     copier.copy(*locate(spark, path), *locate(spark, copy), False, spark._jsc.hadoopConfiguration())
 
 
+def move(spark: SparkSession, path: str, goal: str) -> None:
+    """Rename a file or folder to a path that doesn't exist yet."""
+    (system, location), (_, target) = locate(spark, path), locate(spark, goal)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Could not move {path} to {goal}.")
+
+
 def _replace(spark: SparkSession, system, draft, location) -> None:
     hadoop = spark._jvm.org.apache.hadoop.fs
     if system.getUri().getScheme() == "file":

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tiescape.sources.csv_files import read_csv, write_csv
-from tiescape.sources.folders import exists, read_small_file, write_small_file
+from tiescape.sources.folders import exists, move, read_small_file, write_small_file
 from tiescape.sources.tables import SCHEMAS
 
 POINTS = (
@@ -22,42 +22,74 @@ LEGEND = "community_label string, legend_rank int, community bigint, colour stri
 KEPT = "community bigint, n_nodes bigint, size_rank int"
 
 
+def _version_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class SavedTable(ABC):
-    """A table with a fixed place and schema."""
+    """A table with a fixed place and schema, which a stop at any point leaves old or new.
+
+    A new result is written beside the table, and counts from the moment that it is renamed to its
+    *successor*. Then the old table moves to ``earlier`` and the successor takes its place. A stop
+    in between leaves the successor, which readers prefer and the next writer puts in place.
+    """
 
     spark: SparkSession
     path: str
     schema: str
 
+    def exists(self) -> bool:
+        return exists(self.spark, self._newest())
+
+    def read(self) -> DataFrame:
+        return self._read(self._newest())
+
     def write(self, table: DataFrame) -> DataFrame:
-        """Save ``table`` in place of an earlier result, and return it as read back."""
-        self._write(table.to(StructType.fromDDL(self.schema)))
+        """Save ``table``, which may be derived from this one, and return it as read back."""
+        draft = self._beside(f".draft-{_version_name()}-")
+        self._write(table.to(StructType.fromDDL(self.schema)), draft)
+        self._install_successor()
+        move(self.spark, draft, self._beside("next-"))
+        self._install_successor()
         return self.read()
 
+    def _beside(self, prefix: str) -> str:
+        folder, _, name = self.path.rpartition("/")
+        return f"{folder}/{prefix}{name}"
+
+    def _newest(self) -> str:
+        return self._beside("next-") if exists(self.spark, self._beside("next-")) else self.path
+
+    def _install_successor(self) -> None:
+        if (newest := self._newest()) != self.path:
+            if exists(self.spark, self.path):
+                move(self.spark, self.path, self._beside(f"earlier/{_version_name()}-"))
+            move(self.spark, newest, self.path)
+
     @abstractmethod
-    def read(self) -> DataFrame: ...
+    def _read(self, path: str) -> DataFrame: ...
 
     @abstractmethod
-    def _write(self, table: DataFrame) -> None: ...
+    def _write(self, table: DataFrame, path: str) -> None: ...
 
 
 class ParquetTable(SavedTable):
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
 
-    def _write(self, table: DataFrame) -> None:
-        table.write.parquet(self.path, mode="overwrite")
+    def _write(self, table: DataFrame, path: str) -> None:
+        table.write.parquet(path)
 
 
 class CsvTable(SavedTable):
     """For tables that people and other tools are meant to open."""
 
-    def read(self) -> DataFrame:
-        return read_csv(self.spark, self.path, self.schema)
+    def _read(self, path: str) -> DataFrame:
+        return read_csv(self.spark, path, self.schema)
 
-    def _write(self, table: DataFrame) -> None:
-        write_csv(table, self.path)
+    def _write(self, table: DataFrame, path: str) -> None:
+        write_csv(table, path)
 
 
 class MapFolder:
@@ -89,6 +121,6 @@ def current_map(spark: SparkSession, path: str) -> MapFolder:
 @contextmanager
 def next_map(spark: SparkSession, path: str) -> Iterator[MapFolder]:
     """An empty version that becomes the ``current_map`` in one step, if the block ends well."""
-    version = f"versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = f"versions/{_version_name()}"
     yield MapFolder(spark, f"{path}/{version}")
     write_small_file(spark, f"{path}/CURRENT", f"{version}\n".encode())
