@@ -21,7 +21,8 @@ LONG_LISTS = 256
 
 _DIGITS = 12
 _FIRST_BLOCKS = 4
-_QUERIES_AT_ONCE, _POSTINGS_AT_ONCE = 128, 2_000_000
+# Few enough postings for the processor's cache, and enough queries to fill a matrix product.
+_POSTINGS_AT_ONCE, _QUERIES_AT_ONCE = 16_000, 64
 
 
 class Vectors(NamedTuple):
@@ -61,7 +62,8 @@ class BlockMaxIndex:
         short = np.flatnonzero(self._long_number[indexed.terms] < 0)
         short = short[np.argsort(indexed.terms[short], kind="stable")]
         self._starts = owner_offsets(indexed.terms[short], n_terms)
-        self._places = np.argsort(self._row_at).astype(np.int32)[owners(indexed.offsets)[short]]
+        places = np.argsort(self._row_at).astype(np.min_scalar_type(len(common)))
+        self._places = np.repeat(places, np.diff(indexed.offsets))[short]
         self._weights = indexed.weights[short]
 
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,9 +73,7 @@ class BlockMaxIndex:
         """
         count = len(queries.offsets) - 1
         rows, cosines = np.full((count, k), -1), np.zeros((count, k))
-        read = offsets_of(self._starts[queries.terms + 1] - self._starts[queries.terms])
-        turns = read[queries.offsets[:-1]] // _POSTINGS_AT_ONCE, np.arange(count) // _QUERIES_AT_ONCE
-        for first, last in pairwise([*run_starts(*turns), count]):
+        for first, last in pairwise([*range(0, count, _QUERIES_AT_ONCE), count]):
             query, row, cosine = self._best(queries.rows(first, last), k)
             rank = np.arange(len(query)) - np.searchsorted(query, query)
             rows[first + query, rank], cosines[first + query, rank] = row, cosine
@@ -82,19 +82,23 @@ class BlockMaxIndex:
     def _common_part(self, vectors: Vectors) -> np.ndarray:
         """The weights of the terms with long lists, as a matrix."""
         column = self._long_number[vectors.terms]
-        matrix, long = np.zeros((len(vectors.offsets) - 1, self._n_long)), column >= 0
-        matrix[owners(vectors.offsets)[long], column[long]] = vectors.weights[long]
+        matrix, long = np.zeros((len(vectors.offsets) - 1, self._n_long)), np.flatnonzero(column >= 0)
+        matrix[np.searchsorted(vectors.offsets, long, "right") - 1, column[long]] = vectors.weights[long]
         return matrix
 
     def _from_short_lists(self, queries: Vectors) -> np.ndarray:
         """What they add to the cosine, by query, block and place in it."""
-        shape = len(queries.offsets) - 1, *self._cuts.shape[:2]
-        starts = self._starts[queries.terms]
+        scores = np.zeros((len(queries.offsets) - 1, *self._cuts.shape[:2]))
+        starts, query = self._starts[queries.terms], owners(queries.offsets)
         lengths = self._starts[queries.terms + 1] - starts
-        postings, scores = ranges(starts, lengths), np.zeros(shape)
-        cells = np.repeat(owners(queries.offsets) * scores[0].size, lengths) + self._places[postings]
-        products = np.repeat(queries.weights, lengths) * self._weights[postings]
-        np.add.at(scores.reshape(-1), cells, products)
+        turns = run_starts(query, offsets_of(lengths)[:-1] // _POSTINGS_AT_ONCE)
+        for some in map(slice, turns, [*turns[1:], None]):
+            postings = ranges(starts[some], lengths[some])
+            products = np.repeat(queries.weights[some], lengths[some])
+            products *= self._weights.take(postings)
+            own = scores[query[some.start]].reshape(-1)
+            # An unpickled array has a type object of its own, for which this call is far slower.
+            np.add.at(own, self._places.take(postings), products.view(float))
         return scores
 
     def _complete(self, scores: np.ndarray, common: np.ndarray, chosen: np.ndarray) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tiescape.functions.draws import scramble
 from tiescape.llm.block_max import BlockMaxIndex, Vectors
 from tiescape.llm.documents import one_row_per_id
-from tiescape.llm.strings import distinct, hash_words, to_ragged
+from tiescape.llm.strings import hash_words, to_ragged
 from tiescape.llm.tasks import (
     broadcast_whole,
     byte_slices,
@@ -43,6 +43,7 @@ EVIDENCE = 3
 SOFTENING = 0.05
 
 _RIDGE = 1e-3
+_ENTRIES_AT_ONCE = 500
 _VERDICT = (
     "score double, terms array<string>, "
     "evidence array<struct<doc_id: bigint, cosine: double, toxic: double>>"
@@ -59,7 +60,7 @@ class ToxicityModel:
     doc_ids: np.ndarray
     n_examples: np.ndarray
     n_toxic: np.ndarray
-    neighbours: int
+    neighbours: int = NEIGHBOURS
     curve: tuple[float, float] = (0.0, 0.0)
 
     def toxic_share(self, entries, cosines, left_out=0, label: int = 0) -> np.ndarray:
@@ -155,9 +156,28 @@ def _inverse_frequencies(docs: DataFrame, hashes: np.ndarray, telling: pa.Array)
 
 
 def _vectors_of(entries: pa.Table | pa.RecordBatch, weights: TermWeights) -> Vectors:
-    (hashes, sizes), (counts, _) = flat_lists(entries["hashes"]), flat_lists(entries["counts"])
-    numbers = np.searchsorted(weights.hashes, hashes.view(np.uint64))
-    return weights.vectors(numbers, counts, offsets_of(sizes))
+    """A few entries at a time, so that no working copy of all their terms is needed."""
+    offsets = offsets_of(pc.list_value_length(entries["hashes"]).to_numpy())
+    vectors = Vectors(np.empty(offsets[-1], np.int32), np.empty(offsets[-1]), offsets)
+    for first in range(0, len(entries), _ENTRIES_AT_ONCE):
+        some = entries.slice(first, _ENTRIES_AT_ONCE)
+        (hashes, sizes), (counts, _) = flat_lists(some["hashes"]), flat_lists(some["counts"])
+        own = vectors.rows(first, first + len(some))
+        own.terms[:] = np.searchsorted(weights.hashes, hashes.view(np.uint64))
+        own.weights[:] = weights.vectors(own.terms, counts, offsets_of(sizes)).weights
+    return vectors
+
+
+def _indexed(entries: DataFrame, docs: DataFrame, telling: pa.Array, emphases) -> ToxicityModel:
+    """The model of the ``entries``, given how much more each ``telling`` term weighs."""
+    table = entries.orderBy("doc_id").toArrow()
+    hashes = np.sort(np.array(pc.list_flatten(table["hashes"]).unique()).view(np.uint64))
+    place = pc.index_in(hashes, pa.array(hash_words(telling))).fill_null(-1)
+    factors = 1 + np.append(emphases, 0)[np.append(place, -1)]
+    weights = TermWeights(hashes, factors * _inverse_frequencies(docs, hashes, telling))
+    index = BlockMaxIndex(_vectors_of(table, weights), len(hashes) + 1)
+    columns = (np.array(table[name]) for name in ("doc_id", "n_examples", "n_toxic"))
+    return ToxicityModel(telling, weights, index, *columns)
 
 
 def _votes_for_examples(shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
@@ -212,14 +232,8 @@ def fit_toxicity(
         examples = _sample(docs, labels, max_examples, seed)
         telling, purity = (column.combine_chunks() for column in telling_terms(examples).columns)
         entries = _entries(examples, telling, max_voters, seed)
-        table = entries.toArrow().sort_by("doc_id")
-        hashes = distinct(flat_lists(table["hashes"])[0].view(np.uint64))
-        purity = purity.take(pc.index_in(hashes, pa.array(hash_words(telling)))).fill_null(0)
-        factors = 1 + emphasis * np.append(purity, 0) ** PURITY_POWER
-        weights = TermWeights(hashes, factors * _inverse_frequencies(docs, hashes, telling))
-        index = BlockMaxIndex(_vectors_of(table, weights), len(hashes) + 1)
-        columns = (table[name].to_numpy() for name in ("doc_id", "n_examples", "n_toxic"))
-        model = ToxicityModel(telling, weights, index, *columns, neighbours)
+        model = _indexed(entries, docs, telling, emphasis * np.array(purity) ** PURITY_POWER)
+        model = replace(model, neighbours=neighbours)
         shared = broadcast_whole(docs.sparkSession, model)
         schema = "share double, label double, examples double"
         votes = map_batches(spread(entries), partial(_votes_for_examples, shared), schema).toArrow()
