@@ -1,18 +1,19 @@
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import sequential_infomap
 from tests.brute_force import graph_of, line_counts, read_rows, saved_weights
+from tiescape.buckets import Buckets
 from tiescape.operators import moves
 from tiescape.operators.graph import Graph
-from tiescape.operators.infomap import _Search, infomap
+from tiescape.operators.infomap import Search, communities_of, infomap
 from tiescape.operators.map_equation import codelength
 from tiescape.queries.communities import infomap_communities, recluster_saved_graph
-from tiescape.runtime import Scratch
 from tiescape.sources.graph_store import read_graph
 
 TWO_TRIANGLES = {(0, 1): 1, (0, 2): 1, (1, 2): 1, (2, 3): 900, (3, 4): 1, (3, 5): 1, (4, 5): 1}
@@ -51,40 +52,73 @@ def test_a_graph_without_structure_is_one_community(spark):
     assert {row.community for row in infomap(graph_of(spark, two_sided)).collect()} == {0}
 
 
+@contextmanager
+def searching(spark, edges, module="node", bucket_arcs=10**6):
+    """A search, and the partition in which each node has the given ``module``."""
+    nodes, table = graph_of(spark, dict.fromkeys(edges, 1))
+    with Buckets(spark, 2 * len(edges), bucket_arcs) as tables:
+        search = Search(nodes.withColumn("given", F.expr(module)), table, tables, seed=0)
+        yield search, search.by_column("given")
+
+
 def test_many_fragments_are_merged_at_once(spark):
     cliques = [range(start, start + 6) for start in (0, 6, 12)]
     edges = [(5, 6), (11, 12), *(pair for c in cliques for pair in itertools.combinations(c, 2))]
-    with Scratch(spark) as scratch:
-        search = _Search(graph_of(spark, dict.fromkeys(edges, 1)).edges, scratch, seed=0)
-        gathered = search.gather_modules(search.singletons())
+    with searching(spark, edges) as (search, singletons):
+        gathered = search.gather_modules(singletons)
     best = sequential_infomap.codelength(edges, {node: node // 6 for node in range(18)})
     assert gathered.bits == pytest.approx(best)
 
 
 def test_modules_merge_without_the_original_edges_and_keep_a_true_codelength(spark):
     edges = [(node, (node + 1) % 60) for node in range(60)]
-    with Scratch(spark) as scratch:
-        search = _Search(graph_of(spark, dict.fromkeys(edges, 1)).edges, scratch, seed=0)
-        pairs = search.assess(spark.range(60).selectExpr("id AS node", "id DIV 2 AS module"))
-        search.edges = None
-        merged = search.move_modules(pairs)
-        community = dict(merged.members.select("node", "module").collect())
+    with searching(spark, edges, "node DIV 2") as (search, pairs):
+        merged = search.move_modules(pairs._replace(level=pairs.level._replace(arcs=None)))
+        community = dict(communities_of(merged).collect())
     assert merged.bits < pairs.bits
     assert merged.bits == pytest.approx(sequential_infomap.codelength(edges, community))
 
 
+def test_a_late_sweep_handles_only_the_edges_of_what_moved(spark, capsys):
+    cliques = [range(start, start + 8) for start in range(0, 400, 8)]
+    edges = [pair for clique in cliques for pair in itertools.combinations(clique, 2)]
+    edges += [(left[-1], right[0]) for left, right in itertools.pairwise(cliques)]
+    with searching(spark, edges, "if(node = 7, 1, node DIV 8)") as (search, nearly):
+        mended = search._phase(nearly, sweeps=1)
+        assert mended.layers()[-1].count() == 2 * 8
+        assert {row.unit for row in mended.frontier().collect()} == {7, 8}
+        mended.links().join(mended.frontier(), "slot").join(mended.level.arcs, "slot").explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Bucketed: true" in plan
+    best = sequential_infomap.codelength(edges, {node: node // 8 for node in range(400)})
+    assert mended.bits == pytest.approx(best)
+
+
+def test_a_hub_and_a_large_module_are_spread_over_lanes_without_changing_a_sweep(spark):
+    edges = [(node, node + step) for node in range(600) for step in (1, 2, 3)]
+    edges, outcomes = edges + [(-1, node) for node in range(603)], []
+    for bucket_arcs in (10**6, 300):
+        module = "if(node % 97 = 5, node, greatest(node, 200) DIV 20)"
+        with searching(spark, edges, module, bucket_arcs) as (search, start):
+            moved = search.move_modules(search.move_nodes(start))
+            outcomes.append(dict(communities_of(moved).collect()))
+            slots = Counter(row.slot for row in start.level.arcs.collect())
+        assert moved.bits == pytest.approx(sequential_infomap.codelength(edges, outcomes[-1]))
+    assert outcomes[0] == outcomes[1] and moved.bits < start.bits and max(slots.values()) < 300
+
+
 def test_only_the_better_direction_is_followed_on_short_and_long_borders(spark):
     long = 3.0 * moves.MOVES_PER_LANE
-    rows = [(1, 0, 1, 2, 5.0, 1.0), (2, 0, 2, 1, 3.0, 1.0), (3, 0, 3, 4, 0.0, 1.0)]
-    rows += [(unit, 0, 7, 8, 1.0, long) for unit in range(100, 200)]
-    rows += [(unit, 0, 8, 7, 9.0, long) for unit in range(200, 300)]
-    wishes = spark.createDataFrame(rows, ["unit", "fence", "home", "target", "gain", "border"])
-    found = dict(moves.make_moves(wishes, F.lit(True)).select("node", "module").collect())
+    rows = [(1, 1, 2, 5.0, 1.0), (2, 2, 1, 3.0, 1.0), (3, 3, 4, 0.0, 1.0)]
+    rows += [(unit, 7, 8, 1.0, long) for unit in range(100, 200)]
+    rows += [(unit, 8, 7, 9.0, long) for unit in range(200, 300)]
+    wishes = spark.createDataFrame(rows, ["unit", "home", "target", "gain", "border"])
+    found = dict(wishes.select("unit", moves.agreed_module()).collect())
     assert found == {1: 2, 2: 2, 3: 3} | dict.fromkeys(range(100, 300), 7)
 
 
 def test_earlier_communities_stay_when_the_search_finds_nothing_better(spark, monkeypatch):
-    monkeypatch.setattr(_Search, "_phase", lambda _, start, *__: start._replace(settled=True))
+    monkeypatch.setattr(Search, "_phase", lambda _, start, *__: start._replace(settled=True))
     nodes, edges = graph_of(spark, TWO_TRIANGLES, isolated=[-1])
     found = infomap(Graph(nodes.withColumn("community", F.expr("70 + node div 3")), edges))
     assert dict(found.collect()) == {-1: -1, 0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3}
@@ -123,3 +157,13 @@ def test_reclustering_covers_all_nodes_and_saves_the_graph(spark, sample_tables,
     nodes, edges = read_graph(spark, f"{tmp_path}/graph")
     assert dict(nodes.select("node", "community").collect()) == community
     assert {(a, b): weight for a, b, weight in edges.collect()} == saved_weights(sample_tables)
+
+
+def test_a_larger_graph_takes_few_jobs_and_leaves_the_session_as_it_was(spark, larger_tables):
+    settings = spark.conf.getAll
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "reclustering")
+    rows = recluster_saved_graph(spark, larger_tables).select("node", "community").collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("reclustering")) < 100
+    assert spark.conf.getAll == settings and not spark.catalog.listTables()
+    assert_as_short_as_sequential(list(saved_weights(larger_tables)), dict(rows))

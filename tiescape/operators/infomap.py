@@ -1,41 +1,32 @@
 """Communities that minimise the two-level map equation, found with joins and aggregations.
 
-The search moves *units* (single nodes or groups of them) between *modules*. In a sweep all units
+The search moves *units* (single nodes or groups of them) between *modules*. In a sweep the units
 weigh their neighbouring modules at once and the best moves are made together, as in Hamann,
 Strasser, Wagner and Zeitz (2018). A sweep that lengthens the code is taken back and tried again
 with fewer units, so the codelength only ever falls.
 
-A phase is a few sweeps with one kind of unit. Moving nodes and merging modules in turn is enough
-where communities are clear. Blurred ones need two costlier phases: merging many modules at once,
-and moving small parts of modules. Even a search that has settled tries the parts once, and goes on
-if they shorten the code. A phase whose units are groups first contracts the graph, each group to
-one node with a loop, by summing the last sweep's links. Its sweeps read only that graph.
+A phase is a few sweeps with one kind of unit. The first asks all units, and the others only those
+near a move (see ``ledger``). Moving nodes and merging modules in turn is enough where communities
+are clear. Blurred ones need two costlier phases: merging many modules at once, and moving small
+parts of modules. Even a search that has settled tries the parts once, and goes on if they shorten
+the code. A phase whose units are groups runs on a contracted graph, which has a node per group.
 """
 
 import itertools
-import logging
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.draws import scramble, uniform
-from tiescape.functions.entropy import module_cost, plogp
+from tiescape.buckets import ROWS_PER_BUCKET, Buckets, looked_up
+from tiescape.functions.draws import scramble
+from tiescape.functions.entropy import module_cost
 from tiescape.operators.components import connected_components
 from tiescape.operators.graph import Graph, degrees
-from tiescape.operators.moves import (
-    MoveRule,
-    codelength_change,
-    links_and_modules,
-    links_of,
-    make_moves,
-    modularity_change,
-)
+from tiescape.operators.ledger import Ledger, Partition
+from tiescape.operators.moves import MoveRule, codelength_change, modularity_change
 from tiescape.runtime import Scratch, materialize
 
-log = logging.getLogger(__name__)
-
 # Gains below these shares of the codelength are not worth another sweep.
 TOLERANCE = 0.002
 BLURRED_TOLERANCE = 0.0005
@@ -45,76 +36,47 @@ SWEEPS_OF_GROUPS = 3
 SWEEPS_OF_GATHERING = 6
 
 
-class _Partition(NamedTuple):
-    members: DataFrame  # node, module, fence
-    modules: DataFrame  # module, volume, cut
-    links: DataFrame  # Of whichever units moved last.
-    total_cut: int
-    bits: float
-    settled: bool = False  # Whether the last phase ran out of worthwhile moves, not of sweeps.
-
-    def gain_over(self, earlier: "_Partition") -> float:
-        return 1 - self.bits / earlier.bits
-
-
-def _unfenced(members: DataFrame) -> DataFrame:
-    return members.selectExpr("node", "module", "0L AS fence")
-
-
-def _each_alone(modules: DataFrame) -> DataFrame:
-    """Members for a graph whose nodes are these modules."""
-    return _unfenced(modules.selectExpr("module AS node", "module"))
+class Search:
+    """The phases of a search over stored (src, dst) ``edges``.
 
+    Any further columns of the ``nodes`` stay available in the sizes of the ground level.
+    """
 
-class _Search:
-    def __init__(self, edges: DataFrame, scratch: Scratch, seed: int):
-        self._scratch = scratch
+    def __init__(self, nodes: DataFrame, edges: DataFrame, tables: Buckets, seed: int):
+        sizes = "xxhash64(node, 0) AS slot", "0L AS fence", "degree AS volume", "degree AS cut"
+        linked = degrees(edges).join(nodes, "node", "left").selectExpr("*", *sizes)
+        linked = tables.adopted(linked.withColumnRenamed("node", "module"))
+        self.ledger = Ledger(linked, tables.adopted(edges), tables)
         self._seeds = (f"{seed}/{sweep}" for sweep in itertools.count())
         self._rule = MoveRule(codelength_change)
         self._tolerance = TOLERANCE
-        cost = F.sum(module_cost(F.col("cut"), F.col("volume"))) + plogp(F.sum("cut"))
-        self._totals = {"cut": F.sum("cut"), "cost": cost}
-        self.edges = scratch.save(edges.selectExpr("src", "dst", "1L AS weight"))
-        self._nodes, totals = scratch.measure(
-            degrees(self.edges), arcs=F.sum("degree"), terms=F.sum(plogp(F.col("degree")))
-        )
-        self.n_arcs, self._node_terms = totals["arcs"], totals["terms"]
 
     def bits_of_one_module(self) -> float:
-        return math.log2(self.n_arcs) - self._node_terms / self.n_arcs
-
-    def singletons(self) -> _Partition:
-        modules = self._nodes.selectExpr("node AS module", "degree AS volume", "degree AS cut")
-        members = _each_alone(modules)
-        links = links_of(self.edges, members)
-        return _Partition(members, modules, links, self.n_arcs, self.bits_of_one_module() + 2)
-
-    def assess(self, members: DataFrame) -> _Partition:
-        """The partition in which each node has the given ``module``."""
-        return self._survey(self.edges, _unfenced(self._scratch.save(members)))
-
-    def _survey(self, edges: DataFrame, members: DataFrame) -> _Partition:
-        both, totals = self._scratch.measure(links_and_modules(edges, members), **self._totals)
-        modules = both.where("cut IS NOT NULL").selectExpr("home AS module", "volume", "cut")
-        bits = (totals["cost"] - self._node_terms) / self.n_arcs
-        log.debug("%.4f bits", bits)
-        return _Partition(members, modules, both.where("cut IS NULL"), totals["cut"], bits)
-
-    def _offer(self, rule: MoveRule, partition: _Partition, units: Graph, share: float = 1.0):
-        """The members once a random ``share`` of the units has moved, and the promised gain."""
-        seed, links = next(self._seeds), partition.links
-        moves = rule.best_moves(links, units.nodes, partition.modules, partition.total_cut, seed)
-        moved = make_moves(moves, may_move=uniform(seed, "unit") < share)
-        moved, offered = self._scratch.measure(moved, gain=F.sum("gain"))
-        return moved.drop("gain"), (offered["gain"] or 0) / self.n_arcs
-
-    def _phase(self, partition: _Partition, units: Graph, sweeps: int) -> _Partition:
-        """Move the nodes of ``units``, which come with their sizes, within their ``fence``."""
-        partition, share = partition._replace(links=links_of(units.edges, partition.members)), 1.0
+        return math.log2(self.ledger.n_arcs) - self.ledger.node_terms / self.ledger.n_arcs
+
+    def singletons(self) -> Partition:
+        return self.ledger.alone(self.ledger.ground, self.ledger.ground_bits)
+
+    def by_column(self, name: str) -> Partition:
+        """The partition that a column of the nodes describes; each null stands alone."""
+        sizes = self.ledger.ground.sizes
+        module = f"if({name} IS NULL, xxhash64('alone', module), xxhash64({name})) AS module"
+        units = sizes.table.selectExpr(
+            "slot", "module AS unit", "fence", "volume", "cut", module, "double(NULL) AS gain"
+        )
+        return self.ledger.surveyed(self.ledger.ground, sizes.copied(units, "unit"))
+
+    def _offer(self, rule: MoveRule, partition: Partition, share: float = 1.0):
+        """The units after a sweep, the volume that has moved, and the promised gain in bits."""
+        units, totals = self.ledger.recorded(rule.sweep(partition, next(self._seeds), share))
+        return units, totals["moved"], totals["gain"] / self.ledger.n_arcs
+
+    def _phase(self, partition: Partition, sweeps: int) -> Partition:
+        partition, share = partition._replace(stirred=None), 1.0
         while sweeps:
-            moved, promised = self._offer(self._rule, partition, units, share)
-            if promised >= self._tolerance / 4 * partition.bits:
-                trial = self._survey(units.edges, moved)
+            units, moved, promised = self._offer(self._rule, partition, share)
+            if promised >= self._tolerance / 2 * partition.bits:
+                trial = self.ledger.after(partition, units, moved)
                 gained = partition.bits - trial.bits
                 if gained > 0:
                     partition, sweeps = trial, sweeps - 1
@@ -124,78 +86,78 @@ class _Search:
                 return partition._replace(settled=True)
         return partition
 
-    def _contracted(self, partition: _Partition) -> Graph:
-        """The graph of the modules. Edges within one, seen from both ends, become a loop."""
-        ends = partition.links.selectExpr("home AS src", "target AS dst", "volume")
-        weight = F.expr("sum(volume) DIV if(src = dst, 2, 1) AS weight")
-        merged = ends.where("src <= dst").groupBy("src", "dst").agg(weight)
-        return Graph(partition.modules, self._scratch.save(merged))
-
-    def _move_groups(self, start: _Partition, groups: _Partition, homes: DataFrame) -> _Partition:
-        """A phase whose units are the modules of ``groups``; ``homes`` has the module of each."""
-        coarse = start._replace(members=homes)
-        moved = self._phase(coarse, self._contracted(groups), SWEEPS_OF_GROUPS)
-        if moved.members is homes:
-            return start._replace(settled=moved.settled)
-        homes = moved.members.selectExpr("node AS unit", "module")
-        members = groups.members.selectExpr("node", "module AS unit").join(homes, "unit")
-        return moved._replace(members=_unfenced(self._scratch.save(members.drop("unit"))))
-
-    def move_nodes(self, partition: _Partition) -> _Partition:
-        return self._phase(partition, Graph(self.singletons().modules, self.edges), SWEEPS_OF_NODES)
-
-    def move_modules(self, partition: _Partition) -> _Partition:
-        return self._move_groups(partition, partition, _each_alone(partition.modules))
-
-    def move_parts(self, partition: _Partition) -> _Partition:
-        """Grow small parts inside each module, then let them move from there."""
-        fenced = partition.members.selectExpr("node", "node AS module", "module AS fence")
-        parts = self.move_nodes(self.singletons()._replace(members=fenced))
-        homes = parts.members.selectExpr("module AS node", "fence AS module").distinct()
-        return self._move_groups(partition, parts, _unfenced(self._scratch.save(homes)))
+    def _follow(self, start: Partition, groups: Partition, coarse: Partition, home: str):
+        """Take the nodes where their ``groups`` have gone as the units of ``coarse``.
+
+        The column ``home`` of their groups' units has their module in ``start``.
+        """
+        if coarse.bits >= start.bits * (1 - 1e-12):
+            return start._replace(settled=coarse.settled)
+        goals = coarse.units.selectExpr("slot", "unit AS module", "module AS goal")
+        moves = {"home": F.col(home), "module": F.col("goal"), "fence": F.lit(0).cast("bigint")}
+        units = groups.with_modules(goals).withColumns(moves).drop("goal")
+        return self.ledger.regrouped(start, units, coarse)
 
-    def gather_modules(self, partition: _Partition) -> _Partition:
+    def move_nodes(self, partition: Partition) -> Partition:
+        return self._phase(partition, SWEEPS_OF_NODES)
+
+    def move_modules(self, partition: Partition) -> Partition:
+        alone = self.ledger.alone(self.ledger.contracted(partition), partition.bits)
+        return self._follow(partition, partition, self._phase(alone, SWEEPS_OF_GROUPS), "module")
+
+    def move_parts(self, partition: Partition) -> Partition:
+        """Grow small parts inside each module, then let them move from there."""
+        ledger, nodes = self.ledger, partition.units.where("lane = 0")
+        fenced = nodes.selectExpr("slot", "unit AS module", "module AS fence", "volume", "cut")
+        inside = ledger.ground._replace(sizes=ledger.ground.sizes._replace(table=fenced))
+        return self._set_free(partition, self.move_nodes(ledger.alone(inside, ledger.ground_bits)))
+
+    def _set_free(self, partition: Partition, parts: Partition) -> Partition:
+        """A phase whose units are ``parts``, which are fenced in by the modules of ``partition``."""
+        ledger, level = self.ledger, self.ledger.contracted(parts)
+        freed = {"module": F.col("fence"), "fence": F.lit(0).cast("bigint")}
+        coarse = ledger.surveyed(level, ledger.alone(level, parts.bits).units.withColumns(freed))
+        return self._follow(partition, parts, self._phase(coarse, SWEEPS_OF_GROUPS), "fence")
+
+    def gather_modules(self, partition: Partition) -> Partition:
         """A large, sparse community may be worth having although no two of its fragments gain by
         merging. Modularity proposes such groups, and those that shorten the code are adopted."""
-        rule, units = MoveRule(modularity_change(self.n_arcs)), self._contracted(partition)
-        alone = _each_alone(partition.modules)
-        groups = partition._replace(members=alone, links=links_of(units.edges, alone))
+        ledger, rule = self.ledger, MoveRule(modularity_change(self.ledger.n_arcs))
+        groups = ledger.alone(ledger.contracted(partition), partition.bits)
         for _ in range(SWEEPS_OF_GATHERING):
-            moved, promised = self._offer(rule, groups, units)
+            units, moved, promised = self._offer(rule, groups)
             if promised < self._tolerance:
                 break
-            groups = self._survey(units.edges, moved)
+            groups = ledger.after(groups, units, moved)
 
-        homes = groups.members.selectExpr("node AS unit", "module")
-        price_of_cut = math.log2(math.e * (partition.total_cut + groups.total_cut) / 2)
+        price_of_cut = math.log2(math.e * (partition.total_cut + groups.total_cut + 1) / 2)
         cost = module_cost(F.col("cut"), F.col("volume")) + price_of_cut * F.col("cut")
-        apart = (
-            homes.join(partition.modules.withColumnRenamed("module", "unit"), "unit")
-            .groupBy("module")
-            .agg(F.sum(cost).alias("apart"))
-        )
-        better = groups.modules.join(apart, "module").where(cost < F.col("apart"))
-        renamed = better.select("module", scramble(next(self._seeds), "module").alias("adopted"))
-        adopted = homes.join(self._scratch.save(renamed), "module").select("unit", "adopted")
-        members = partition.members.selectExpr("node", "module AS unit")
-        members = members.join(adopted, "unit", "left")
-        trial = self.assess(members.selectExpr("node", "coalesce(adopted, unit) AS module"))
-        return trial if trial.bits < partition.bits else partition
-
-    def improve(self, partition: _Partition) -> _Partition:
-        phases = itertools.cycle([self.move_modules, self.move_nodes])
+        apart = groups.units.where("lane = 0").groupBy("module").agg(F.sum(cost).alias("apart"))
+        better = groups.modules.table.join(apart, "module").where(cost < F.col("apart"))
+        renamed = scramble(next(self._seeds), "module").alias("adopted")
+        adopted = groups.modules.copied(better, "module").select("slot", "module", renamed)
+        units = groups.with_modules(adopted, "left")
+        units = units.withColumn("module", F.coalesce("adopted", "unit")).drop("adopted")
+        coarse = ledger.surveyed(groups.level, ledger.recorded(units)[0])
+        return self._follow(partition, partition, coarse, "module")
+
+    def improve(self, start: Partition) -> Partition:
+        partition, phases = start, itertools.cycle([self.move_modules, self.move_nodes])
         for phase in itertools.islice(phases, OPENING_PHASES):
             before, partition = partition, phase(partition)
             if before.settled and partition.settled and partition.gain_over(before) < TOLERANCE:
-                return self._probe(partition)
+                return self._probe(partition, start)
         return self._sharpen(partition)
 
-    def _probe(self, settled: _Partition) -> _Partition:
-        self._tolerance = BLURRED_TOLERANCE
-        tried = self.move_parts(settled)
+    def _probe(self, settled: Partition, start: Partition) -> Partition:
+        """The parts to try need not be grown: they are what is left of the modules of ``start``."""
+        earlier = start.units.selectExpr("slot", "unit", "module AS earlier")
+        within = {"fence": F.col("module"), "module": F.xxhash64("earlier", "module")}
+        units = looked_up(settled.units, earlier, "unit").withColumns(within).drop("earlier")
+        tried = self._set_free(settled, self.ledger.surveyed(settled.level, units))
         return tried if tried.gain_over(settled) < TOLERANCE / 2 else self._sharpen(tried)
 
-    def _sharpen(self, partition: _Partition) -> _Partition:
+    def _sharpen(self, partition: Partition) -> Partition:
         """Parts are drawn at random, so this ends only after two idle turns in a row."""
         self._tolerance = BLURRED_TOLERANCE
         partition, idle_turns = self.move_nodes(self.gather_modules(partition)), 0
@@ -206,37 +168,41 @@ class _Search:
         return partition
 
 
-def _best_modules(search: _Search, incumbent: DataFrame | None) -> DataFrame:
-    best = search.improve(search.move_nodes(search.singletons()))
-    if incumbent is not None and (old := search.assess(incumbent)).bits < best.bits:
-        best = search.improve(old)
-    if search.bits_of_one_module() < best.bits:
-        return connected_components(search.edges).selectExpr("node", "component AS module")
-    return best.members.select("node", "module")
+def communities_of(partition: Partition) -> DataFrame:
+    """(node, community), where a community is named by its smallest node."""
+    names = partition.units.where("lane = 0").groupBy("module").agg(
+        F.expr("xxhash64(module, 0) AS slot"),
+        F.min("unit").alias("community"),
+        F.sum("volume").alias("volume"),
+    )
+    named = partition.with_modules(partition.modules.copied(names, "module").drop("lane", "volume"))
+    return named.where("lane = 0").selectExpr("unit AS node", "community")
 
 
-def _named_by_smallest(members: DataFrame, group: str, name: str, scratch: Scratch) -> DataFrame:
-    """(node, ``name``), where ``name`` is the smallest node of the same non-null ``group``."""
-    smallest = scratch.save(members.groupBy(group).agg(F.min("node").alias(name)))
-    named = members.join(smallest, group, "left")
-    return named.select("node", F.coalesce(name, "node").alias(name))
+def _best_communities(search: Search, edges: DataFrame, has_earlier: bool) -> DataFrame:
+    best = search.improve(search.move_nodes(search.singletons()))
+    if has_earlier and (earlier := search.by_column("community")).bits < best.bits:
+        best = search.improve(earlier)
+    if search.bits_of_one_module() < best.bits:
+        return connected_components(edges).selectExpr("node", "component AS community")
+    return communities_of(best)
 
 
-def infomap(graph: Graph, seed: int = 0) -> DataFrame:
+def infomap(graph: Graph, seed: int = 0, bucket_arcs: int = ROWS_PER_BUCKET) -> DataFrame:
     """(node, community) for a graph with integer nodes; edge weights play no role.
 
     A community is named by its smallest node, and a node without edges stands alone. If the nodes
-    already have a ``community``, the result is never worse than that.
+    already have a ``community``, the result is never worse than that. ``bucket_arcs`` sizes a task
+    and has no say in the result.
     """
+    spark, has_earlier = graph.nodes.sparkSession, "community" in graph.nodes.columns
     nodes = graph.nodes.select("node")
-    with Scratch(nodes.sparkSession) as scratch:
-        search = _Search(graph.edges, scratch, seed)
-        if not search.n_arcs:
+    with Scratch(spark) as scratch:
+        edges, size = scratch.measure(graph.edges.select("src", "dst"))
+        if not size["rows"]:
             return nodes.withColumn("community", F.col("node"))
-        incumbent = None
-        if "community" in graph.nodes.columns:
-            linked = graph.nodes.join(search.singletons().members, "node", "left_semi")
-            incumbent = _named_by_smallest(linked, "community", "module", scratch)
-        found = _named_by_smallest(_best_modules(search, incumbent), "module", "community", scratch)
-        community = F.coalesce("community", "node")
-        return materialize(nodes.join(found, "node", "left").withColumn("community", community))
+        with Buckets(spark, 2 * size["rows"], bucket_arcs) as tables:
+            known = graph.nodes.select("node", "community") if has_earlier else nodes
+            found = _best_communities(Search(known, edges, tables, seed), edges, has_earlier)
+            community = F.coalesce("community", "node")
+            return materialize(nodes.join(found, "node", "left").withColumn("community", community))

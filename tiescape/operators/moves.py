@@ -1,9 +1,7 @@
-"""One sweep of a community search: which *unit* of nodes should move to which *module*.
+"""One sweep of a community search: which unit of the frontier should move to which module.
 
-Units and modules are described by their ``volume`` (degree sum) and ``cut`` (leaving edges), and
-*links* (unit, home, target, allowed, weight) count the edges from each unit to each module. Links
-are only joined and summed, never gathered per unit, so hubs need no special care. One aggregation
-yields both the links and the modules, so a sweep reads the edges once.
+Only the frontier's links leave their buckets. They are joined and summed, never gathered per unit,
+and those that lead to a large module are dealt over its lanes.
 """
 
 from collections.abc import Callable
@@ -11,16 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiescape.buckets import looked_up
 from tiescape.functions.barrier import computed_once
 from tiescape.functions.draws import bucket, uniform
 from tiescape.functions.entropy import module_cost, plogp
-from tiescape.operators.graph import with_ends
+from tiescape.operators.ledger import Partition
 
 # The change in cost when a lone unit joins a module, from (edges to it, its cut, its volume).
 Objective = Callable[[Column, Column, Column], Column]
 
 MOVES_PER_LANE = 100_000
-_LINK = ["unit", "fence", "home", "target", "allowed"]
+_OF_UNIT = "unit", "home", "unit_volume", "unit_cut"
 
 
 def codelength_change(weight: Column, cut: Column, volume: Column) -> Column:
@@ -35,37 +34,25 @@ def modularity_change(n_arcs: int) -> Objective:
     return lambda weight, _cut, volume: F.col("unit_volume") / n_arcs * volume - weight
 
 
-def _arcs(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Each edge as both of its ends see it; moves across a fence are not ``allowed``."""
-    return with_ends(edges, members, "module", "fence").selectExpr(
-        "stack(2, src, src_fence, src_module, dst_module, dst, dst_fence, dst_module, src_module)"
-        " AS (unit, fence, home, target)",
-        "src_fence = dst_fence AS allowed",
-        "if(src != dst, weight, 0L) AS weight",
-        "weight AS volume",
-        "if(src_module != dst_module, weight, 0L) AS cut",
-    )
-
-
-def _link_sums() -> list[Column]:
-    return [F.expr("double(sum(weight)) AS weight"), F.expr("sum(volume) AS volume")]
-
-
-def links_of(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Links for (node, module, fence) members. A loop adds to a link's ``volume`` alone."""
-    return _arcs(edges, members).groupBy(*_LINK).agg(*_link_sums())
-
-
-def links_and_modules(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """The links, and one row for each module (``home``); only those rows have a ``cut``."""
-    cut = F.when(F.grouping("unit") == 1, F.sum("cut")).alias("cut")
-    return _arcs(edges, members).groupingSets([_LINK, ["home"]], *_LINK).agg(*_link_sums(), cut)
+def _sizes_as(role: str) -> tuple[str, str]:
+    """Sizes as doubles, which spares the long cost expressions an overflow check at every step."""
+    return f"double(volume) AS {role}_volume", f"double(cut) AS {role}_cut"
 
 
-def _named_for(sizes: DataFrame, role: str) -> DataFrame:
-    """Sizes as doubles, which spares the long cost expressions an overflow check at every step."""
-    named = sizes.selectExpr("module", "double(volume)", "double(cut)")
-    return named.toDF(role, f"{role}_volume", f"{role}_cut")
+def _options(partition: Partition) -> DataFrame:
+    """The links of the frontier, with the sizes at both ends. Each unit has one that leads home."""
+    homeward = partition.units.selectExpr("slot", "unit", "module", "0L")
+    links = looked_up(partition.links().union(homeward), partition.frontier(), "unit").selectExpr(
+        "unit", "module AS home", *_sizes_as("unit"), "fence", "target", "weight"
+    )
+    modules = partition.modules
+    links = modules.dealt(links, "target", "unit").repartition("slot")
+    links = links.groupBy("slot", "target", "fence", *_OF_UNIT)
+    links = links.agg(F.expr("double(sum(weight)) AS weight")).where("weight > 0 OR target = home")
+    targets = modules.copied(modules.table, "module").selectExpr(
+        "slot", "module AS target", "fence AS target_fence", *_sizes_as("target")
+    )
+    return looked_up(links, targets, "target")
 
 
 class MoveRule:
@@ -77,64 +64,59 @@ class MoveRule:
         joining = change(weight, F.col("target_cut"), F.col("target_volume"))
         # Both ends of a tie break it alike, which helps equal units to pair up.
         jitter = 1e-7 * uniform("tie", "seed", F.col("home").bitwiseXOR(F.col("target")))
-        self._appeal = F.when(~is_home & F.col("allowed"), joining + jitter)
-        of_unit = "unit_volume", "unit_cut"
-        of_target = "target", "weight", "target_cut", "target_volume"
-        home_weight = F.sum(F.when(is_home, weight).otherwise(0.0))
+        allowed = ~is_home & (F.col("fence") == F.col("target_fence"))
+        self._joining = computed_once(F.when(allowed, joining + jitter)).alias("joining")
+        home_weight = F.sum(F.when(is_home, weight))
         self._choice = [
-            *[F.first(name).alias(name) for name in of_unit],
-            *[F.min_by(name, "appeal").alias(name) for name in of_target],
+            F.min("joining").alias("joining"),
+            *[F.min_by(name, "joining").alias(name) for name in ("target", "target_cut")],
+            F.max(F.when(is_home, F.col("target_cut"))).alias("home_cut"),
+            F.max(F.when(is_home, F.col("target_volume"))).alias("home_volume"),
             home_weight.alias("at_home"),
             # From here on the unit counts as having left, which cuts its edges at home.
-            (F.first("total_cut") + 2.0 * home_weight).alias("total_cut"),
+            (F.max("total_cut") + 2.0 * home_weight).alias("total_cut"),
         ]
         # Staying is then the same as joining what remains of its module.
         rest_cut = F.col("home_cut") - F.col("unit_cut") + 2.0 * at_home
         staying = change(at_home, rest_cut, F.col("home_volume") - F.col("unit_volume"))
-        self._changes = computed_once(F.struct(staying.alias("staying"), joining.alias("joining")))
-
-    def best_moves(
-        self, links: DataFrame, units: DataFrame, modules: DataFrame, total_cut: int, seed: str
-    ) -> DataFrame:
-        """For each unit, the ``gain`` of leaving ``home`` for its best ``target``, or a new module.
-
-        ``border`` is an upper bound on the edges between the two.
-        """
-        options = (
-            links.join(_named_for(modules, "target"), "target")
-            .join(_named_for(units, "unit"), "unit")
-            # As a plain literal this would be compiled in, and every sweep would compile anew.
-            .select("*", computed_once(F.lit(float(total_cut))).alias("total_cut"))
-            .withColumn("seed", F.lit(seed))
-            .withColumn("appeal", self._appeal)
-        )
-        outcomes = (
-            options.groupBy("unit", "fence", "home")
-            .agg(*self._choice)
-            .join(_named_for(modules, "home"), "home")
-            .select("*", self._changes.alias("change"))
-        )
-        return outcomes.selectExpr(
+        self._gain = computed_once(staying - F.least("joining", F.lit(0.0))).alias("gain")
+        self._agreed = agreed_module()
+
+    def sweep(self, partition: Partition, seed: str, share: float = 1.0) -> DataFrame:
+        """The units after a random ``share`` of the frontier has gone to its best module, or to a
+        new one, with the ``gain`` that each of those moves promised."""
+        # As plain literals these would be compiled in, and every sweep would compile anew.
+        total_cut = f"explode(array({partition.total_cut}D)) AS total_cut"
+        options = _options(partition).selectExpr("*", total_cut, f"'{seed}' AS seed")
+        best = options.select("*", self._joining).groupBy(*_OF_UNIT).agg(*self._choice)
+        best = best.select("*", self._gain).where("gain > 1e-6")
+        wishes = (best if share == 1 else best.where(uniform(seed, "unit") < share)).selectExpr(
+            "xxhash64(unit, 0) AS slot",
             "unit",
-            "fence",
+            "bigint(unit_volume) AS volume",
             "home",
-            f"if(change.joining < 0D, target, xxhash64('{seed}', unit)) AS target",
-            "change.staying - least(change.joining, 0D) AS gain",
+            f"if(joining < 0D, target, xxhash64('{seed}', unit)) AS target",
+            "gain",
             "least(home_cut, target_cut) AS border",
         )
+        moves = wishes.select("slot", "unit", "volume", "gain", self._agreed.alias("goal"))
+        moves = partition.level.sizes.copied(moves, "unit").drop("lane", "volume")
+        return looked_up(partition.units.drop("gain"), moves, "unit", "left").selectExpr(
+            *("slot", "lane", "unit", "fence", "volume", "cut", "gain"),
+            "module AS home",
+            "coalesce(goal, module) AS module",
+        )
 
 
-def make_moves(moves: DataFrame, may_move: Column) -> DataFrame:
-    """(node, fence, module) after the worthwhile moves, with the ``gain`` that each promised.
+def agreed_module() -> Column:
+    """Where a unit goes that wishes to leave ``home`` for ``target``.
 
     Moves in opposite directions between two modules would undo each other, so only the direction
-    that gains more is followed. Each needs an edge on their border, and a long border is decided in
-    several lanes, so a window stays bounded.
+    with more ``gain`` is followed. Each needs an edge on their ``border``, and a long border is
+    decided in several lanes, so a window stays bounded.
     """
     home, target, gain = F.col("home"), F.col("target"), F.col("gain")
-    moves = moves.withColumn("gain", F.when(may_move & (gain > 1e-6), gain))
     lane = bucket(F.floor(F.col("border") / MOVES_PER_LANE) + 1, "unit")
     rivals = Window.partitionBy(F.least(home, target), F.greatest(home, target), lane)
     upward = F.sum(F.when(home < target, gain).otherwise(-gain)).over(rivals) > 0.0
-    module = F.when(gain.isNotNull() & (upward == (home < target)), target).otherwise(home)
-    return moves.select(F.col("unit").alias("node"), "fence", module.alias("module"), "gain")
+    return F.when(upward == (home < target), target).otherwise(home)
