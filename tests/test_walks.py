@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.brute_force import frame, graph_of, read_rows, saved_weights
+from tiescape.operators import stitching
 from tiescape.operators.graph import Graph
+from tiescape.operators.skipgram import node2vec
 from tiescape.operators.transitions import biased_step_probabilities, next_step_probabilities
 from tiescape.operators.walks import random_walks
 from tiescape.queries.embedding import (
@@ -69,6 +71,36 @@ def test_every_single_move_is_drawn_with_its_probability(spark, p, q):
     assert_moves_follow_their_odds(walks, weights, p, q, lambda _, *move: move)
 
 
+@pytest.mark.parametrize("margin", [stitching.MARGIN, 0])
+def test_stitched_walks_follow_the_odds_even_where_stocks_run_out(spark, monkeypatch, margin):
+    monkeypatch.setattr(stitching, "MARGIN", margin)
+    monkeypatch.setattr(stitching, "ARRIVALS_PER_LANE", 40)
+    weights = KITE | {(3, 4): 1, (2, 4): 7}
+    rows = stitching.stitched_walks(graph_of(spark, weights, [9]), length=7, per_node=3000).collect()
+    assert Counter((row.start_node, row.walk[0], row.n_nodes) for row in rows) == {
+        (node, node, 1 if node == 9 else 7): 3000 for node in (0, 1, 2, 3, 4, 9)
+    }
+    assert_moves_follow_their_odds([row.walk for row in rows], weights, 1, 1, lambda _, *move: move)
+
+
+def test_long_walks_take_few_joins_and_share_no_stretch(spark, monkeypatch):
+    joins, doubled = [], stitching._doubled
+    monkeypatch.setattr(stitching, "_doubled", lambda *of: joins.append(1) or doubled(*of))
+    weights = {(node, node + step): step for node in range(150) for step in (1, 2, 5, 9)}
+    weights |= {(-1, node): 4 for node in range(150)}
+    walks = stitching.stitched_walks(graph_of(spark, weights)).toArrow()["walk"].to_pylist()
+    assert len(joins) <= 21 and set(map(len, walks)) == {80}
+    assert len({tuple(walk[-16:]) for walk in walks}) == len(walks) == 1600
+    assert_moves_follow_their_odds(
+        walks, weights, 1, 1, lambda near, prev, node, other: (other == prev, near[node][other])
+    )
+
+
+def test_only_walks_without_a_bias_can_be_stitched(spark):
+    with pytest.raises(ValueError, match="without a bias"):
+        node2vec(graph_of(spark, KITE), q=2, stitch=True)
+
+
 def test_a_hub_split_into_chunks_keeps_its_distribution(spark):
     star = {(0, leaf): leaf for leaf in range(1, 60)}
     walks = random_walks(graph_of(spark, star), length=3, per_node=400, chunk_arcs=7)

@@ -5,6 +5,9 @@ blocks of bounded size. In each epoch a join hands every block just the vectors
 occur in it, the blocks train side by side, and an aggregation averages each node's results. So the
 number of nodes is limited by the cluster, not by one machine, and a hub costs one row per block.
 
+Many blocks are cut along the graph (see ``walk_blocks``), which more than halves those rows. With
+``MIN_BLOCKS`` or fewer, nearly every node is in all of them anyway, and they are dealt by hash.
+
 Frequent nodes are down-sampled by weight. A walk forgets its past at a hub, so a pair also counts
 only as much as the nodes between its ends do.
 """
@@ -19,12 +22,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.draws import bucket, scramble
+from tiescape.functions.draws import scramble
 from tiescape.operators.batches import by_block, flat_lists, in_blocks, to_lists, to_matrix
 from tiescape.operators.downsampling import THRESHOLD, survival_chances
 from tiescape.operators.graph import Graph
+from tiescape.operators.stitching import stitched_walks
+from tiescape.operators.transitions import check_bias
+from tiescape.operators.walk_blocks import by_first_node, by_locality
 from tiescape.operators.walks import random_walks
-from tiescape.runtime import Scratch, materialize
+from tiescape.runtime import Scratch, materialize, temporary_tables
 
 DIMENSIONS = 20
 TOKENS_PER_BLOCK = 2_000_000
@@ -37,12 +43,14 @@ NOISE_PER_WALK = 16
 NEGATIVES_PER_PAIR = 5
 START_RANGE = 0.1
 START_RATE = 2.0
+# Regions hear of each other only between epochs, so their rate falls later, by this power.
+REGIONAL_COOLING = 0.5
 # These two bound a step while vectors are still tiny, and once a belief is near 0 or 1.
 DAMPING = 0.25
 MIN_CURVATURE = 0.02
 WALKS_PER_STEP = 128
 MIN_STEPS = 8
-_TRAINED = "node bigint, count bigint, vector array<float>, context array<float>"
+_TRAINED = "node bigint, say double, vector array<float>, context array<float>"
 
 
 def _pair_weights(chances: np.ndarray, window: int) -> np.ndarray:
@@ -97,7 +105,7 @@ def _train_block(block, walks: pa.Table, model: pa.Table, window, thinned, rate,
     tokens, lengths = flat_lists(walks.sort_by("turn")["walk"])
     tokens = np.searchsorted(model["node"].to_numpy(), tokens)
     firsts = np.cumsum(lengths) - lengths
-    odds = model["count"].to_numpy() ** NOISE_EXPONENT
+    odds = model["odds"].to_numpy()
     chances = np.float32([thinned.get(node, 1) for node in model["node"].to_numpy().tolist()])
     random = np.random.default_rng([*seed, block])
     for length in np.unique(lengths[lengths > 1]):
@@ -105,7 +113,7 @@ def _train_block(block, walks: pa.Table, model: pa.Table, window, thinned, rate,
         noise = random.choice(len(odds), (len(chosen), NOISE_PER_WALK), p=odds / odds.sum())
         rows = tokens[chosen[:, None] + np.arange(length)]
         _fit(rows, noise, vectors, contexts, chances, window, rate)
-    trained = model.select(["node", "count"]).append_column("vector", to_lists(vectors))
+    trained = model.select(["node", "say"]).append_column("vector", to_lists(vectors))
     return trained.append_column("context", to_lists(contexts))
 
 
@@ -117,6 +125,21 @@ def _with_random_start(vocabulary: DataFrame, dimensions: int, seed: int) -> Dat
     return started.withColumn("context", F.col("vector"))
 
 
+def _weighted(vocabulary: DataFrame, regional: bool, scratch: Scratch) -> DataFrame:
+    """Add the ``odds`` that a block draws a node as noise, and its ``say`` in the node's vectors.
+
+    By its own counts, a ``regional`` block would draw little but its region and outvote all others,
+    so regions would be neither told apart nor tied together. There, a node's odds in the whole
+    corpus are shared by the blocks that see it, and a say grows only with the root of the count.
+    """
+    count = F.col("count").cast("double")
+    if not regional:
+        return vocabulary.withColumns({"odds": count**NOISE_EXPONENT, "say": count})
+    odds = (F.sum(count) ** NOISE_EXPONENT / F.count("*")).alias("odds")
+    shared = vocabulary.join(scratch.save(vocabulary.groupBy("node").agg(odds)), "node")
+    return scratch.save(shared).withColumn("say", F.sqrt(count))
+
+
 def _thinned(vocabulary: DataFrame, tokens: int) -> dict[int, float]:
     """Survival chances of the frequent nodes. In a small graph, the average node isn't one."""
     counts = vocabulary.groupBy("node").agg(F.sum("count").alias("count"))
@@ -125,10 +148,10 @@ def _thinned(vocabulary: DataFrame, tokens: int) -> dict[int, float]:
 
 
 def _averaged(trained: DataFrame, dimensions: int) -> DataFrame:
-    """Each node's vectors, averaged over the blocks by how often each block saw the node."""
+    """Each node's vectors, averaged over the blocks by the say that each has."""
 
     def mean(name: str):
-        means = (f"sum(double({name}[{i}]) * count) / sum(count)" for i in range(dimensions))
+        means = (f"sum(double({name}[{i}]) * say) / sum(say)" for i in range(dimensions))
         return F.expr(f"array({', '.join(means)})").cast("array<float>").alias(name)
 
     return trained.groupBy("node").agg(mean("vector"), mean("context"))
@@ -147,25 +170,29 @@ def train_skipgram(
         raise ValueError("Dimensions, window and epochs must be at least 1.")
     spark = walks.sparkSession
     with Scratch(spark) as scratch, ExitStack() as cleanup:
-        corpus, size = scratch.measure(walks.select("walk"), tokens=F.sum(F.size("walk")))
-        corpus = corpus.where(F.size("walk") > 0)
+        corpus = walks.select("walk").where(F.size("walk") > 0)
+        corpus, size = scratch.measure(corpus, tokens=F.sum(F.size("walk")))
         tokens = size["tokens"] or 0
         useful = min(MIN_BLOCKS, tokens // MIN_TOKENS_PER_BLOCK)
         blocks = max(2, useful, math.ceil(tokens / block_tokens))
-        # Walks from one node share many nodes, so keeping them together shrinks the model join.
-        corpus = corpus.withColumns(
-            {"block": bucket(blocks, F.get("walk", 0)), "turn": F.xxhash64("walk")}
-        )
+        if regional := blocks > MIN_BLOCKS:
+            with temporary_tables(spark):
+                corpus = scratch.save(by_locality(corpus, size["rows"], blocks))
+        else:
+            corpus = by_first_node(corpus, blocks)
+        corpus = corpus.withColumn("turn", F.xxhash64("walk"))
         # The walks are dealt out once; a lost executor's blocks are dealt again from the table.
         corpus = by_block(corpus, blocks).persist(StorageLevel.DISK_ONLY)
         cleanup.callback(corpus.unpersist)
         vocabulary = scratch.save(
             corpus.select("block", F.explode("walk").alias("node")).groupBy("block", "node").count()
         )
+        vocabulary = _weighted(vocabulary, regional, scratch)
         fit = partial(_train_block, window=window, thinned=_thinned(vocabulary, tokens))
         needed = _with_random_start(vocabulary, dimensions, seed)
         for epoch in range(epochs):
-            train = partial(fit, rate=START_RATE * (1 - epoch / epochs), seed=(seed, epoch))
+            rate = START_RATE * (1 - epoch / epochs) ** (REGIONAL_COOLING if regional else 1)
+            train = partial(fit, rate=rate, seed=(seed, epoch))
             trained = in_blocks(corpus, by_block(needed, blocks), train, _TRAINED)
             model = _averaged(trained, dimensions)
             if epoch + 1 < epochs:
@@ -183,7 +210,12 @@ def node2vec(
     q: float = 1.0,
     window: int = 10,
     seed: int = 0,
+    stitch: bool = False,
 ) -> DataFrame:
-    """(node, vector) for every node of ``graph``, learned from its random walks."""
-    walks = random_walks(graph, length, per_node, p, q, seed)
-    return train_skipgram(walks, window=window, seed=seed)
+    """(node, vector) for every node of ``graph``, learned from its random walks.
+
+    Long walks without a bias can be drawn in far fewer jobs if asked to ``stitch`` them.
+    """
+    check_bias(p, q, stitch)
+    draw = stitched_walks if stitch else partial(random_walks, p=p, q=q)
+    return train_skipgram(draw(graph, length, per_node, seed=seed), window=window, seed=seed)
