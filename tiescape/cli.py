@@ -10,7 +10,14 @@ from pyspark.sql import SparkSession
 from tiescape.operators.denoise import EmptyGraphError
 from tiescape.plans.draw import draw
 from tiescape.plans.extend import extend
-from tiescape.plans.options import DrawOptions, ReduceOptions, StyleOptions, TrainOptions
+from tiescape.plans.intake import add_newcomers
+from tiescape.plans.options import (
+    DrawOptions,
+    IntakeOptions,
+    ReduceOptions,
+    StyleOptions,
+    TrainOptions,
+)
 from tiescape.plans.reduce import reduce
 from tiescape.plans.refresh import refresh_map
 from tiescape.plans.restyle import restyle
@@ -42,10 +49,10 @@ def _run_map_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         draw(folder, drawing)
 
 
-def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _run_on_interactions(spark: SparkSession, arguments: argparse.Namespace) -> None:
     interactions = spark.read.schema(SCHEMAS["interactions"]).parquet(arguments.interactions)
     drawing = arguments.options.pop(DrawOptions)
-    refresh_map(interactions, arguments.folder, *arguments.options.values())
+    arguments.job(interactions, arguments.folder, *arguments.options.values())
     draw(current_map(spark, arguments.folder), drawing)
 
 
@@ -90,8 +97,11 @@ def _add_map_jobs(commands) -> None:
     whole = _add_map_job(commands, "map", "train, reduce and restyle as needed", build_map, *kinds)
     _add_map_job(commands, "extend", "place new nodes on a map", extend, StyleOptions, DrawOptions)
     anew = _add_map_job(commands, "refresh", "train anew and keep the labels", refresh_map, *kinds)
-    anew.set_defaults(run=_refresh)
-    anew.add_argument("--interactions", required=True, help="Parquet files of the new interactions")
+    kinds = IntakeOptions, StyleOptions, DrawOptions
+    intake = _add_map_job(commands, "intake", "add new names by their ties", add_newcomers, *kinds)
+    for parser in (anew, intake):
+        parser.set_defaults(run=_run_on_interactions)
+        parser.add_argument("--interactions", required=True, help="Parquet files of interactions")
     for parser in (first, whole):
         parser.add_argument("--file", required=True, help="edge-list text file, folder or glob")
 
