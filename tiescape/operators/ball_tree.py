@@ -22,22 +22,23 @@ _ASKERS_WORTH_A_SPLIT = 8
 _FREE_DEPTH = 24
 
 
+def middle_of(guide: Metric, members: np.ndarray) -> np.ndarray:
+    """The mean suits Euclid; elsewhere each value should be one that the members have."""
+    if guide.is_euclidean:
+        return members.sum(axis=0) / len(members)
+    return np.partition(members, len(members) // 2, axis=0)[len(members) // 2]
+
+
 class _Ball:
     """The given ``columns`` among the rows of ``targets``."""
 
     def __init__(self, guide: Metric, targets: np.ndarray, columns: np.ndarray, depth: int = 0):
         self._guide, self._targets, self.columns, self._depth = guide, targets, columns, depth
         members = targets[columns]
-        self.centre = self._middle(members)
+        self.centre = middle_of(guide, members)
         self._offsets = self.away(members)
         self.radius = self._offsets.max() * (1 + ROUNDING)
 
-    def _middle(self, members: np.ndarray) -> np.ndarray:
-        """The mean suits Euclid; elsewhere each value should be one that the members have."""
-        if self._guide.is_euclidean:
-            return members.sum(axis=0) / len(members)
-        return np.partition(members, len(members) // 2, axis=0)[len(members) // 2]
-
     def away(self, vectors: np.ndarray) -> np.ndarray:
         return self._guide.between(vectors, self.centre)
 
@@ -49,7 +50,7 @@ class _Ball:
         from_first = between(members, members[self._offsets.argmax()])
         side = from_first - between(members, members[from_first.argmax()])
         if side.min() < 0 <= side.max():
-            first, second = self._middle(members[side < 0]), self._middle(members[side >= 0])
+            first, second = (middle_of(self._guide, members[own]) for own in (side < 0, side >= 0))
             side = between(members, first) - between(members, second)
         cut = np.count_nonzero(side < 0)
         if cut in (0, len(members)) or self._depth >= _FREE_DEPTH:

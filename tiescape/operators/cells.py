@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket, uniform
-from tiescape.operators.ball_tree import ball_centres, search_ball_tree
+from tiescape.operators.ball_tree import ball_centres, middle_of, search_ball_tree
 from tiescape.operators.batches import offsets_of, ranges, row_slices, smallest_per_row, to_matrix
 from tiescape.operators.metrics import ROUNDING, Metric, Ruler, leaning
 from tiescape.operators.multi_index import search_multi_index
@@ -28,8 +28,10 @@ from tiescape.runtime import block_count, materialize, measure
 MIN_CELLS = 8
 MAX_CELLS = 200_000
 MAX_PIVOT_VALUES = 4_000_000
-MIN_CELL_ROWS = 192
-SAMPLE_PER_CELL = 32
+MIN_CELL_ROWS = 160
+SAMPLE_PER_CELL = 64
+# So often a pivot moves to the middle of its part of the sample, as far as this work allows.
+RECENTRINGS, MAX_RECENTRING_WORK = 5, 2_000_000_000
 
 _ROUTED = (
     "node bigint, vector {}, bound double, parts array<int>, "
@@ -71,7 +73,7 @@ class Routes(NamedTuple):
 def pick_pivots(members: DataFrame, rows: int, dimensions: int, search: Search) -> np.ndarray:
     """About the square root of ``rows``, which balances finding a cell against searching it.
 
-    They are the centres of equally full balls of a sample, so that few borders cut through a clump.
+    They start as the centres of equally full balls of a sample, so few borders cut through a clump.
     The limits bound the sample and what is broadcast. They never change a neighbour.
     """
     cell_rows, room = max(MIN_CELL_ROWS, 8 * search.k, math.isqrt(rows)), MAX_PIVOT_VALUES
@@ -79,22 +81,32 @@ def pick_pivots(members: DataFrame, rows: int, dimensions: int, search: Search)
     size = max(count, min(SAMPLE_PER_CELL * count, room // dimensions))
     draw = uniform("pivot", "node")
     sample = members.where(draw < (2 * size + 64) / rows).orderBy(draw).limit(size)
-    return ball_centres(search.guide, to_matrix(sample.toArrow()["vector"]), count)
-
-
-def _place(pivots: np.ndarray, search: Search, batches: Iterator[pa.RecordBatch]):
-    """Add each vector's nearest pivot (``cell``) and its distance to it (``offset``)."""
-    ruler = Ruler(search.guide, pivots)
+    sample = to_matrix(sample.toArrow()["vector"])
+    pivots = ball_centres(search.guide, sample, count)
+    for _ in range(min(RECENTRINGS, MAX_RECENTRING_WORK // (sample.size * count))):
+        search.compared.add(len(sample) * len(pivots))
+        cell, _ = _nearest_pivots(sample, pivots, search.guide)
+        pivots = np.array([middle_of(search.guide, sample[cell == own]) for own in np.unique(cell)])
+    return np.unique(pivots, axis=0)
+
+
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, guide: Metric) -> tuple:
+    """Each vector's nearest pivot, and its distance to it."""
+    ruler = Ruler(guide, pivots)
+    cell, offset = np.empty(len(vectors), np.int32), np.empty(len(vectors))
+    for part in row_slices(len(vectors), len(pivots)):
+        some = vectors[part]
+        row, column = np.nonzero(ruler.at_least(some) <= ruler.kth(some, 0)[:, None])
+        exact = guide.between(some[row], pivots[column])
+        best = smallest_per_row(row, exact, column, 1)
+        cell[part], offset[part] = column[best], exact[best]
+    return cell, offset
+
+
+def _place(pivots: np.ndarray, search: Search, batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = to_matrix(batch["vector"])
-        cell, offset = np.empty(len(vectors), np.int32), np.empty(len(vectors))
-        for part in row_slices(len(vectors), len(pivots)):
-            some = vectors[part]
-            row, column = np.nonzero(ruler.at_least(some) <= ruler.kth(some, 0)[:, None])
-            exact = search.guide.between(some[row], pivots[column])
-            best = smallest_per_row(row, exact, column, 1)
-            cell[part], offset[part] = column[best], exact[best]
-        search.compared.add(len(vectors) * len(pivots))
+        search.compared.add(len(batch) * len(pivots))
+        cell, offset = _nearest_pivots(to_matrix(batch["vector"]), pivots, search.guide)
         yield batch.append_column("cell", pa.array(cell)).append_column("offset", pa.array(offset))
 
 
@@ -109,7 +121,8 @@ class _Atlas(NamedTuple):
         """For the askers of one part, the other parts that their bounds reach."""
         home, own_part = (askers[name][0].as_py() for name in ("cell", "part"))
         ruler, offsets = Ruler(guide, self.pivots), askers["offset"].to_numpy()[:, None]
-        spacing, first_parts = guide.between(self.pivots[home], self.pivots), offsets_of(self.n_parts)
+        spacing = guide.between(self.pivots[home], self.pivots)
+        first_parts = offsets_of(self.n_parts)
         reach, counts, parts = lists.metric.to_guide(lists.bounds)[:, None], [], []
         for some in row_slices(len(askers), len(self.pivots)):
             away = np.sqrt(np.maximum(ruler.at_least(lists.vectors[some]), 0))
