@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import cosine, edge_advantage, frame, graph_of, read_rows, saved_weights
 from tests.compare import assert_matches_sql
@@ -10,6 +11,7 @@ from tiescape.operators.skipgram import train_skipgram
 from tiescape.operators.walks import random_walks
 from tiescape.queries import embedding
 from tiescape.queries.communities import KEPT_NODES_SQL
+from tiescape.runtime import measure
 from tiescape.sources.map_folder import MapFolder
 
 
@@ -30,6 +32,25 @@ def test_many_small_blocks_still_predict_held_out_edges(spark, sample_tables):
     assert_good_vectors(vectors, held_out)
 
 
+def test_blocks_cut_along_the_graph_halve_the_model_rows(spark, larger_tables, monkeypatch):
+    weights = saved_weights(larger_tables)
+    walks, size = measure(random_walks(graph_of(spark, weights)), tokens=F.sum("n_nodes"))
+    rows, scores, weighted = [], [], skipgram._weighted
+
+    def watched(vocabulary, *others):
+        blocks = vocabulary.groupBy("block").agg(F.count("*"), F.sum("count")).collect()
+        assert len(blocks) == 64 and max(block[2] for block in blocks) < 1.3 * size["tokens"] / 64
+        rows.append(sum(block[1] for block in blocks))
+        return weighted(vocabulary, *others)
+
+    monkeypatch.setattr(skipgram, "_weighted", watched)
+    for dealt_by_hash_up_to in (8, 64):
+        monkeypatch.setattr(skipgram, "MIN_BLOCKS", dealt_by_hash_up_to)
+        vectors = train_skipgram(walks, block_tokens=size["tokens"] // 64 + 1)
+        scores.append(edge_advantage(weights, dict(vectors.collect()), cosine))
+    assert rows[0] < rows[1] / 2 and scores[0] > scores[1] - 0.005, (rows, scores)
+
+
 def test_walks_of_any_length_give_every_node_the_same_vector_each_time(spark):
     walks = frame(spark, walk=[[1, 2, 3, 2], [3, 1], [2**62], [], None, [3, 1]])
     first = dict(train_skipgram(walks, dimensions=3, epochs=2).collect())

@@ -12,6 +12,7 @@ from tests.brute_force import (
     positions_of,
     principal_components,
     read_rows,
+    sampled_layout_score,
     usable_rows,
     vectors_frame,
 )
@@ -19,10 +20,12 @@ from tiescape.operators import tiles, tsne, umap
 from tiescape.operators.affinities import joint_probabilities
 from tiescape.operators.layout_quality import tsne_cost
 from tiescape.operators.mesh import curve_place
+from tiescape.operators.neighbourhoods import Neighbourhoods
 from tiescape.operators.neighbours import nearest_neighbours
 from tiescape.operators.pca import pca_layout
 from tiescape.operators.repulsion import Field
 from tiescape.queries import layouts
+from tiescape.runtime import materialize
 
 METHODS = {"umap": (umap, umap.umap_layout), "tsne": (tsne, tsne.tsne_layout)}
 
@@ -45,6 +48,42 @@ def test_a_large_common_offset_does_not_disturb_principal_components(spark):
     np.testing.assert_allclose(found, principal_components(matrix), atol=1e-6)
 
 
+@pytest.mark.parametrize(("shape", "decay"), [((600, 4096), 0.5), ((2000, 300), 0.0)])
+def test_wide_vectors_need_no_covariance_matrix(spark, monkeypatch, shape, decay):
+    matrix = np.random.default_rng(0).normal(size=shape) * np.arange(1, shape[1] + 1) ** -decay
+    matrix, collected = matrix.astype(np.float32), []
+    vectors = materialize(vectors_frame(spark, matrix))
+    to_arrow = type(vectors).toArrow
+    monkeypatch.setattr(
+        type(vectors), "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1]
+    )
+    found = positions_of(pca_layout(vectors).collect())
+    np.testing.assert_allclose(found, principal_components(matrix.astype(float)), atol=1e-6)
+    assert 0 < max(map(len, collected)) < 150
+
+
+@pytest.mark.parametrize("shape", [(1, 5), (2, 1), (3, 100)])
+def test_principal_components_of_next_to_nothing(spark, shape):
+    matrix = np.random.default_rng(0).integers(9, size=shape) * 1.0
+    found = positions_of(pca_layout(vectors_frame(spark, matrix)).collect())
+    np.testing.assert_allclose(distances(found), distances(matrix), atol=1e-9)
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_four_tiles_score_nearly_as_well_as_one(spark, larger_tables, monkeypatch, method):
+    matrix = usable_rows(larger_tables, "node_vectors", 20)[1]
+    known, counts, scores = Neighbourhoods(vectors_frame(spark, matrix), 15), [], []
+    lay_out = partial(umap.umap_of, min_dist=0.5, n_neighbours=4)
+    if method == "tsne":
+        lay_out = partial(tsne.tsne_of, perplexity=5)
+    for choose in (tiles.tile_count, lambda *_: 1):
+        monkeypatch.setattr(
+            tiles, "tile_count", lambda *of, choose=choose: counts.append(choose(*of)) or counts[-1]
+        )
+        scores.append(sampled_layout_score(matrix, positions_of(lay_out(known).collect())))
+    assert counts == [4, 1] and scores[0] > scores[1] - 0.03, scores
+
+
 @pytest.mark.parametrize(("min_dist", "curve"), [(0.5, (0.583, 1.3342)), (0.1, (1.5769, 0.8951))])
 def test_the_similarity_curve_fits_the_minimum_distance(min_dist, curve):
     assert umap.fit_similarity_curve(min_dist) == pytest.approx(curve, abs=1e-3)
