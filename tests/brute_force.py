@@ -69,7 +69,7 @@ def usable_rows(folder, table, dimensions):
     return list(ids), np.array(vectors)
 
 
-# Dividend and divisor of each set distance, from the positions in both sets, in one, and in neither.
+# Dividend and divisor of each set distance, from the positions in both sets, one or neither.
 SET_DISTANCES = {
     "jaccard": lambda t, a, b, z: (a + b, t + a + b),
     "dice": lambda t, a, b, z: (a + b, 2 * t + a + b),

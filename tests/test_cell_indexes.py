@@ -32,7 +32,8 @@ def share_compared(index, matrix, k, metric, decimals=9):
 def coarse_matrices(draw):
     """Few levels, so that rows repeat and distances tie."""
     shape = draw(st.integers(1, 150)), draw(st.integers(1, 24))
-    return np.random.default_rng(draw(st.integers(0, 99))).integers(draw(st.integers(1, 4)), size=shape)
+    random = np.random.default_rng(draw(st.integers(0, 99)))
+    return random.integers(draw(st.integers(1, 4)), size=shape)
 
 
 @settings(deadline=None, max_examples=150)
@@ -59,7 +60,8 @@ def test_the_ball_tree_skips_other_clumps(metric):
 def test_hashing_meets_little_but_near_rows():
     random = np.random.default_rng(0)
     matrix = random.integers(8, size=(100, 20)).repeat(10, axis=0)
-    matrix = np.where(random.random(matrix.shape) < 0.2, random.integers(8, size=(1000, 20)), matrix)
+    changed = random.random(matrix.shape) < 0.2
+    matrix = np.where(changed, random.integers(8, size=matrix.shape), matrix)
     assert share_compared(search_multi_index, matrix, 3, "hamming") < 0.05
 
 

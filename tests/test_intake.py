@@ -23,14 +23,16 @@ def saved_map(spark, tables, path):
 
 def plain_intake(tables):
     """{name: (hops, community, degree, values)} of the added names, and the stranded ones."""
-    rows = {row["interaction_id"]: (row["src"], row["dst"]) for row in read_rows(tables, "interactions")}
+    rows = read_rows(tables, "interactions")
+    rows = {row["interaction_id"]: (row["src"], row["dst"]) for row in rows}
     counts = Counter(tuple(sorted(pair)) for pair in rows.values() if None not in pair)
     ties = neighbours_of({(a, b): n for (a, b), n in counts.items() if a != b and n >= 10})
     vectors = dict(zip(*usable_rows(tables, "node_vectors", 20)))
     places = {row["node"]: [row["x"], row["y"]] for row in read_rows(tables, "map_layout")}
     mapped, last, added = read_rows(tables, "map_nodes"), {}, {}
     for row in mapped:
-        values = np.array([*vectors.get(row["node"], [None]), *places.get(row["node"], [None])], float)
+        vector, place = (known.get(row["node"], [None]) for known in (vectors, places))
+        values = np.array([*vector, *place], float)
         if np.isfinite(values).all():
             last[row["name"]] = (0, row["community"], None, values)
     waiting = ties.keys() - {row["name"] for row in mapped}
@@ -49,7 +51,8 @@ def plain_intake(tables):
 @pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
 def test_newcomers_match_a_plain_search_and_are_added_once(spark, request, tmp_path, tables):
     tables = request.getfixturevalue(tables)
-    old, interactions = saved_map(spark, tables, tmp_path), read_table(spark, tables, "interactions")
+    old = saved_map(spark, tables, tmp_path)
+    interactions = read_table(spark, tables, "interactions")
     expected, stranded = plain_intake(tables)
     rows = add_newcomers(interactions, old.path).sort("node").collect()
     first = 1 + max(row["node"] for name in SAVED.values() for row in read_rows(tables, name))

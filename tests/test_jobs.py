@@ -211,20 +211,20 @@ def test_extending_places_new_nodes_and_reports_the_rest(spark, own_map):
     assert sorted(folder.layout.read().collect()) == extended
 
 
-@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2])
-def test_a_stop_while_extending_loses_no_position(spark, own_map, monkeypatch, moves_before_the_stop):
+@pytest.mark.parametrize("moves_made", [0, 1, 2])
+def test_a_stop_while_extending_loses_no_position(spark, own_map, monkeypatch, moves_made):
     folder, moves, move = MapFolder(spark, str(own_map)), itertools.count(), map_folder.move
     saved = sorted(folder.layout.write(folder.layout.read().where("node > 1")).collect())
 
     def move_or_stop(*arguments):
-        if next(moves) == moves_before_the_stop:
+        if next(moves) == moves_made:
             raise OSError("made-up failure")
         move(*arguments)
 
     with monkeypatch.context() as broken, pytest.raises(OSError, match="made-up"):
         broken.setattr(map_folder, "move", move_or_stop)
         extend(folder)
-    assert folder.layout.read().count() == (30 if moves_before_the_stop else 28)
+    assert folder.layout.read().count() == (30 if moves_made else 28)
     extend(folder)
     assert sorted(folder.layout.read().collect())[2:] == saved and (own_map / "layout").exists()
 
@@ -233,7 +233,7 @@ def test_a_newcomer_joins_the_labelled_map_from_the_command_line(spark, own_map,
     cli.main(["intake", str(own_map), "--interactions", f"{later_tables}/interactions.parquet"])
     new = current_map(spark, str(own_map))
     labels = {(row.name[0], row.community_label) for row in new.points.read().collect()}
-    assert labels == {(letter, f"label{rank}") for letter, rank in zip("aAbcde", (0, 1, 1, 2, 3, 3))}
+    assert labels == {(first, f"label{rank}") for first, rank in zip("aAbcde", (0, 1, 1, 2, 3, 3))}
     assert new.kept.read().count() == 4 and Path(new.path, "map.png").exists()
 
 

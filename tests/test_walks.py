@@ -76,7 +76,8 @@ def test_stitched_walks_follow_the_odds_even_where_stocks_run_out(spark, monkeyp
     monkeypatch.setattr(stitching, "MARGIN", margin)
     monkeypatch.setattr(stitching, "ARRIVALS_PER_LANE", 40)
     weights = KITE | {(3, 4): 1, (2, 4): 7}
-    rows = stitching.stitched_walks(graph_of(spark, weights, [9]), length=7, per_node=3000).collect()
+    graph = graph_of(spark, weights, isolated=[9])
+    rows = stitching.stitched_walks(graph, length=7, per_node=3000).collect()
     assert Counter((row.start_node, row.walk[0], row.n_nodes) for row in rows) == {
         (node, node, 1 if node == 9 else 7): 3000 for node in (0, 1, 2, 3, 4, 9)
     }

@@ -5,8 +5,8 @@ aggregations by slot shuffle nothing. Such plans are fixed in advance and leave
 nothing to decide. They run without it, each as one Spark job, in a session of their own.
 
 That also means that hot keys must be split by hand. A key with more ``volume`` than fits a bucket
-has several *lanes*, each with a slot of its own. Its many rows are dealt over the lanes, and the one
-row that describes it is copied into all of them.
+has several *lanes*, each with a slot of its own. Its many rows are dealt over the lanes, and the
+one row that describes it is copied into all of them.
 """
 
 import math
@@ -76,7 +76,8 @@ class Buckets(Scratch):
         It also keeps Spark's estimate of its size, and each join multiplies two of those. Before
         that number gets too long to work with, a table of known size takes its place.
         """
-        if frame._jdf.queryExecution().analyzed().stats().sizeInBytes().bit_length() > _LONG_ESTIMATE:
+        estimate = frame._jdf.queryExecution().analyzed().stats().sizeInBytes()
+        if estimate.bit_length() > _LONG_ESTIMATE:
             return self.table(frame)
         saved = frame.repartition(self._count, "slot").checkpoint()
         self._checkpoints.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
@@ -87,7 +88,8 @@ class Buckets(Scratch):
         name = f"tiescape_{uuid.uuid4().hex}"
         frame.createGlobalTempView(name)
         try:
-            return self._spark.table(f"{self._spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+            database = self._spark.conf.get("spark.sql.globalTempDatabase")
+            return self._spark.table(f"{database}.{name}")
         finally:
             self._spark.catalog.dropGlobalTempView(name)
 
@@ -95,7 +97,7 @@ class Buckets(Scratch):
 class Sizes(NamedTuple):
     """A stored ``table`` with the ``volume`` of each ``module``, in the slot of its first lane.
 
-    ``n_heavy`` of them have several lanes. They are fewer than the buckets, and so safe to broadcast.
+    ``n_heavy`` of them have several lanes. They are fewer than the buckets, so safe to broadcast.
     """
 
     table: DataFrame
@@ -107,7 +109,7 @@ class Sizes(NamedTuple):
         return f"int((volume - 1) DIV {self.bucket_rows})"
 
     def dealt(self, rows: DataFrame, key: str, by: str, name: str = "slot") -> DataFrame:
-        """Give each row the slot of one lane of the module that ``key`` names, chosen ``by`` hash."""
+        """Give each row the slot of a lane of the module that ``key`` names, chosen ``by`` hash."""
         if not self.n_heavy:
             return rows.withColumn(name, F.expr(f"xxhash64({key}, 0)"))
         heavy = self.table.selectExpr(f"module AS {key}", f"{self._last_lane} + 1 AS lanes")
@@ -124,5 +126,5 @@ class Sizes(NamedTuple):
 
 
 def looked_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join by slot and ``key``. A bucket of ``table`` is bounded, so it is hashed and not sorted."""
+    """Join by slot and ``key``. A bucket of ``table`` is bounded, so it is hashed, not sorted."""
     return rows.join(table.hint("shuffle_hash"), ["slot", key], how)

@@ -13,8 +13,8 @@ def distinctive_contacts(pairs: DataFrame, nodes: DataFrame, count: int = 10) ->
 
     A node links to every other name that it is paired with, however often and whether or not that
     is a node. ``n_members`` of the community link to the contact, and ``n_all`` nodes in all. The
-    ``score`` is ``n_members`` times the logarithm of how far that exceeds chance; only positive ones
-    count. Scores that agree to nine decimals tie, and ties go to the smaller name.
+    ``score`` is ``n_members`` times the logarithm of how far that exceeds chance; only positive
+    ones count. Scores that agree to nine decimals tie, and ties go to the smaller name.
     """
     arcs = arcs_of(materialize(edges_of(count_pairs(pairs)))).selectExpr("src name", "dst contact")
     links = arcs.join(nodes.select("name", "community"), "name").groupBy("community", "contact")

@@ -113,7 +113,7 @@ class Search:
         return self._set_free(partition, self.move_nodes(ledger.alone(inside, ledger.ground_bits)))
 
     def _set_free(self, partition: Partition, parts: Partition) -> Partition:
-        """A phase whose units are ``parts``, which are fenced in by the modules of ``partition``."""
+        """A phase whose units are ``parts``, fenced in by the modules of ``partition``."""
         ledger, level = self.ledger, self.ledger.contracted(parts)
         freed = {"module": F.col("fence"), "fence": F.lit(0).cast("bigint")}
         coarse = ledger.surveyed(level, ledger.alone(level, parts.bits).units.withColumns(freed))

@@ -93,7 +93,7 @@ def _in_slots(arcs: DataFrame, sizes: Sizes) -> DataFrame:
 
 
 class Ledger:
-    """``nodes`` has (slot, module, fence, volume, cut) for each node of the (src, dst) ``edges``."""
+    """``nodes`` has (slot, module, fence, volume, cut) for each end of the (src, dst) ``edges``."""
 
     def __init__(self, nodes: DataFrame, edges: DataFrame, tables: Buckets):
         self._tables = tables

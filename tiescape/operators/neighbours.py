@@ -46,7 +46,7 @@ def _offers_of_other_parts(routes: Routes, search: Search, block_rows: int) -> D
     every_lane = F.expr("explode(sequence(0, int(lane) - 1))")
     members = detached(routes.members).join(lanes, "part").withColumn("lane", every_lane)
     tasks = block_count(spark, routes.visits, block_rows)
-    visitors, members = (side.repartition(tasks, *key).groupBy(*key) for side in (visitors, members))
+    visitors, members = (own.repartition(tasks, *key).groupBy(*key) for own in (visitors, members))
     return visitors.cogroup(members).applyInArrow(
         lambda askers, own: search.within(askers, own).table(), OFFERS
     )

@@ -1,8 +1,8 @@
 """Giving names that a map lacks the values of the mapped nodes that they are tied to.
 
 Values spread outward from the *anchors*, one hop at a time. A newcomer's parents are its neighbours
-one hop nearer. Each hop joins only the last one's names with the arcs, and all combining is by sums,
-so a newcomer tied to a great many anchors needs no special care.
+one hop nearer. Each hop joins only the last one's names with the arcs, and all combining is by
+sums, so a newcomer tied to a great many anchors needs no special care.
 """
 
 import itertools
@@ -20,7 +20,8 @@ def _inherited(parents: DataFrame, dimensions: int) -> DataFrame:
     """From a row per arc: each name's heaviest community, and its means weighted by the arcs."""
     values = ["x", "y", *[f"vector[{place}]" for place in range(dimensions)]]
     weighted = [F.expr(f"sum(weight * {value}) AS sum_{n}") for n, value in enumerate(values)]
-    by_community = parents.groupBy("name", "community").agg(F.sum("weight").alias("weight"), *weighted)
+    weight = F.sum("weight").alias("weight")
+    by_community = parents.groupBy("name", "community").agg(weight, *weighted)
     x, y, *vector = (F.sum(f"sum_{n}") / F.sum("weight") for n in range(len(values)))
     return by_community.groupBy("name").agg(
         F.min_by("community", F.struct(-F.col("weight"), "community")).alias("community"),

@@ -22,6 +22,7 @@ MIN_POINTS_PER_BAND = 4_000
 
 _POINTS_AT_ONCE = 256
 _CANVAS_ROWS = "block int, pixel_y int, covers array<bigint>"
+_COUNTS = "node bigint, n_above bigint"
 
 
 def _markers(band: pa.Table) -> np.ndarray:
@@ -86,15 +87,16 @@ def with_overlap(points: DataFrame, band_points: int = POINTS_PER_BAND) -> DataF
     """
     placed, box = measure(points.select("node", "x", "y", "size"), **bounding_box())
     # A size is a squared diameter in points, 72 to the inch, and an inch has 100 pixels.
-    radius = F.least(F.sqrt(F.zeroifnull("size")) * 100 / 144, F.lit(WIDTH + HEIGHT)).alias("radius")
+    radius = F.least(F.sqrt(F.zeroifnull("size")) * 100 / 144, F.lit(WIDTH + HEIGHT))
     pixel = {"pixel_x": grid_index("x", box, WIDTH), "pixel_y": grid_index("y", box, HEIGHT)}
-    markers = placed.withColumns(pixel).select("node", *pixel, radius)
+    markers = placed.withColumns(pixel).select("node", *pixel, radius.alias("radius"))
     count = box["rows"]
     blocks = block_count(points.sparkSession, count, band_points, count // MIN_POINTS_PER_BAND)
     block = F.expr(f"int(rank * {blocks} DIV {max(count, 1)})")
-    bands = by_block(number_rows(markers, [F.desc("node")], "rank").withColumn("block", block), blocks)
+    from_the_top = number_rows(markers, [F.desc("node")], "rank")
+    bands = by_block(from_the_top.withColumn("block", block), blocks)
     rows = bands.groupBy("block").applyInArrow(lambda band: _painted_rows(band), _CANVAS_ROWS)
     above = rows.groupBy("pixel_y").applyInArrow(lambda own: _covered_from_above(own), _CANVAS_ROWS)
-    counts = in_blocks(bands, by_block(above, blocks), _count_in_band, "node bigint, n_above bigint")
+    counts = in_blocks(bands, by_block(above, blocks), _count_in_band, _COUNTS)
     hidden = 1 - F.pow(1 - F.col("alpha"), "n_above")
     return points.join(counts.hint("merge"), "node").withColumn("hidden_share", hidden)

@@ -3,7 +3,7 @@
 No list of neighbours travels. A triangle with a *light* corner is found from its lightest one, by
 pairing that node's few edges and looking the third up. The dense core of heavy nodes is cut as in
 Park and Chung (2013): nodes get one of c colours, and an edge goes to the c groups whose three
-colours include those of its ends. Each group fits a task and owns the triangles of just its colours.
+colours include those of its ends. Each group fits a task and owns the triangles of its colours.
 A node counts as light up to a degree of about 2c, so an edge costs about c rows either way.
 """
 
@@ -45,7 +45,8 @@ def _pointed(edges: DataFrame) -> DataFrame:
 
 
 def _from_light_corners(light: DataFrame, edges: DataFrame) -> DataFrame:
-    one, other = (light.selectExpr("src AS corner", f"dst AS {n}", f"weight AS to_{n}") for n in "ab")
+    light = light.select("src", "dst", "weight")
+    one, other = light.toDF("corner", "a", "to_a"), light.toDF("corner", "b", "to_b")
     closing = edges.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b", "weight")
     return one.join(other, "corner").where("a < b").join(closing, ["a", "b"]).selectExpr(
         "stack(3, corner, a, to_b, weight, corner, b, to_a, weight, a, b, to_a, to_b)"

@@ -4,6 +4,8 @@ The extended map is built in a version of its own and then takes the old one's p
 a stop leaves the old map or the extended one.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,14 @@ def _anchors(folder: MapFolder) -> DataFrame:
     """The nodes that have both a usable vector and a usable position."""
     vectors = folder.vectors.read().where(is_usable("vector", DIMENSIONS))
     placed = vectors.join(folder.layout.read().where(has_position()), "node")
-    return folder.node_table.read().join(placed, "node").select("name", "community", "vector", *"xy")
+    named = folder.node_table.read().join(placed, "node")
+    return named.select("name", "community", "vector", "x", "y")
 
 
 def _first_free_id(folder: MapFolder) -> int:
-    ids = [table.read().select("node") for table in (folder.node_table, folder.vectors, folder.layout)]
-    return ids[0].union(ids[1]).union(ids[2]).selectExpr("coalesce(max(node) + 1, 0)").first()[0]
+    tables = folder.node_table, folder.vectors, folder.layout
+    ids = reduce(DataFrame.union, [table.read().select("node") for table in tables])
+    return ids.selectExpr("coalesce(max(node) + 1, 0)").first()[0]
 
 
 def _save_extended(old: MapFolder, new: MapFolder, added: DataFrame, style: StyleOptions) -> None:
