@@ -6,6 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Bytes reach the JVM as text, which takes several times their size on the way.
+_BYTES_AT_ONCE = 1 << 18
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
@@ -70,7 +73,8 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     draft = _draft_beside(spark, location)
     stream = system.create(draft)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _BYTES_AT_ONCE):
+            stream.write(content[start : start + _BYTES_AT_ONCE])
     finally:
         stream.close()
     _replace(spark, system, draft, location)
