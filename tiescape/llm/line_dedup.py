@@ -55,7 +55,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
     Every row is returned, with the remaining ``text``, ``n_lines`` before dropping and
     ``n_dropped``; columns of those names are replaced and all others pass through. A null or empty
     text is one empty line, and null stays null. Rows that share an id count as one document, but
-    each is cleaned by its own lines. A row without an id is cleaned and counts as no document.
+    each is cleaned by its own lines. A row without an id is cleaned and counts as no document. An
+    empty table stays empty.
     """
     drops = _positions_to_drop(stored(_hashed_lines(docs, min_chars)), min_documents)
     rows = docs.select(_row_key(), whole_row(docs).alias("row")).join(drops, "key", "left")

@@ -33,7 +33,10 @@ def word_count(text: Column | str) -> Column:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """(source, weight): the values of ``cycle`` in turn, by code point order with null last."""
+    """(source, weight): the values of ``cycle`` in turn, by code point order with null last.
+
+    Only ``source`` is read, each value counts once, and an empty table gives no rows.
+    """
     sources = stored(docs.select("source").distinct())
     ranked = number_rows(sources, [F.asc_nulls_last("source")], "rank")
     weight = F.lit([float(each) for each in cycle])[(F.col("rank") % len(cycle)).cast("int")]
@@ -156,7 +159,8 @@ def plan_mix(
     source like any other. A source without a positive, finite weight gets nothing, and one with
     several takes the largest. A null or blank text has size 0 and gets no copy. Ids may be null or
     repeat; rows equal in all three columns all count, and are rounded together as one document.
-    Other columns are ignored.
+    Texts of any length are counted whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     units = _copies_per_unit(docs, weights, budget, max_epochs, seed, fan_in)
     return (
@@ -170,7 +174,10 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
-    """The mix that ``plan_mix`` describes: each row of ``docs``, unchanged, once per copy."""
+    """The mix that ``plan_mix`` describes: each row of ``docs``, unchanged, once per copy.
+
+    Odd rows fare as described there. All columns pass through, and an empty table stays empty.
+    """
     units = _copies_per_unit(docs, weights, budget, max_epochs, seed, FAN_IN)
     taken = units.where(F.col("copies") > 0).select("key", "copies")
     rows = docs.select(_row_key(), whole_row(docs).alias("row")).join(taken, "key")

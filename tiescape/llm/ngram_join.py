@@ -94,7 +94,8 @@ def ngram_classes(
 
     Returns, per document: doc_id, n_shingles, component_id (the smallest id that links lead to,
     its own included) and n_links. Rows without an id are left out. Rows that share an id are one
-    document, with the smallest of their texts. Other columns are ignored.
+    document, with the smallest of their texts. Other columns are ignored, and an empty table gives
+    no rows.
     """
     classes = similarity_classes(docs, PartEnum(width, threshold), tile_docs)
     return classes.withColumnRenamed("size", "n_shingles")

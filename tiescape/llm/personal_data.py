@@ -209,7 +209,7 @@ def find_personal_data(
     kinds are reported whatever surrounds them.
 
     Each row is judged by itself, so repeated rows repeat and no other column matters. A null or
-    empty text has no spans. A column named ``spans`` is replaced.
+    empty text has no spans. A column named ``spans`` is replaced, and an empty table stays empty.
     """
     found = F.concat(*[_confirmed_spans(F.col("text"), each) for each in recognisers])
     return docs.withColumn("spans", F.filter(found, lambda span: span["score"] >= min_score))
@@ -218,7 +218,9 @@ def find_personal_data(
 def mask_personal_data(found: DataFrame) -> DataFrame:
     """Replace the ``spans`` of ``find_personal_data`` in ``text`` by tags such as ``<EMAIL>``.
 
-    Overlapping spans are masked together, under the tag of the first. A null text stays null.
+    Overlapping spans are masked together, under the tag of the first. A null text stays null. Each
+    row is masked by itself, whatever its length, so repeated rows repeat. All other columns pass
+    through, and an empty table stays empty.
     """
     spans = F.col("spans")
     # With starts and ends sorted apart, the i-th start leaves a gap only after the (i-1)-th end.

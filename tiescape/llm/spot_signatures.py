@@ -142,7 +142,8 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = 0.8) -> DataF
     Returns, per document: doc_id, n_signatures, component_id (the smallest id that links lead to)
     and n_links. No link is missed. A null or empty fingerprint links with nothing. Rows without an
     id are left out, and rows that share one are one document with their smallest fingerprint. Other
-    columns are ignored. The input is read several times, so it should be a stored table.
+    columns are ignored, and an empty table gives no rows. The input is read several times, so it
+    should be a stored table.
     """
     docs = fingerprints.select("doc_id", F.col("fingerprint").alias("text"))
     classes = similarity_classes(docs, PrunedIndex(threshold))
@@ -150,7 +151,11 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = 0.8) -> DataF
 
 
 def spot_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
-    """``match_fingerprints`` for (doc_id, text) rows, whose fingerprints are stored meanwhile."""
+    """``match_fingerprints`` for (doc_id, text) rows, whose fingerprints are stored meanwhile.
+
+    Texts of any length are signed whole, and a null or blank one links with nothing. A pair right
+    on the threshold links. Odd ids, other columns and an empty table fare as described there.
+    """
     spark, result = docs.sparkSession, Scratch(docs.sparkSession)
     with temporary_tables(spark):
         signed = docs.select("doc_id", fingerprint(spark, "text", spots).alias("fingerprint"))

@@ -152,7 +152,7 @@ def judge_urls(pages: DataFrame, rules: UrlRules, default: str = "allow") -> Dat
     A rule fits its host and all subdomains if the path starts with the rule's. The longest rule
     wins, and of equally long ones that with the longer host. Where none fits, as for a null or
     malformed URL, ``rule`` is null and the verdict is ``default``. Each row is judged by itself.
-    Columns of the four names are replaced and all others pass through.
+    Columns of the four names are replaced and all others pass through; an empty table stays empty.
     """
     match = column_function(pages.sparkSession, rules.matcher, "rule string, blocks boolean")
     pages = pages.withColumns(host_and_path("url"))
