@@ -1,7 +1,8 @@
 """From raw documents to a token mix for training: filter, clean, deduplicate, mix and encode.
 
 Each stage takes all that the one before it kept. All but the last return the columns of
-``documents`` and drop any others. Any column may be null, and an empty table stays empty.
+``documents`` and drop any others. Any column may be null, and an empty table stays empty. Every
+stage works on whole texts, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the model of the labelled documents in ``sf_dir`` scores below one half.
 
-    Each row is judged by its text alone; a null or empty one gets no toxic vote.
+    Each row is judged by its whole text alone; a null or empty one gets no toxic vote.
     """
     scored = score_toxicity(docs.select(DOCUMENT_COLUMNS), queries.toxicity_model(spark, sf_dir))
     return scored.where(F.col("toxicity.score") < queries.TOXIC_FROM).select(DOCUMENT_COLUMNS)
@@ -29,7 +30,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that three or more documents hold, and count ``n_chars`` anew.
 
-    Every row stays, even if nothing is left of its text. A null text stays null.
+    Every row stays, however long its text and even if nothing is left of it. Null stays null.
     """
     cleaned = drop_repeated_lines(docs.select(DOCUMENT_COLUMNS))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
@@ -40,7 +41,8 @@ def keep_one_per_near_duplicate_group(
 ) -> DataFrame:
     """Keep the smallest id of each group linked by four fifths of their five-word shingles.
 
-    Of rows that share an id, one stays. Rows without an id or without words are in no group.
+    Whole texts are compared. Of rows that share an id, one stays. Rows without an id or without
+    words are in no group.
     """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), width=5, threshold=0.8)
 
@@ -48,7 +50,7 @@ def keep_one_per_near_duplicate_group(
 def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole rows so that each source gets its share of the words.
 
-    A row that is taken twice keeps its id. Rows without words are left out.
+    A row that is taken twice keeps its id. No text is cut, and rows without words are left out.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     weights = cycled_weights(docs, queries.SOURCE_WEIGHTS)
@@ -58,7 +60,7 @@ def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ``ids``, their number, and a digest of what they decode to.
 
-    A null or blank text has no tokens.
+    A text of any length is encoded whole, and a null or blank one has no tokens.
     """
     tokenizer = bpe.build_bpe(docs, bpe.tokenizer_file(queries.TOKENIZER))
     return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
