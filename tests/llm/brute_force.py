@@ -151,3 +151,35 @@ def variants(occurrences: list[str], min_length=6, min_count=5, ratio=5) -> list
         (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
         for word, n in sorted(counts.items())
     ]
+
+
+def without_repeated_lines(texts: dict[int, str | None]) -> list[tuple]:
+    """(id, lines, dropped lines, digest of the rest), by listing the holders of every line."""
+    lines = {doc: (text or "").split("\n") for doc, text in texts.items()}
+    holders = defaultdict(set)
+
+    def key(line: str) -> str:
+        return line.encode().strip().lower().decode()
+
+    for doc, own in lines.items():
+        for line in own:
+            holders[key(line)].add(doc)
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) > 2}
+    rows = []
+    for doc in sorted(texts):
+        kept = [line for line in lines[doc] if keepers.get(key(line), doc) == doc]
+        digest = sha256("\n".join(kept).encode()).hexdigest()
+        rows.append((doc, len(lines[doc]), len(lines[doc]) - len(kept), digest))
+    return rows
+
+
+def url_verdict(url: str | None, rules: list[tuple[str, str, str]]) -> tuple:
+    """(host, path, rule, verdict), by trying every rule."""
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.encode().lower().decode(), slash + path
+    fitting = [
+        (domain + prefix, verdict)
+        for domain, prefix, verdict in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    return host, path, *max(fitting, key=lambda each: len(each[0]), default=(None, "allow"))

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -53,3 +55,9 @@ def test_a_stage_takes_odd_rows_and_none(spark, odd_tables, frame, stage, kept):
     found = Counter(row.doc_id for row in result.collect())
     assert found.total() == kept if kept else found == {2: 4, 3: 1}
     assert stage[1](spark, frame([], DOCUMENTS), odd_tables).collect() == []
+
+
+def test_empty_tables_give_an_empty_mix(spark, tmp_path):
+    for name in ("documents", "labels"):
+        pq.write_table(pa.table(corpus.tables()[name])[:0], tmp_path / f"{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

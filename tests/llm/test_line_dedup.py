@@ -1,6 +1,7 @@
 from collections import Counter
 
 from tests.compare import assert_matches_sql
+from tests.llm import brute_force, corpus
 from tests.llm.corpus import FOOTER
 from tiescape.llm import queries
 from tiescape.llm.line_dedup import drop_repeated_lines
@@ -11,6 +12,12 @@ def test_the_query_matches_its_statement(spark, odd_tables):
     assert_matches_sql(found, odd_tables, queries.REPEATED_LINE_REMOVAL_SQL)
 
 
+def test_the_query_matches_brute_force(spark, odd_tables):
+    docs = corpus.tables()["documents"]
+    expected = brute_force.without_repeated_lines(dict(zip(docs["doc_id"], docs["text"])))
+    assert sorted(queries.repeated_line_removal(spark, odd_tables).collect()) == expected
+
+
 def test_odd_rows(frame):
     short, exact, twice = "é" * 19, "é" * 20, "this line is under two ids only"
     upper, keeper = exact.upper(), f"{short}\n{exact}\n{FOOTER}\n{FOOTER}"

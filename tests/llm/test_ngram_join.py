@@ -2,7 +2,6 @@ import random
 from fractions import Fraction
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,3 +65,10 @@ def test_one_row_of_each_group_stays(frame):
 
 def test_an_empty_table(frame):
     assert ngram_classes(frame([])).collect() == []
+
+
+def test_the_query_matches_brute_force(spark, odd_tables):
+    docs = corpus.tables()["documents"]
+    sets = {doc: brute_force.shingles(text, 3) for doc, text in zip(docs["doc_id"], docs["text"])}
+    found = queries.trigram_classes(spark, odd_tables).collect()
+    assert sorted(found) == brute_force.classes(sets, 0.9)

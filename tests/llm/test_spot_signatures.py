@@ -13,6 +13,7 @@ from tiescape.llm.spot_signatures import (
     fingerprint,
     likeness,
     match_fingerprints,
+    spot_classes,
 )
 
 
@@ -60,3 +61,10 @@ def test_matching_finds_every_link(frame):
     found = match_fingerprints(frame(rows, "doc_id bigint, fingerprint string"), 0.6)
     sets = {doc: set(wrap(each, 8)) for doc, each in (prints | {-1: ""}).items()}
     assert sorted(found.collect()) == brute_force.classes(sets, 0.6)
+
+
+def test_texts_are_grouped_by_their_spots(frame):
+    texts = {1: "the red fox ate a grey goose", 2: "The red fox, ate a grey goose!", 3: None, 4: ""}
+    found = spot_classes(frame([*texts.items(), (1, texts[1]), (None, texts[1])])).collect()
+    assert sorted(found) == brute_force.classes({doc: spots(texts[doc]) for doc in texts}, 0.8)
+    assert spot_classes(frame([])).isEmpty()

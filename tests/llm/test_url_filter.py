@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.llm import brute_force, corpus
 from tiescape.llm import queries
 from tiescape.llm.url_filter import compile_rules, judge_urls
 
@@ -14,6 +15,14 @@ def test_the_query_matches_its_statement(spark, odd_tables):
     assert_matches_sql(found, odd_tables, queries.URL_VERDICTS_SQL)
 
 
+def test_the_query_matches_brute_force(spark, odd_tables):
+    pages = corpus.tables()["pages"]
+    assert sorted(queries.url_verdicts(spark, odd_tables).collect()) == [
+        (page, *brute_force.url_verdict(url, queries.URL_RULES))
+        for page, url in zip(pages["page_id"], pages["url"])
+    ]
+
+
 def test_colliding_digests_change_no_verdict(frame):
     draw = random.Random(0)
 
