@@ -10,7 +10,7 @@ import pytest
 from tests.brute_force import read_rows
 from tests.llm import corpus
 from tiescape.llm import queries
-from tiescape.llm.block_max import BlockMaxIndex, Vectors
+from tiescape.llm.block_max import BlockMaxIndex, Vectors, index_arrays
 from tiescape.llm.terms import count_terms, telling_terms
 from tiescape.llm.toxicity import EMPHASIS, SOFTENING, fit_curve, fit_toxicity, score_toxicity
 
@@ -27,8 +27,9 @@ def test_the_index_finds_the_exact_nearest_and_skips_blocks(monkeypatch, long_li
     draw = np.random.default_rng(0)
     dense = draw.integers(1, 4, (2000, 40)) * (draw.random((2000, 40)) < 0.06)
     dense = np.unique(dense[dense.any(axis=1)], axis=0)
-    dense = dense / np.linalg.norm(dense, axis=1, keepdims=True)
-    index, scored = BlockMaxIndex(sparse(dense), 40, block_rows=8, long_lists=long_lists), []
+    scales = 1 / np.linalg.norm(dense, axis=1)
+    index, scored = BlockMaxIndex(index_arrays(sparse(dense * 1.0), scales, 40, 8, long_lists)), []
+    dense = dense * scales[:, None]
     complete = index._complete
     monkeypatch.setattr(index, "_complete", lambda *of: scored.append(of[2].sum()) or complete(*of))
     found, cosines = index.search(sparse(dense[::5]), 5)
@@ -71,7 +72,8 @@ def test_neighbours_votes_and_scores_match_brute_force(frame):
     vectors = list(plain_vectors(texts, labels, dict(zip(*telling.to_pydict().values()))))
 
     def nearest(doc, voters):
-        cosines = [(sum(w * vectors[v].get(t, 0) for t, w in vectors[doc].items()), v) for v in voters]
+        own = vectors[doc].items()
+        cosines = [(sum(w * vectors[voter].get(t, 0) for t, w in own), voter) for voter in voters]
         return sorted([pair for pair in cosines if pair[0]], key=lambda pair: -round(pair[0], 12))
 
     def share(ranked):

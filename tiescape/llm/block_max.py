@@ -5,6 +5,9 @@ block borders, and each cut keeps its largest weight. A query first reads its sh
 With the maxima of its long ones, that gives an upper bound per block. The most promising blocks are
 then completed, and after them only those that can still reach the k-th score.
 
+A posting holds the number of its weight among the distinct ones, and a scale per row does the rest.
+So it takes about four bytes, and no weight is rounded.
+
 See Ding and Suel, "Faster top-k document retrieval using block-max indexes", SIGIR 2011.
 """
 
@@ -13,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tiescape.llm.strings import owner_offsets, owners
+from tiescape.llm.strings import distinct, owner_offsets, owners
 from tiescape.operators.batches import offsets_of, ranges, run_starts, smallest_per_row
 
 BLOCK_ROWS = 128
@@ -33,39 +36,71 @@ class Vectors(NamedTuple):
     offsets: np.ndarray
 
     def rows(self, first: int, last: int) -> "Vectors":
-        own = slice(self.offsets[first], self.offsets[last])
-        return Vectors(self.terms[own], self.weights[own], self.offsets[first : last + 1] - own.start)
+        """A view of the rows from ``first`` to before ``last``."""
+        own, offsets = slice(*self.offsets[[first, last]]), self.offsets[first : last + 1]
+        return Vectors(self.terms[own], self.weights[own], offsets - own.start)
+
+
+def _common_part(vectors: Vectors, long_number: np.ndarray, n_long: int) -> np.ndarray:
+    """The weights of the terms with long lists, as a matrix."""
+    column = long_number[vectors.terms]
+    long = np.flatnonzero(column >= 0)
+    row = np.searchsorted(vectors.offsets, long, "right") - 1
+    matrix = np.zeros((len(vectors.offsets) - 1, n_long), vectors.weights.dtype)
+    matrix[row, column[long]] = vectors.weights[long]
+    return matrix
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def index_arrays(
+    indexed: Vectors,
+    scales: np.ndarray,
+    n_terms: int,
+    block_rows: int = BLOCK_ROWS,
+    long_lists: int = LONG_LISTS,
+) -> dict[str, np.ndarray]:
+    """All postings of the ``indexed`` rows, as flat arrays. Each row counts times its scale."""
+    levels = np.append(0, distinct(indexed.weights))
+    coded = indexed._replace(weights=_narrowed(np.searchsorted(levels, indexed.weights)))
+    longest = np.argsort(-np.bincount(indexed.terms, minlength=n_terms), kind="stable")[:long_lists]
+    long_number = np.full(n_terms, -1, np.int16)
+    long_number[longest] = np.arange(len(longest))
+
+    # Rows with the same main term and a like share of common terms keep the maxima tight.
+    common = _common_part(coded, long_number, len(longest))
+    row_at = np.lexsort((levels[common].sum(axis=1) * scales, common.argmax(axis=1)))
+    filling = 0, block_rows - len(row_at) % block_rows
+
+    short = np.flatnonzero(long_number[indexed.terms] < 0)
+    short = short[np.argsort(indexed.terms[short], kind="stable")]
+    return {
+        "block_shape": np.array([block_rows, len(longest)]),
+        "levels": levels,
+        "long_number": long_number,
+        "row_at": row_at,
+        "scales": np.pad(scales[row_at], filling),
+        "cuts": np.pad(common[row_at], (filling, (0, 0))).ravel(),
+        "starts": _narrowed(owner_offsets(indexed.terms[short], n_terms)),
+        "places": np.repeat(_narrowed(np.argsort(row_at)), np.diff(indexed.offsets))[short],
+        "codes": coded.weights[short],
+    }
 
 
 class BlockMaxIndex:
-    """All postings of the unit vectors ``indexed``, whose terms are numbered below ``n_terms``."""
-
-    def __init__(
-        self,
-        indexed: Vectors,
-        n_terms: int,
-        block_rows: int = BLOCK_ROWS,
-        long_lists: int = LONG_LISTS,
-    ):
-        longest = np.argsort(-np.bincount(indexed.terms, minlength=n_terms), kind="stable")
-        self._n_long = min(long_lists, n_terms)
-        self._long_number = np.full(n_terms, -1, np.int32)
-        self._long_number[longest[: self._n_long]] = np.arange(self._n_long)
-
-        # Rows with the same main term and a like share of common terms keep the maxima tight.
-        common = self._common_part(indexed)
-        self._row_at = np.lexsort((common.sum(axis=1), common.argmax(axis=1)))
-        common = np.pad(common[self._row_at], ((0, block_rows - len(common) % block_rows), (0, 0)))
-        self._cuts = common.reshape(-1, block_rows, self._n_long)
+    """A search over ``index_arrays``, which may be memory-mapped."""
+
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self._levels, self._codes, self._places = (arrays[n] for n in ("levels", "codes", "places"))
+        self._starts, self._long_number = arrays["starts"], arrays["long_number"]
+        self._row_at, (block_rows, n_long) = arrays["row_at"], arrays["block_shape"]
+        self._scales = arrays["scales"].reshape(-1, block_rows)
+        self._cuts = self._levels[arrays["cuts"].reshape(-1, block_rows, n_long)]
+        self._cuts *= self._scales[..., None]
         self._maxima = self._cuts.max(axis=1).T
 
-        short = np.flatnonzero(self._long_number[indexed.terms] < 0)
-        short = short[np.argsort(indexed.terms[short], kind="stable")]
-        self._starts = owner_offsets(indexed.terms[short], n_terms)
-        places = np.argsort(self._row_at).astype(np.min_scalar_type(len(common)))
-        self._places = np.repeat(places, np.diff(indexed.offsets))[short]
-        self._weights = indexed.weights[short]
-
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``k`` rows with the highest positive cosine, and those cosines.
 
@@ -79,26 +114,18 @@ class BlockMaxIndex:
             rows[first + query, rank], cosines[first + query, rank] = row, cosine
         return rows, cosines
 
-    def _common_part(self, vectors: Vectors) -> np.ndarray:
-        """The weights of the terms with long lists, as a matrix."""
-        column = self._long_number[vectors.terms]
-        matrix, long = np.zeros((len(vectors.offsets) - 1, self._n_long)), np.flatnonzero(column >= 0)
-        matrix[np.searchsorted(vectors.offsets, long, "right") - 1, column[long]] = vectors.weights[long]
-        return matrix
-
     def _from_short_lists(self, queries: Vectors) -> np.ndarray:
         """What they add to the cosine, by query, block and place in it."""
         scores = np.zeros((len(queries.offsets) - 1, *self._cuts.shape[:2]))
-        starts, query = self._starts[queries.terms], owners(queries.offsets)
+        starts, query = self._starts[queries.terms].astype(np.int64), owners(queries.offsets)
         lengths = self._starts[queries.terms + 1] - starts
         turns = run_starts(query, offsets_of(lengths)[:-1] // _POSTINGS_AT_ONCE)
         for some in map(slice, turns, [*turns[1:], None]):
             postings = ranges(starts[some], lengths[some])
             products = np.repeat(queries.weights[some], lengths[some])
-            products *= self._weights.take(postings)
-            own = scores[query[some.start]].reshape(-1)
-            # An unpickled array has a type object of its own, for which this call is far slower.
-            np.add.at(own, self._places.take(postings), products.view(float))
+            products *= self._levels.take(self._codes.take(postings))
+            np.add.at(scores[query[some.start]].reshape(-1), self._places.take(postings), products)
+        scores *= self._scales
         return scores
 
     def _complete(self, scores: np.ndarray, common: np.ndarray, chosen: np.ndarray) -> None:
@@ -108,7 +135,8 @@ class BlockMaxIndex:
             scores[asking, block] += common[asking] @ self._cuts[block].T
 
     def _best(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        scores, common = self._from_short_lists(queries), self._common_part(queries)
+        scores = self._from_short_lists(queries)
+        common = _common_part(queries, self._long_number, len(self._maxima))
 
         def floor() -> np.ndarray:
             """A positive score that k rows reach, if any does: the best at k different places."""

@@ -49,12 +49,24 @@ class TermWeights(NamedTuple):
     hashes: np.ndarray
     weights: np.ndarray
 
-    def vectors(self, numbers: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> Vectors:
-        """Unit vectors. Unknown words have their part in the length, but can match nothing."""
-        weights, text = (1 + np.log(counts)) * self.weights[numbers], owners(offsets)
-        weights /= np.sqrt(np.bincount(text, weights**2))[text]
-        known = numbers < len(self.hashes)
-        return Vectors(numbers[known], weights[known], offsets_of(known)[offsets])
+    def scales(self, texts: Vectors) -> np.ndarray:
+        """For texts with their dampened counts, what gives their weighted vectors length 1."""
+        squares = np.square(texts.weights * self.weights[texts.terms])
+        totals = np.bincount(owners(texts.offsets), squares, len(texts.offsets) - 1)
+        return np.where(totals > 0, totals, 1) ** -0.5
+
+    def queries(self, texts: Vectors) -> Vectors:
+        """Unit vectors times the weights once more, since the index holds none of those.
+
+        Unknown words have their part in the length, but can match nothing.
+        """
+        scaled = texts.weights * np.repeat(self.scales(texts), np.diff(texts.offsets))
+        weights, known = scaled * self.weights[texts.terms] ** 2, texts.terms < len(self.hashes)
+        return Vectors(texts.terms[known], weights[known], offsets_of(known)[texts.offsets])
+
+
+def dampened(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
 
 
 def term_numbers(hashes: np.ndarray, counted: TermCounts) -> np.ndarray:

@@ -3,7 +3,7 @@
 Texts are TF-IDF vectors over all their words, with document frequencies from the whole corpus and
 an emphasis on the telling terms. The nearest examples by exact cosine vote with the inverse of
 their distance. A logistic curve, fitted to the votes that the examples get from each other, turns
-the toxic share into a probability.
+the toxic share into a probability. The index is one memory-mapped file per machine.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,23 +13,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import scramble
-from tiescape.llm.block_max import BlockMaxIndex, Vectors
+from tiescape.llm.block_max import BlockMaxIndex, Vectors, index_arrays
 from tiescape.llm.documents import one_row_per_id
+from tiescape.llm.mapped import MappedArrays
 from tiescape.llm.strings import hash_words, to_ragged
-from tiescape.llm.tasks import (
-    broadcast_whole,
-    byte_slices,
-    column_function,
-    map_batches,
-    stored,
-    text_pieces,
-)
-from tiescape.llm.terms import TermWeights, count_terms, telling_terms, term_numbers
+from tiescape.llm.tasks import byte_slices, column_function, map_batches, stored, text_pieces
+from tiescape.llm.terms import TermWeights, count_terms, dampened, telling_terms, term_numbers
 from tiescape.operators.batches import flat_lists, offsets_of
 from tiescape.runtime import spread, temporary_tables
 
@@ -43,7 +36,6 @@ EVIDENCE = 3
 SOFTENING = 0.05
 
 _RIDGE = 1e-3
-_ENTRIES_AT_ONCE = 500
 _VERDICT = (
     "score double, terms array<string>, "
     "evidence array<struct<doc_id: bigint, cosine: double, toxic: double>>"
@@ -55,14 +47,17 @@ class ToxicityModel:
     """Voters with equal counts share an entry: the first's id, their number, the toxic ones'."""
 
     telling: pa.Array
-    weights: TermWeights
-    index: BlockMaxIndex
+    file: MappedArrays
     doc_ids: np.ndarray
     n_examples: np.ndarray
     n_toxic: np.ndarray
     neighbours: int = NEIGHBOURS
     curve: tuple[float, float] = (0.0, 0.0)
 
+    def open(self) -> tuple[TermWeights, BlockMaxIndex]:
+        arrays = self.file.open()
+        return TermWeights(arrays["hashes"], arrays["weights"]), BlockMaxIndex(arrays)
+
     def toxic_share(self, entries, cosines, left_out=0, label: int = 0) -> np.ndarray:
         """Of the votes from each row of nearest ``entries``, where -1 stands for none.
 
@@ -77,13 +72,17 @@ class ToxicityModel:
     def probability(self, share: np.ndarray) -> np.ndarray:
         return _logistic(self.curve[0] * share + self.curve[1])
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
-        """The score, telling terms and evidence of each text."""
+    def judge(self) -> Callable[[pa.Array], pa.Array]:
+        """From texts to the score, telling terms and evidence of each."""
+        verdicts = partial(self._verdicts, *self.open())
+        return lambda texts: pa.concat_arrays([verdicts(texts[at]) for at in byte_slices(texts)])
+
+    def _verdicts(self, weights: TermWeights, index: BlockMaxIndex, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("").dictionary_encode()
         counted = count_terms(texts.dictionary, self.telling)
-        numbers = term_numbers(self.weights.hashes, counted)
-        vectors = self.weights.vectors(numbers, counted.counts, counted.offsets)
-        entries, cosines = self.index.search(vectors, self.neighbours)
+        numbers = term_numbers(weights.hashes, counted)
+        queries = weights.queries(Vectors(numbers, dampened(counted.counts), counted.offsets))
+        entries, cosines = index.search(queries, self.neighbours)
 
         telling = np.asarray(pc.is_in(counted.names, self.telling))[counted.terms]
         terms = counted.names.take(counted.terms[telling])
@@ -98,7 +97,8 @@ class ToxicityModel:
             to_ragged(terms, offsets_of(telling)[counted.offsets]),
             to_ragged(evidence, offsets_of(cited.sum(axis=1))),
         )
-        return pa.StructArray.from_arrays(columns, ["score", "terms", "evidence"]).take(texts.indices)
+        verdicts = pa.StructArray.from_arrays(columns, ["score", "terms", "evidence"])
+        return verdicts.take(texts.indices)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -133,12 +133,12 @@ def _entries(examples: DataFrame, telling: pa.Array, size: int, seed: int) -> Da
         F.count("*").alias("n_examples"),
         F.sum("toxic").alias("n_toxic"),
     )
-    return stored(entries.selectExpr("cells.hash AS hashes", "cells.n AS counts", "* EXCEPT (cells)"))
+    return stored(entries.selectExpr("cells.hash hashes", "cells.n counts", "* EXCEPT (cells)"))
 
 
 def _inverse_frequencies(docs: DataFrame, hashes: np.ndarray, telling: pa.Array) -> np.ndarray:
     """Smoothed IDF over all ``docs`` for each known term, and then that of a term in none."""
-    shared = broadcast_whole(docs.sparkSession, hashes)
+    shared = docs.sparkSession.sparkContext.broadcast(hashes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders, n_docs = np.zeros(len(shared.value) + 1, np.int64), 0
@@ -150,41 +150,42 @@ def _inverse_frequencies(docs: DataFrame, hashes: np.ndarray, telling: pa.Array)
 
     counts = map_batches(docs.select("text"), count, "term bigint, holders bigint")
     term, holders = map(np.asarray, counts.groupBy("term").sum("holders").toArrow().columns)
-    shared.unpersist()
+    shared.destroy()
     holders = np.bincount(term, holders, len(hashes) + 1)
     return 1 + np.log((1 + holders[-1]) / (1 + np.append(holders[:-1], 0)))
 
 
-def _vectors_of(entries: pa.Table | pa.RecordBatch, weights: TermWeights) -> Vectors:
-    """A few entries at a time, so that no working copy of all their terms is needed."""
-    offsets = offsets_of(pc.list_value_length(entries["hashes"]).to_numpy())
-    vectors = Vectors(np.empty(offsets[-1], np.int32), np.empty(offsets[-1]), offsets)
-    for first in range(0, len(entries), _ENTRIES_AT_ONCE):
-        some = entries.slice(first, _ENTRIES_AT_ONCE)
-        (hashes, sizes), (counts, _) = flat_lists(some["hashes"]), flat_lists(some["counts"])
-        own = vectors.rows(first, first + len(some))
-        own.terms[:] = np.searchsorted(weights.hashes, hashes.view(np.uint64))
-        own.weights[:] = weights.vectors(own.terms, counts, offsets_of(sizes)).weights
-    return vectors
+def _counts_of(entries: pa.Table | pa.RecordBatch, hashes: np.ndarray) -> Vectors:
+    (own, sizes), (counts, _) = flat_lists(entries["hashes"]), flat_lists(entries["counts"])
+    numbers = np.searchsorted(hashes, own.view(np.uint64)).astype(np.int32)
+    return Vectors(numbers, dampened(counts), offsets_of(sizes))
 
 
-def _indexed(entries: DataFrame, docs: DataFrame, telling: pa.Array, emphases) -> ToxicityModel:
-    """The model of the ``entries``, given how much more each ``telling`` term weighs."""
+def _fetched(entries: DataFrame) -> tuple[np.ndarray, Vectors, list[np.ndarray]]:
+    """The hashes of all terms, each entry's counts, and its id and numbers of examples."""
     table = entries.orderBy("doc_id").toArrow()
     hashes = np.sort(np.array(pc.list_flatten(table["hashes"]).unique()).view(np.uint64))
+    columns = [np.array(table[name]) for name in ("doc_id", "n_examples", "n_toxic")]
+    return hashes, _counts_of(table, hashes), columns
+
+
+def _indexed(entries: DataFrame, docs: DataFrame, telling: pa.Array, emphases) -> ToxicityModel:
+    """The model of the ``entries``, given how much more each ``telling`` term weighs."""
+    hashes, counts, columns = _fetched(entries)
+    pa.default_memory_pool().release_unused()
     place = pc.index_in(hashes, pa.array(hash_words(telling))).fill_null(-1)
     factors = 1 + np.append(emphases, 0)[np.append(place, -1)]
     weights = TermWeights(hashes, factors * _inverse_frequencies(docs, hashes, telling))
-    index = BlockMaxIndex(_vectors_of(table, weights), len(hashes) + 1)
-    columns = (np.array(table[name]) for name in ("doc_id", "n_examples", "n_toxic"))
-    return ToxicityModel(telling, weights, index, *columns)
+    arrays = index_arrays(counts, weights.scales(counts), len(hashes) + 1) | weights._asdict()
+    return ToxicityModel(telling, MappedArrays.publish(docs.sparkSession, arrays), *columns)
 
 
-def _votes_for_examples(shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
+def _votes_for_examples(model: ToxicityModel, batches) -> Iterator[pa.RecordBatch]:
     """The share of toxic votes that each example gets from the others."""
-    model: ToxicityModel = shared.value
+    weights, index = model.open()
     for batch in batches:
-        nearest = model.index.search(_vectors_of(batch, model.weights), model.neighbours + 1)
+        queries = weights.queries(_counts_of(batch, weights.hashes))
+        nearest = index.search(queries, model.neighbours + 1)
         own = nearest[0] == np.searchsorted(model.doc_ids, batch["doc_id"])[:, None]
         n_toxic = batch["n_toxic"].to_numpy()
         for label, examples in enumerate([batch["n_examples"].to_numpy() - n_toxic, n_toxic]):
@@ -222,7 +223,7 @@ def fit_toxicity(
 
     At most ``max_examples`` labelled documents, drawn by a hash of their ids, show which terms are
     telling; an ``emphasis`` of 0 leaves those at plain TF-IDF. The first ``max_voters`` of them are
-    indexed with all their words, which bounds the model that is collected and broadcast.
+    indexed with all their words, which bounds the model that every machine gets.
 
     Labels other than 0 and 1, or without a document, are ignored. An id labelled both ways is
     toxic, and one with several texts takes the smallest. Without any toxic example, as when a table
@@ -234,19 +235,12 @@ def fit_toxicity(
         entries = _entries(examples, telling, max_voters, seed)
         model = _indexed(entries, docs, telling, emphasis * np.array(purity) ** PURITY_POWER)
         model = replace(model, neighbours=neighbours)
-        shared = broadcast_whole(docs.sparkSession, model)
         schema = "share double, label double, examples double"
-        votes = map_batches(spread(entries), partial(_votes_for_examples, shared), schema).toArrow()
-        shared.destroy()
+        votes = map_batches(spread(entries), partial(_votes_for_examples, model), schema).toArrow()
     votes = votes.sort_by([(name, "ascending") for name in votes.column_names])
     return replace(model, curve=fit_curve(*map(np.asarray, votes.columns)))
 
 
-def _judge(shared: Broadcast) -> Callable[[pa.Array], pa.Array]:
-    model: ToxicityModel = shared.value
-    return lambda texts: pa.concat_arrays([model.judge(texts[part]) for part in byte_slices(texts)])
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the struct ``toxicity`` for each whole ``text``, of any length, without a shuffle.
 
@@ -258,7 +252,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     tie, the smaller ids vote. A null or empty text gets no vote, and so the score of a share of 0.
     An empty table stays empty. A column named ``toxicity`` is replaced; all others pass through.
     """
-    judge = partial(_judge, broadcast_whole(docs.sparkSession, model))
-    judged = docs.withColumn("toxicity", column_function(docs.sparkSession, judge, _VERDICT)("text"))
+    judge = column_function(docs.sparkSession, model.judge, _VERDICT)
+    judged = docs.withColumn("toxicity", judge("text"))
     in_order = F.col("toxicity").withField("terms", F.sort_array("toxicity.terms"))
     return judged.withColumn("toxicity", in_order)
