@@ -112,6 +112,18 @@ def search_ball_tree(lists: Shortlists) -> None:
     _enter(lists, root, np.arange(len(lists.vectors)), 0.0)
 
 
+def near_ones_together(guide: Metric, vectors: np.ndarray) -> np.ndarray:
+    """An order of the ``vectors`` in which every ball is unbroken."""
+    waiting, order = [_Ball(guide, vectors, np.arange(len(vectors)))], []
+    while waiting:
+        ball = waiting.pop()
+        if len(ball.columns) > 2:
+            waiting += ball.halves
+        else:
+            order.append(ball.columns)
+    return np.concatenate(order)
+
+
 def ball_centres(guide: Metric, sample: np.ndarray, count: int) -> np.ndarray:
     """The distinct centres of up to ``count`` balls, got by always splitting the fullest."""
     balls = [(-len(sample), 0, _Ball(guide, sample, np.arange(len(sample))))]

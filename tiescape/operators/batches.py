@@ -77,6 +77,18 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def packed(table: pa.Table) -> bytes:
+    """Many rows as one value, which Spark moves without looking at each."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(value: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_py()).read_all()
+
+
 def row_slices(rows: int, columns: int) -> Iterator[slice]:
     """Cut the rows of a matrix that is yet to be computed into slices that fit the CPU cache."""
     step = max(MIN_ROWS_AT_ONCE, ENTRIES_AT_ONCE // columns)

@@ -4,6 +4,10 @@ A bounded number of *pivots* cuts the space into cells (Lu, Shen, Chen and Ooi,
 cell is dealt into *parts* of bounded size. Each vector first searches its own part, and so learns
 how far away its k-th neighbour can be at most. The triangle inequality then rules out every cell
 that lies beyond that bound. Within a part, an index rules out most members too.
+
+Near parts form a *region*, which one task holds. Each region is searched within itself and stored
+once. Then a task reads two stored regions and leads the askers of one to the parts of the other. So
+no vector is copied to the disk for the cells that it visits, however many they are.
 """
 
 import math
@@ -18,12 +22,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescape.functions.draws import bucket, uniform
-from tiescape.operators.ball_tree import ball_centres, middle_of, search_ball_tree
-from tiescape.operators.batches import offsets_of, ranges, row_slices, smallest_per_row, to_matrix
+from tiescape.operators.ball_tree import (
+    ball_centres,
+    middle_of,
+    near_ones_together,
+    search_ball_tree,
+)
+from tiescape.operators.batches import (
+    offsets_of,
+    packed,
+    ranges,
+    row_slices,
+    run_starts,
+    smallest_per_row,
+    to_matrix,
+    unpacked,
+)
 from tiescape.operators.metrics import ROUNDING, Metric, Ruler, leaning
 from tiescape.operators.multi_index import search_multi_index
 from tiescape.operators.shortlists import Shortlists
-from tiescape.runtime import block_count, materialize, measure
+from tiescape.runtime import block_count, materialize
 
 MIN_CELLS = 8
 MAX_CELLS = 200_000
@@ -32,11 +50,14 @@ MIN_CELL_ROWS = 160
 SAMPLE_PER_CELL = 64
 # So often a pivot moves to the middle of its part of the sample, as far as this work allows.
 RECENTRINGS, MAX_RECENTRING_WORK = 5, 2_000_000_000
+# A region is bounded in rows, in the values of their vectors and in the entries of their lists.
+REGION_ROWS, REGION_VALUES, REGION_ENTRIES = 200_000, 2_000_000, 1_500_000
+MIN_REGION_ROWS = 2000
+# In a smaller table, a part has too few visitors to be worth screening.
+MIN_SCREENED_ROWS = 8000
 
-_ROUTED = (
-    "node bigint, vector {}, bound double, parts array<int>, "
-    "found array<struct<nbr: bigint, dist: double>>"
-)
+OFFERS = "node bigint, nbr bigint, dist double"
+_SEARCHED = f"{OFFERS}, region int, reaches array<int>, content binary"
 
 
 class Search(NamedTuple):
@@ -51,23 +72,17 @@ class Search(NamedTuple):
     def guide(self) -> Metric:
         return self.metric.guide or self.metric
 
-    def within(self, askers: pa.Table, members: pa.Table) -> Shortlists:
-        """Search one part, through the index that suits the metric."""
-        lists = Shortlists(askers, members, self.metric, self.k, self.decimals)
-        if len(askers) and len(members):
-            (search_multi_index if self.metric.counts_unequal else search_ball_tree)(lists)
-        self.compared.add(lists.compared)
-        return lists
-
-
-class Routes(NamedTuple):
-    """Each member's ``part``; and for each asker what it has ``found`` in its own, the ``bound``
-    that follows from that, and the other ``parts`` within it. ``visits`` counts all of those."""
-
-    askers: DataFrame
-    members: DataFrame
-    n_parts: int
-    visits: int
+    def visit(self, lists: Shortlists, rows: np.ndarray, columns: np.ndarray, bulk: bool) -> None:
+        """Search one part through the index that suits the metric; in ``bulk``, screen it first."""
+        if bulk and self.metric.screen:
+            rows = lists.sift(rows, columns)
+        if not len(rows):
+            return
+        if bulk and self.metric.is_euclidean:  # A matrix product outruns a tree.
+            lists.compare_all(rows, columns)
+        else:
+            index = search_multi_index if self.metric.counts_unequal else search_ball_tree
+            lists.search(rows, columns, index)
 
 
 def pick_pivots(members: DataFrame, rows: int, dimensions: int, search: Search) -> np.ndarray:
@@ -110,64 +125,150 @@ def _place(pivots: np.ndarray, search: Search, batches) -> Iterator[pa.RecordBat
         yield batch.append_column("cell", pa.array(cell)).append_column("offset", pa.array(offset))
 
 
+def _runs(values: np.ndarray) -> list[np.ndarray]:
+    """The places of each run of equal ``values``."""
+    return np.split(np.arange(len(values)), run_starts(values))[1:]
+
+
 class _Atlas(NamedTuple):
-    """For each cell its pivot, the radius that holds its members, and its number of parts."""
+    """Each cell's pivot and the radius that holds its members; each part's cell and region."""
 
     pivots: np.ndarray
     radii: np.ndarray
-    n_parts: np.ndarray
-
-    def parts_in_reach(self, askers: pa.Table, lists: Shortlists, guide: Metric) -> pa.ListArray:
-        """For the askers of one part, the other parts that their bounds reach."""
-        home, own_part = (askers[name][0].as_py() for name in ("cell", "part"))
-        ruler, offsets = Ruler(guide, self.pivots), askers["offset"].to_numpy()[:, None]
-        spacing = guide.between(self.pivots[home], self.pivots)
-        first_parts = offsets_of(self.n_parts)
-        reach, counts, parts = lists.metric.to_guide(lists.bounds)[:, None], [], []
-        for some in row_slices(len(askers), len(self.pivots)):
-            away = np.sqrt(np.maximum(ruler.at_least(lists.vectors[some]), 0))
-            # A cell lies beyond the border between the two pivots, and inside its own radius.
-            gaps = np.maximum(leaning(guide, away, offsets[some], spacing), away - self.radii)
-            row, cell = np.nonzero((gaps <= reach[some]) & (self.radii >= 0))
-            part = ranges(first_parts[cell], self.n_parts[cell]).astype(np.int32)
-            row = np.repeat(row, self.n_parts[cell])[part != own_part]
-            counts.append(np.bincount(row, minlength=len(away)))
-            parts.append(part[part != own_part])
-        starts = offsets_of(np.concatenate(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, np.concatenate(parts))
-
-
-def _route_part(atlas: _Atlas, search: Search, rows: pa.Table) -> pa.Table:
-    askers = rows.filter(rows["asks"])
-    lists = search.within(askers, rows.filter(rows["answers"]))
-    found, parts = lists.by_asker(), pa.array([], pa.list_(pa.int32()))
-    if len(askers):
-        parts = atlas.parts_in_reach(askers, lists, search.guide)
-    search.compared.add(len(askers) * len(atlas.pivots))
-    known = {"node": askers["node"], "vector": askers["vector"], "bound": lists.bounds}
-    return pa.table(known | {"parts": parts, "found": found})
-
-
-def route(points: DataFrame, pivots: np.ndarray, search: Search, part_rows: int) -> Routes:
-    """Place (node, vector, asks, answers) rows in parts of about ``part_rows`` at most."""
-    spark, vector_type = points.sparkSession, points.schema["vector"].dataType.simpleString()
-    schema = f"{points.schema.toDDL()}, cell int, offset double"
-    placed = materialize(points.mapInArrow(partial(_place, pivots, search), schema))
+    cells: np.ndarray
+    regions: np.ndarray
+    n_rows: int
+    bulk: bool
+
+    def _around(self, askers: pa.Table, lists: Shortlists, cells: np.ndarray) -> Iterator[tuple]:
+        """The askers of each cell, which ``cells`` any of them may reach, and how far those are."""
+        guide = lists.metric.guide or lists.metric
+        homes, pivots = askers["cell"].to_numpy(), self.pivots[cells]
+        extents = askers["offset"].to_numpy() + lists.metric.to_guide(lists.bounds)
+        for rows in _runs(homes):
+            spacing = guide.between(self.pivots[homes[rows[0]]], pivots)
+            near = spacing * (1 - ROUNDING) <= 2 * extents[rows].max() * (1 + ROUNDING)
+            if len(near := np.flatnonzero(near & (self.radii[cells] >= 0))):
+                yield rows, near, spacing[near]
+
+    def regions_in_reach(self, askers: pa.Table, lists: Shortlists) -> list[int]:
+        reached = [self.regions[near] for _, near, _ in self._around(askers, lists, self.cells)]
+        return np.unique(np.concatenate(reached)).tolist() if reached else []
+
+    def in_reach(self, askers: pa.Table, lists: Shortlists, parts: np.ndarray) -> np.ndarray:
+        """For each of the ``parts``, which askers' bounds reach it."""
+        guide, cells = lists.metric.guide or lists.metric, self.cells[parts]
+        reach, offsets = lists.metric.to_guide(lists.bounds), askers["offset"].to_numpy()
+        reached = np.zeros((len(parts), len(askers)), bool)
+        for rows, near, spacing in self._around(askers, lists, cells):
+            ruler, radii = Ruler(guide, self.pivots[cells[near]]), self.radii[cells[near]]
+            lists.compared += len(rows) * len(near)
+            for some in row_slices(len(rows), len(near)):
+                own = slice(rows[some][0], rows[some][-1] + 1)
+                away = np.sqrt(np.maximum(ruler.at_least(lists.vectors[own]), 0))
+                # A cell lies beyond the border between the two pivots, and inside its own radius.
+                gaps = np.maximum(leaning(guide, away, offsets[own, None], spacing), away - radii)
+                reached[near, own] = gaps.T <= reach[own]
+        return reached
+
+
+def _visit_others(
+    atlas: _Atlas, search: Search, lists: Shortlists, askers: pa.Table, members: pa.Table
+) -> None:
+    """Lead the askers to the members' parts that their bounds reach, except to their own."""
+    homes, parts = askers["part"].to_numpy(), members["part"].to_numpy()
+    reached = atlas.in_reach(askers, lists, parts[run_starts(parts)])
+    for columns, visits in zip(_runs(parts), reached):
+        rows = np.flatnonzero(visits & (homes != parts[columns[0]]))
+        search.visit(lists, rows, columns, atlas.bulk)
+
+
+def _search_region(atlas: _Atlas, search: Search, rows: pa.Table) -> pa.Table:
+    """The offers within a region, and a last row that has its ``content`` with their bounds."""
+    rows = rows.sort_by("part")
+    askers, members = rows.filter(rows["asks"]), rows.filter(rows["answers"])
+    lists = Shortlists(askers, members, search.metric, search.k, search.decimals)
+    homes, parts = askers["part"].to_numpy(), members["part"].to_numpy()
+    for columns in _runs(parts):
+        search.visit(lists, np.flatnonzero(homes == parts[columns[0]]), columns, atlas.bulk)
+    lists.rank()
+    _visit_others(atlas, search, lists, askers, members)
+    offers, bounds = lists.table(), np.zeros(len(rows))
+    search.compared.add(lists.compared)
+    bounds[rows["asks"].to_numpy()] = lists.bounds
+    whole = {
+        "region": rows["region"][:1],
+        "reaches": pa.array([atlas.regions_in_reach(askers, lists)], pa.list_(pa.int32())),
+        "content": [packed(rows.drop_columns("region").append_column("bound", pa.array(bounds)))],
+    }
+    return pa.concat_tables([offers, pa.table(whole)], promote_options="default")
+
+
+def _search_across(atlas: _Atlas, search: Search, batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for pair in zip(*batch.columns):
+            own, other = map(unpacked, pair)
+            askers, members = own.filter(own["asks"]), other.filter(other["answers"])
+            lists = Shortlists(askers, members, search.metric, search.k, search.decimals)
+            _visit_others(atlas, search, lists, askers, members)
+            search.compared.add(lists.compared)
+            yield from lists.table().to_batches()
+
+
+def _chart(
+    placed: DataFrame, pivots: np.ndarray, search: Search, part_rows: int, region_rows: int
+) -> _Atlas:
+    """Line the cells up, deal them into parts, and cut the line into equally full regions."""
     radius = F.max(F.when(F.col("answers"), F.col("offset")).otherwise(-1))
     summary = placed.groupBy("cell").agg(radius, F.count("*")).toArrow()  # At most MAX_CELLS rows.
-    cell, radius, rows = map(np.asarray, summary.columns)
-    atlas = _Atlas(pivots, np.full(len(pivots), -1.0), np.zeros(len(pivots), np.int64))
-    atlas.radii[cell], atlas.n_parts[cell] = radius * (1 + ROUNDING), np.ceil(rows / part_rows)
-
-    first_parts = offsets_of(atlas.n_parts)
-    cells = pa.table({"cell": cell, "first": first_parts[cell], "n_parts": atlas.n_parts[cell]})
-    part = (F.col("first") + bucket(F.col("n_parts"), "node")).cast("int").alias("part")
-    parted = placed.join(F.broadcast(spark.createDataFrame(cells)), "cell")
-    parted = parted.select(*placed.columns, part)
-    by_part = parted.repartitionById(block_count(spark, rows.sum(), part_rows), "part")
-    askers = by_part.groupBy("part").applyInArrow(
-        lambda own: _route_part(atlas, search, own), _ROUTED.format(vector_type)
+    cell, radius, rows = map(np.asarray, summary.sort_by("cell").columns)
+    radii, total = np.full(len(pivots), -1.0), int(rows.sum())
+    radii[cell] = radius * (1 + ROUNDING)
+    order = near_ones_together(search.guide, pivots[cell])
+    n_parts = -(-rows[order] // part_rows)
+    useful = total // min(MIN_REGION_ROWS, part_rows)
+    count = block_count(placed.sparkSession, total, region_rows, useful)
+    before = offsets_of(np.repeat(-(-rows[order] // n_parts), n_parts))
+    regions = (before[:-1] * count // before[-1]).astype(np.int32)
+    bulk = total > min(part_rows, MIN_SCREENED_ROWS)
+    return _Atlas(pivots, radii, np.repeat(cell[order], n_parts), regions, total, bulk)
+
+
+def in_regions(
+    points: DataFrame, pivots: np.ndarray, search: Search, part_rows: int, region_rows: int
+) -> tuple[DataFrame, _Atlas]:
+    """Add to (node, vector, answers) rows their ``cell``, their ``offset`` from its pivot, and a
+    ``part`` and a ``region``, each with about the given number of rows at most."""
+    schema = f"{points.schema.toDDL()}, cell int, offset double"
+    placed = materialize(points.mapInArrow(partial(_place, pivots, search), schema))
+    atlas = _chart(placed, pivots, search, min(part_rows, region_rows), region_rows)
+    firsts = run_starts(atlas.cells)
+    cells = {"cell": atlas.cells[firsts], "n_parts": np.diff(firsts, append=len(atlas.cells))}
+    parts = {
+        "cell": atlas.cells,
+        "share": ranges(0 * firsts, cells["n_parts"]),
+        "part": np.arange(len(atlas.cells), dtype=np.int32),
+        "region": atlas.regions,
+    }
+    cells, parts = (points.sparkSession.createDataFrame(pa.table(own)) for own in (cells, parts))
+    parted = placed.join(F.broadcast(cells), "cell")
+    parted = parted.withColumn("share", bucket(F.col("n_parts"), "node"))
+    return parted.join(F.broadcast(parts), ["cell", "share"]).drop("n_parts", "share"), atlas
+
+
+def offers_of(points: DataFrame, pivots: np.ndarray, search: Search, part_rows: int) -> DataFrame:
+    """For (node, vector, asks, answers) rows: ``OFFERS`` that include the nearest of each asker."""
+    room = max(1, min(REGION_ROWS, REGION_VALUES // pivots.shape[1], REGION_ENTRIES // search.k))
+    parted, atlas = in_regions(points, pivots, search, part_rows, room)
+    by_region = parted.repartitionById(int(atlas.regions[-1]) + 1, "region").groupBy("region")
+    searched = materialize(
+        by_region.applyInArrow(lambda own: _search_region(atlas, search, own), _SEARCHED)
     )
-    askers, sent = measure(askers, visits=F.sum(F.size("parts")))
-    members = parted.where("answers").select("node", "vector", "part")
-    return Routes(askers, members, int(first_parts[-1]), sent["visits"] or 0)
+
+    regions = searched.where("region IS NOT NULL")
+    others = regions.selectExpr("region AS other", "content AS members")
+    others = others.coalesce(math.ceil(2 * atlas.n_rows / room))
+    meets = F.expr("region != other AND array_contains(reaches, other)")
+    pairs = regions.join(others.hint("shuffle_replicate_nl"), meets).select("content", "members")
+    across = pairs.mapInArrow(partial(_search_across, atlas, search), OFFERS)
+    return searched.where("region IS NULL").select("node", "nbr", "dist").union(across)

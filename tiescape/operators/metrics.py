@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tiescape.functions.barrier import computed_once
 from tiescape.functions.vectors import norm
+from tiescape.operators import screens
 from tiescape.operators.batches import ENTRIES_AT_ONCE
 from tiescape.operators.pca import map_vectors, mean_and_covariance
 
@@ -133,7 +134,8 @@ class Metric(NamedTuple):
 
     One that breaks the triangle inequality names a true metric as its ``guide``; ``to_guide`` turns
     a distance into the largest that the guide can then have. One that ``counts_unequal`` values is
-    searched by hashing. The last two fields mark distances that are 0 between some unequal rows.
+    searched by hashing. A ``screen`` rules out pairs in bulk. The last two fields mark distances
+    that are 0 between some unequal rows.
     """
 
     between: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -143,6 +145,7 @@ class Metric(NamedTuple):
     guide: "Metric | None" = None
     to_guide: Callable[[np.ndarray], np.ndarray] = _as_is
     counts_unequal: bool = False
+    screen: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None
     opposites_coincide: bool = False
     subsets_coincide: bool = False
 
@@ -192,16 +195,18 @@ class Ruler:
         return own_terms @ self._terms
 
 
+_straight = partial(Metric, _euclidean, is_euclidean=True, screen=screens.euclidean)
+
 METRICS = {
-    "euclidean": Metric(_euclidean, is_euclidean=True),
-    "manhattan": Metric(_manhattan),
-    "chebyshev": Metric(_chebyshev),
+    "euclidean": _straight(),
+    "manhattan": Metric(_manhattan, screen=screens.manhattan),
+    "chebyshev": Metric(_chebyshev, screen=screens.chebyshev),
     "canberra": Metric(_canberra),
     "hamming": Metric(_hamming, counts_unequal=True),
-    "cosine": Metric(_euclidean, _unit_length, _one_minus_cosine, is_euclidean=True),
-    "correlation": Metric(_euclidean, _standardised, _one_minus_cosine, is_euclidean=True),
-    "seuclidean": Metric(_euclidean, partial(_whitened, correlated=False), is_euclidean=True),
-    "mahalanobis": Metric(_euclidean, partial(_whitened, correlated=True), is_euclidean=True),
+    "cosine": _straight(_unit_length, _one_minus_cosine),
+    "correlation": _straight(_standardised, _one_minus_cosine),
+    "seuclidean": _straight(partial(_whitened, correlated=False)),
+    "mahalanobis": _straight(partial(_whitened, correlated=True)),
     "braycurtis": Metric(
         _bray_curtis,
         guide=Metric(_steinhaus),

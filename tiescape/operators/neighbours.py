@@ -1,6 +1,6 @@
 """Nearest neighbours of every vector, without comparing all pairs.
 
-Each vector is sent only to the cells of space that can hold one of its neighbours, an index finds
+Each vector is led only to the cells of space that can hold one of its neighbours, an index finds
 its best there, and the cells' answers are merged. Crowded cells are split on both sides. Of many
 equal vectors only those that can win a tie take part, and the others copy a list. So no task grows
 with the data, and the result stays exact.
@@ -15,18 +15,15 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescape.functions.draws import bucket
-from tiescape.operators.batches import detached
-from tiescape.operators.cells import Routes, Search, pick_pivots, route
+from tiescape.operators.cells import OFFERS, Search, offers_of, pick_pivots
 from tiescape.operators.metrics import Metric, metric_named
 from tiescape.operators.ordering import top_per_group
 from tiescape.operators.shortlists import Shortlists
-from tiescape.runtime import as_lookup, block_count, empty_table, materialize, measure
+from tiescape.runtime import empty_table, materialize, measure
 
 ROWS_PER_BLOCK = 20_000
 EARLIEST_MEMBERS = 256
 NEIGHBOURS = "node bigint, nbr_rank int, nbr bigint, dist double"
-OFFERS = "node bigint, nbr bigint, dist double"
 
 
 def scan_block(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> pa.Table:
@@ -36,26 +33,11 @@ def scan_block(askers: pa.Table, members: pa.Table, metric: Metric, k: int) -> p
     return lists.table()
 
 
-def _offers_of_other_parts(routes: Routes, search: Search, block_rows: int) -> DataFrame:
-    """The visitors of a part are cut into lanes, and each lane gets all members of the part."""
-    spark, key = routes.askers.sparkSession, ["part", "lane"]
-    visitors = routes.askers.select("node", "vector", "bound", F.explode("parts").alias("part"))
-    lanes = visitors.groupBy("part").agg(F.ceil(F.count("*") / block_rows).alias("lane"))
-    lanes = as_lookup(lanes, routes.n_parts)
-    visitors = visitors.join(lanes, "part").withColumn("lane", bucket(F.col("lane"), "node"))
-    every_lane = F.expr("explode(sequence(0, int(lane) - 1))")
-    members = detached(routes.members).join(lanes, "part").withColumn("lane", every_lane)
-    tasks = block_count(spark, routes.visits, block_rows)
-    visitors, members = (own.repartition(tasks, *key).groupBy(*key) for own in (visitors, members))
-    return visitors.cogroup(members).applyInArrow(
-        lambda askers, own: search.within(askers, own).table(), OFFERS
-    )
-
-
-def _with_opposites(found: DataFrame, routes: Routes) -> DataFrame:
+def _with_opposites(found: DataFrame, points: DataFrame) -> DataFrame:
     """Add the pairs that lie at distance 0 only because their sum, a divisor, is zero."""
     mirror = "transform(vector, value -> 0 - value) AS vector"
-    opposites = routes.askers.join(routes.members.selectExpr("node AS nbr", mirror), "vector")
+    mirrored = points.where("answers").selectExpr("node AS nbr", mirror)
+    opposites = points.where("asks").join(mirrored, "vector")
     return found.union(opposites.where("node != nbr").selectExpr("node", "nbr", "0D")).distinct()
 
 
@@ -108,11 +90,9 @@ def _nearest(everyone: DataFrame, search: Search, block_rows: int) -> DataFrame:
         points = points.join(found.groupBy("node").count(), "node", "left")
         points = points.selectExpr("node", "vector", "asks AND count IS NULL AS asks", "answers")
 
-    routes = route(points, pivots, search, block_rows)
-    found = found.union(routes.askers.select("node", F.inline("found")))
-    found = found.union(_offers_of_other_parts(routes, search, block_rows))
+    found = found.union(offers_of(points, pivots, search, block_rows))
     if metric.opposites_coincide:
-        found = _with_opposites(found, routes)
+        found = _with_opposites(found, points)
     reported = metric.report(F.col("dist"))
     ranking = reported if decimals is None else F.rint(F.col("dist") * 10.0**decimals)
     ranked = top_per_group(found, ["node"], [ranking, "nbr"], k, "nbr_rank")

@@ -4,12 +4,21 @@ The index decides which pairs are worth a look. Here they are measured, ranked a
 every asker's bound shrinks as its list improves.
 """
 
+import copy
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
 from tiescape.operators.batches import row_slices, smallest_per_row, to_matrix
 from tiescape.operators.metrics import ROUNDING, Metric, Ruler
 
+PAIRS_PER_SCREEN = 4_000_000
+# With more than this many pairs per wanted neighbour left by a screen, an index is cheaper.
+PASSES_PER_NEIGHBOUR = 16
+
+_NO_PAIRS = np.empty(0, int), np.empty(0, int), np.empty(0)
+
 
 class Shortlists:
     """Askers are the *rows* and members the *columns*; both have a node and a vector.
@@ -35,7 +44,7 @@ class Shortlists:
         bounded = "bound" in askers.column_names
         self.bounds = np.full(len(askers), askers["bound"].to_numpy() if bounded else np.inf)
         self._asker_ids, self._member_ids = askers["node"].to_numpy(), members["node"].to_numpy()
-        self._held, self._unranked = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+        self._held, self._unranked = [_NO_PAIRS], 0
 
     @property
     def guide(self) -> Metric:
@@ -63,6 +72,35 @@ class Shortlists:
             row, column = np.divmod(np.flatnonzero(within), len(columns))
             self._hold(own[row], columns[column])
 
+    def sift(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Offer the ``rows`` what the metric's screen leaves of the ``columns``. Rows whose bounds
+        rule out too little are offered nothing, and are returned."""
+        bounded = np.isfinite(self.bounds[rows])
+        rows, left = rows[bounded], [rows[~bounded]]
+        targets, step = self.targets[columns], max(1, PAIRS_PER_SCREEN // len(columns))
+        self.compared += len(rows) * len(columns)
+        for own in np.array_split(rows, -(-len(rows) // step)) if len(rows) else ():
+            passed = self.metric.screen(self.vectors.take(own, axis=0), targets, self.bounds[own])
+            order = "F" if passed.flags.f_contiguous else "C"
+            column, row = np.unravel_index(np.flatnonzero(passed.ravel(order)), passed.shape, order)
+            loose = np.bincount(row, minlength=len(own)) > PASSES_PER_NEIGHBOUR * self.k
+            left.append(own[loose])
+            self._hold(own[row[~loose[row]]], columns[column[~loose[row]]])
+        return np.concatenate(left)
+
+    def search(self, rows: np.ndarray, columns: np.ndarray, index: Callable) -> None:
+        """Offer the ``rows`` their best among the ``columns``, which an ``index`` finds."""
+        some = copy.copy(self)
+        some.vectors, some.bounds = self.vectors[rows], self.bounds[rows]
+        some._asker_ids, some._member_ids = self._asker_ids[rows], self._member_ids[columns]
+        some.targets, some._held, some._unranked = self.targets[columns], [_NO_PAIRS], 0
+        index(some)
+        row, column, apart = some.rank()
+        self.bounds[rows], self.compared = some.bounds, some.compared
+        self._held.append((rows[row], columns[column], apart))
+        self._unranked += len(row)
+        self._rank_if_full()
+
     def compare(self, row: np.ndarray, column: np.ndarray) -> None:
         """Offer each ``row`` the ``column`` beside it."""
         self.compared += len(row)
@@ -86,13 +124,6 @@ class Shortlists:
         columns = [self._asker_ids[row], self._member_ids[column], apart]
         return pa.table(columns, ["node", "nbr", "dist"])
 
-    def by_asker(self) -> pa.ListArray:
-        """A list of (nbr, dist) for each asker."""
-        row, column, apart = self.rank()
-        entries = pa.StructArray.from_arrays([self._member_ids[column], apart], ["nbr", "dist"])
-        starts = np.searchsorted(row, np.arange(len(self.vectors) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, entries)
-
     def _hold(self, row: np.ndarray, column: np.ndarray) -> None:
         other = self._asker_ids[row] != self._member_ids[column]
         row, column = row[other], column[other]
@@ -102,6 +133,9 @@ class Shortlists:
             near = apart <= self.bounds[row[part]]
             self._held.append((row[part][near], column[part][near], apart[near]))
             self._unranked += np.count_nonzero(near)
+        self._rank_if_full()
+
+    def _rank_if_full(self) -> None:
         if self._unranked > self.k * len(self.vectors):
             self.rank()
 
