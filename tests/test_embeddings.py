@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import cosine, edge_advantage, frame, graph_of, read_rows, saved_weights
 from tests.compare import assert_matches_sql
+from tests.stage_metrics import shuffled_bytes
 from tiescape.operators import skipgram
 from tiescape.operators.skipgram import train_skipgram
 from tiescape.operators.walks import random_walks
@@ -129,3 +130,12 @@ def test_an_epoch_shuffles_the_model_but_not_the_walks(spark, monkeypatch):
     for plan in plans:
         above_the_walks, cached, _ = plan.partition("InMemoryTableScan")
         assert cached and "Exchange" not in above_the_walks
+
+
+def test_a_model_row_travels_at_little_more_than_the_size_of_its_vectors(spark):
+    walks = frame(spark, walk=np.random.default_rng(0).integers(5000, size=(2500, 4)).tolist())
+    one, three = (
+        shuffled_bytes(spark, lambda: train_skipgram(walks, epochs=epochs)) for epochs in (1, 3)
+    )
+    # Each of the two blocks sees about 63% of the nodes, and an epoch moves them there and back.
+    assert (three - one) / (2 * 2 * 2 * 0.63 * 5000) < 165
