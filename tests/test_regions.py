@@ -9,7 +9,7 @@ from tests.test_neighbours import assert_exact
 from tiescape.operators.metrics import METRICS
 from tiescape.operators.neighbours import nearest_neighbours
 
-SCREENED = "euclidean", "manhattan", "chebyshev"
+SCREENED = "euclidean", "manhattan", "chebyshev", "canberra", "hamming", "braycurtis"
 
 
 def test_a_vector_is_not_shuffled_once_for_each_cell_that_it_visits(spark):

@@ -201,8 +201,8 @@ METRICS = {
     "euclidean": _straight(),
     "manhattan": Metric(_manhattan, screen=screens.manhattan),
     "chebyshev": Metric(_chebyshev, screen=screens.chebyshev),
-    "canberra": Metric(_canberra),
-    "hamming": Metric(_hamming, counts_unequal=True),
+    "canberra": Metric(_canberra, screen=screens.canberra),
+    "hamming": Metric(_hamming, counts_unequal=True, screen=screens.hamming),
     "cosine": _straight(_unit_length, _one_minus_cosine),
     "correlation": _straight(_standardised, _one_minus_cosine),
     "seuclidean": _straight(partial(_whitened, correlated=False)),
@@ -211,6 +211,7 @@ METRICS = {
         _bray_curtis,
         guide=Metric(_steinhaus),
         to_guide=_twice_over_one_more,
+        screen=screens.bray_curtis,
         opposites_coincide=True,
     ),
     "jaccard": Metric(_jaccard, _as_sets),

@@ -12,6 +12,7 @@ import numpy as np
 from tiescape.operators.batches import row_slices
 
 SINGLE_ROUNDING = 2.0**-21
+FEW_LEVELS = 32
 # Between these sizes, sums of single-precision numbers neither vanish nor overflow.
 _TINY, _HUGE = 1e-30, 1e30
 
@@ -72,3 +73,46 @@ def manhattan(vectors: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> n
 
 def chebyshev(vectors: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return _by_position(*_on_a_grid(vectors, targets, bounds, np.int8, 1), _gap, np.maximum)
+
+
+def bray_curtis(vectors: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The divisor is at most the two vectors' sizes together. Opposites are left to the caller."""
+    divisors = np.abs(vectors).sum(axis=1) + np.abs(targets).sum(axis=1).max()
+    return manhattan(vectors, targets, bounds * divisors)
+
+
+def canberra(vectors: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def share(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        gap = _gap(own, other)
+        return np.divide(gap, np.abs(own) + (np.abs(other) + _TINY), out=gap)
+
+    sides = vectors, targets
+    fits = all(np.abs(side).max() < _HUGE and (np.float32(side) == side).all() for side in sides)
+    limits = bounds * (1 + SINGLE_ROUNDING * (targets.shape[1] + 4)) + _TINY
+    kind = np.float32 if fits else np.float64
+    vectors, targets, limits = (values.astype(kind) for values in (*sides, limits))
+    levels = [np.unique(position) for position in targets.T]
+    if sum(map(len, levels)) > min(FEW_LEVELS * len(levels), targets.size / 2):
+        return _by_position(vectors, targets, limits, share)
+    # Where values repeat, each one's share is taken once, and a matrix product adds them up.
+    has = np.hstack([own[:, None] == some for own, some in zip(targets.T, levels)]).astype(kind)
+    places = np.repeat(np.arange(len(levels)), list(map(len, levels)))
+    levels, passed = np.concatenate(levels)[:, None], np.empty((len(targets), len(vectors)), bool)
+    for part in row_slices(len(vectors), len(levels)):
+        passed[:, part] = has @ share(vectors[part].T[places], levels) <= limits[part]
+    return passed
+
+
+def hamming(vectors: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Values are hashed to a byte, so that only unequal ones can differ."""
+
+    def hashed(values: np.ndarray) -> np.ndarray:
+        bits = (values + 0.0).view(np.uint64)  # The sum turns a negative zero into the plain one.
+        return ((bits ^ bits >> 32) * np.uint64(0x9E3779B97F4A7C15) >> 56).astype(np.uint8)
+
+    def differs(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (own != other).view(np.uint8)
+
+    width = targets.shape[1]
+    limits = np.rint(np.minimum(bounds, 1) * width).astype(np.min_scalar_type(width))
+    return _by_position(hashed(vectors), hashed(targets), limits, differs)
