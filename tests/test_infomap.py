@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import sequential_infomap
 from tests.brute_force import graph_of, line_counts, read_rows, saved_weights
+from tests.stage_metrics import shuffled_bytes
 from tiescape.buckets import Buckets
 from tiescape.operators import moves
 from tiescape.operators.graph import Graph
@@ -167,3 +168,10 @@ def test_a_larger_graph_takes_few_jobs_and_leaves_the_session_as_it_was(spark, l
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("reclustering")) < 100
     assert spark.conf.getAll == settings and not spark.catalog.listTables()
     assert_as_short_as_sequential(list(saved_weights(larger_tables)), dict(rows))
+
+
+def test_a_sweep_in_which_most_nodes_move_shuffles_few_bytes_an_arc(spark):
+    edges = [(node, node + step) for node in range(4000) for step in (1, 2, 3, 5, 8)]
+    with searching(spark, edges) as (search, _):
+        moved = shuffled_bytes(spark, lambda: search._phase(search.singletons(), sweeps=1))
+    assert moved < 60 * 2 * len(edges)

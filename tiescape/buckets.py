@@ -4,8 +4,11 @@ Every table has a ``slot``, and rows with equal slots lie in equal buckets. So j
 aggregations by slot shuffle nothing. Such plans are fixed in advance and leave adaptive execution
 nothing to decide. They run without it, each as one Spark job, in a session of their own.
 
-That also means that hot keys must be split by hand. A key with more ``volume`` than fits a bucket
-has several *lanes*, each with a slot of its own. Its many rows are dealt over the lanes, and the
+A bucket has only a few slots, which many keys share. So a slot adds little to a shuffled row, and
+what many rows of a slot need to know is fetched once for all of them.
+
+Fixed plans also mean that hot keys must be split by hand. A key with more ``volume`` than fits a
+bucket has several *lanes*, each in another bucket. Its many rows are dealt over the lanes, and the
 one row that describes it is copied into all of them.
 """
 
@@ -16,11 +19,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiescape.functions.barrier import computed_once
 from tiescape.runtime import Scratch, block_count, shared_folder
 from tiescape.sources.folders import locate
 
 ROWS_PER_BUCKET = 2_000_000
 MIN_ROWS_PER_BUCKET = 30_000
+MIN_SLOTS = 64
 
 _LONG_ESTIMATE = 2_000  # Bits.
 _FIXED_PLANS = {
@@ -36,6 +41,25 @@ _FIXED_PLANS = {
 }
 
 
+class Slots(NamedTuple):
+    """The ``values`` that a slot can take. They go round the buckets, so all get equally many."""
+
+    values: list[int]
+
+    @classmethod
+    def over(cls, spark: SparkSession, buckets: int) -> "Slots":
+        each = math.ceil(MIN_SLOTS / buckets)
+        tried = spark.range(32 * each * buckets, numPartitions=1)
+        found = tried.groupBy(F.pmod(F.hash("id"), buckets).alias("bucket"))
+        found = found.agg(F.slice(F.sort_array(F.collect_list("id")), 1, each)).collect()
+        return cls([slot for turn in zip(*[own for _, own in sorted(found)]) for slot in turn])
+
+    def of(self, key: str, lane: str = "0") -> str:
+        """The expression for the slot of a ``key``'s ``lane``."""
+        listed, count = ", ".join(f"{slot}L" for slot in self.values), len(self.values)
+        return f"array({listed})[int((pmod(xxhash64(bigint({key})), {count}) + {lane}) % {count})]"
+
+
 class Buckets(Scratch):
     """A ``Scratch`` whose tables are bucketed by ``slot``; the largest has about ``rows`` rows."""
 
@@ -50,6 +74,7 @@ class Buckets(Scratch):
         sizes = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
         for name, value in (changed | _FIXED_PLANS | dict.fromkeys(sizes, self._count)).items():
             self._spark.conf.set(name, value)
+        self.slots = Slots.over(self._spark, self._count)
 
     def __exit__(self, *error) -> None:
         for path in self._checkpoints:
@@ -57,20 +82,23 @@ class Buckets(Scratch):
             system.delete(location, True)
         super().__exit__(*error)
 
-    def table(self, frame: DataFrame) -> DataFrame:
-        """Store what is large and read often as a bucketed Parquet table.
+    def table(self, frame: DataFrame, *order: str) -> DataFrame:
+        """Store what is large and read often as a bucketed Parquet table, each bucket in ``order``.
 
-        Only the catalogue can describe buckets, so the table is listed there for a moment.
+        Only the catalogue can describe buckets, so the table is listed there for a moment. A union
+        keeps those buckets only if their column has been renamed, so it is stored as ``filed``.
         """
         name = f"tiescape_{uuid.uuid4().hex}"
-        writer = frame.repartition(self._count, "slot").write.bucketBy(self._count, "slot")
+        filed = frame.repartition(self._count, "slot").withColumnRenamed("slot", "filed")
+        writer = filed.write.bucketBy(self._count, "filed")
+        writer = writer.sortBy(*order) if order else writer
         writer.saveAsTable(name, "parquet", path=f"{self._folder}/{name}")
         try:
-            return self._spark.table(name)
+            return self._spark.table(name).withColumnRenamed("filed", "slot")
         finally:
             self._spark.sql(f"DROP TABLE {name}")
 
-    def save(self, frame: DataFrame) -> DataFrame:
+    def save(self, frame: DataFrame, *order: str) -> DataFrame:
         """A reliable checkpoint, which keeps its buckets too and is far cheaper to plan with.
 
         It also keeps Spark's estimate of its size, and each join multiplies two of those. Before
@@ -78,8 +106,9 @@ class Buckets(Scratch):
         """
         estimate = frame._jdf.queryExecution().analyzed().stats().sizeInBytes()
         if estimate.bit_length() > _LONG_ESTIMATE:
-            return self.table(frame)
-        saved = frame.repartition(self._count, "slot").checkpoint()
+            return self.table(frame, *order)
+        dealt = frame.repartition(self._count, "slot")
+        saved = (dealt.sortWithinPartitions(*order) if order else dealt).checkpoint()
         self._checkpoints.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
         return saved
 
@@ -103,6 +132,7 @@ class Sizes(NamedTuple):
     table: DataFrame
     n_heavy: int
     bucket_rows: int
+    slots: Slots
 
     @property
     def _last_lane(self) -> str:
@@ -111,18 +141,27 @@ class Sizes(NamedTuple):
     def dealt(self, rows: DataFrame, key: str, by: str, name: str = "slot") -> DataFrame:
         """Give each row the slot of a lane of the module that ``key`` names, chosen ``by`` hash."""
         if not self.n_heavy:
-            return rows.withColumn(name, F.expr(f"xxhash64({key}, 0)"))
+            return rows.withColumn(name, F.expr(self.slots.of(key)))
         heavy = self.table.selectExpr(f"module AS {key}", f"{self._last_lane} + 1 AS lanes")
         lane = f"int(pmod(xxhash64({by}), coalesce(lanes, 1)))"
         rows = rows.join(F.broadcast(heavy.where("lanes > 1")), key, "left")
-        return rows.withColumn(name, F.expr(f"xxhash64({key}, {lane})")).drop("lanes")
+        return rows.withColumn(name, F.expr(self.slots.of(key, lane))).drop("lanes")
 
     def copied(self, rows: DataFrame, key: str) -> DataFrame:
         """Copy rows with a module's ``volume`` and first ``slot`` into every ``lane`` of it."""
         if not self.n_heavy:
             return rows.withColumn("lane", F.lit(0))
         rows = rows.withColumn("lane", F.expr(f"explode(sequence(0, {self._last_lane}))"))
-        return rows.withColumn("slot", F.expr(f"xxhash64({key}, lane)")).repartition("slot")
+        return rows.withColumn("slot", F.expr(self.slots.of(key, "lane"))).repartition("slot")
+
+    def fetched(self, rows: DataFrame, key: str) -> DataFrame:
+        """The row of each module that ``key`` names, once in every slot where ``rows`` name it."""
+        # In order, they compress better. The generator keeps Spark from dropping that sort.
+        asked = rows.select("slot", key).distinct().sortWithinPartitions("slot")
+        asked = asked.select("slot", computed_once(F.col(key))).toDF("reader", "module")
+        slot = F.expr(self.slots.of("module"))
+        found = looked_up(asked.repartition(slot).withColumn("slot", slot), self.table, "module")
+        return found.drop("slot").withColumnRenamed("reader", "slot").repartition("slot")
 
 
 def looked_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -43,7 +43,8 @@ class Search:
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame, tables: Buckets, seed: int):
-        sizes = "xxhash64(node, 0) AS slot", "0L AS fence", "degree AS volume", "degree AS cut"
+        slot = f"{tables.slots.of('node')} AS slot"
+        sizes = slot, "0L AS fence", "degree AS volume", "degree AS cut"
         linked = degrees(edges).join(nodes, "node", "left").selectExpr("*", *sizes)
         linked = tables.adopted(linked.withColumnRenamed("node", "module"))
         self.ledger = Ledger(linked, tables.adopted(edges), tables)
@@ -171,7 +172,7 @@ class Search:
 def communities_of(partition: Partition) -> DataFrame:
     """(node, community), where a community is named by its smallest node."""
     names = partition.units.where("lane = 0").groupBy("module").agg(
-        F.expr("xxhash64(module, 0) AS slot"),
+        F.expr(partition.modules.slots.of("module")).alias("slot"),
         F.min("unit").alias("community"),
         F.sum("volume").alias("volume"),
     )

@@ -28,22 +28,20 @@ MAX_LAYERS = 6
 MAX_MOVED_SHARE = 0.25
 
 _LINK = "slot", "unit", "target", "weight"
-_ENTRY = "slot, unit, target, fence, weight, volume, cut, stirs"
+# Arcs are stored in the order of their far ends, so that what is sent along them compresses well.
+_ARC_ORDER = "nbr_slot", "nbr"
 
 # What an arc of a unit that has ``left`` one module and ``entered`` another means to its far end,
 # which has gone from ``home`` to ``module``. If that stayed, the arc stands for its reverse too.
 _ENDS = "if(home = module, 2, 1) * weight"
-_ARC_ENTRIES = f"""stack(4,
-    slot, unit, left, NULL, -weight, 0L, 0L, left = module,
-    slot, unit, entered, NULL, weight, 0L, 0L, entered != module,
-    xxhash64(left, 0), NULL, left, bigint(NULL), 0L, 0L, if(left = home, {_ENDS}, 0L), false,
-    xxhash64(entered, 0), NULL, entered, NULL, 0L, 0L, if(entered = module, -{_ENDS}, 0L), false
-) AS ({_ENTRY})"""
-_UNIT_ENTRIES = f"""stack(2,
-    xxhash64(home, 0), bigint(NULL), home, fence, 0L, -volume, -cut, false,
-    xxhash64(module, 0), NULL, module, fence, 0L, volume, cut, false
-) AS ({_ENTRY})"""
-_MODULE_ENTRY = "slot", "NULL", "module", "fence", "0L", "volume", "cut", "false"
+_ARC_ENTRIES = f"""stack(2,
+    left, -weight, if(left = home, {_ENDS}, 0L), left = module,
+    entered, weight, if(entered = module, -{_ENDS}, 0L), entered != module
+) AS (target, weight, cut, stirs)"""
+_UNIT_ENTRIES = """stack(2,
+    home, fence, -volume, -cut,
+    module, fence, volume, cut
+) AS (module, fence, volume, cut)"""
 
 
 class Level(NamedTuple):
@@ -89,7 +87,8 @@ class Partition(NamedTuple):
 
 
 def _in_slots(arcs: DataFrame, sizes: Sizes) -> DataFrame:
-    return sizes.dealt(sizes.dealt(arcs, "nbr", "unit", "nbr_slot"), "unit", "nbr")
+    dealt = sizes.dealt(arcs, "unit", "nbr").repartition("slot")
+    return sizes.dealt(dealt, "nbr", "unit", "nbr_slot")
 
 
 class Ledger:
@@ -97,11 +96,9 @@ class Ledger:
 
     def __init__(self, nodes: DataFrame, edges: DataFrame, tables: Buckets):
         self._tables = tables
-        self._sums = [
-            F.expr("max(fence) AS fence"),
-            *[F.expr(f"sum({name}) AS {name}") for name in ("weight", "volume", "cut")],
-            F.expr("bool_or(stirs) AS stirs"),
-        ]
+        weight, volume, cut = (F.sum(name).alias(name) for name in ("weight", "volume", "cut"))
+        self._link_sums = weight, cut, F.expr("bool_or(stirs) AS stirs")
+        self._module_sums = F.expr("max(fence) AS fence"), volume, cut
         self._totals = {
             "cut": F.sum("cut"),
             "cost": F.sum(module_cost(F.col("cut"), F.col("volume"))) + plogp(F.sum("cut")),
@@ -111,11 +108,11 @@ class Ledger:
         self.n_arcs, self.node_terms = totals["cut"], totals["terms"]
         arcs = arcs_of(edges).selectExpr("src AS unit", "dst AS nbr", "1L AS weight")
         sizes = self._sizes(nodes, totals)
-        self.ground = Level(tables.table(_in_slots(arcs, sizes)), sizes, self.n_arcs)
+        self.ground = Level(tables.table(_in_slots(arcs, sizes), *_ARC_ORDER), sizes, self.n_arcs)
         self.ground_bits = self._bits(totals)
 
     def _sizes(self, table: DataFrame, totals: dict) -> Sizes:
-        return Sizes(table, totals["heavy"], self._tables.bucket_rows)
+        return Sizes(table, totals["heavy"], self._tables.bucket_rows, self._tables.slots)
 
     def _bits(self, totals: dict) -> float:
         return (totals["cost"] - self.node_terms) / self.n_arcs
@@ -124,8 +121,8 @@ class Ledger:
         """The graph whose units are the modules, from the links alone."""
         links = looked_up(partition.links(), partition.units, "unit").where("module != target")
         arcs = links.groupBy("module", "target").sum("weight").toDF("unit", "nbr", "weight")
-        arcs = self._tables.save(_in_slots(arcs.where("weight > 0"), partition.modules))
-        return Level(arcs, partition.modules, partition.total_cut)
+        arcs = _in_slots(arcs.where("weight > 0"), partition.modules)
+        return Level(self._tables.save(arcs, *_ARC_ORDER), partition.modules, partition.total_cut)
 
     def alone(self, level: Level, bits: float) -> Partition:
         """Each unit in a module of its own, whose codelength is known. The arcs are the links."""
@@ -160,22 +157,25 @@ class Ledger:
         return coarse._replace(level=before.level, units=units, layers=layers, stirred=None)
 
     def _booked(self, level: Level, units: DataFrame, before: Partition | None) -> Partition:
+        """Links are summed where their arcs arrive; only the changes of modules travel on."""
         moved = units.where("NOT home <=> module")
         sent = looked_up(level.arcs, moved, "unit").selectExpr(
             "nbr_slot AS slot", "nbr AS unit", "weight", "home AS left", "module AS entered"
         )
-        entries = looked_up(sent, units, "unit").selectExpr(_ARC_ENTRIES)
-        entries = entries.union(moved.where("lane = 0").selectExpr(_UNIT_ENTRIES))
+        entries = looked_up(sent, units, "unit").selectExpr("slot", "unit", _ARC_ENTRIES)
+        summed = entries.where("target IS NOT NULL").groupBy("slot", "unit", "target")
+        changes = self._tables.save(summed.agg(*self._link_sums).where("weight != 0 OR cut != 0"))
+        cuts = changes.where("cut != 0").selectExpr("target", "NULL", "0L", "cut")
+        modules = moved.where("lane = 0").selectExpr(_UNIT_ENTRIES).union(cuts)
         if before:
-            entries = entries.union(before.modules.table.selectExpr(*_MODULE_ENTRY))
-        summed = entries.groupBy("slot", "unit", "target").agg(*self._sums)
-        books, totals = self._tables.measure(
-            summed.where("target IS NOT NULL AND (weight != 0 OR volume > 0)"), **self._totals
-        )
-        modules = books.where("unit IS NULL")
-        modules = modules.selectExpr("slot", "target AS module", "fence", "volume", "cut")
-        layers = [*(before.layers() if before else []), books.where("weight != 0").select(*_LINK)]
-        stirred = books.where("stirs").select("slot", "unit") if before else None
+            modules = modules.union(before.modules.table.select("module", "fence", "volume", "cut"))
+        modules = modules.where("module IS NOT NULL").groupBy("module").agg(*self._module_sums)
+        slot = f"{self._tables.slots.of('module')} AS slot"
+        modules = modules.where("volume > 0").selectExpr(slot, "*")
+        modules, totals = self._tables.measure(modules, **self._totals)
+        links = changes.where("weight != 0")
+        layers = [*(before.layers() if before else []), links.select(*_LINK)]
+        stirred = links.where("stirs").select("slot", "unit") if before else None
         sizes, bits = self._sizes(modules, totals), self._bits(totals)
-        log.debug("%.4f bits, %d rows booked", bits, totals["rows"])
+        log.debug("%.4f bits in %d modules", bits, totals["rows"])
         return Partition(level, units, sizes, totals["cut"], bits, lambda: layers, stirred)

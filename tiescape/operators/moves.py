@@ -1,7 +1,8 @@
 """One sweep of a community search: which unit of the frontier should move to which module.
 
-Only the frontier's links leave their buckets. They are joined and summed, never gathered per unit,
-and those that lead to a large module are dealt over its lanes.
+Links stay in their slots, and each slot fetches the sizes of the modules that its part of the
+frontier is linked with. Links are joined and summed, never gathered per unit. Only those of a unit
+with several lanes are dealt anew, so that all that lead to one module meet in one lane.
 """
 
 from collections.abc import Callable
@@ -43,15 +44,17 @@ def _options(partition: Partition) -> DataFrame:
     """The links of the frontier, with the sizes at both ends. Each unit has one that leads home."""
     homeward = partition.units.selectExpr("slot", "unit", "module", "0L")
     links = looked_up(partition.links().union(homeward), partition.frontier(), "unit").selectExpr(
-        "unit", "module AS home", *_sizes_as("unit"), "fence", "target", "weight"
+        "slot", "unit", "module AS home", *_sizes_as("unit"), "fence", "target", "weight"
     )
-    modules = partition.modules
-    links = modules.dealt(links, "target", "unit").repartition("slot")
-    links = links.groupBy("slot", "target", "fence", *_OF_UNIT)
-    links = links.agg(F.expr("double(sum(weight)) AS weight")).where("weight > 0 OR target = home")
-    targets = modules.copied(modules.table, "module").selectExpr(
+    if (sizes := partition.level.sizes).n_heavy:
+        heavy = F.col("unit_volume") > sizes.bucket_rows
+        dealt = sizes.dealt(links.where(heavy), "unit", "target").select(*links.columns)
+        links = links.where(~heavy).union(dealt.repartition("slot")).repartition("slot")
+    targets = partition.modules.fetched(links, "target").selectExpr(
         "slot", "module AS target", "fence AS target_fence", *_sizes_as("target")
     )
+    links = links.groupBy("slot", "target", "fence", *_OF_UNIT)
+    links = links.agg(F.expr("double(sum(weight)) AS weight")).where("weight > 0 OR target = home")
     return looked_up(links, targets, "target")
 
 
@@ -88,10 +91,10 @@ class MoveRule:
         # As plain literals these would be compiled in, and every sweep would compile anew.
         total_cut = f"explode(array({partition.total_cut}D)) AS total_cut"
         options = _options(partition).selectExpr("*", total_cut, f"'{seed}' AS seed")
-        best = options.select("*", self._joining).groupBy(*_OF_UNIT).agg(*self._choice)
+        unit = _OF_UNIT if partition.level.sizes.n_heavy else ("slot", *_OF_UNIT)
+        best = options.select("*", self._joining).groupBy(*unit).agg(*self._choice)
         best = best.select("*", self._gain).where("gain > 1e-6")
         wishes = (best if share == 1 else best.where(uniform(seed, "unit") < share)).selectExpr(
-            "xxhash64(unit, 0) AS slot",
             "unit",
             "bigint(unit_volume) AS volume",
             "home",
@@ -99,7 +102,8 @@ class MoveRule:
             "gain",
             "least(home_cut, target_cut) AS border",
         )
-        moves = wishes.select("slot", "unit", "volume", "gain", self._agreed.alias("goal"))
+        slot = F.expr(partition.modules.slots.of("unit")).alias("slot")
+        moves = wishes.select(slot, "unit", "volume", "gain", self._agreed.alias("goal"))
         moves = partition.level.sizes.copied(moves, "unit").drop("lane", "volume")
         return looked_up(partition.units.drop("gain"), moves, "unit", "left").selectExpr(
             *("slot", "lane", "unit", "fence", "volume", "cut", "gain"),
