@@ -95,11 +95,33 @@ def row_slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def few_places(marks: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for booleans of which few are set; it skips eight others at a time."""
+    marks = marks.ravel()
+    words = marks[: (whole := len(marks) // 8 * 8)].view(np.uint64)
+    used = np.flatnonzero(words != 0)
+    within = np.flatnonzero(words[used].view(bool))
+    return np.append(used[within >> 3] << 3 | within & 7, whole + np.flatnonzero(marks[whole:]))
+
+
 def smallest_per_row(row: np.ndarray, value: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
     """Where the ``k`` smallest values of each ``row`` are; rows must be in rising order."""
     return np.lexsort((tie, value, row))[np.arange(len(row)) - np.searchsorted(row, row) < k]
 
 
+def nearest_per_row(row: np.ndarray, apart: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
+    """``smallest_per_row`` for distances. One fast sort by their leading bits settles most."""
+    sizes = np.diff(starts := run_starts(row), append=len(row))
+    firsts = np.repeat(starts, sizes)
+    keys = firsts << 32 | np.abs(apart, dtype=np.float64).view(np.int64) >> 31
+    order = np.argsort(keys)
+    alike = np.diff(run_starts(keys[order]), append=len(row))
+    unsettled = np.repeat(alike > 1, alike)
+    some = np.sort(order[unsettled])
+    order[unsettled] = some[np.lexsort((tie[some], apart[some], row[some]))]
+    return order[ranges(starts, np.minimum(sizes, k))]
+
+
 def detached(frame: DataFrame) -> DataFrame:
     """The same columns under new identities; the two sides of a cogroup must not share any."""
     return frame.toDF(*frame.columns)

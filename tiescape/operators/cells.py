@@ -7,7 +7,8 @@ that lies beyond that bound. Within a part, an index rules out most members too.
 
 Near parts form a *region*, which one task holds. Each region is searched within itself and stored
 once. Then a task reads two stored regions and leads the askers of one to the parts of the other. So
-no vector is copied to the disk for the cells that it visits, however many they are.
+no vector is copied to the disk for the cells that it visits, however many they are. Under Euclid, a
+pair from two regions is screened only for the end with the wider bound, and offered to both ends.
 """
 
 import math
@@ -40,7 +41,8 @@ from tiescape.operators.batches import (
 )
 from tiescape.operators.metrics import ROUNDING, Metric, Ruler, leaning
 from tiescape.operators.multi_index import search_multi_index
-from tiescape.operators.shortlists import Shortlists
+from tiescape.operators.shortlists import PASSES_PER_NEIGHBOUR, Shortlists
+from tiescape.operators.sieve import Sieve
 from tiescape.runtime import block_count, materialize
 
 MIN_CELLS = 8
@@ -172,15 +174,60 @@ class _Atlas(NamedTuple):
         return reached
 
 
+def _sieve_for(lists: Shortlists, reached: np.ndarray) -> Sieve | None:
+    rows = np.flatnonzero(reached.any(axis=0))
+    return Sieve(lists.vectors, rows, PASSES_PER_NEIGHBOUR * lists.k) if len(rows) else None
+
+
 def _visit_others(
     atlas: _Atlas, search: Search, lists: Shortlists, askers: pa.Table, members: pa.Table
 ) -> None:
     """Lead the askers to the members' parts that their bounds reach, except to their own."""
     homes, parts = askers["part"].to_numpy(), members["part"].to_numpy()
     reached = atlas.in_reach(askers, lists, parts[run_starts(parts)])
+    sieve = _sieve_for(lists, reached) if atlas.bulk and search.metric.is_euclidean else None
     for columns, visits in zip(_runs(parts), reached):
         rows = np.flatnonzero(visits & (homes != parts[columns[0]]))
-        search.visit(lists, rows, columns, atlas.bulk)
+        if not sieve:
+            search.visit(lists, rows, columns, atlas.bulk)
+        elif len(rows):
+            sifted = sieve.pairs(rows, lists.bounds[rows], lists.targets[columns], 0 * columns)
+            for row, place, loose in sifted:
+                lists.compare(row, columns[place])
+                if len(loose):
+                    search.visit(lists, loose, columns, True)
+    search.compared.add(sieve.compared if sieve else 0)
+
+
+def _meet(atlas: _Atlas, search: Search, own: pa.Table, other: pa.Table) -> Iterator[pa.Table]:
+    """Offers to both ends of those pairs whose end in the ``own`` region has the wider bound.
+
+    Any pair that matters lies within that bound. The other region's visit finds the rest.
+    """
+    forth = Shortlists(own, other, search.metric, search.k, search.decimals)
+    ours, theirs, parts = (c.to_numpy() for c in (own["bound"], other["bound"], other["part"]))
+    reached = atlas.in_reach(own, forth, parts[run_starts(parts)])
+    if not (sieve := _sieve_for(forth, reached)):
+        search.compared.add(forth.compared)
+        return
+    back = Shortlists(other, own, search.metric, search.k, search.decimals)
+    by_bound = np.argsort(ours)
+    for columns, visits in zip(_runs(parts), reached):
+        if not visits.any():
+            continue
+        rows, columns = by_bound[visits[by_bound]], columns[np.argsort(theirs[columns])]
+        firsts = np.searchsorted(ours[rows], theirs[columns])
+        for row, place, loose in sieve.pairs(rows, ours[rows], forth.targets[columns], firsts):
+            column = columns[place]
+            forth.compare(row, column)
+            back.compare(column, row)
+            if len(loose):
+                search.visit(forth, loose, columns, True)
+                search.visit(back, columns, loose, True)
+    search.compared.add(sieve.compared + forth.compared + back.compared)
+    wider = np.greater_equal if own["part"][0].as_py() < parts[0] else np.greater
+    yield forth.table(lambda row, column: wider(ours[row], theirs[column]))
+    yield back.table(lambda column, row: wider(ours[row], theirs[column]))
 
 
 def _search_region(atlas: _Atlas, search: Search, rows: pa.Table) -> pa.Table:
@@ -208,6 +255,11 @@ def _search_across(atlas: _Atlas, search: Search, batches) -> Iterator[pa.Record
     for batch in batches:
         for pair in zip(*batch.columns):
             own, other = map(unpacked, pair)
+            roles = (side[role].to_numpy() for side in (own, other) for role in ("asks", "answers"))
+            if atlas.bulk and search.metric.is_euclidean and all(map(np.all, roles)):
+                for offers in _meet(atlas, search, own, other):
+                    yield from offers.to_batches()
+                continue
             askers, members = own.filter(own["asks"]), other.filter(other["answers"])
             lists = Shortlists(askers, members, search.metric, search.k, search.decimals)
             _visit_others(atlas, search, lists, askers, members)

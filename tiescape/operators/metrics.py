@@ -181,7 +181,8 @@ class Ruler:
         """A bound within which each vector has ``k`` targets, besides one that may be itself."""
         if len(self._targets) <= k:
             return np.full(len(vectors), np.inf)
-        return np.partition(self._squared(vectors, 1 + ROUNDING), k, axis=1)[:, k]
+        squared = self._squared(vectors, 1 + ROUNDING)
+        return np.partition(squared, k, axis=1)[:, k] if k else squared.min(axis=1)
 
     def _squared(self, vectors: np.ndarray, scale: float) -> np.ndarray:
         if not self._metric.is_euclidean:

@@ -64,7 +64,8 @@ def _with_further_copies(lists: DataFrame, askers: DataFrame, last_copies: DataF
     """A copy after the (k + 1)-th has that one's list: both are preceded by k equal vectors."""
     lists = materialize(lists)
     further = askers.join(last_copies.selectExpr("vector", "node AS last"), "vector")
-    copied = further.where("node > last").join(lists.withColumnRenamed("node", "last"), "last")
+    further = materialize(further.where("node > last").select("node", "last"))
+    copied = further.join(lists.withColumnRenamed("node", "last"), "last")
     return lists.union(copied.select(*lists.columns))
 
 

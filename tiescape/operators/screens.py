@@ -14,7 +14,7 @@ from tiescape.operators.batches import row_slices
 SINGLE_ROUNDING = 2.0**-21
 FEW_LEVELS = 32
 # Between these sizes, sums of single-precision numbers neither vanish nor overflow.
-_TINY, _HUGE = 1e-30, 1e30
+TINY, HUGE = 1e-30, 1e30
 
 
 def euclidean(vectors: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -23,14 +23,14 @@ def euclidean(vectors: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> n
     vectors, targets, error = vectors - origin, targets - origin, SINGLE_ROUNDING * (width + 4)
     own, other = (np.einsum("ij,ij->i", side, side) * (1 - error) for side in (vectors, targets))
     reach = np.square(bounds) * (1 + error)
-    kind = np.float32 if max(own.max(), other.max(), reach.max()) < _HUGE else np.float64
+    kind = np.float32 if max(own.max(), other.max(), reach.max()) < HUGE else np.float64
     left, right = (np.ones((len(side), width + 2), kind) for side in (targets, vectors))
     left[:, :width], left[:, -1] = -2 * targets, other
     right[:, :width], right[:, -2] = vectors, own - reach
     passed = np.empty((len(vectors), len(targets)), bool)
     left = np.ascontiguousarray(left.T)
     for part in row_slices(len(vectors), len(targets) // 2 + 1):
-        np.less_equal(right[part] @ left, _TINY, out=passed[part])
+        np.less_equal(right[part] @ left, TINY, out=passed[part])
     return passed.T
 
 
@@ -59,7 +59,7 @@ def _on_a_grid(vectors, targets, bounds, kind: type, terms: int) -> tuple:
     Vectors are first moved into the box around the targets, which brings them nearer to each.
     """
     low, high, top = targets.min(axis=0), targets.max(axis=0), np.iinfo(kind).max
-    step = max((high - low).max(), _TINY) / (top // terms)
+    step = max((high - low).max(), TINY) / (top // terms)
     sides = [np.rint((side - low) / step) for side in (vectors.clip(low, high), targets)]
     limits = np.minimum(np.ceil(bounds / step) + terms, top)
     return tuple(values.astype(kind) for values in (*sides, limits))
@@ -84,11 +84,11 @@ def bray_curtis(vectors: np.ndarray, targets: np.ndarray, bounds: np.ndarray) ->
 def canberra(vectors: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     def share(own: np.ndarray, other: np.ndarray) -> np.ndarray:
         gap = _gap(own, other)
-        return np.divide(gap, np.abs(own) + (np.abs(other) + _TINY), out=gap)
+        return np.divide(gap, np.abs(own) + (np.abs(other) + TINY), out=gap)
 
     sides = vectors, targets
-    fits = all(np.abs(side).max() < _HUGE and (np.float32(side) == side).all() for side in sides)
-    limits = bounds * (1 + SINGLE_ROUNDING * (targets.shape[1] + 4)) + _TINY
+    fits = all(np.abs(side).max() < HUGE and (np.float32(side) == side).all() for side in sides)
+    limits = bounds * (1 + SINGLE_ROUNDING * (targets.shape[1] + 4)) + TINY
     kind = np.float32 if fits else np.float64
     vectors, targets, limits = (values.astype(kind) for values in (*sides, limits))
     levels = [np.unique(position) for position in targets.T]

@@ -10,7 +10,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from tiescape.operators.batches import row_slices, smallest_per_row, to_matrix
+from tiescape.operators.batches import (
+    few_places,
+    nearest_per_row,
+    row_slices,
+    run_starts,
+    to_matrix,
+)
 from tiescape.operators.metrics import ROUNDING, Metric, Ruler
 
 PAIRS_PER_SCREEN = 4_000_000
@@ -69,7 +75,7 @@ class Shortlists:
             if (loose := np.count_nonzero(within, axis=1) > 2 * self.k).any():
                 self._tighten(own[loose], np.sqrt(ruler.kth(vectors[loose], self.k)))
                 within = squared <= np.square(self.bounds[own, None])
-            row, column = np.divmod(np.flatnonzero(within), len(columns))
+            row, column = np.divmod(few_places(within), len(columns))
             self._hold(own[row], columns[column])
 
     def sift(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -82,7 +88,7 @@ class Shortlists:
         for own in np.array_split(rows, -(-len(rows) // step)) if len(rows) else ():
             passed = self.metric.screen(self.vectors.take(own, axis=0), targets, self.bounds[own])
             order = "F" if passed.flags.f_contiguous else "C"
-            column, row = np.unravel_index(np.flatnonzero(passed.ravel(order)), passed.shape, order)
+            column, row = np.unravel_index(few_places(passed.ravel(order)), passed.shape, order)
             loose = np.bincount(row, minlength=len(own)) > PASSES_PER_NEIGHBOUR * self.k
             left.append(own[loose])
             self._hold(own[row[~loose[row]]], columns[column[~loose[row]]])
@@ -109,20 +115,22 @@ class Shortlists:
     def rank(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut the lists to their ``k`` best, a pair that was offered twice counting once."""
         row, column, apart = map(np.concatenate, zip(*self._held))
-        once = np.unique(row * len(self.targets) + column, return_index=True)[1]
+        once = np.argsort(keys := row * len(self.targets) + column)
+        once = once[run_starts(keys[once])]
         ranking = apart if self._decimals is None else np.rint(apart * 10.0**self._decimals)
-        best = smallest_per_row(row[once], ranking[once], self._member_ids[column[once]], self.k)
+        best = nearest_per_row(row[once], ranking[once], self._member_ids[column[once]], self.k)
         row, column, apart = row[once[best]], column[once[best]], apart[once[best]]
         last = np.arange(len(row)) - np.searchsorted(row, row) == self.k - 1
         self._tighten(row[last], apart[last])
         self._held, self._unranked = [(row, column, apart)], 0
         return row, column, apart
 
-    def table(self) -> pa.Table:
-        """(node, nbr, dist), each asker's in rank order."""
+    def table(self, wanted: Callable | None = None) -> pa.Table:
+        """(node, nbr, dist), each asker's in rank order; ``wanted`` picks by row and column."""
         row, column, apart = self.rank()
         columns = [self._asker_ids[row], self._member_ids[column], apart]
-        return pa.table(columns, ["node", "nbr", "dist"])
+        entries = pa.table(columns, ["node", "nbr", "dist"])
+        return entries.filter(wanted(row, column)) if wanted else entries
 
     def _hold(self, row: np.ndarray, column: np.ndarray) -> None:
         other = self._asker_ids[row] != self._member_ids[column]
