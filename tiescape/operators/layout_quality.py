@@ -104,7 +104,8 @@ def tsne_cost(points: DataFrame, perplexity: float = 5) -> DataFrame:
     if box["rows"] < 2:
         return points.agg(n_nodes, F.lit(None).cast("double").alias("kl_divergence"))
     neighbours = nearest_neighbours(points, tsne_neighbour_count(perplexity))
-    pairs = with_ends(joint_probabilities(neighbours, perplexity), points, "x", "y")
+    pairs = joint_probabilities(neighbours, perplexity, box["rows"])
+    pairs = with_ends(pairs, points, "x", "y")
     apart = F.expr("log1p(pow(src_x - dst_x, 2) + pow(src_y - dst_y, 2))")
     local = 2 * F.sum(F.col("prob") * (F.log("prob") + apart))
     divergence = F.col("local") + F.log(_total_closeness(points, box).scalar())
