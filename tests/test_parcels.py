@@ -26,3 +26,11 @@ def test_draws_on_arrays_are_those_on_columns(spark):
     (state,) = seed_states(spark, "s")
     expected = zip(uniforms(state, *keys.values()), buckets(11, *keys.values()))
     assert list(map(tuple, drawn.collect())) == list(expected)
+
+
+def test_the_exponents_of_vectors_are_packed_apart_from_their_noise():
+    records = np.zeros(1000, [("values", "f4", (40,))])
+    records["values"] = np.random.default_rng(0).normal(size=(1000, 40))
+    parcels = parcels_of(records, 0)
+    np.testing.assert_array_equal(opened(parcels, records.dtype), records)
+    assert len(parcels["content"][0].as_py()) / records.nbytes < 0.86
