@@ -28,6 +28,13 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_ROWS = 500_000
 # A job shorter than this many seconds leaves too few shuffle files to be worth a collection.
 LONG_JOB = 8.0
+# The second Parquet format packs whole numbers into as few bits as they need.
+_SCRATCH_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.writer.version": "v2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,7 +95,7 @@ class Scratch:
     def save(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once and return it as a stored table."""
         path, start = f"{self._folder}/{uuid.uuid4().hex}", time.monotonic()
-        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+        frame.write.options(**_SCRATCH_FORMAT).parquet(path)
         if time.monotonic() - start >= LONG_JOB:
             release_shuffles(self._spark)
         return self._spark.read.schema(frame.schema).parquet(path)
