@@ -83,16 +83,21 @@ def _pair_weights(chances: np.ndarray, window: int) -> np.ndarray:
     return np.concatenate([context, np.repeat(noise, NOISE_PER_WALK, axis=2)], axis=2)
 
 
-def _descend(table, rows, error, curvature, partners, rate: float) -> None:
+def _descend(table, rows, error, curvature, partners, rate: float, slots: np.ndarray) -> None:
     """Step ``rows`` of ``table`` along their gradient, divided by a bound on their curvature.
 
     A hub that occurs a thousand times in one step thus moves no further than a rare node.
+    ``slots`` has room for a number per row of the table, in which equal ``rows`` agree on a place.
     """
     lengths = np.einsum("wpd,wpd->wp", partners, partners)[..., None]
-    places = np.unique(rows, return_inverse=True)[1]
+    slots[rows] = np.arange(rows.size).reshape(rows.shape)
+    places = slots[rows]
     stiffness = np.bincount(places.ravel(), (curvature @ (lengths + DAMPING)).ravel())
-    step = (error @ partners) * (rate / stiffness).astype(np.float32)[places][..., None]
-    entries = rows[..., None] * table.shape[1] + np.arange(table.shape[1])
+    step = error @ partners
+    step *= (rate / stiffness[places]).astype(np.float32)[..., None]
+    if table.shape[1] % 2 == 0:  # As complex numbers, two values are added for the price of one.
+        table, step = (own.view(np.promote_types(own.dtype, np.complex64)) for own in (table, step))
+    entries = (rows * table.shape[1])[..., None] + np.arange(table.shape[1])
     np.add.at(table.reshape(-1), entries.ravel(), step.ravel())
 
 
@@ -100,6 +105,7 @@ def _fit(walks, noise, vectors, contexts, chances, window: int, rate: float) ->
     """One pass over equally long ``walks``, given as row numbers of the two tables."""
     is_context = np.repeat(np.float32([1, 0]), [walks.shape[1], noise.shape[1]])
     steps = max(min(MIN_STEPS, len(walks)), len(walks) // WALKS_PER_STEP)
+    descend = partial(_descend, rate=rate, slots=np.empty(len(vectors), np.int64))
     for others in np.array_split(np.hstack([walks, noise]), steps):
         centres = others[:, : walks.shape[1]]
         weights = _pair_weights(chances[centres], window)
@@ -107,8 +113,8 @@ def _fit(walks, noise, vectors, contexts, chances, window: int, rate: float) ->
         belief = 0.5 + 0.5 * np.tanh(0.5 * (left @ right.swapaxes(1, 2)))
         error = (is_context - belief) * weights
         curvature = (belief * (1 - belief) + MIN_CURVATURE) * weights
-        _descend(vectors, centres, error, curvature, right, rate)
-        _descend(contexts, others, error.swapaxes(1, 2), curvature.swapaxes(1, 2), left, rate)
+        descend(vectors, centres, error, curvature, right)
+        descend(contexts, others, error.swapaxes(1, 2), curvature.swapaxes(1, 2), left)
 
 
 def _with_values(layout: list, dimensions: int) -> np.dtype:
