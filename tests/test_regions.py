@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from tests.brute_force import clumps, vectors_frame
+from tests.brute_force import clumps, distances, vectors_frame
 from tests.stage_metrics import shuffled_bytes
 from tests.test_neighbours import assert_exact
-from tiescape.operators.metrics import METRICS
+from tiescape.operators import cells
+from tiescape.operators.metrics import METRICS, Metric
 from tiescape.operators.neighbours import nearest_neighbours
 
 SCREENED = "euclidean", "manhattan", "chebyshev", "canberra", "hamming", "braycurtis"
@@ -25,6 +26,45 @@ def test_screened_regions_match_brute_force(spark, metric):
     assert_exact(spark, matrix, 4, metric, block_rows=100)
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "chebyshev"])
+def test_without_clumps_a_pair_is_still_screened_only_once(spark, monkeypatch, metric):
+    monkeypatch.setattr(cells, "block_count", lambda *_: 8)
+    matrix = np.random.default_rng(0).normal(size=(12_000, 40))
+    compared = spark.sparkContext.accumulator(0)
+    nearest_neighbours(vectors_frame(spark, matrix), 3, metric, compared=compared).count()
+    assert compared.value < 0.7 * len(matrix) ** 2
+
+
+@pytest.mark.parametrize("metric", SCREENED)
+def test_scattered_vectors_with_a_clump_and_outliers_match_brute_force(spark, metric):
+    matrix = np.random.default_rng(0).normal(size=(500, 24)).astype(np.float32)
+    matrix[:20] = matrix[20] + matrix[:20] / 1000
+    matrix[30:36], matrix[40], matrix[41] = matrix[29], 0, 1000 * matrix[41]
+    assert_exact(spark, matrix, 3, metric, block_rows=100)
+
+
+def test_a_row_that_comes_twice_counts_twice_across_regions(spark):
+    matrix = np.random.default_rng(0).normal(size=(400, 24)).astype(np.float32)
+    vectors, times = vectors_frame(spark, matrix), 1 + (np.arange(400) % 10 == 0)
+    vectors = vectors.union(vectors.where("node % 10 = 0"))
+    found = sorted(nearest_neighbours(vectors, 3, "manhattan", block_rows=100).collect())
+    best = np.argsort(distances(matrix, "manhattan"), axis=1)[:, :3]
+    expected = [own.repeat(times[own] * times[node])[:3] for node, own in enumerate(best)]
+    assert [row.nbr for row in found] == np.ravel(expected).tolist()
+
+
+def test_a_vector_is_measured_against_each_pivot_once():
+    matrix, taken = np.random.default_rng(0).normal(size=(200, 8)), []
+
+    def counted(a, b):
+        taken.append(METRICS["manhattan"].between(a, b))
+        return taken[-1]
+
+    cell, _ = cells._nearest_pivots(matrix[20:], matrix[:20], Metric(counted))
+    assert cell.tolist() == distances(matrix, "manhattan")[20:, :20].argmin(axis=1).tolist()
+    assert sum(apart.size for apart in taken) <= 180 * 21
+
+
 @pytest.mark.parametrize("metric", SCREENED)
 @pytest.mark.parametrize("scale", [1e-40, 1e-20, 1, 1e12, 1e25])
 @pytest.mark.parametrize("offset", [0, 1e4])

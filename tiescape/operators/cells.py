Measure each pair once in nearest_neighbours_by_metric

Symptom: On vectors without clumps, CPU time grew faster than the table: 24.6 CPU s for 10,256 vectors and 168.1 for 51,282, a power of 1.18. Shuffle already grew in proportion.
Evidence: The stages that compare two regions took half of all task time. Manhattan and Chebyshev screened every pair from both ends (33 and 27 task s between them) and measured each vector against each pivot twice.
Fix: Every screened distance now takes a pair from one end only and offers it to both. Where cells rule out next to nothing, members are grouped by their bounds, so that half the askers skip each group. Pivot distances are taken once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1312 -> 1099 s, shuffle 0.80 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 5.51 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 134 MB; at 6 GB of input CPU 18753 -> 12634 s, shuffle 5.21 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 38.03 -> 37.15 GB, longest task 83 -> 42 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 657 -> 550 s, shuffle 0.38 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -7,8 +7,8 @@ that lies beyond that bound. Within a part, an index rules out most members too.
 
 Near parts form a *region*, which one task holds. Each region is searched within itself and stored
 once. Then a task reads two stored regions and leads the askers of one to the parts of the other. So
-no vector is copied to the disk for the cells that it visits, however many they are. Under Euclid, a
-pair from two regions is screened only for the end with the wider bound, and offered to both ends.
+no vector is copied to the disk for the cells that it visits, however many they are. A pair from two
+regions is screened only for the end with the wider bound, and offered to both ends.
 """
 
 import math
@@ -57,6 +57,8 @@ REGION_ROWS, REGION_VALUES, REGION_ENTRIES = 200_000, 2_000_000, 1_500_000
 MIN_REGION_ROWS = 2000
 # In a smaller table, a part has too few visitors to be worth screening.
 MIN_SCREENED_ROWS = 8000
+# Parts that leave over this share of two regions' pairs in reach give way to bands of like bounds.
+MOST_IN_REACH, MIN_BANDS = 0.9, 16
 
 OFFERS = "node bigint, nbr bigint, dist double"
 _SEARCHED = f"{OFFERS}, region int, reaches array<int>, content binary"
@@ -113,7 +115,7 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, guide: Metric) -> t
     cell, offset = np.empty(len(vectors), np.int32), np.empty(len(vectors))
     for part in row_slices(len(vectors), len(pivots)):
         some = vectors[part]
-        row, column = np.nonzero(ruler.at_least(some) <= ruler.kth(some, 0)[:, None])
+        row, column = np.nonzero(ruler.may_be_nearest(some))
         exact = guide.between(some[row], pivots[column])
         best = smallest_per_row(row, exact, column, 1)
         cell[part], offset[part] = column[best], exact[best]
@@ -199,6 +201,19 @@ def _visit_others(
     search.compared.add(sieve.compared if sieve else 0)
 
 
+def _visits(reached: np.ndarray, parts: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+    """Groups of members, each in the order of their ``bounds``, and which askers visit each.
+
+    These are the parts, unless nearly all askers reach them all. Then they are bands of members
+    with like bounds. Only askers with wider bounds must meet a band, which is half on average.
+    """
+    runs, run_of = _runs(parts), np.unique(parts, return_inverse=True)[1]
+    if reached.mean(axis=1)[run_of].mean() <= MOST_IN_REACH:
+        return ((run[np.argsort(bounds[run])], visits) for run, visits in zip(runs, reached))
+    bands = np.array_split(np.argsort(bounds), max(len(runs), min(MIN_BANDS, len(bounds))))
+    return ((band, reached[np.unique(run_of[band])].any(axis=0)) for band in bands)
+
+
 def _meet(atlas: _Atlas, search: Search, own: pa.Table, other: pa.Table) -> Iterator[pa.Table]:
     """Offers to both ends of those pairs whose end in the ``own`` region has the wider bound.
 
@@ -207,24 +222,26 @@ def _meet(atlas: _Atlas, search: Search, own: pa.Table, other: pa.Table) -> Iter
     forth = Shortlists(own, other, search.metric, search.k, search.decimals)
     ours, theirs, parts = (c.to_numpy() for c in (own["bound"], other["bound"], other["part"]))
     reached = atlas.in_reach(own, forth, parts[run_starts(parts)])
-    if not (sieve := _sieve_for(forth, reached)):
+    if not reached.any():
         search.compared.add(forth.compared)
         return
-    back = Shortlists(other, own, search.metric, search.k, search.decimals)
-    by_bound = np.argsort(ours)
-    for columns, visits in zip(_runs(parts), reached):
-        if not visits.any():
-            continue
-        rows, columns = by_bound[visits[by_bound]], columns[np.argsort(theirs[columns])]
+    sieve = _sieve_for(forth, reached) if search.metric.is_euclidean else None
+    back, by_bound = forth.turned_round(theirs), np.argsort(ours)
+    for columns, visits in _visits(reached, parts, theirs):
+        rows = by_bound[visits[by_bound]]
         firsts = np.searchsorted(ours[rows], theirs[columns])
-        for row, place, loose in sieve.pairs(rows, ours[rows], forth.targets[columns], firsts):
+        if not len(rows := rows[firsts[0] :]):
+            continue
+        sides = rows, ours[rows], forth.targets[columns]
+        passed = sieve.pairs(*sides, firsts - firsts[0]) if sieve else forth.passing(*sides)
+        for row, place, loose in passed:
             column = columns[place]
             forth.compare(row, column)
             back.compare(column, row)
             if len(loose):
-                search.visit(forth, loose, columns, True)
+                search.visit(forth, loose, columns, sieve is not None)
                 search.visit(back, columns, loose, True)
-    search.compared.add(sieve.compared + forth.compared + back.compared)
+    search.compared.add(forth.compared + back.compared + (sieve.compared if sieve else 0))
     wider = np.greater_equal if own["part"][0].as_py() < parts[0] else np.greater
     yield forth.table(lambda row, column: wider(ours[row], theirs[column]))
     yield back.table(lambda column, row: wider(ours[row], theirs[column]))
@@ -256,7 +273,7 @@ def _search_across(atlas: _Atlas, search: Search, batches) -> Iterator[pa.Record
         for pair in zip(*batch.columns):
             own, other = map(unpacked, pair)
             roles = (side[role].to_numpy() for side in (own, other) for role in ("asks", "answers"))
-            if atlas.bulk and search.metric.is_euclidean and all(map(np.all, roles)):
+            if atlas.bulk and search.metric.screen and all(map(np.all, roles)):
                 for offers in _meet(atlas, search, own, other):
                     yield from offers.to_batches()
                 continue

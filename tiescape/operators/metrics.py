@@ -184,6 +184,12 @@ class Ruler:
         squared = self._squared(vectors, 1 + ROUNDING)
         return np.partition(squared, k, axis=1)[:, k] if k else squared.min(axis=1)
 
+    def may_be_nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """Which targets can be each vector's nearest. Only Euclidean bounds need a second pass."""
+        squared = self.at_least(vectors)
+        reach = self.kth(vectors, 0) if self._metric.is_euclidean else squared.min(axis=1)
+        return squared <= reach[:, None]
+
     def _squared(self, vectors: np.ndarray, scale: float) -> np.ndarray:
         if not self._metric.is_euclidean:
             parts = min(len(vectors), 1 + len(vectors) * self._targets.size // ENTRIES_AT_ONCE)

@@ -5,7 +5,7 @@ every asker's bound shrinks as its list improves.
 """
 
 import copy
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,22 +78,38 @@ class Shortlists:
             row, column = np.divmod(few_places(within), len(columns))
             self._hold(own[row], columns[column])
 
+    def passing(
+        self, rows: np.ndarray, bounds: np.ndarray, targets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In lots: the row and the target's place of each pair that the metric's screen passes, and
+        the rows that are left out because their ``bounds`` rule out too little."""
+        finite = np.isfinite(bounds)
+        if not finite.all():
+            yield rows[:0], rows[:0], rows[~finite]
+        bounded, step = np.flatnonzero(finite), max(1, PAIRS_PER_SCREEN // len(targets))
+        self.compared += len(bounded) * len(targets)
+        for lot in np.array_split(bounded, -(-len(bounded) // step)) if len(bounded) else ():
+            own = rows[lot]
+            row, place, loose = self._screened(own, bounds[lot], targets)
+            yield own[row], place, own[loose]
+
     def sift(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Offer the ``rows`` what the metric's screen leaves of the ``columns``. Rows whose bounds
         rule out too little are offered nothing, and are returned."""
-        bounded = np.isfinite(self.bounds[rows])
-        rows, left = rows[bounded], [rows[~bounded]]
-        targets, step = self.targets[columns], max(1, PAIRS_PER_SCREEN // len(columns))
-        self.compared += len(rows) * len(columns)
-        for own in np.array_split(rows, -(-len(rows) // step)) if len(rows) else ():
-            passed = self.metric.screen(self.vectors.take(own, axis=0), targets, self.bounds[own])
-            order = "F" if passed.flags.f_contiguous else "C"
-            column, row = np.unravel_index(few_places(passed.ravel(order)), passed.shape, order)
-            loose = np.bincount(row, minlength=len(own)) > PASSES_PER_NEIGHBOUR * self.k
-            left.append(own[loose])
-            self._hold(own[row[~loose[row]]], columns[column[~loose[row]]])
+        left = [rows[:0]]
+        for row, place, loose in self.passing(rows, self.bounds[rows], self.targets[columns]):
+            left.append(loose)
+            self._hold(row, columns[place])
         return np.concatenate(left)
 
+    def turned_round(self, bounds: np.ndarray) -> "Shortlists":
+        """Empty lists in which the members ask, with these ``bounds``. No vector is copied."""
+        back = copy.copy(self)
+        back.vectors, back.targets, back.bounds = self.targets, self.vectors, bounds.copy()
+        back._asker_ids, back._member_ids = self._member_ids, self._asker_ids
+        back._held, back._unranked, back.compared = [_NO_PAIRS], 0, 0
+        return back
+
     def search(self, rows: np.ndarray, columns: np.ndarray, index: Callable) -> None:
         """Offer the ``rows`` their best among the ``columns``, which an ``index`` finds."""
         some = copy.copy(self)
@@ -132,6 +148,19 @@ class Shortlists:
         entries = pa.table(columns, ["node", "nbr", "dist"])
         return entries.filter(wanted(row, column)) if wanted else entries
 
+    def _screened(self, rows: np.ndarray, bounds: np.ndarray, targets: np.ndarray) -> tuple:
+        """The places of the pairs that pass, without those of the *loose* rows that pass too many.
+        Where pairs abound, these rows are found first, so that theirs are never listed."""
+        passed = self.metric.screen(self.vectors.take(rows, axis=0), targets, bounds)
+        most, loose = PASSES_PER_NEIGHBOUR * self.k, np.zeros(len(rows), bool)
+        if np.count_nonzero(passed) > most * len(rows) // 2:
+            loose = np.count_nonzero(passed, axis=0) > most
+            passed &= ~loose
+        order = "F" if passed.flags.f_contiguous else "C"
+        place, row = np.unravel_index(few_places(passed.ravel(order)), passed.shape, order)
+        loose |= np.bincount(row, minlength=len(rows)) > most
+        return row[~loose[row]], place[~loose[row]], loose
+
     def _hold(self, row: np.ndarray, column: np.ndarray) -> None:
         other = self._asker_ids[row] != self._member_ids[column]
         row, column = row[other], column[other]
