@@ -76,8 +76,10 @@ def approx_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _three_nearest(vectors: DataFrame, metrics: Sequence[str], decimals: int | None) -> DataFrame:
+    stocks = neighbours.stocks_for(vectors, 3, metrics)
+
     def search(metric: str) -> DataFrame:
-        found = neighbours.nearest_neighbours(vectors, 3, metric, decimals)
+        found = neighbours.nearest_neighbours(stocks[metric], 3, metric, decimals)
         return found.select(F.lit(metric).alias("metric"), "*")
 
     return union_of_runs(vectors.sparkSession, search, metrics).withColumnRenamed("node", "vec_id")
