@@ -75,6 +75,42 @@ def test_edge_weights_and_quarantine(spark, awkward_tables, lines, folder, inter
     assert spark.read.parquet(f"{folder}/quarantine").count() == 7
 
 
+def test_edge_weights_read_each_line_once(awkward_tables, lines, folder):
+    read = 0
+    for query in weights.follow_edge_weights(lines, folder).start(every="100 milliseconds"):
+        query.processAllAvailable()
+        query.stop()
+        read += sum(progress.numInputRows for progress in query.recentProgress)
+    assert read == len(read_rows(awkward_tables, "edge_lines"))
+
+
+def test_edge_weights_of_empty_files_and_repeated_odd_lines(spark, tmp_path_factory, folder):
+    inbox = tmp_path_factory.mktemp("odd")
+
+    def deliver(name, text):
+        (inbox / name).write_text(text)
+        job = weights.follow_edge_weights(stream_edge_lines(spark, str(inbox), 1), folder)
+        return job.catch_up().collect()
+
+    # These damaged edge lists are made up for the test.
+    assert deliver("empty", "") == []
+    assert deliver("odd", "a\na\n \na a\n") == []
+    assert deliver("first", "a b\nb a c\n") == [("a", "b", 2)]
+    assert deliver("second", "a b\na\n") == [("a", "b", 3)]
+    skipped = spark.read.parquet(f"{folder}/quarantine").select("file_name", "line", "reason")
+    assert Counter(map(tuple, skipped.collect())) == {
+        ("odd", "a", "one_token"): 2,
+        ("odd", " ", "blank"): 1,
+        ("second", "a", "one_token"): 1,
+    }
+
+
+def test_running_totals_are_not_mistaken_for_counts_to_add(lines, folder):
+    Path(folder, "checkpoints/main/state").mkdir(parents=True)
+    with pytest.raises(ValueError, match="running totals"):
+        weights.follow_edge_weights(lines, folder)
+
+
 def test_a_running_stream_takes_snapshots_as_it_goes(awkward_tables, lines, folder, monkeypatch):
     monkeypatch.setattr(weights, "BatchTable", partial(BatchTable, batches_per_snapshot=1))
     job = weights.follow_edge_weights(lines, folder)

@@ -63,6 +63,13 @@ def for_stored_batches(
     return for_changed_rows(stream, folder, store_then_handle)
 
 
-def to_quarantine(rejected: DataFrame, folder: str) -> DataStreamWriter:
+def to_quarantine(
+    rejected: DataFrame, folder: str, batch_id: int | None = None
+) -> DataStreamWriter | None:
+    """Set rows aside. A stream of them gets a query of its own, which is returned. Those of one
+    batch are written at once, in place of any that an earlier try of that batch left."""
+    if batch_id is not None:
+        rejected.write.parquet(f"{folder}/quarantine/batch={batch_id}", mode="overwrite")
+        return None
     writer = rejected.writeStream.format("parquet").option("path", f"{folder}/quarantine")
     return writer.option("checkpointLocation", f"{folder}/checkpoints/quarantine")

@@ -4,6 +4,7 @@ Input may be late by any amount and still counts, so these jobs set no watermark
 never expires. Run them with a RocksDB state store, as ``tiescape.session`` sets up.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +16,34 @@ from tiescape.operators.pairs import (
     incomplete_interactions,
     malformed_lines,
     parse_pairs,
+    split_lines,
 )
+from tiescape.sources.folders import exists
 from tiescape.streaming.batch_table import BatchTable
 from tiescape.streaming.job import StreamJob, for_changed_rows, for_stored_batches, to_quarantine
 
 
 def follow_edge_weights(lines: DataFrame, folder: str) -> StreamJob:
-    """Keep (src, dst, weight) current for a stream of edge-list lines."""
-    schema = "src string, dst string, weight bigint"
-    table = BatchTable(lines.sparkSession, f"{folder}/edges", schema, ["src", "dst"], tidy=True)
-    weights = count_pairs(parse_pairs(lines).where(~is_loop()))
-    writers = [
-        for_changed_rows(weights, folder, table.write),
-        to_quarantine(malformed_lines(lines), folder),
-    ]
-    return StreamJob(writers, table.read)
+    """Keep (src, dst, weight) current for a stream of edge-list lines.
+
+    Each batch is read and split once, for the counts and for the quarantine. Its counts are added
+    to the stored table, so the stream itself keeps no second copy of the weights.
+    """
+    spark, schema = lines.sparkSession, "src string, dst string, weight bigint"
+    if exists(spark, f"{folder}/checkpoints/main/state"):
+        raise ValueError(f"{folder} holds running totals, which can't be added; use a new folder.")
+    table = BatchTable(spark, f"{folder}/edges", schema, ["src", "dst"], additive=True, tidy=True)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Both uses below start with this same plan, so Spark serves them from its stored rows.
+        split = split_lines(batch).persist(StorageLevel.DISK_ONLY)
+        try:
+            to_quarantine(malformed_lines(batch), folder, batch_id)
+            table.write(count_pairs(parse_pairs(batch).where(~is_loop())), batch_id)
+        finally:
+            split.unpersist()
+
+    return StreamJob([for_changed_rows(lines, folder, add)], table.read)
 
 
 def _dated_contacts(interactions: DataFrame) -> DataFrame:
